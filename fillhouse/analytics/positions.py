@@ -1,11 +1,12 @@
 """Who holds what. A buyer gains shares and pays dollars, a seller the reverse; fees are left aside."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fillhouse.functions.amounts import ratio, whole_sum, whole_units
 from fillhouse.functions.clock import utc_day
 from fillhouse.operators.history import History, running_sum
+from fillhouse.operators.rows import top_per_key
 from fillhouse.sources.tables import FILL_KEY
 from fillhouse.trades import CHAIN_ORDER, legs, timed, with_context, with_terms
 
@@ -67,7 +68,7 @@ def open_interest_daily(fills: DataFrame) -> DataFrame:
     days does the rest. Both windows hold one row per day at most.
     """
 
-    def days_so_far(*keys: str):
+    def days_so_far(*keys: str) -> WindowSpec:
         return Window.partitionBy(*keys).orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
 
     balances = (
@@ -90,16 +91,11 @@ def open_interest_daily(fills: DataFrame) -> DataFrame:
 
 
 def top_holders(fills: DataFrame, top: int = 10) -> DataFrame:
-    """The largest holders of every token, with their part of all its long positions.
-
-    Spark applies the rank limit before the shuffle too, so each task sends at most `top` rows of a token.
-    """
+    """The largest holders of every token, with their part of all its long positions."""
     holders = token_positions(fills).where("share_units > 0").select(*POSITION, "share_units")
     held = holders.groupBy("token_id").agg(F.sum("share_units").alias("held_units"))
-    rank = F.row_number().over(Window.partitionBy("token_id").orderBy(F.desc("share_units"), "address"))
     return (
-        holders.withColumn("rank", rank)
-        .where(F.col("rank") <= top)
+        top_per_key(holders, ["token_id"], [F.desc("share_units"), "address"], top)
         .join(held, "token_id")
         .select(
             "token_id",

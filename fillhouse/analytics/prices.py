@@ -12,6 +12,7 @@ from fillhouse.functions.clock import DAY, HOUR, period_start, utc_day, utc_time
 from fillhouse.operators.history import History, previous
 from fillhouse.operators.joins import skew_join
 from fillhouse.operators.timeline import Timeline
+from fillhouse.sources.scratch import materialize
 from fillhouse.sources.tables import FILL_KEY
 from fillhouse.trades import CHAIN_ORDER, TIME_ORDER, payouts, priced, timed, with_context
 
@@ -129,7 +130,7 @@ def outcome_price_parity(fills: DataFrame, tokens: DataFrame) -> DataFrame:
     """
     sizes = tokens.groupBy("condition_id").agg(F.count("*").alias("outcomes")).where("outcomes >= 2")
     outcomes = skew_join(tokens.select("token_id", "condition_id"), sizes, "condition_id")
-    closes = (
+    closes = materialize(
         priced(timed(fills))
         .groupBy("token_id", period_start(HOUR).alias("hour"))
         .agg(F.max_by("price", F.struct(*TIME_ORDER)).alias("price"), F.max("block_timestamp").alias("second"))

@@ -68,6 +68,11 @@ def approx_size_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return volume.size_quantiles(*read_tables(spark, folder, FILLS))
 
 
+def live_trades(spark: SparkSession, folder: str) -> DataFrame:
+    """Every fill with its current market context, both sides, size and price, without writing a table."""
+    return trades(*read_tables(spark, folder, FILLS, TOKENS, MARKETS))
+
+
 def token_trades(spark: SparkSession, folder: str, token_id: str | None = None) -> DataFrame:
     """All trades of one token from the live view; by default of the busiest token."""
     fills, tokens, markets = read_tables(spark, folder, FILLS, TOKENS, MARKETS)

@@ -1,9 +1,10 @@
-"""Hex text and 256-bit words, decoded with built-in expressions only."""
+"""Hex text and 256-bit words, decoded with built-in expressions only. A word is 32 bytes, big-endian."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-WORD_DIGITS = 64
+WORD_BYTES = 32
+WORD_DIGITS = 2 * WORD_BYTES
 
 _CHUNK_BITS = 28
 _CHUNKS = 10
@@ -11,14 +12,19 @@ _LIMB = 10**9
 _LIMBS = 9
 
 
-def word_of(value: int) -> str:
-    """`value` as a word. Words compare as text in the order of their values."""
-    return f"{value:0{WORD_DIGITS}x}"
+def word_literal(value: int) -> str:
+    """`value` as a word in SQL. Words compare in the order of their values."""
+    return f"X'{value:0{WORD_DIGITS}x}'"
+
+
+def without_prefix(column: str) -> Column:
+    """Hex text without its leading 0x, if it has one."""
+    return F.expr(f"substr({column}, if(substr({column}, 1, 2) in ('0x', '0X'), 3, 1))")
 
 
 def bare_hex(column: str) -> Column:
-    """Lower-case text without its leading 0x, if it has one."""
-    return F.expr(f"lower(if(left({column}, 2) in ('0x', '0X'), substr({column}, 3), {column}))")
+    """Lower-case text without a leading 0x."""
+    return F.lower(without_prefix(column))
 
 
 def prefixed_hex(column: str) -> Column:
@@ -28,22 +34,27 @@ def prefixed_hex(column: str) -> Column:
 
 def topic_address(column: str) -> Column:
     """The address that an event topic holds in its last twenty bytes."""
-    return F.concat(F.lit("0x"), F.right(bare_hex(column), F.lit(40)))
+    return F.concat(F.lit("0x"), F.substring(bare_hex(column), -40, 40))
 
 
-def word_at(column: str, index: int) -> Column:
-    return F.substring(column, index * WORD_DIGITS + 1, WORD_DIGITS)
+def leading_words(digits: Column, count: int) -> Column:
+    """The first `count` words of hex text as binary; null if they hold any other character."""
+    # Cutting bytes takes constant time, whereas cutting text walks over every character.
+    return F.unhex(F.substring(digits.cast("binary"), 1, count * WORD_DIGITS).cast("string"))
 
 
-def word_to_amount(column: str) -> Column:
-    """A word below 10^38 as an exact decimal. Nearly all fit 60 bits and need no decimal arithmetic."""
+def word_at(column: str, index: int) -> Column:
+    """One word of a binary column."""
+    return F.substring(column, index * WORD_BYTES + 1, WORD_BYTES)
 
-    def digits(start: int, count: int) -> str:
-        return f"cast({_hex_number(column, start, count)} as decimal(38,0))"
 
-    low, shift = digits(50, 15), f"{2**60}BD"
-    wide = f"({digits(33, 2)} * {shift} + {digits(35, 15)}) * {shift} + {low}"
-    return F.expr(f"if({column} < '{word_of(2**60)}', {low}, {wide})")
+def word_to_amount(column: str) -> Column:
+    """A word as an exact decimal; null from 10^38 on. Nearly all fit 56 bits and take the short way."""
+    high, middle, low = (f"cast({_seven_bytes(column, index)} as decimal(38,0))" for index in (2, 1, 0))
+    return F.expr(
+        f"case when {column} < {word_literal(2**56)} then {low}"
+        f" when {column} < {word_literal(10**38)} then ({high} * {2**56}BD + {middle}) * {2**56}BD + {low} end"
+    )
 
 
 def with_decimal_text(rows: DataFrame, word: str, result: str) -> DataFrame:
@@ -53,8 +64,10 @@ def with_decimal_text(rows: DataFrame, word: str, result: str) -> DataFrame:
     written in base 10^9. Each limb of the result is then a sum of ten products plus a carry, which stays
     below 10 * 2^28 * 10^9 + 2^32 and so fits a bigint.
     """
-    padded = f"concat('000000', {word})"
-    pairs = {f"_pair{i}": F.expr(_hex_number(padded, 57 - 14 * i, 14)) for i in range(_CHUNKS // 2)}
+    # The lambda also ends whole-stage code generation here. Fused with the decoding before it, this
+    # arithmetic would make a method too long for the JIT compiler, and run three times slower.
+    cut = F.expr(f"transform(sequence(0, {_CHUNKS // 2 - 1}), i -> {_seven_bytes(word, 'i')})")
+    pairs = {f"_pair{i}": F.expr(f"coalesce(get(_pairs, {i}), 0)") for i in range(_CHUNKS // 2)}
     halves = (f"({{}} & {2**_CHUNK_BITS - 1})", f"shiftright({{}}, {_CHUNK_BITS})")
     chunks = [half.format(pair) for pair in pairs for half in halves]
 
@@ -65,10 +78,17 @@ def with_decimal_text(rows: DataFrame, word: str, result: str) -> DataFrame:
         carry = [f"_sum{limb - 1} div {_LIMB}"] if limb else []
         sums.append(f"{' + '.join(terms + carry)} as _sum{limb}")
 
-    limbs = [f"lpad(cast(_sum{limb} % {_LIMB} as string), 9, '0')" for limb in reversed(range(_LIMBS))]
-    text = F.expr(f"if({word} = '{word_of(0)}', '0', trim(leading '0' from concat({', '.join(limbs)})))")
-    return rows.withColumns(pairs).selectExpr("*", *sums).select(*rows.columns, text.alias(result))
+    digits = [f"string(_sum{_LIMBS - 1})"] + [
+        f"lpad(string(_sum{limb + 1} % {_LIMB} * {_LIMB} + _sum{limb} % {_LIMB}), 18, '0')"
+        for limb in reversed(range(0, _LIMBS - 1, 2))
+    ]
+    zero = word_literal(0)
+    text = f"case when {word} > {zero} then trim(leading '0' from concat({', '.join(digits)}))"
+    text += f" when {word} = {zero} then '0' end"
+    summed = rows.withColumn("_pairs", cut).withColumns(pairs).selectExpr("*", *sums)
+    return summed.select(*rows.columns, F.expr(text).alias(result))
 
 
-def _hex_number(text: str, start: int, count: int) -> str:
-    return f"cast(conv(substr({text}, {start}, {count}), 16, 10) as bigint)"
+def _seven_bytes(word: str, index: int | str) -> str:
+    """A word's digit in base 2^56 as a bigint, counting from the least significant."""
+    return f"bigint(conv(hex(substr({word}, -7 - 7 * {index}, 7)), 16, 10))"

@@ -1,10 +1,14 @@
 """Reading JSON whose fields may have any type, with built-in expressions only.
 
 Validation must tell the number 2 from the text "2", and must keep all 78 digits of an integer id.
-Reading fields as strings loses the first, and VARIANT loses the second. So `parse` first puts a mark at
-the start of every JSON string. A field read as a string, called a *value* here, then shows its type by
-its first character: the mark for text, a bracket for a list or an object, anything else for a boolean or
-a number. JSON null and an absent field are both SQL null.
+Reading fields as strings loses the first, and VARIANT loses the second. So `parse` first marks every JSON
+string with a leading blank. A field read as a string, called a *value* here, then shows its type by its
+first character: a blank for text, a bracket for a list or an object, anything else for a boolean or a
+number. JSON null and an absent field are both SQL null.
+
+Most functions name their argument several times, so it should be a computed column. Spark's parser
+takes a document as unreadable if it has a text over 20 million characters, a name over 50,000, or a number
+over 1,000 digits.
 """
 
 from collections.abc import Iterable
@@ -12,8 +16,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_MARK = "~"
-_STRING_REST = r'((?:[^"\\]++|\\.)*+"?)'
+_MARK = " "
 _DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -24,7 +27,8 @@ def parse(document: Column) -> Column:
     Spark's parser ignores whatever follows the first value. To see that, the document is put in a list
     before an unmarked string, which no marked document can hold itself.
     """
-    marked = F.regexp_replace(document, f'(?s)"{_STRING_REST}', f'"{_MARK}$1')
+    # A blank after a closing quote is harmless white space.
+    marked = _replace_delimiters(document, '"', f'"{_MARK}')
     framed = F.from_json(F.concat(F.lit("["), marked, F.lit(',"end"]')), "array<string>", _STRICT)
     complete = F.filter(F.array(framed), lambda frame: F.get(frame, 1) == "end")
     return F.get(F.flatten(complete), 0)
@@ -68,8 +72,8 @@ def is_blank(value: Column) -> Column:
 
 
 def is_falsy(value: Column) -> Column:
-    """Whether the value is null, false, zero, or an empty text, list or object."""
-    return value.isNull() | value.rlike(rf"\A(?:{_MARK}|false|\[\s*]|\{{\s*}}|-?0(?:\.0+)?(?:[eE].+)?)\z")
+    """Whether the value is null, false, zero, or empty. The parser spells each of these in one way."""
+    return F.coalesce(value, F.lit(_MARK)).isin(_MARK, "false", "0", "0.0", "-0.0", "[]", "{}")
 
 
 def type_name(value: Column) -> Column:
@@ -118,4 +122,11 @@ def as_number(value: Column) -> Column:
 
 
 def _unmark(marked_json: Column) -> Column:
-    return F.regexp_replace(marked_json, f'(?s)"{_MARK}{_STRING_REST}', '"$1')
+    return _replace_delimiters(marked_json, f'"{_MARK}', '"')
+
+
+def _replace_delimiters(json_text: Column, old: str, new: str) -> Column:
+    """Replace at the quotes that begin or end a string; escaped ones are respelled so as not to match."""
+    for search, replacement in ((r"\\", r"\u005c"), (r"\"", r"\u0022"), (old, new)):
+        json_text = F.replace(json_text, F.lit(search), F.lit(replacement))
+    return json_text

@@ -1,6 +1,6 @@
 """Block headers: the chain's head, and one time per block."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fillhouse.operators.joins import skew_join
@@ -13,17 +13,16 @@ _HEX_TIME = r"\A0x0*([0-7]?[0-9a-fA-F]{1,15})\z"
 _DECIMAL_TIME = r"\A[0-9]+\z"
 
 
-def block_times(blocks: DataFrame) -> DataFrame:
-    """Epoch seconds per block, from 0x hex or decimal text.
-
-    Unreadable headers are dropped. If a block's headers disagree, the latest time counts.
-    """
+def header_time() -> Column:
+    """A header's epoch seconds, from 0x hex or decimal text; null if they are unreadable."""
     text = F.col("block_timestamp")
-    digits = F.when(text.rlike(_DECIMAL_TIME), text).when(
-        text.rlike(_HEX_TIME), F.conv(F.regexp_extract(text, _HEX_TIME, 1), 16, 10)
-    )
-    latest = F.max(digits.try_cast("bigint")).alias("block_timestamp")
-    return blocks.groupBy("block_number").agg(latest).dropna()
+    from_hex = F.conv(F.regexp_extract(text, _HEX_TIME, 1), 16, 10)
+    return F.when(text.rlike(_DECIMAL_TIME), text).otherwise(from_hex).try_cast("bigint")
+
+
+def block_times(blocks: DataFrame) -> DataFrame:
+    """Epoch seconds per block with a readable header. If its headers disagree, the latest time counts."""
+    return blocks.groupBy("block_number").agg(F.max(header_time()).alias("block_timestamp")).dropna()
 
 
 def with_block_time(rows: DataFrame, blocks: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fillhouse.functions import loose_json as J
-from fillhouse.ingest.listing import page_fields
+from fillhouse.ingest.listing import parse_pages
 from fillhouse.operators.chains import follow_pointers
 from fillhouse.operators.rows import compute_once, keep_last
 from fillhouse.sources.scratch import materialize
@@ -50,11 +50,10 @@ def walk_crawls(pages: DataFrame) -> DataFrame:
 
 def _page_links(pages: DataFrame) -> DataFrame:
     """Each page as a node that either points to the next or says why a walk stops there."""
-    fields = F.col("fields")
     parsed = compute_once(
-        compute_once(pages, fields=page_fields()),
-        entries=F.coalesce(F.array_size(J.elements(J.field(fields, "data"))), F.lit(0)),
-        cursor=F.nullif(J.as_text(J.field(fields, "next_cursor")), F.lit("")),
+        parse_pages(pages),
+        entries=F.coalesce(F.array_size(J.elements(F.col("data"))), F.lit(0)),
+        cursor=F.nullif(J.as_text(F.col("next_cursor")), F.lit("")),
     )
     stop_reason = (
         F.when(F.col("entries") == 0, "empty_page")

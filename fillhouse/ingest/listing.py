@@ -10,19 +10,22 @@ from fillhouse.operators.rows import compute_once
 from fillhouse.sources.scratch import materialize
 from fillhouse.sources.tables import MARKET_FLAGS, MARKET_NUMBERS, MARKET_TEXTS
 
+_PAGE_FIELDS = ("data", "next_cursor")
 _PLAIN_FIELDS = ("condition_id", *MARKET_TEXTS, *MARKET_FLAGS, *MARKET_NUMBERS)
 _TOKEN_FIELDS = ("token_id", "outcome", "price", "winner")
 _STATUS = ("active", "closed", "accepting_orders")
 
 
-def page_fields() -> Column:
-    """A page's `data` and `next_cursor`, to be read with `loose_json.field`."""
-    return J.record(J.parse(F.col("body")), ["data", "next_cursor"])
+def parse_pages(pages: DataFrame) -> DataFrame:
+    """Add the JSON values `data` and `next_cursor`; both are null if the body is no complete object."""
+    documents = compute_once(pages, document=J.parse(F.col("body")))
+    parsed = compute_once(documents, envelope=J.record(F.col("document"), _PAGE_FIELDS))
+    return parsed.withColumns({name: J.field(F.col("envelope"), name) for name in _PAGE_FIELDS})
 
 
 def listing_entries(pages: DataFrame) -> DataFrame:
     """The entries frame of listing pages. Works on streams too, and shuffles nothing."""
-    split = split_entries(pages, "page_id", J.field(page_fields(), "data"), [*_PLAIN_FIELDS, "tags", "tokens"])
+    split = split_entries(parse_pages(pages), "page_id", F.col("data"), [*_PLAIN_FIELDS, "tags", "tokens"])
     fields = F.col("fields")
     split = compute_once(split, outcomes=_real_tokens(J.field(fields, "tokens")))
     return normalise_entries(
@@ -70,7 +73,7 @@ def _tags(value: Column) -> Column:
 
 def schema_drift(pages: DataFrame) -> DataFrame:
     """Which fields the listing's entries have had with which JSON type, how often and between what times."""
-    entries = pages.select("fetched_at", F.explode(J.elements(J.field(page_fields(), "data"))).alias("value"))
+    entries = parse_pages(pages).select("fetched_at", F.explode(J.elements(F.col("data"))).alias("value"))
     objects = compute_once(entries.where(J.is_object(F.col("value"))), members=J.members(F.col("value")))
     names = compute_once(objects, names_backwards=F.reverse("members.key"))
     # Where an object repeats a name, its last occurrence counts.

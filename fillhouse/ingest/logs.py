@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 
 from fillhouse.functions.hexwords import (
     WORD_DIGITS,
-    bare_hex,
+    leading_words,
     prefixed_hex,
     topic_address,
     with_decimal_text,
+    without_prefix,
     word_at,
-    word_of,
+    word_literal,
     word_to_amount,
 )
 from fillhouse.ingest.blocks import with_block_time
@@ -31,40 +32,42 @@ REMOVED = "removed"
 
 _AMOUNTS = ("maker_amount_filled", "taker_amount_filled", "fee")
 _WORDS = ("first_word", "second_word", *(f"{amount}_word" for amount in _AMOUNTS))
-_ZERO = word_of(0)
+_ZERO = word_literal(0)
 
 # Why a log cannot become a fill. The first rule that applies gives the reason.
 REJECT_RULES = {
     REMOVED: "removed",
     "too_few_topics": " or ".join(f"coalesce(topic{index}, '') = ''" for index in range(4)),
     "unknown_topic": "exchange_version is null",
-    "short_data": f"coalesce(length(words), 0) < if(exchange_version = 'v2', 7, 5) * {WORD_DIGITS}",
-    "bad_hex": f"words not rlike '^[0-9a-f]{{{len(_WORDS) * WORD_DIGITS}}}'",
-    "no_collateral_leg": f"exchange_version = 'v1' and least(first_word, second_word) > '{_ZERO}'",
-    "invalid_side": f"exchange_version = 'v2' and first_word > '{word_of(1)}'",
-    "amount_overflow": f"greatest({', '.join(_WORDS[2:])}) >= '{word_of(10**38)}'",
+    "short_data": f"coalesce(length(digits), 0) < if(exchange_version = 'v2', 7, 5) * {WORD_DIGITS}",
+    "bad_hex": "words is null",
+    "no_collateral_leg": f"exchange_version = 'v1' and least(first_word, second_word) > {_ZERO}",
+    "invalid_side": f"exchange_version = 'v2' and first_word > {word_literal(1)}",
+    "amount_overflow": f"greatest({', '.join(_WORDS[2:])}) >= {word_literal(10**38)}",
 }
 
 
 def screen_logs(logs: DataFrame, exchanges: Exchanges) -> DataFrame:
     """Every log with its contract's name, its layout, its words and a `reason`, null if it can be decoded."""
-    laid_out = compute_once(logs, exchange_version=exchanges.layout(), words=bare_hex("data"))
-    split = compute_once(laid_out, **{name: word_at("words", index) for index, name in enumerate(_WORDS)})
+    digits = without_prefix("data")
+    words = leading_words(digits, len(_WORDS))
+    split = compute_once(logs, exchange_version=exchanges.layout(), digits=digits, words=words).withColumns(
+        {name: word_at("words", index) for index, name in enumerate(_WORDS)}
+    )
     cases = " ".join(f"when {rule} then '{reason}'" for reason, rule in REJECT_RULES.items())
     judged = compute_once(split, reason=F.expr(f"case {cases} end"))
-    return judged.drop("words").withColumn("exchange_name", exchanges.name())
+    return judged.drop("digits", "words").withColumn("exchange_name", exchanges.name())
 
 
 def decode_screened(screened: DataFrame) -> DataFrame:
     """One row per screened log: `arrival_seq`, `reason` and the fill's columns but for its time.
 
-    What comes from a log's data is null if the log has a reason.
+    Of a log with a reason, only the key and the block mean anything.
     """
-    usable = screened.withColumns({name: F.expr(f"if(reason is null, {name}, null)") for name in _WORDS})
     # In both layouts the maker buys exactly if the first word is zero.
-    maker_sells = F.col("first_word") != _ZERO
+    maker_sells = F.expr(f"first_word != {_ZERO}")
     sells_first_asset = maker_sells & (F.col("exchange_version") == "v1")
-    decoded = usable.select(
+    decoded = screened.select(
         "arrival_seq",
         "reason",
         prefixed_hex("transaction_hash").alias("transaction_hash"),

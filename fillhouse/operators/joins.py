@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fillhouse.session import shuffle_partitions
+from fillhouse.sources.scratch import materialize
 
-# About 100 MB of fill keys.
-MAX_BROADCAST_KEYS = 1_000_000
+# About 50 MB of fill keys.
+MAX_BROADCAST_KEYS = 500_000
 
 TILE_ROWS = 2_048
 
@@ -40,26 +41,29 @@ def without_stored(batch: DataFrame, stored: DataFrame, batch_keys: DataFrame, b
 
 
 def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], tile_rows: int = TILE_ROWS) -> DataFrame:
-    """A many-to-many equi-join whose crowded keys are spread over many tasks.
+    """A many-to-many equi-join of distinct rows whose crowded keys are spread over many tasks.
 
     Adaptive execution weighs a join's input, not its output, so it misses a key whose few thousand rows
     a side meet millions of times. Here each side of a key is dealt into bands of about `tile_rows` rows,
-    and every left band meets every right band as a join key of its own. Both inputs are read twice.
+    and every left band meets every right band as a join key of its own. A sample of both inputs decides
+    how many bands a key gets, which affects only the balance and never the result.
     """
-    sides = left.select(*on, F.lit(True).alias("is_left")).union(right.select(*on, F.lit(False)))
-    bands = sides.groupBy(*on).agg(
-        F.ceil(F.count_if("is_left") / tile_rows).alias("_left_bands"),
-        F.ceil(F.count_if(~F.col("is_left")) / tile_rows).alias("_right_bands"),
+    rate = min(1.0, 32 / tile_rows)
+    sides = left.select(*on, F.lit("left").alias("side")).union(right.select(*on, F.lit("right")))
+    bands = sides.sample(rate, seed=0).groupBy(*on).agg(
+        F.ceil(F.count_if(F.col("side") == "left") / rate / tile_rows).alias("_left_bands"),
+        F.ceil(F.count_if(F.col("side") == "right") / rate / tile_rows).alias("_right_bands"),
     )
-    bands = bands.where("_left_bands > 0 and _right_bands > 0")
+    crowded = materialize(bands.where("_left_bands > 1 or _right_bands > 1"))
     tile = [*on, "_left_band", "_right_band"]
 
     def deal(rows: DataFrame, own: str, other: str) -> DataFrame:
+        own_bands, other_bands = (F.greatest(f"_{side}_bands", F.lit(1)) for side in (own, other))
         # A fixed partition count keeps Spark from merging small inputs back into a few tasks.
         return (
-            skew_join(rows, bands, on)
-            .withColumn(f"_{own}_band", F.pmod(F.xxhash64(*rows.columns), f"_{own}_bands"))
-            .withColumn(f"_{other}_band", F.expr(f"explode(sequence(0, _{other}_bands - 1))"))
+            skew_join(rows, crowded, on, "left")
+            .withColumn(f"_{own}_band", F.pmod(F.xxhash64(*rows.columns), own_bands))
+            .withColumn(f"_{other}_band", F.explode(F.sequence(F.lit(0), other_bands - 1)))
             .drop("_left_bands", "_right_bands")
             .repartition(shuffle_partitions(rows.sparkSession), *tile)
         )

@@ -33,7 +33,8 @@ def traced_moves(moves: DataFrame, origin: str | None, slices: int | None = None
             break
         arrivals = _earliest(arrivals.union(_pass_over(undecided)))
 
-    return _with_arrival(moves, arrivals, "sender").where(from_origin | F.expr("arrived < time")).drop("arrived")
+    passed_on = _with_arrival(moves.where(~from_origin), arrivals, "sender").where("arrived < time")
+    return moves.where(from_origin).unionByName(passed_on.drop("arrived"))
 
 
 def _with_arrival(moves: DataFrame, arrivals: DataFrame, end: str) -> DataFrame:

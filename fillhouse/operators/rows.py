@@ -1,8 +1,8 @@
 """Small row-level operators."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -16,16 +16,21 @@ def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(computed)))
 
 
-def keep_first(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The first row of each key. An aggregate, so copies collapse before the shuffle however many."""
-    return _keep_one(rows, key, order, F.min_by)
+def keep_first(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """The first row of each key."""
+    return top_per_key(rows, key, order, 1).drop("rank")
 
 
 def keep_last(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The last row of each key."""
-    return _keep_one(rows, key, order, F.max_by)
+    return keep_first(rows, key, [F.desc(name) for name in order])
 
 
-def _keep_one(rows: DataFrame, key: Sequence[str], order: Sequence[str], pick: Callable) -> DataFrame:
-    rest = F.struct(*(name for name in rows.columns if name not in key))
-    return rows.groupBy(*key).agg(pick(rest, F.struct(*order)).alias("kept")).select(*key, "kept.*")
+def top_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
+    """The first `count` rows of each key, with their `rank`.
+
+    Spark applies such a limit before the shuffle as well (a partial WindowGroupLimit). However many rows
+    a key has, each task sends on only `count` of them.
+    """
+    rank = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
+    return rows.withColumn("rank", rank).where(F.col("rank") <= count)

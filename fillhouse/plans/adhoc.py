@@ -3,7 +3,15 @@
 from pyspark.sql import DataFrame
 
 from fillhouse.sources.store import Store
-from fillhouse.sources.tables import LISTING_QUARANTINE, LOG_QUARANTINE, LOOKUP_QUARANTINE, STORE_TABLES, TRADES
+from fillhouse.sources.tables import (
+    LISTING_QUARANTINE,
+    LOG_QUARANTINE,
+    LOOKUP_QUARANTINE,
+    STORE_TABLES,
+    STRICT_FILLS,
+    TRADES,
+)
+from fillhouse.streaming.views import live_views
 from fillhouse.trades import live_trades
 
 DEFAULT_LIMIT = 50
@@ -19,14 +27,15 @@ TOP_QUESTIONS = """
 
 
 def register_views(store: Store) -> None:
-    """Offer the store's tables, and the live `trades` view over them, to `spark.sql` by name."""
-    for table in (*STORE_TABLES, TRADES, LOG_QUARANTINE, LISTING_QUARANTINE, LOOKUP_QUARANTINE):
-        if store.has(table):
-            store.read(table).createOrReplaceTempView(table.name)
-    live_trades(store).createOrReplaceTempView("trades")
+    """Offer the store's tables, the `trades` view over them and the streams' tables to `spark.sql` by name."""
+    tables = (*STORE_TABLES, TRADES, STRICT_FILLS, LOG_QUARANTINE, LISTING_QUARANTINE, LOOKUP_QUARANTINE)
+    stored = {table.name: store.read(table) for table in tables if store.has(table)}
+    for name, rows in {**stored, **live_views(store), "trades": live_trades(store)}.items():
+        rows.createOrReplaceTempView(name)
 
 
 def run_sql(store: Store, statement: str, limit: int = DEFAULT_LIMIT) -> DataFrame:
     """The first `limit` rows of one Spark SQL statement over the store as it is now."""
+    store.refresh()
     register_views(store)
     return store.spark.sql(statement).limit(limit)

@@ -9,14 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fillhouse.session import run_together
 from fillhouse.sources.files import Files, base_name
-from fillhouse.sources.store import Store, write_table
+from fillhouse.sources.store import Store
 from fillhouse.sources.tables import FILLS, MARKETS, TOKENS, TRADES, Table
 from fillhouse.trades import live_trades
 
 log = logging.getLogger(__name__)
 
 _EDITION = "export-"
-_MANIFEST = "manifest.json"
+_MANIFEST = "manifest/datasets.json"
 
 
 @dataclass(frozen=True)
@@ -38,7 +38,7 @@ def export_store(store: Store, out: str) -> list[Dataset]:
 
     def write(table: Table, rows: DataFrame) -> Dataset:
         path = f"{edition}/{table.name}.parquet"
-        write_table(Table(table.name, table.fields), rows, path)
+        Table(table.name, table.fields).write(rows, path)
         return Dataset(table.name, path, files.size(path))
 
     contents = {table: store.read(table) for table in (MARKETS, TOKENS, FILLS)}

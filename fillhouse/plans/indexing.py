@@ -2,6 +2,7 @@
 
 import logging
 import time
+from collections import Counter
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Row
@@ -34,20 +35,28 @@ class BlockRange:
     def select(self, rows: DataFrame) -> DataFrame:
         return rows.where((F.col("block_number") >= self.start) & (F.col("block_number") < self.end))
 
+    def cut(self, length: int | None) -> list["BlockRange"]:
+        """Consecutive ranges of at most `length` blocks; just this one if there is no length."""
+        if length is None:
+            return [self]
+        if length < 1:
+            raise ValueError("A range must have at least one block.")
+        return [BlockRange(at, min(at + length, self.end)) for at in range(self.start, self.end, length)]
+
 
 @dataclass(frozen=True)
 class IndexReport:
     """What a run did. `blocks` is None if it had no block range; `fills` are the rows it inserted."""
 
     fills: DataFrame = field(repr=False)
-    blocks: BlockRange | None = None
-    decoded: int = 0
-    inserted: int = 0
-    skipped_by_reason: dict[str, int] = field(default_factory=dict)
+    blocks: BlockRange | None
+    decoded: int
+    inserted: int
+    skipped_by_reason: Counter[str]
 
     @property
     def skipped(self) -> int:
-        return sum(self.skipped_by_reason.values())
+        return self.skipped_by_reason.total()
 
 
 def stream_name(contracts: str) -> str:
@@ -71,24 +80,31 @@ def index_chain(
     from_block: int = 0,
     to_block: int | None = None,
     max_blocks: int | None = None,
+    commit_every: int | None = None,
     reorg_buffer: int = REORG_BUFFER,
     strict: bool = False,
 ) -> IndexReport:
     """Insert the next range's new fills and move the checkpoint to its end, in one commit.
 
-    Removed and malformed logs are skipped and counted; with `strict`, a malformed one fails the run.
-    See `next_range` for the other arguments.
+    With `commit_every`, each stretch of that many blocks is a run of its own, so a stop loses only the
+    current one. Removed and malformed logs are skipped and counted; with `strict`, a malformed one fails
+    the run. See `next_range` for the other arguments.
     """
-    started = time.monotonic()
     blocks = next_range(store, feeds, contracts, from_block, to_block, max_blocks, reorg_buffer)
-    if blocks is None:
-        log.info("%s is up to date", stream_name(contracts))
-        return IndexReport(store.read(FILLS, paths=[]))
-    with store.transaction() as transaction:
-        report = write_range(transaction, feeds, contracts, blocks, strict)
-    pace = (blocks.end - blocks.start) / (time.monotonic() - started)
-    log.info("%s: %s at %.0f blocks/s", stream_name(contracts), report, pace)
-    return report
+    earlier_paths, reports = set(store.paths(FILLS)), []
+    for stretch in blocks.cut(commit_every) if blocks else []:
+        started = time.monotonic()
+        with store.transaction() as transaction:
+            reports.append(write_range(transaction, feeds, contracts, stretch, strict))
+        pace = (stretch.end - stretch.start) / (time.monotonic() - started)
+        log.info("%s: %s at %.0f blocks/s", stream_name(contracts), reports[-1], pace)
+    return IndexReport(
+        FILLS.read(store.spark, [path for path in store.paths(FILLS) if path not in earlier_paths]),
+        blocks,
+        decoded=sum(report.decoded for report in reports),
+        inserted=sum(report.inserted for report in reports),
+        skipped_by_reason=sum((report.skipped_by_reason for report in reports), Counter()),
+    )
 
 
 def next_range(
@@ -134,10 +150,10 @@ def write_range(
     logs = blocks.select(feeds.logs).where(feeds.exchanges.matches(contracts))
     decoded, skipped = count_outcomes(screen_logs(logs, feeds.exchanges))
     if strict and skipped.keys() - {REMOVED}:
-        raise MalformedLogs(f"Blocks {blocks.start} to {blocks.end} hold logs to skip: {skipped}")
+        raise MalformedLogs(f"Blocks {blocks.start} to {blocks.end} hold logs to skip: {dict(skipped)}")
 
     candidates = first_deliveries(valid_logs(logs, feeds.exchanges))
-    unseen = without_stored(candidates, transaction.read(FILLS), log_keys(logs), decoded + sum(skipped.values()))
+    unseen = without_stored(candidates, transaction.read(FILLS), log_keys(logs), decoded + skipped.total())
     fills = transaction.append(FILLS, with_block_time(unseen, blocks.select(feeds.blocks)))
     # Counted on the written files: task metrics would count twice what is redone after losing an executor.
     inserted = fills.count()
@@ -145,9 +161,9 @@ def write_range(
     return IndexReport(fills, blocks, decoded, inserted, skipped)
 
 
-def count_outcomes(screened: DataFrame) -> tuple[int, dict[str, int]]:
+def count_outcomes(screened: DataFrame) -> tuple[int, Counter[str]]:
     """How many screened logs can be decoded, and how many are skipped for each reason."""
-    counts = dict(screened.groupBy("reason").count().collect())
+    counts = Counter(dict(screened.groupBy("reason").count().collect()))
     return counts.pop(None, 0), counts
 
 

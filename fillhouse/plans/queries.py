@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fillhouse.analytics.health import store_stats
-from fillhouse.plans import adhoc, corrections, export, indexing, metadata, quarantine, trade_table
-from fillhouse.plans.sync import sync
+from fillhouse.plans import adhoc, corrections, export, indexing, metadata, previews, quarantine, trade_table
+from fillhouse.plans.sync import sync, take_in_feeds
 from fillhouse.sources.feeds import Feeds
 from fillhouse.sources.scratch import scratch_folder
 from fillhouse.sources.store import Store, Transaction, empty_store, working_copy
@@ -58,9 +58,7 @@ def refresh_trades(spark: SparkSession, folder: str) -> DataFrame:
     """The trades that taking in the feeds inserts or updates in an existing trades table."""
     store, feeds = working_copy(spark, folder), Feeds(spark, folder)
     trade_table.build_trades(store)
-    metadata.sync_listing(store, feeds.pages)
-    indexing.index_chain(store, feeds)
-    metadata.backfill_tokens(store, feeds.answers)
+    take_in_feeds(store, feeds)
     return trade_table.refresh_trades(store)
 
 
@@ -159,6 +157,21 @@ def repair_block_times(spark: SparkSession, folder: str) -> DataFrame:
     return corrections.repair_block_times(working_copy(spark, folder), Feeds(spark, folder).blocks)
 
 
+def header_worklist(spark: SparkSession, folder: str) -> DataFrame:
+    """The blocks whose header is missing or unreadable, with the fills and logs that wait for it."""
+    return previews.header_worklist(Store(spark, folder).read(FILLS), Feeds(spark, folder))
+
+
+def withdrawn_fills(spark: SparkSession, folder: str) -> DataFrame:
+    """The fills that reorganisations withdrew, and whether the store holds a stale row of each."""
+    return previews.withdrawn_fills(Store(spark, folder).read(FILLS), Feeds(spark, folder))
+
+
+def token_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """The token ids on whose market or outcome the store and the feeds disagree."""
+    return previews.token_conflicts(Store(spark, folder).read(TOKENS), Feeds(spark, folder))
+
+
 def sync_markets(spark: SparkSession, folder: str) -> DataFrame:
     """All markets after taking in the listing."""
     store = working_copy(spark, folder)

@@ -9,7 +9,8 @@ from fillhouse.analytics.health import store_stats
 from fillhouse.ingest.blocks import REORG_BUFFER
 from fillhouse.plans.indexing import IndexReport, index_chain
 from fillhouse.plans.metadata import BackfillReport, ListingReport, backfill_tokens, sync_listing
-from fillhouse.plans.trade_table import TradesReport, build_trades
+from fillhouse.plans.trade_table import TradesReport, update_trades
+from fillhouse.session import run_together
 from fillhouse.sources.feeds import Feeds
 from fillhouse.sources.store import Store
 
@@ -34,17 +35,31 @@ def sync(
     max_blocks: int | None = None,
     reorg_buffer: int = REORG_BUFFER,
     skip_markets: bool = False,
+    refresh: bool = False,
 ) -> SyncReport:
     """Take in the listing, index new fills, look up their unknown tokens, and rebuild the trades table.
 
-    Each stage commits on its own and is idempotent, so a sync that stopped is simply run again.
+    Each stage commits on its own and is idempotent, so a sync that stopped is simply run again. With
+    `refresh`, an existing trades table is updated instead of rebuilt, which suits frequent small syncs.
     """
-    listing = None if skip_markets else sync_listing(store, feeds.pages)
-    chain = index_chain(
-        store, feeds, contracts=contracts, from_block=from_block, max_blocks=max_blocks, reorg_buffer=reorg_buffer
+    chain_options = dict(
+        contracts=contracts, from_block=from_block, max_blocks=max_blocks, reorg_buffer=reorg_buffer
+    )
+    listing, chain, backfill = take_in_feeds(store, feeds, skip_markets=skip_markets, **chain_options)
+    trades, stats = run_together(
+        store.spark, lambda: update_trades(store, refresh=refresh), lambda: store_stats(store).first()
     )
-    backfill = backfill_tokens(store, feeds.answers)
-    trades = build_trades(store)
-    stats = store_stats(store).first()
     log.info("store holds %s", stats.asDict())
     return SyncReport(listing, chain, backfill, trades, stats)
+
+
+def take_in_feeds(
+    store: Store, feeds: Feeds, *, skip_markets: bool = False, **chain_options
+) -> tuple[ListingReport | None, IndexReport, BackfillReport]:
+    """The stages that read feeds. Listing and chain share no table and run side by side; then the backfill."""
+    listing, chain = run_together(
+        store.spark,
+        lambda: None if skip_markets else sync_listing(store, feeds.pages),
+        lambda: index_chain(store, feeds, **chain_options),
+    )
+    return listing, chain, backfill_tokens(store, feeds.answers)

@@ -28,12 +28,18 @@ class TradesReport:
 def build_trades(store: Store, *, drop_unmatched: bool = False) -> TradesReport:
     """Write the trades table in place of any earlier one, with or without fills of unknown tokens."""
     with store.transaction() as transaction:
-        written = transaction.replace(TRADES, _wanted(live_trades(store), drop_unmatched))
+        transaction.replace(TRADES, _wanted(live_trades(store), drop_unmatched))
         transaction.properties[_DROPS_UNMATCHED] = drop_unmatched
         _remember_sources(transaction)
-    report = TradesReport(*written.agg(F.count("*"), F.count_if("unmatched_market")).first())
-    log.info("%s", report)
-    return report
+    return _report(store)
+
+
+def update_trades(store: Store, *, drop_unmatched: bool = False, refresh: bool = False) -> TradesReport:
+    """With `refresh`, merge changes into the trades table if there is one of this kind; else build it."""
+    if not refresh or store.get_property(_DROPS_UNMATCHED) != drop_unmatched:
+        return build_trades(store, drop_unmatched=drop_unmatched)
+    refresh_trades(store)
+    return _report(store)
 
 
 def refresh_trades(store: Store) -> DataFrame:
@@ -46,7 +52,7 @@ def refresh_trades(store: Store) -> DataFrame:
     if not store.has(_BUILT_FROM[FILLS]):
         raise ValueError(f"{store.root} has no trades table to refresh; build it first.")
     if all(store.paths(table) == store.paths(earlier) for table, earlier in _BUILT_FROM.items()):
-        return store.read(TRADES, paths=[]).withColumn("change", F.lit(None).cast("string"))
+        return TRADES.read(store.spark, []).withColumn("change", F.lit(None).cast("string"))
 
     changes = materialize(_changes_since_build(store))
     with store.transaction() as transaction:
@@ -69,7 +75,7 @@ def find_trades(
     if until is not None:
         wanted &= F.col("block_timestamp") < until
         paths = [path for path in paths if _period(path) <= max(until, 0) // TRADES_FOLDER_SECONDS]
-    return store.read(TRADES, paths).where(wanted)
+    return TRADES.read(store.spark, paths).where(wanted)
 
 
 def _changes_since_build(store: Store) -> DataFrame:
@@ -79,10 +85,11 @@ def _changes_since_build(store: Store) -> DataFrame:
     changed_tokens = materialize(contexts.groupBy(contexts.columns).count().where("count = 1").select("token_id"))
 
     paths_now, paths_then = set(store.paths(FILLS)), set(store.paths(_BUILT_FROM[FILLS]))
-    relabelled = skew_join(store.read(FILLS, sorted(paths_now & paths_then)), changed_tokens, "token_id", "left_semi")
+    same_fills = FILLS.read(store.spark, sorted(paths_now & paths_then))
+    relabelled = skew_join(same_fills, changed_tokens, "token_id", "left_semi")
 
     def side(name: str, own_paths: set[str], metadata: list[DataFrame]) -> DataFrame:
-        fills = store.read(FILLS, sorted(own_paths)).unionByName(relabelled)
+        fills = FILLS.read(store.spark, sorted(own_paths)).unionByName(relabelled)
         rows = _wanted(trades(fills, *metadata), store.get_property(_DROPS_UNMATCHED))
         return rows.select(*FILL_KEY, F.struct(*TRADES.columns).alias(name))
 
@@ -97,6 +104,12 @@ def _changes_since_build(store: Store) -> DataFrame:
     )
 
 
+def _report(store: Store) -> TradesReport:
+    report = TradesReport(*store.read(TRADES).agg(F.count("*"), F.count_if("unmatched_market")).first())
+    log.info("%s", report)
+    return report
+
+
 def _wanted(rows: DataFrame, drop_unmatched: bool) -> DataFrame:
     return rows.where("not unmatched_market") if drop_unmatched else rows
 

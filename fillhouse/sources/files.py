@@ -34,16 +34,19 @@ class Files:
         finally:
             stream.close()
 
-    def publish_text(self, path: str, text: str) -> None:
-        """Make a new file appear whole or not at all. Raises FileExistsError if the name is taken."""
-        draft = self._path(f"{parent(path)}/_draft-{uuid4().hex}")
-        stream = self._system.create(draft, False)
+    def publish_text(self, path: str, text: str) -> bool:
+        """Make a file appear whole, in a new folder of its own. False if another writer got there first.
+
+        The folder is renamed into place because, unlike a file, it cannot overwrite one that exists.
+        """
+        draft = f"{parent(parent(path))}/_draft-{uuid4().hex}"
+        stream = self._system.create(self._path(f"{draft}/{base_name(path)}"), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.exists(path) or not self._system.rename(draft, self._path(path)):
-            raise FileExistsError(path)
+        self._system.rename(self._path(draft), self._path(parent(path)))
+        return self.read_text(path) == text
 
     def make_temporary_folder(self, label: str) -> str:
         """Create a folder with a new name under the root; it goes when the application ends."""

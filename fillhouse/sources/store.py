@@ -8,9 +8,11 @@ A folder of plain `<table>.parquet` datasets is a store without commits, and can
 """
 
 import json
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from copy import copy
 from dataclasses import dataclass
+from threading import Lock
 from typing import Any, Self
 from urllib.parse import unquote
 from uuid import uuid4
@@ -18,48 +20,59 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fillhouse.operators.joins import MAX_BROADCAST_KEYS
 from fillhouse.sources.files import Files, parent
 from fillhouse.sources.scratch import scratch_folder
 from fillhouse.sources.tables import STORE_TABLES, Table
 
-FOLDER_COLUMN = "period"
+SMALL_FOLDER_BYTES = 64 * 2**20
+
+# Spark writes a file with only a schema when there are no rows; it is well below this size.
+_EMPTY_FOLDER_BYTES = 8_192
 
 
 class ConcurrentCommit(RuntimeError):
-    """Another writer committed first. Nothing was changed; reopen the store and run the job again."""
+    """Another job changed the same table first. Nothing was committed; run the job again."""
 
 
 class Store:
-    """The tables under `root`, as of the newest commit when it was opened or made through it."""
+    """The tables under `root`, as of the newest commit when it was opened or last committed to."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.files = Files(spark, root)
         self.root = self.files.root
-        self.version = _last_true(lambda version: self.files.exists(self._commit_file(version)))
+        self.version = 0
         self._state: dict[str, dict] = {"tables": {}, "properties": {}}
-        if self.version:
-            self._state = json.loads(self.files.read_text(self._commit_file(self.version)))
+        self._committing = Lock()
+        self.refresh()
 
     @classmethod
     def create(cls, spark: SparkSession, root: str) -> Self:
         """Open the store at `root`, adding whichever of its four tables are missing as empty ones."""
         store = cls(spark, root)
-        store.ensure(*STORE_TABLES)
+        store.publish(store, {table.name: [] for table in STORE_TABLES if not store.has(table)}, {})
         return store
 
     def fork(self, root: str) -> Self:
-        """A new store that starts with this one's content, sharing its files instead of copying them."""
+        """A new store that starts with this one's tables, sharing their files instead of copying them."""
         fork = type(self)(self.spark, root)
+        if fork.files.children(fork.root):
+            raise FileExistsError(f"{root} is not empty.")
         names = {*self._state["tables"], *(table.name for table in STORE_TABLES if self.has(table))}
-        fork.publish(0, {name: self._paths(name) for name in names}, self._state["properties"])
+        fork.publish(fork, {name: self._paths(name) for name in names}, self._state["properties"])
         return fork
 
-    def ensure(self, *tables: Table) -> None:
-        """Add those of `tables` that are missing as empty ones."""
-        missing = {table.name: [] for table in tables if not self.has(table)}
-        if missing:
-            self.publish(self.version, missing, {})
+    def refresh(self) -> None:
+        """Move on to the newest commit, found by a doubling search instead of listing a long history."""
+        newest, step = self.version, 1
+        while step:
+            if self.files.exists(self._commit_file(newest + step)):
+                newest, step = newest + step, step * 2
+            else:
+                step //= 2
+        if newest > self.version:
+            self.version, self._state = newest, json.loads(self.files.read_text(self._commit_file(newest)))
 
     def has(self, table: Table) -> bool:
         return table.name in self._state["tables"] or self.files.exists(self.paths(table)[0])
@@ -68,20 +81,15 @@ class Store:
         """The folders and files that make up `table`."""
         return self._paths(table.name)
 
-    def read(self, table: Table, paths: Sequence[str] | None = None) -> DataFrame:
-        """All of `table`, or the part of it in `paths`, with its declared schema."""
-        paths = self.paths(table) if paths is None else paths
-        if not paths:
-            columns = [f"cast(null as {kind}) as `{name}`" for name, kind in table.fields.items()]
-            return self.spark.range(0).selectExpr(*columns).limit(0)
-        return self.spark.read.schema(table.schema).parquet(*paths)
+    def read(self, table: Table) -> DataFrame:
+        return table.read(self.spark, self.paths(table))
 
     def get_property(self, name: str, default: Any = None) -> Any:
         """A small value that a job committed along with its rows."""
         return self._state["properties"].get(name, default)
 
     def unused_paths(self) -> list[str]:
-        """Written folders that this version reads nothing from: superseded, or left by a stopped job."""
+        """Written folders that this version reads nothing from: superseded, or not committed."""
         used = set()
         for name in self._state["tables"]:
             for path in self._paths(name):
@@ -96,25 +104,35 @@ class Store:
         yield transaction
         transaction.commit()
 
-    def publish(self, after_version: int, tables: dict[str, list[str]], properties: dict[str, Any]) -> None:
-        """Commit new path lists and properties, provided that `after_version` is still the newest."""
-        relative = {name: [p.removeprefix(f"{self.root}/") for p in paths] for name, paths in tables.items()}
-        state = {
-            "tables": self._state["tables"] | relative,
-            "properties": self._state["properties"] | properties,
+    def publish(self, base: Self, tables: dict[str, list[str]], properties: dict[str, Any]) -> None:
+        """Commit path lists and properties that were worked out from `base`.
+
+        Commits made since then do no harm unless they changed one of the same tables or properties.
+        """
+        paths = {name: [p.removeprefix(f"{self.root}/") for p in listed] for name, listed in tables.items()}
+        before = base._state
+        changes = {
+            kind: {name: value for name, value in values.items() if value != before[kind].get(name)}
+            for kind, values in (("tables", paths), ("properties", properties))
         }
-        try:
-            self.files.publish_text(self._commit_file(after_version + 1), json.dumps(state, indent=1))
-        except FileExistsError as taken:
-            raise ConcurrentCommit(f"{self.root} has moved past version {after_version}") from taken
-        self.version, self._state = after_version + 1, state
+        changed = [(kind, name) for kind in changes for name in changes[kind]]
+        with self._committing:
+            while changed:
+                self.refresh()
+                if clashes := [n for kind, n in changed if self._state[kind].get(n) != before[kind].get(n)]:
+                    raise ConcurrentCommit(f"{', '.join(clashes)} changed in {self.root} during the job.")
+                state = {kind: self._state[kind] | changes[kind] for kind in changes}
+                text = json.dumps({"id": uuid4().hex, **state}, indent=1)
+                if self.files.publish_text(self._commit_file(self.version + 1), text):
+                    self.version, self._state = self.version + 1, state
+                    return
 
     def _paths(self, name: str) -> list[str]:
         listed = self._state["tables"].get(name, [f"{name}.parquet"])
         return [path if ":/" in path else f"{self.root}/{path}" for path in listed]
 
     def _commit_file(self, version: int) -> str:
-        return f"{self.root}/commits/{version:010d}.json"
+        return f"{self.root}/commits/{version:010d}/commit.json"
 
 
 @dataclass(frozen=True)
@@ -132,89 +150,88 @@ class Transaction:
     """Writes that become visible together. Different tables may be written from different threads."""
 
     def __init__(self, store: Store):
-        self.store = store
         self.properties: dict[str, Any] = {}
-        self._version = store.version
+        self._store, self._base = store, copy(store)
+        self._spark, self._files = store.spark, store.files
         self._tables: dict[str, list[str]] = {}
 
     def read(self, table: Table) -> DataFrame:
-        """`table` with this transaction's writes so far."""
-        return self.store.read(table, self._paths(table))
+        """`table` as it was when the transaction began, with its own writes; empty if it does not exist."""
+        return table.read(self._spark, self._paths(table))
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add `rows`, and return them as written."""
         written = self._write(table, rows)
-        self._tables[table.name] = self._paths(table) + written
-        return self.store.read(table, written)
+        self._swap(table, [], written)
+        return table.read(self._spark, written)
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table, and return them as written."""
         self._tables[table.name] = self._write(table, rows)
         return self.read(table)
 
-    def snapshot(self, table: Table, copy: Table) -> None:
-        """Keep the present content of `table` readable as `copy`, without copying any file."""
-        self._tables[copy.name] = self._paths(table)
-
-    def delete(self, table: Table, keys: DataFrame) -> int:
-        """Drop the rows with these keys and count them. Only files that hold one are rewritten."""
-        paths, key = self._paths(table), list(table.key)
-        if not paths:
-            return 0
-        keys = keys.select(key)
-        located = self.read(table).select(*key, F.col("_metadata.file_path").alias("file"))
-        hits = located.join(keys, key, "left_semi").groupBy("file").count().collect()
-        touched = {unquote(hit["file"]) for hit in hits}
-        if touched:
-            folders = {parent(file) for file in touched}
-            listed = [self.store.files.children(path) if path in folders else [path] for path in paths]
-            self._tables[table.name] = [path for group in listed for path in group if path not in touched]
-            self.append(table, self.store.read(table, sorted(touched)).join(keys, key, "left_anti"))
-        return sum(hit["count"] for hit in hits)
-
     def upsert(self, table: Table, rows: DataFrame, also_delete: DataFrame | None = None) -> Upserted:
         """Write `rows`, one per key, in place of the stored rows with their keys."""
         paths = self._write(table, rows)
-        written = self.store.read(table, paths)
+        written = table.read(self._spark, paths)
         keys = written.select(*table.key)
         if also_delete is not None:
-            keys = keys.unionByName(also_delete.select(*table.key))
+            keys = keys.union(also_delete.select(*table.key))
         replaced = self.delete(table, keys)
-        self._tables[table.name] = self._paths(table) + paths
+        self._swap(table, [], paths)
         return Upserted(written, replaced)
 
+    def delete(self, table: Table, keys: DataFrame) -> int:
+        """Drop the rows with these keys and count them. Only files that hold one are written anew."""
+        if not self._paths(table):
+            return 0
+        key = list(table.key)
+        located = self.read(table).select(*key, F.col("_metadata.file_path").alias("file"))
+        hits = located.join(keys, key, "left_semi").persist()
+        try:
+            per_file = {unquote(file): count for file, count in hits.groupBy("file").count().collect()}
+            if per_file:
+                # A broadcast leaves the other rows where they are, still clustered.
+                few = sum(per_file.values()) <= MAX_BROADCAST_KEYS
+                touched = table.read(self._spark, sorted(per_file))
+                others = touched.join(F.broadcast(hits) if few else hits, key, "left_anti")
+                self._swap(table, list(per_file), self._write(table, others, is_clustered=few))
+        finally:
+            hits.unpersist()
+        return sum(per_file.values())
+
+    def compact(self, table: Table) -> None:
+        """Write the table's small folders anew as one."""
+        small = [path for path in self._paths(table) if self._files.size(path) < SMALL_FOLDER_BYTES]
+        if len(small) > 1:
+            self._swap(table, small, self._write(table, table.read(self._spark, small).hint("rebalance")))
+
+    def snapshot(self, table: Table, alias: Table) -> None:
+        """Keep the present content of `table` readable as `alias`, without copying any file."""
+        self._tables[alias.name] = self._paths(table)
+
     def commit(self) -> None:
-        if self._tables or self.properties:
-            self.store.publish(self._version, self._tables, self.properties)
+        self._store.publish(self._base, self._tables, self.properties)
 
     def _paths(self, table: Table) -> list[str]:
         if table.name in self._tables:
             return self._tables[table.name]
-        return self.store.paths(table) if self.store.has(table) else []
+        return self._base.paths(table) if self._base.has(table) else []
 
-    def _write(self, table: Table, rows: DataFrame) -> list[str]:
-        folder = f"{self.store.root}/data/{table.name}/{self._version + 1:010d}-{uuid4().hex[:12]}"
-        write_table(table, rows, folder)
-        return self.store.files.children(folder) if table.folder_by else [folder]
+    def _swap(self, table: Table, old: Sequence[str], new: list[str]) -> None:
+        """List `new` paths instead of `old`. A folder that loses a file gives way to its other files."""
+        dropped, folders = set(old), {parent(path) for path in old}
+        listed = (self._files.children(path) if path in folders else [path] for path in self._paths(table))
+        self._tables[table.name] = [path for group in listed for path in group if path not in dropped] + new
 
-
-def write_table(table: Table, rows: DataFrame, folder: str) -> None:
-    """Write `rows` to a new folder as ZSTD Parquet, in the table's column order and layout.
-
-    Rebalancing, unlike repartitioning, cuts an oversized cluster into several tasks and merges small ones.
-    """
-    rows = rows.selectExpr(*(f"cast(`{name}` as {kind}) as `{name}`" for name, kind in table.fields.items()))
-    folders = [FOLDER_COLUMN] if table.folder_by else []
-    if table.folder_by:
-        rows = rows.withColumn(FOLDER_COLUMN, F.expr(table.folder_by))
-    if table.cluster_by:
-        rows = (
-            rows.withColumn("cluster", F.expr(table.cluster_by))
-            .hint("rebalance", "cluster")
-            .sortWithinPartitions(*folders, "cluster", *table.sort_by)
-            .drop("cluster")
-        )
-    rows.write.partitionBy(folders).parquet(folder, compression="zstd")
+    def _write(self, table: Table, rows: DataFrame, is_clustered: bool = False) -> list[str]:
+        """Write a new folder, and return the paths to list for it: none if there were no rows."""
+        folder = f"{self._base.root}/data/{table.name}/{self._base.version:010d}-{uuid4().hex[:12]}"
+        table.write(rows, folder, is_clustered)
+        if table.folder_by:
+            return self._files.children(folder)
+        is_tiny = self._files.size(folder) < _EMPTY_FOLDER_BYTES
+        return [] if is_tiny and table.read(self._spark, [folder]).isEmpty() else [folder]
 
 
 def read_tables(spark: SparkSession, folder: str, *tables: Table) -> list[DataFrame]:
@@ -231,14 +248,3 @@ def working_copy(spark: SparkSession, folder: str) -> Store:
 def empty_store(spark: SparkSession) -> Store:
     """A throw-away store with four empty tables."""
     return Store.create(spark, scratch_folder(spark, "store"))
-
-
-def _last_true(holds: Callable[[int], bool]) -> int:
-    """The highest n for which `holds` is true of 1 to n, found without listing a long history."""
-    found, step = 0, 1
-    while step:
-        if holds(found + step):
-            found, step = found + step, step * 2
-        else:
-            step //= 2
-    return found

@@ -1,12 +1,24 @@
 """Declared schemas, keys and file layouts of the store's tables and of the landed feeds."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+FOLDER_COLUMN = "period"
+
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A Parquet table. The layout fields hold SQL over its columns and apply when it is written."""
+    """A Parquet table.
+
+    Attributes:
+        fields: Spark type by column name, in order.
+        folder_by: SQL for the number of the sub-folder that a row goes to.
+        cluster_by: SQL for a value whose rows should share files.
+        sort_by: the order of a cluster's rows within a file.
+    """
 
     name: str
     fields: Mapping[str, str]
@@ -23,6 +35,26 @@ class Table:
     def schema(self) -> str:
         return ", ".join(f"`{name}` {kind}" for name, kind in self.fields.items())
 
+    def read(self, spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+        """The rows in these files and folders, with the declared schema; none if there are no paths."""
+        if paths:
+            return spark.read.schema(self.schema).parquet(*paths)
+        nulls = (f"cast(null as {kind}) as `{name}`" for name, kind in self.fields.items())
+        return spark.range(0).selectExpr(*nulls).limit(0)
+
+    def write(self, rows: DataFrame, folder: str, is_clustered: bool = False) -> None:
+        """Write the table's columns of `rows` to a new folder as ZSTD Parquet, in the table's layout."""
+        rows = rows.selectExpr(*(f"cast(`{name}` as {kind}) `{name}`" for name, kind in self.fields.items()))
+        folders = [FOLDER_COLUMN] if self.folder_by else []
+        if self.folder_by:
+            rows = rows.withColumn(FOLDER_COLUMN, F.expr(self.folder_by))
+        if self.cluster_by:
+            rows = rows.withColumn("cluster", F.expr(self.cluster_by))
+            # Unlike repartitioning, rebalancing cuts an oversized cluster into several tasks.
+            rows = rows if is_clustered else rows.hint("rebalance", "cluster")
+            rows = rows.sortWithinPartitions(*folders, "cluster", *self.sort_by).drop("cluster")
+        rows.write.partitionBy(folders).parquet(folder, compression="zstd")
+
 
 # Exact base units; a million make one dollar or one share.
 AMOUNT = "decimal(38,0)"

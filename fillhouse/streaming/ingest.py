@@ -29,25 +29,11 @@ from fillhouse.sources.tables import (
     Table,
 )
 from fillhouse.streaming.live import CatchUp, Summary
-from fillhouse.trades import CHAIN_ORDER, priced
+from fillhouse.streaming.views import LAST_PRICES, last_prices
+from fillhouse.trades import priced
 
 log = logging.getLogger(__name__)
 
-# The columns after the key are in the order that decides which log is a token's latest.
-LAST_PRICES = Table(
-    "last_prices",
-    {
-        "token_id": "string",
-        "block_number": "bigint",
-        "log_index": "int",
-        "transaction_hash": "string",
-        "arrival_seq": "bigint",
-        "price": "double",
-        "shares": "double",
-    },
-    key=("token_id",),
-)
-
 # Which listing entry each market and token row came from.
 _ORIGINS = {
     table: Table(f"{table.name}_origins", {table.key[0]: "string", "page_id": "bigint", "position": "int"}, table.key)
@@ -88,7 +74,7 @@ def update_last_prices(store: Store, feeds: Feeds) -> DataFrame:
     with run.merging() as transaction:
         latest = summary.updated(transaction.read(LAST_PRICES).select(*quote), changes)
         transaction.upsert(LAST_PRICES, latest.select("token_id", "latest.*"))
-    return store.read(LAST_PRICES).select("token_id", "price", "shares", *CHAIN_ORDER)
+    return last_prices(store)
 
 
 def upsert_markets(store: Store, feeds: Feeds) -> int:

@@ -13,6 +13,7 @@ import logging
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -52,6 +53,8 @@ class CatchUp:
         self.folder = stream_folder(store, name)
         self._started, self._merged = f"stream.{name}.started", f"stream.{name}.merged"
         self.number = store.get_property(self._started, 0) + 1
+        if store.get_property(self._merged) and not store.files.exists(f"{self.folder}/checkpoint"):
+            raise RuntimeError(f"{self.folder} has no checkpoint; starting over would count rows twice.")
         with store.transaction() as transaction:
             transaction.properties[self._started] = self.number
 
@@ -70,8 +73,12 @@ class CatchUp:
         """Run the stream `changes` over what has landed. Returns all its rows that are not merged yet."""
         numbered = changes.withColumn("run", F.lit(self.number))
         run_until_current(numbered.writeStream.partitionBy("run"), self.folder)
-        journal = self.store.spark.read.schema(numbered.schema).parquet(f"{self.folder}/rows")
-        return journal.where(F.col("run") > self.store.get_property(self._merged, 0)).drop("run")
+        spark = self.store.spark
+        journal = spark.read.schema(numbered.schema).parquet(f"{self.folder}/rows")
+        pending = journal.where(F.col("run") > self.store.get_property(self._merged, 0))
+        # Read by file, the rows have a known size, and a small batch is broadcast to the tables it changes.
+        files = [unquote(row[0]) for row in pending.select("_metadata.file_path").distinct().collect()]
+        return spark.read.schema(changes.schema).parquet(*files) if files else pending.drop("run").limit(0)
 
     @contextmanager
     def merging(self) -> Iterator[Transaction]:

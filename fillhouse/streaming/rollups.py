@@ -8,80 +8,31 @@ from pyspark.sql import functions as F
 
 from fillhouse.analytics.positions import POSITION
 from fillhouse.analytics.volume import total_days
-from fillhouse.functions.amounts import whole_units
 from fillhouse.functions.clock import DAY, HOUR, period_start, utc_time
 from fillhouse.operators.joins import skew_join
 from fillhouse.session import run_together
 from fillhouse.sources.feeds import Feeds
-from fillhouse.sources.store import FOLDER_COLUMN, Store
-from fillhouse.sources.tables import AMOUNT, FILLS, MARKETS, TOKENS, TRADES, Table
+from fillhouse.sources.store import Store
+from fillhouse.sources.tables import FILLS, FOLDER_COLUMN, MARKETS, TOKENS, TRADES
+from fillhouse.streaming import views
 from fillhouse.streaming.live import CatchUp, Summary, run_until_current, stream_folder
+from fillhouse.streaming.views import CANDLES, DAILY_VOLUME, POSITIONS, SESSIONS, TOKEN_DAYS
 from fillhouse.trades import CHAIN_ORDER, legs, priced, timed, trades, with_terms
 
 # A longer pause than this ends a taker's session.
 SESSION_GAP_SECONDS = 1_800
 
-_TICK = "struct<block_number:bigint,log_index:int,transaction_hash:string,price:double>"
-
-CANDLES = Table(
-    "hourly_candles",
-    {
-        "token_id": "string",
-        "hour_start": "bigint",
-        "first_tick": _TICK,
-        "last_tick": _TICK,
-        "high": "double",
-        "low": "double",
-        "share_units": AMOUNT,
-        "usd_units": AMOUNT,
-    },
-    key=("token_id", "hour_start"),
-    cluster_by=f"hour_start div {DAY}",
-    sort_by=("token_id", "hour_start"),
-)
-TOKEN_DAYS = Table(
-    "token_days",
-    {"day_start": "bigint", "token_id": "string", "fills": "bigint", "usd_units": AMOUNT},
-    key=("day_start", "token_id"),
-    cluster_by="day_start",
-)
-DAILY_VOLUME = Table(
-    "daily_volume",
-    {"day": "timestamp_ntz", "fills": "bigint", "volume_usd": "double", "active_tokens": "bigint"},
-    key=("day",),
-)
-POSITIONS = Table(
-    "positions",
-    {
-        "address": "string",
-        "token_id": "string",
-        "legs": "bigint",
-        "signed_share_units": AMOUNT,
-        "signed_usd_units": AMOUNT,
-        "last_block": "bigint",
-    },
-    key=POSITION,
-)
-SESSIONS = Table(
-    "taker_sessions",
-    {"taker": "string", "first_second": "bigint", "last_second": "bigint", "fills": "bigint", "usd_units": AMOUNT},
-    key=("taker", "first_second"),
-    cluster_by=f"last_second div {DAY}",
-    sort_by=("taker",),
-)
-
 
 def append_trades(store: Store, feeds: Feeds) -> DataFrame:
     """Append each arriving fill to a live trades table, with the metadata that the store has now."""
-    folder = stream_folder(store, "trades")
     enriched = trades(feeds.stream(FILLS), store.read(TOKENS), store.read(MARKETS))
     filed = enriched.withColumn(FOLDER_COLUMN, F.expr(TRADES.folder_by))
-    run_until_current(filed.writeStream.partitionBy(FOLDER_COLUMN), folder)
-    return store.spark.read.schema(filed.schema).parquet(f"{folder}/rows").drop(FOLDER_COLUMN)
+    run_until_current(filed.writeStream.partitionBy(FOLDER_COLUMN), stream_folder(store, views.STREAMED_TRADES))
+    return views.streamed_trades(store)
 
 
 def update_candles(store: Store, feeds: Feeds) -> DataFrame:
-    """Hourly candles per token. Fills without a time are set aside, see `untimed_fills`."""
+    """Hourly candles per token. Fills without a time are set aside, see `views.untimed_fills`."""
     run, fills = CatchUp(store, CANDLES.name), feeds.stream(FILLS)
     summary = Summary(
         CANDLES.key,
@@ -95,25 +46,11 @@ def update_candles(store: Store, feeds: Feeds) -> DataFrame:
     changes, _ = run_together(
         store.spark,
         lambda: run.journal(run.summarise(ticks, summary)),
-        lambda: run_until_current(untimed, stream_folder(store, "untimed_fills")),
+        lambda: run_until_current(untimed, stream_folder(store, views.UNTIMED_FILLS)),
     )
     with run.merging() as transaction:
         summary.merge_into(transaction, CANDLES, changes)
-    return store.read(CANDLES).select(
-        "token_id",
-        utc_time("hour_start").alias("bucket"),
-        F.col("first_tick.price").alias("open"),
-        "high",
-        "low",
-        F.col("last_tick.price").alias("close"),
-        whole_units("share_units").alias("volume_shares"),
-        whole_units("usd_units").alias("volume_usd"),
-    )
-
-
-def untimed_fills(store: Store) -> DataFrame:
-    """The fills that `update_candles` could not place in an hour."""
-    return store.read(FILLS, [f"{stream_folder(store, 'untimed_fills')}/rows"])
+    return views.hourly_candles(store)
 
 
 def update_daily_volume(store: Store, feeds: Feeds) -> DataFrame:
@@ -126,7 +63,7 @@ def update_daily_volume(store: Store, feeds: Feeds) -> DataFrame:
         changed_days = summary.merge_into(transaction, TOKEN_DAYS, changes).select("day_start").distinct()
         their_tokens = skew_join(transaction.read(TOKEN_DAYS), changed_days, "day_start", "left_semi")
         transaction.upsert(DAILY_VOLUME, total_days(their_tokens))
-    return store.read(DAILY_VOLUME)
+    return views.daily_volume(store)
 
 
 def update_positions(store: Store, feeds: Feeds) -> DataFrame:
@@ -137,13 +74,7 @@ def update_positions(store: Store, feeds: Feeds) -> DataFrame:
     changes = run.journal(run.summarise(moves, summary))
     with run.merging() as transaction:
         summary.merge_into(transaction, POSITIONS, changes)
-    return store.read(POSITIONS).select(
-        *POSITION,
-        "legs",
-        whole_units("signed_share_units").alias("net_shares"),
-        whole_units("signed_usd_units").alias("net_usd"),
-        "last_block",
-    )
+    return views.positions(store)
 
 
 def update_sessions(store: Store, feeds: Feeds) -> DataFrame:
@@ -166,13 +97,7 @@ def update_sessions(store: Store, feeds: Feeds) -> DataFrame:
         nearby = transaction.read(SESSIONS).join(reach, "taker").where("last_second >= since and first_second <= until")
         spans = nearby.select(SESSIONS.columns).unionByName(bursts)
         transaction.upsert(SESSIONS, summary.of(_number_sessions(spans)), also_delete=nearby)
-    return store.read(SESSIONS).select(
-        "taker",
-        utc_time("first_second").alias("session_start"),
-        utc_time("last_second").alias("session_end"),
-        "fills",
-        whole_units("usd_units").alias("volume_usd"),
-    )
+    return views.taker_sessions(store)
 
 
 def _number_sessions(spans: DataFrame) -> DataFrame:

@@ -6,20 +6,24 @@ therefore found in each follower's quieter tokens, and the crowded ones are only
 found. The result is exact.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fillhouse.functions.clock import MINUTE, period_start
 from fillhouse.operators.joins import skew_join, tiled_join
+from fillhouse.operators.rows import top_per_key
 from fillhouse.sources.scratch import materialize
 from fillhouse.trades import timed
 
+# Up to this many takers in one minute of a token's side are cheaper to pair than to work around.
+CROWD_SIZE = 64
+
 _CELL = ["token_id", "maker_side", "minute"]
 _PAIR = ["leader", "follower"]
 
 
-def copy_trading_pairs(fills: DataFrame, min_tokens: int = 3) -> DataFrame:
-    """Each (leader, follower) seen in `min_tokens` or more `tokens`, with the follower's `following_fills`."""
+def copy_trading_pairs(fills: DataFrame, min_tokens: int = 3, crowd_size: int = CROWD_SIZE) -> DataFrame:
+    """Each (leader, follower) seen in `min_tokens` or more `tokens`, with its `following_fills`."""
     follows = materialize(
         timed(fills)
         .groupBy(
@@ -32,12 +36,17 @@ def copy_trading_pairs(fills: DataFrame, min_tokens: int = 3) -> DataFrame:
         .agg(F.count("*").alias("fills"))
     )
     leads = materialize(_leads(follows))
-    crowded = materialize(_most_crowded_tokens(follows, leads, min_tokens - 1))
+    crowds = materialize(leads.groupBy(_CELL).count().where(F.col("count") > crowd_size))
+    if crowds.isEmpty():
+        return _tally(skew_join(follows, leads, _CELL)).where(F.col("tokens") >= min_tokens)
 
+    crowded = materialize(_most_crowded_tokens(follows, crowds, min_tokens - 1))
     quiet = skew_join(follows, crowded, ["follower", "token_id"], "left_anti")
     found = materialize(_tally(tiled_join(quiet, leads, _CELL)))
+    crowded_tokens = crowds.select("token_id").distinct()
+    in_crowds = (skew_join(side, crowded_tokens, "token_id", "left_semi") for side in (follows, leads))
     return (
-        found.union(_tally(_probe(found.select(_PAIR), crowded, follows, leads)))
+        found.union(_tally(_probe(found.select(_PAIR), crowded, *in_crowds)))
         .groupBy(_PAIR)
         .agg(F.sum("tokens").alias("tokens"), F.sum("following_fills").alias("following_fills"))
         .where(F.col("tokens") >= min_tokens)
@@ -59,18 +68,15 @@ def _leads(follows: DataFrame) -> DataFrame:
     return reaches.groupBy(*_CELL, "leader").agg(F.min("after").alias("after"), F.max("until").alias("until"))
 
 
-def _most_crowded_tokens(follows: DataFrame, leads: DataFrame, count: int) -> DataFrame:
+def _most_crowded_tokens(follows: DataFrame, crowds: DataFrame, count: int) -> DataFrame:
     """Per follower, the `count` tokens in which it would be paired most often, with its `follow_rows` there."""
-    crowds = leads.groupBy(_CELL).agg(F.count("*").alias("crowd"))
-    rank = F.row_number().over(Window.partitionBy("follower").orderBy(F.desc("pairings"), "token_id"))
-    return (
+    per_token = (
         skew_join(follows, crowds, _CELL)
         .groupBy("follower", "token_id")
-        .agg(F.sum("crowd").alias("pairings"), F.count("*").alias("follow_rows"))
-        .withColumn("rank", rank)
-        .where(F.col("rank") <= count)
-        .select("follower", "token_id", "follow_rows")
+        .agg(F.sum("count").alias("pairings"), F.count("*").alias("follow_rows"))
     )
+    heaviest = top_per_key(per_token, ["follower"], [F.desc("pairings"), "token_id"], count)
+    return heaviest.select("follower", "token_id", "follow_rows")
 
 
 def _probe(pairs: DataFrame, crowded: DataFrame, follows: DataFrame, leads: DataFrame) -> DataFrame:

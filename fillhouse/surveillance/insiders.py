@@ -1,5 +1,7 @@
 """Wallets that trade as if they knew the result."""
 
+from math import prod
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,9 +16,12 @@ FRESHNESS_HALF_LIFE = 7 * DAY
 # Winnings of this many dollars count as half of "large".
 NOTABLE_WINNINGS_USD = 1_000.0
 
+# A sign that is wholly absent, or cannot be told, cuts the score to this part.
+MISSING_SIGN = 0.25
+
 
 def unusual_wallets(fills: DataFrame, tokens: DataFrame, markets: DataFrame) -> DataFrame:
-    """Score every address that has bought or sold with a known time, from 0 to 1.
+    """Score every address that has bought or sold with a known time, from 0 to 1, highest first.
 
     A winning bet is a purchase, below one dollar, of an outcome that went on to win. The score is high
     only if winnings are large and three signs, each from 0 to 1, come together:
@@ -61,8 +66,9 @@ def unusual_wallets(fills: DataFrame, tokens: DataFrame, markets: DataFrame) ->
             "winning_bets",
             "winnings_usd",
             *signs,
-            (size * F.cbrt(F.expr(" * ".join(signs)))).alias("score"),
+            prod((MISSING_SIGN + (1 - MISSING_SIGN) * F.col(sign) for sign in signs), start=size).alias("score"),
         )
+        .orderBy(F.desc("score"), "address")
     )
 
 

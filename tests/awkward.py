@@ -52,6 +52,7 @@ def _fills(rng) -> list[dict]:
     for _ in range(1_500):
         number = rng.randrange(600)
         shares = _mostly(rng, [10 * UNIT, 10 * UNIT, 30 * UNIT, 7_654_321], [0, 0, 1, 2**70 + 1])
+        second = MONDAY + _skewed(rng, [1, 0, 2, 6, 7, 30]) * 86_400 + rng.choice(offsets)
         fill = rows.fill(
             number,
             shares=shares,
@@ -62,7 +63,7 @@ def _fills(rng) -> list[dict]:
             token=str(_skewed(rng, TOKEN_IDS)),
             log_index=rng.randrange(6),
             block_number=number // 3 * 3,
-            block_timestamp=_mostly(rng, [MONDAY + _skewed(rng, [1, 0, 2, 6, 7, 30]) * 86_400 + rng.choice(offsets)], [None]),
+            block_timestamp=_mostly(rng, [second], [None]),
             order_hash=rows.tx(_skewed(rng, range(200))),
             exchange_name=rng.choice(["exchange_v2", "exchange_v2", "unknown"]),
             exchange_version=rng.choice(["v1", "v2"]),
@@ -98,7 +99,8 @@ def _logs(rng) -> list[dict]:
     logs = []
     for step in range(700):
         number = rng.randrange(400, 900)
-        amounts = [_mostly(rng, [UNIT, 3 * UNIT, 0], [2**60 - 1, 2**60, 2**120 + 1, 10**38, 2**256 - 1]) for _ in range(3)]
+        huge = [2**56 - 1, 2**56, 2**60 - 1, 2**60, 2**120 + 1, 10**38, 2**256 - 1]
+        amounts = [_mostly(rng, [UNIT, 3 * UNIT, 0], huge) for _ in range(3)]
         log = rows.raw_log(
             number,
             version=rng.choice(["v1", "v2", "v2"]),
@@ -110,11 +112,10 @@ def _logs(rng) -> list[dict]:
             removed=_mostly(rng, [False, None], [True], rate=0.08),
             received_at=rows.MONDAY_TIME + timedelta(hours=step // 5 + rng.randrange(30)),
         )
-        log["address"] = _mostly(rng, [log["address"]], [*rows.CONTRACTS.values(), log["address"].upper(), "0xbad"], 0.2)
-        data = log["data"]
-        log["data"] = _mostly(
-            rng, [data], [data[:-1], data + "zz", data[:70] + "g" + data[71:], " " + data, rows.words(*range(1, 8))], 0.1
-        )
+        address, data = log["address"], log["data"]
+        log["address"] = _mostly(rng, [address], [*rows.CONTRACTS.values(), address.upper(), "0xbad"], rate=0.2)
+        damaged = [data[:-1], data + "zz", data[:70] + rng.choice("gé٣-") + data[71:], " " + data]
+        log["data"] = _mostly(rng, [data], [*damaged, rows.words(*range(1, 8))], rate=0.1)
         for name in ("transaction_hash", "data", "topic0", "topic1", "topic2", "topic3"):
             log[name] = _mostly(rng, [log[name]], [log[name].upper(), log[name][2:]], rate=0.1)
             if name != "transaction_hash":
@@ -129,7 +130,8 @@ def _headers(rng) -> list[dict]:
     for number in rng.choices(range(0, 900, 3), k=500):
         second = MONDAY + number + rng.randrange(2)
         readable = [str(second), hex(second), f"0x{second:030X}", f"{second:030d}"]
-        unreadable = ["", "0x", f"0X{second:x}", f" {second}", f"{second}\n", f"+{second}", "-5", "1e9", hex(2**63), "9" * 19]
+        unreadable = ["", "0x", f"0X{second:x}", f" {second}", f"{second}\n", f"+{second}", "-5", "1e9"]
+        unreadable += [hex(2**63), "9" * 19]
         headers.append(rows.header(number, _mostly(rng, readable, unreadable, rate=0.3)))
     return headers
 
@@ -190,8 +192,9 @@ def _pages(rng) -> list[dict]:
         cursors = ["MA==", *(f"c{step}" for step in range(rng.randrange(6))), "LTE="]
         for cursor, following in zip(cursors, cursors[1:]):
             for _ in range(_mostly(rng, [1], [0, 2], rate=0.15)):
+                entries = [_listing_entry(rng) for _ in range(rng.randrange(1, 7))]
                 document = _object(
-                    data=_mostly(rng, [[_listing_entry(rng) for _ in range(rng.randrange(1, 7))]], [[], None, "[1]", {}]),
+                    data=_mostly(rng, [entries], [[], None, "[1]", {}]),
                     next_cursor=_mostly(rng, [following], [*cursors, "", None, ABSENT, 4], rate=0.25),
                 )
                 pages.append(rows.page(len(pages), crawl_id=crawl, request_cursor=cursor, body=_damaged(rng, document)))

@@ -28,6 +28,9 @@ SPECIFIED = {
     jobs.reconcile_fills: "fill_disagreements",
     jobs.rollback_reorgs: "fills_after_reorgs",
     jobs.repair_block_times: "repaired_block_times",
+    jobs.header_worklist: "header_worklist",
+    jobs.withdrawn_fills: "withdrawn_fills",
+    jobs.token_conflicts: "token_conflicts",
     jobs.sync_markets: "markets_after_listing",
     jobs.sync_market_tokens: "tokens_after_listing",
     jobs.sync_markets_report: "listing_totals",
@@ -61,6 +64,7 @@ SPECIFIED = {
     reports.tag_weekly_volume: "tag_weekly_volume",
     reports.fee_rollup: "fee_rollup",
     reports.maker_concentration: "maker_concentration",
+    reports.live_trades: "trades",
     reports.token_trades: "token_trades",
     reports.token_hourly_ohlc: "token_hourly_ohlc",
     reports.hourly_ohlc: "hourly_ohlc",
