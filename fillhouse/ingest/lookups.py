@@ -1,5 +1,7 @@
 """Answers of the look-up service (source 'gamma'), which knows markets that the listing has dropped."""
 
+from itertools import chain
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,9 +27,8 @@ FIELD_NAMES = {
     "minimum_tick_size": ("orderPriceMinTickSize",),
     "minimum_order_size": ("orderMinSize",),
     "icon": ("icon",),
-    "token_ids": ("clobTokenIds", "clob_token_ids"),
-    "outcomes": ("outcomes",),
 }
+LIST_NAMES = ("clobTokenIds", "clob_token_ids", "outcomes")
 
 
 def lookup_entries(answers: DataFrame) -> DataFrame:
@@ -38,12 +39,12 @@ def lookup_entries(answers: DataFrame) -> DataFrame:
     markets, data = (J.field(F.col("envelope"), name) for name in ("markets", "data"))
     listed = F.when(J.is_list(document), document).when(J.is_list(markets), markets).otherwise(data)
 
-    split = split_entries(enveloped, "response_id", listed, [n for ns in FIELD_NAMES.values() for n in ns])
-    values = {column: _chosen(*names) for column, names in FIELD_NAMES.items()}
-    split = compute_once(split, ids=_embedded_list(values["token_ids"]), names=_embedded_list(values["outcomes"]))
+    split = split_entries(enveloped, "response_id", listed, chain(*FIELD_NAMES.values(), LIST_NAMES))
+    ids, other_ids, outcomes = map(_chosen, LIST_NAMES)
+    ids = F.when(J.is_blank(ids) | (ids == "[]"), other_ids).otherwise(ids)
     return normalise_entries(
-        split,
-        values,
+        compute_once(split, ids=_embedded_list(ids), names=_embedded_list(outcomes)),
+        {column: _chosen(*names) for column, names in FIELD_NAMES.items()},
         source="gamma",
         tags=F.array().cast("array<string>"),
         tokens=F.array_compact(F.transform("ids", _token)),

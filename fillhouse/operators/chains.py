@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fillhouse.operators.joins import skew_join
-from fillhouse.sources.scratch import materialize
+from fillhouse.sources.scratch import advance
 
 
 def follow_pointers(nodes: DataFrame) -> DataFrame:
@@ -29,4 +29,4 @@ def follow_pointers(nodes: DataFrame) -> DataFrame:
             " named_struct('node', jump, 'jump', null, 'reached', reached)))",
         )
         merged = news.unionByName(state.drop("jump"), allowMissingColumns=True).groupBy("graph", "node")
-        state = materialize(merged.agg(F.max("jump").alias("jump"), F.bool_or("reached").alias("reached")))
+        state = advance(state, merged.agg(F.max("jump").alias("jump"), F.bool_or("reached").alias("reached")))

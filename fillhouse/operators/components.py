@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fillhouse.operators.joins import skew_join
-from fillhouse.sources.scratch import materialize
+from fillhouse.sources.scratch import advance, materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -20,13 +20,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     and much faster where neighbours share a partition. `edges` should be a materialised table.
     """
     merges: list[DataFrame] = []
-    while not merges or not edges.isEmpty():
-        leaders = materialize(_leaders(edges, seed=len(merges)))
-        merges.append(leaders)
-        for end in ("a", "b"):
-            joined = skew_join(edges, leaders.withColumnRenamed("node", end), end)
-            edges = joined.drop(end).withColumnRenamed("component", end)
-        edges = materialize(edges.where("a != b").selectExpr("least(a, b) a", "greatest(a, b) b").distinct())
+    remaining = edges.select("a", "b")
+    while not merges or not remaining.isEmpty():
+        merges.append(materialize(_leaders(remaining, seed=len(merges))))
+        remaining = advance(remaining, _contract(remaining, merges[-1]))
 
     final = merges.pop()
     for leaders in reversed(merges):
@@ -35,6 +32,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return final
 
 
+def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+    """The edges that remain between merged nodes."""
+    for end in ("a", "b"):
+        joined = skew_join(edges, leaders.withColumnRenamed("node", end), end)
+        edges = joined.drop(end).withColumnRenamed("component", end)
+    return edges.where("a != b").selectExpr("least(a, b) as a", "greatest(a, b) as b").distinct()
+
+
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     def merge_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Holds one input split in memory, whose size Spark bounds."""

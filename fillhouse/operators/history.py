@@ -107,7 +107,7 @@ class History:
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], slices: int | None = None):
         self.keys, self.order = list(keys), list(order)
-        key_hash = F.xxhash64(F.lit(0), *keys)
+        self._key_hash = key_hash = F.xxhash64(F.lit(0), *keys)
         place = F.struct(key_hash.alias("key_hash"), *order)
         places = rows.select(place.alias("place"))
         cuts = _cuts(places, slices or SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession))
@@ -146,16 +146,15 @@ class History:
 
         place = F.struct(*self.order)
         summaries = self.split_rows.groupBy(*self.keys, SLICE).agg(
-            *(m.summarise(m.value, place).alias(name) for name, m in measures.items())
+            F.max(self._key_hash).alias("key_hash"),
+            *(m.summarise(m.value, place).alias(name) for name, m in measures.items()),
         )
-        outside = {
-            f"_outside_{name}": m.aggregate(name).over(
-                self.across_slices(Span.EARLIER if m.span is Span.SO_FAR else m.span)
-            )
-            for name, m in measures.items()
-        }
+        outside = {}
+        for name, m in measures.items():
+            slices = Span.EARLIER if m.span is Span.SO_FAR else m.span
+            outside[f"_outside_{name}"] = m.aggregate(name).over(slices.window(["key_hash", *self.keys], [SLICE]))
         combined = {name: m.combine(F.col(name), F.col(f"_outside_{name}")) for name, m in measures.items()}
-        joined = self.join_slices(rows, summaries.withColumns(outside).drop(*measures))
+        joined = self.join_slices(rows, summaries.withColumns(outside).drop("key_hash", *measures))
         return joined.withColumns(combined).drop(SLICE, *outside)
 
 

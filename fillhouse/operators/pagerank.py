@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fillhouse.operators.joins import skew_join
-from fillhouse.session import shuffle_partitions
-from fillhouse.sources.scratch import materialize
+from fillhouse.sources.scratch import advance, materialize, release
 
 # A node with more outgoing edges than this has them spread over several tasks.
 SHARD_EDGES = 250_000
 
+_PARTITION_EDGES = 2_000_000
 _HOPS = 6
 _POWERS = [f"r{hop}" for hop in range(_HOPS + 1)]
 
@@ -37,15 +37,21 @@ def pagerank(
         )
         .withColumn("id", F.monotonically_increasing_id())
     )
-    key = ["id"] if nodes.where("shards > 1").isEmpty() else ["id", "shard"]
+    edge_count, most_shards = nodes.agg(F.sum("in_edges"), F.max("shards")).fillna(0).first()
+    key = ["id", "shard"] if most_shards > 1 else ["id"]
+    partitions = max(edge_count // _PARTITION_EDGES, edges.sparkSession.sparkContext.defaultParallelism)
+    stored_links = advance(edges, _links(edges, nodes, damping))
     # Partitioned once and cached, the edges stay where they are while the much smaller scores move.
-    links = _links(edges, nodes, damping).repartition(shuffle_partitions(edges.sparkSession), *key).persist()
+    links = stored_links.repartition(partitions, *key).persist()
     try:
-        state, worst = nodes.selectExpr("id", "shards", "0D as y", "1D as r0"), 1.0
+        hops = state = nodes.selectExpr("id", "shards", "0D as y", "1D as r0")
+        worst = 1.0
         while worst > tolerance / (2 + tolerance):
-            state, worst = _improve(materialize(_propagate(state, links, key)))
+            hops = advance(hops, _propagate(state, links, key))
+            state, worst = _improve(hops)
     finally:
         links.unpersist()
+        release(stored_links)
     score = F.col("y") / state.agg(F.sum("y")).scalar()
     return nodes.join(state, "id").select("node", "in_edges", score.alias("score"))
 

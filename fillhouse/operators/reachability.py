@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fillhouse.operators.history import SLICE, History
 from fillhouse.operators.joins import skew_join
-from fillhouse.sources.scratch import materialize
+from fillhouse.sources.scratch import advance, materialize
 
 
 def traced_moves(moves: DataFrame, origin: str | None, slices: int | None = None) -> DataFrame:
@@ -22,16 +22,17 @@ def traced_moves(moves: DataFrame, origin: str | None, slices: int | None = None
     """
     from_origin = F.col("sender").eqNullSafe(F.lit(origin))
     history = History(moves, ["graph"], ["time", "sender", "receiver"], slices)
-    arrivals = _earliest(_pass_over(history.rows.withColumn("traced", from_origin)))
+    arrivals = materialize(_earliest(_pass_over(history.rows.withColumn("traced", from_origin))))
 
     undecided = history.split_rows
     while undecided is not None:
         sooner = _with_arrival(undecided, arrivals, "receiver").where("arrived is null or time < arrived")
         informed = _with_arrival(sooner.drop("arrived"), arrivals, "sender")
-        undecided = materialize(informed.withColumn("traced", F.expr("(arrived < time) is true")).drop("arrived"))
+        informed = informed.withColumn("traced", F.expr("(arrived < time) is true"))
+        undecided = advance(undecided, informed.drop("arrived"))
         if undecided.where("traced").isEmpty():
             break
-        arrivals = _earliest(arrivals.union(_pass_over(undecided)))
+        arrivals = advance(arrivals, _earliest(arrivals.union(_pass_over(undecided))))
 
     passed_on = _with_arrival(moves.where(~from_origin), arrivals, "sender").where("arrived < time")
     return moves.where(from_origin).unionByName(passed_on.drop("arrived"))
@@ -42,7 +43,7 @@ def _with_arrival(moves: DataFrame, arrivals: DataFrame, end: str) -> DataFrame:
 
 
 def _earliest(arrivals: DataFrame) -> DataFrame:
-    return materialize(arrivals.groupBy("graph", "node").agg(F.min("arrived").alias("arrived")))
+    return arrivals.groupBy("graph", "node").agg(F.min("arrived").alias("arrived"))
 
 
 def _pass_over(moves: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from fillhouse.ingest.logs import REMOVED, decode_screened, first_deliveries, sc
 from fillhouse.operators.rows import keep_last
 from fillhouse.session import run_together
 from fillhouse.sources.feeds import Feeds
-from fillhouse.sources.scratch import materialize
+from fillhouse.sources.scratch import materialize, release
 from fillhouse.sources.store import Store
 from fillhouse.sources.tables import FILL_KEY, FILLS
 
@@ -58,6 +58,7 @@ def rollback_reorgs(store: Store, feeds: Feeds) -> None:
     with store.transaction() as transaction:
         replacements = with_block_time(deciding.where(is_valid), feeds.blocks)
         transaction.upsert(FILLS, replacements, also_delete=deciding.where(is_removal))
+    release(deciding)
 
 
 def repair_block_times(store: Store, blocks: DataFrame) -> DataFrame:

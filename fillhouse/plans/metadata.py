@@ -13,7 +13,7 @@ from fillhouse.ingest.lookups import lookup_entries
 from fillhouse.operators.joins import skew_join
 from fillhouse.session import run_together
 from fillhouse.sources.feeds import Feeds
-from fillhouse.sources.scratch import materialize
+from fillhouse.sources.scratch import materialize, release
 from fillhouse.sources.store import Store, Transaction, Upserted
 from fillhouse.sources.tables import FILLS, LISTING_QUARANTINE, LOOKUP_QUARANTINE, MARKETS, TOKENS, Table
 from fillhouse.trades import unmatched_token_ids
@@ -37,10 +37,10 @@ class ListingReport:
 class BackfillReport:
     """Unmatched token ids before and after a backfill, and the invalid entries that it skipped."""
 
-    requested: int = 0
-    resolved: int = 0
-    still_missing: int = 0
-    invalid: int = 0
+    requested: int
+    resolved: int
+    still_missing: int
+    invalid: int
 
 
 def sync_metadata(
@@ -72,6 +72,7 @@ def sync_listing(store: Store, pages: DataFrame) -> ListingReport:
             lambda: upsert_stamped(transaction, TOKENS, latest_tokens(entries)).count_new(),
             lambda: transaction.upsert(LISTING_QUARANTINE, rejected_entries(entries)),
         )
+    release(entries)
     report = ListingReport(*counts, new_markets, new_tokens)
     log.log(logging.WARNING if report.invalid else logging.INFO, "%s", report)
     return report
@@ -105,6 +106,7 @@ def backfill_tokens(store: Store, answers: DataFrame, *, keep_known: bool = Fals
             lambda: upsert(MARKETS, latest_markets(wanted)),
             lambda: upsert(TOKENS, latest_tokens(wanted)),
         )
+    release(missing, entries)
     report = BackfillReport(requested, resolved, requested - resolved, invalid)
     log.log(logging.WARNING if report.invalid else logging.INFO, "%s", report)
     return report

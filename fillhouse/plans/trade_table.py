@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fillhouse.operators.joins import skew_join
-from fillhouse.sources.scratch import materialize
+from fillhouse.sources.scratch import materialize, release
 from fillhouse.sources.store import Store, Transaction
 from fillhouse.sources.tables import FILL_KEY, FILLS, MARKETS, TOKENS, TRADES, TRADES_FOLDER_SECONDS
 from fillhouse.trades import live_trades, token_context, trades
@@ -38,7 +38,7 @@ def update_trades(store: Store, *, drop_unmatched: bool = False, refresh: bool =
     """With `refresh`, merge changes into the trades table if there is one of this kind; else build it."""
     if not refresh or store.get_property(_DROPS_UNMATCHED) != drop_unmatched:
         return build_trades(store, drop_unmatched=drop_unmatched)
-    refresh_trades(store)
+    release(refresh_trades(store))
     return _report(store)
 
 

@@ -7,6 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fillhouse.sources import tables
 from fillhouse.sources.exchanges import Exchanges
+from fillhouse.sources.files import Files
+
+# How much of a file Spark gives one task by default.
+SPLIT_BYTES = 128 * 2**20
 
 
 @dataclass(frozen=True)
@@ -24,7 +28,7 @@ class Feeds:
 
     def read(self, table: tables.Table) -> DataFrame:
         reader = self.spark.read.format(self.file_format).schema(table.schema).option("mode", "FAILFAST")
-        return reader.load(f"{self.folder}/{table.name}.{self.file_format}")
+        return reader.load(self._path(table))
 
     def stream(self, table: tables.Table) -> DataFrame:
         reader = self.spark.readStream.format(self.file_format).schema(table.schema)
@@ -43,12 +47,24 @@ class Feeds:
 
     @property
     def pages(self) -> DataFrame:
-        return self.read(tables.LISTING_PAGES)
+        return self._spread(tables.LISTING_PAGES)
 
     @property
     def answers(self) -> DataFrame:
-        return self.read(tables.LOOKUP_ANSWERS)
+        return self._spread(tables.LOOKUP_ANSWERS)
 
     @cached_property
     def exchanges(self) -> Exchanges:
         return Exchanges.from_tables(self.read(tables.EXCHANGE_CONTRACTS), self.read(tables.EVENT_LAYOUTS))
+
+    def _path(self, table: tables.Table) -> str:
+        return f"{self.folder}/{table.name}.{self.file_format}"
+
+    def _spread(self, table: tables.Table) -> DataFrame:
+        """A feed of JSON bodies, dealt out by id if it has too few splits to keep every core busy.
+
+        Bodies compress tenfold and cost far more to parse than to shuffle, so one small file is a lot of work.
+        """
+        bodies, cores = self.read(table), self.spark.sparkContext.defaultParallelism
+        is_small = Files(self.spark, self.folder).size(self._path(table)) < cores * SPLIT_BYTES
+        return bodies.repartition(cores, table.columns[0]) if is_small else bodies

@@ -48,12 +48,19 @@ class Files:
         self._system.rename(self._path(draft), self._path(parent(path)))
         return self.read_text(path) == text
 
-    def make_temporary_folder(self, label: str) -> str:
-        """Create a folder with a new name under the root; it goes when the application ends."""
-        folder = f"{self.root}/{label}-{uuid4().hex}"
-        self._system.mkdirs(self._path(folder))
-        self._system.deleteOnExit(self._path(folder))
-        return folder
+
+class TemporaryFolder(Files):
+    """A newly made folder with a name of its own under `within`. It goes when the application ends."""
+
+    def __init__(self, spark: SparkSession, within: str, label: str):
+        super().__init__(spark, f"{within}/fillhouse-{label}-{uuid4().hex}")
+        self._made = self._path(self.root)
+        self._system.mkdirs(self._made)
+        self._system.deleteOnExit(self._made)
+
+    def remove(self) -> None:
+        self._system.delete(self._made, True)
+        self._system.cancelDeleteOnExit(self._made)
 
 
 def parent(path: str) -> str:

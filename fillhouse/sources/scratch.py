@@ -1,14 +1,17 @@
 """Intermediate tables in the cluster's shared folder, so that losing an executor loses no work."""
 
 import tempfile
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fillhouse.session import is_local
-from fillhouse.sources.files import Files
+from fillhouse.sources.files import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_folders: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may go without naming one."""
@@ -24,7 +27,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, empty folder in the shared folder that lasts as long as the application."""
-    return Files(spark, shared_folder(spark)).make_temporary_folder(f"fillhouse-{label}")
+    return TemporaryFolder(spark, shared_folder(spark), label).root
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -34,6 +37,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     knows its true size when it chooses between a broadcast and a shuffle.
     """
     spark = rows.sparkSession
-    folder = scratch_folder(spark, "step")
-    rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    folder = TemporaryFolder(spark, shared_folder(spark), "step")
+    rows.write.mode("append").parquet(folder.root)
+    table = spark.read.schema(rows.schema).parquet(folder.root)
+    _folders[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the space of tables that `materialize` returned and nothing reads any more. Others are ignored."""
+    for table in tables:
+        if folder := _folders.pop(table, None):
+            folder.remove()
+
+
+def advance(state: DataFrame, following: DataFrame) -> DataFrame:
+    """Materialise the next state of a loop, and release the one that it was computed from."""
+    following = materialize(following)
+    release(state)
+    return following

@@ -16,7 +16,7 @@ from fillhouse.plans.indexing import IndexReport, count_outcomes
 from fillhouse.plans.metadata import upsert_stamped
 from fillhouse.session import run_together
 from fillhouse.sources.feeds import Feeds
-from fillhouse.sources.scratch import materialize
+from fillhouse.sources.scratch import materialize, release
 from fillhouse.sources.store import Store, Transaction
 from fillhouse.sources.tables import (
     FILL_KEY,
@@ -103,3 +103,4 @@ def _upsert_newer(transaction: Transaction, table: Table, rows: DataFrame) -> No
     newer = materialize(compared.where(F.col("stored_origin").isNull() | (origin > F.col("stored_origin"))))
     upsert_stamped(transaction, table, newer)
     transaction.upsert(_ORIGINS[table], newer)
+    release(newer)

@@ -53,7 +53,8 @@ class CatchUp:
         self.folder = stream_folder(store, name)
         self._started, self._merged = f"stream.{name}.started", f"stream.{name}.merged"
         self.number = store.get_property(self._started, 0) + 1
-        if store.get_property(self._merged) and not store.files.exists(f"{self.folder}/checkpoint"):
+        self._last_merged = store.get_property(self._merged, 0)
+        if self._last_merged and not store.files.exists(f"{self.folder}/checkpoint"):
             raise RuntimeError(f"{self.folder} has no checkpoint; starting over would count rows twice.")
         with store.transaction() as transaction:
             transaction.properties[self._started] = self.number
@@ -66,6 +67,7 @@ class CatchUp:
         fall behind the watermark when the job moves to another machine.
         """
         batch_time = F.current_timestamp() + F.make_dt_interval(F.lit(self.number))
+        stream = stream.unionByName(self._restart_signals(), allowMissingColumns=True)
         stamped = stream.withColumn("batch_time", batch_time).withWatermark("batch_time", "0 seconds")
         return summary.of(stamped, "batch_time").drop("batch_time")
 
@@ -75,7 +77,7 @@ class CatchUp:
         run_until_current(numbered.writeStream.partitionBy("run"), self.folder)
         spark = self.store.spark
         journal = spark.read.schema(numbered.schema).parquet(f"{self.folder}/rows")
-        pending = journal.where(F.col("run") > self.store.get_property(self._merged, 0))
+        pending = journal.where(F.col("run") > self._last_merged)
         # Read by file, the rows have a known size, and a small batch is broadcast to the tables it changes.
         files = [unquote(row[0]) for row in pending.select("_metadata.file_path").distinct().collect()]
         return spark.read.schema(changes.schema).parquet(*files) if files else pending.drop("run").limit(0)
@@ -87,6 +89,16 @@ class CatchUp:
             yield transaction
             transaction.properties[self._merged] = self.number
 
+    def _restart_signals(self) -> DataFrame:
+        """A source without rows that has a new file whenever the run before did not finish.
+
+        That run may have left its last batch in the query's state. A restarted query emits it with the
+        next batch, but starts none unless some source has a new file.
+        """
+        if self._last_merged != self.number - 1:
+            self.store.files.publish_text(f"{self.folder}/restarts/{self.number}/signal", "")
+        return self.store.spark.readStream.text(f"{self.folder}/restarts/*/signal").select()
+
 
 def stream_folder(store: Store, name: str) -> str:
     return f"{store.root}/streams/{name}"
@@ -103,4 +115,6 @@ def run_until_current(writer: DataStreamWriter, folder: str) -> None:
     batches = query.recentProgress
     if any(state.numRowsDroppedByWatermark for batch in batches for state in batch.stateOperators):
         raise RuntimeError(f"The system clock was set back while {folder} ran; its tables must be rebuilt.")
+    if batches and any(state.numRowsTotal > 0 for state in batches[-1].stateOperators):
+        raise RuntimeError(f"{folder} still holds its last batch; micro-batches without data must be enabled.")
     log.info("%s took %d rows", folder, sum(batch.numInputRows for batch in batches))

@@ -90,9 +90,15 @@ def test_decoding_stays_small_enough_for_the_jit_compiler(spark, sample_folder,
 
 
 @pytest.mark.parametrize("query", [feeds.clob_markets, feeds.clob_tokens, feeds.gamma_markets])
-def test_a_body_is_parsed_once_without_python_or_a_shuffle(spark, sample_folder, plan_of, query):
-    plan = plan_of(query(spark, sample_folder))
-    assert plan.count("replace(body") == 1 and not re.search("Exchange|Python|Arrow", plan)
+def test_a_body_is_parsed_once_and_only_a_small_feed_is_shuffled(spark, sample_folder, plan_of, monkeypatch, query):
+    of_small_feed = plan_of(query(spark, sample_folder))
+    monkeypatch.setattr("fillhouse.sources.feeds.SPLIT_BYTES", 1)
+    of_large_feed = plan_of(query(spark, sample_folder))
+
+    for plan in (of_small_feed, of_large_feed):
+        assert plan.count("replace(body") == 1 and not re.search("Python|Arrow", plan)
+    assert "Exchange" not in of_large_feed
+    assert of_small_feed.count("Exchange") == of_small_feed.partition("replace(body")[2].count("Exchange") == 1
 
 
 def test_filters_and_columns_reach_the_scan(spark, awkward_folder, plan_of):

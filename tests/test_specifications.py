@@ -93,6 +93,7 @@ SPECIFIED = {
     surveillance.copy_trading_pairs: "copy_trading_pairs",
     surveillance.share_flow_trace: "share_flow_trace",
     surveillance.similar_markets: "similar_markets",
+    surveillance.unusual_wallets: "unusual_wallets",
     streams.stream_index_logs: "streamed_fills",
     streams.stream_last_prices: "last_prices",
     streams.stream_market_upserts: "markets_after_listing",

@@ -125,6 +125,18 @@ def test_a_batch_that_failed_is_taken_again(spark, tmp_path):
     assert values(rollups.update_positions(store, feeds), "legs", "net_shares") == [(3, -300), (3, 300)]
 
 
+def test_a_stop_before_the_last_batch_is_flushed_loses_nothing(spark, tmp_path, configure):
+    store, feeds = Store.create(spark, str(tmp_path / "store")), Feeds(spark, str(tmp_path))
+    land(tmp_path, FILLS, [fill(1), fill(2)])
+
+    configure({"spark.sql.streaming.noDataMicroBatches.enabled": "false"})
+    with pytest.raises(RuntimeError, match="still holds"):
+        rollups.update_daily_volume(store, feeds)
+    configure({"spark.sql.streaming.noDataMicroBatches.enabled": "true"})
+
+    assert values(rollups.update_daily_volume(store, feeds), "fills") == [2]
+
+
 def test_an_idle_catch_up_counts_nothing_twice(spark, tmp_path):
     folder = write_folder(tmp_path, raw_logs=[raw_log(1), raw_log(1), raw_log(2, removed=True)])
     store, feeds = Store(spark, folder), Feeds(spark, folder)
