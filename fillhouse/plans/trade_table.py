@@ -1,6 +1,7 @@
 """The materialised trades table: build it, bring it up to date, and look trades up in it."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -9,8 +10,8 @@ from pyspark.sql import functions as F
 from fillhouse.operators.joins import skew_join
 from fillhouse.sources.scratch import materialize, release
 from fillhouse.sources.store import Store, Transaction
-from fillhouse.sources.tables import FILL_KEY, FILLS, MARKETS, TOKENS, TRADES, TRADES_FOLDER_SECONDS
-from fillhouse.trades import live_trades, token_context, trades
+from fillhouse.sources.tables import FILL_KEY, FILLS, MARKETS, TOKENS, TRADES, TRADES_FOLDER_SECONDS, Table
+from fillhouse.trades import as_trades, live_trades, token_context, trades
 
 log = logging.getLogger(__name__)
 
@@ -46,7 +47,7 @@ def refresh_trades(store: Store) -> DataFrame:
     """Merge into the trades table what has changed in the store, and return those rows with a `change`.
 
     Only fills in files written since the last build, and fills of tokens whose context has changed, are
-    joined and compared. A change is 'inserted' or 'updated'. A sync never removes a fill; the trade of
+    turned into trades. A change is 'inserted' or 'updated'. A sync never removes a fill; the trade of
     one that a reorganisation withdrew is 'deleted'.
     """
     if not store.has(_BUILT_FROM[FILLS]):
@@ -54,7 +55,7 @@ def refresh_trades(store: Store) -> DataFrame:
     if all(store.paths(table) == store.paths(earlier) for table, earlier in _BUILT_FROM.items()):
         return TRADES.read(store.spark, []).withColumn("change", F.lit(None).cast("string"))
 
-    changes = materialize(_changes_since_build(store))
+    changes = materialize(_changed_fills(store).unionByName(_relabelled_fills(store)))
     with store.transaction() as transaction:
         withdrawn = F.col("change") == "deleted"
         transaction.upsert(TRADES, changes.where(~withdrawn), also_delete=changes.where(withdrawn))
@@ -78,32 +79,42 @@ def find_trades(
     return TRADES.read(store.spark, paths).where(wanted)
 
 
-def _changes_since_build(store: Store) -> DataFrame:
-    metadata_now = [store.read(table) for table in (TOKENS, MARKETS)]
-    metadata_then = [store.read(_BUILT_FROM[table]) for table in (TOKENS, MARKETS)]
-    contexts = token_context(*metadata_now).union(token_context(*metadata_then))
-    changed_tokens = materialize(contexts.groupBy(contexts.columns).count().where("count = 1").select("token_id"))
+def _changed_fills(store: Store) -> DataFrame:
+    """How the trades in fill files written since the build differ from those in files dropped since."""
 
-    paths_now, paths_then = set(store.paths(FILLS)), set(store.paths(_BUILT_FROM[FILLS]))
-    same_fills = FILLS.read(store.spark, sorted(paths_now & paths_then))
-    relabelled = skew_join(same_fills, changed_tokens, "token_id", "left_semi")
-
-    def side(name: str, own_paths: set[str], metadata: list[DataFrame]) -> DataFrame:
-        fills = FILLS.read(store.spark, sorted(own_paths)).unionByName(relabelled)
-        rows = _wanted(trades(fills, *metadata), store.get_property(_DROPS_UNMATCHED))
-        return rows.select(*FILL_KEY, F.struct(*TRADES.columns).alias(name))
+    def side(name: str, sources: Sequence[Table], other_fills: Table) -> DataFrame:
+        fills, tokens, markets = sources
+        own_paths = sorted(set(store.paths(fills)) - set(store.paths(other_fills)))
+        rows = trades(FILLS.read(store.spark, own_paths), store.read(tokens), store.read(markets))
+        wanted = _wanted(rows, store.get_property(_DROPS_UNMATCHED))
+        return wanted.select(*FILL_KEY, F.struct(*TRADES.columns).alias(name))
 
     old, new = F.col("old"), F.col("new")
     change = F.when(old.isNull(), "inserted").when(new.isNull(), "deleted").otherwise("updated")
     return (
-        side("old", paths_then - paths_now, metadata_then)
-        .join(side("new", paths_now - paths_then, metadata_now), list(FILL_KEY), "full")
+        side("old", list(_BUILT_FROM.values()), FILLS)
+        .join(side("new", list(_BUILT_FROM), _BUILT_FROM[FILLS]), list(FILL_KEY), "full")
         .where(~old.eqNullSafe(new))
         .select(F.coalesce(new, old).alias("trade"), change.alias("change"))
         .select("trade.*", "change")
     )
 
 
+def _relabelled_fills(store: Store) -> DataFrame:
+    """The trades in untouched fill files whose token's context has changed. Tokens are compared, not fills."""
+    now = token_context(store.read(TOKENS), store.read(MARKETS))
+    then = token_context(store.read(_BUILT_FROM[TOKENS]), store.read(_BUILT_FROM[MARKETS]))
+    shown, shown_before = F.struct(*now.drop("token_id", "has_market").columns), F.col("shown_before")
+    compared = now.join(then.select("token_id", shown.alias("shown_before")), "token_id", "full")
+    changed_tokens = materialize(compared.where(~shown.eqNullSafe(shown_before)))
+
+    change = F.lit("updated")
+    if store.get_property(_DROPS_UNMATCHED):
+        change = F.when(shown_before.isNull(), "inserted").when(F.col("unmatched_market"), "deleted").otherwise(change)
+    untouched = FILLS.read(store.spark, sorted(set(store.paths(FILLS)) & set(store.paths(_BUILT_FROM[FILLS]))))
+    return as_trades(skew_join(untouched, changed_tokens, "token_id")).select(*TRADES.columns, change.alias("change"))
+
+
 def _report(store: Store) -> TradesReport:
     report = TradesReport(*store.read(TRADES).agg(F.count("*"), F.count_if("unmatched_market")).first())
     log.info("%s", report)

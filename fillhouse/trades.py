@@ -98,6 +98,11 @@ def payouts(tokens: DataFrame) -> DataFrame:
 
 def trades(fills: DataFrame, tokens: DataFrame, markets: DataFrame) -> DataFrame:
     """Every fill with its market context, both sides, size and price. `fills` may be a stream."""
+    return as_trades(with_context(fills, tokens, markets)).select(TRADES.columns)
+
+
+def as_trades(fills_with_context: DataFrame) -> DataFrame:
+    """Derive a trade's own columns, keeping all others."""
     derived = {
         "block_time": utc_time(),
         "maker_side": maker_side_label(),
@@ -107,7 +112,7 @@ def trades(fills: DataFrame, tokens: DataFrame, markets: DataFrame) -> DataFrame
         "fee": whole_units("fee"),
         "unmatched_market": F.col("has_market").isNull(),
     }
-    return with_terms(with_context(fills, tokens, markets)).withColumns(derived).select(TRADES.columns)
+    return with_terms(fills_with_context).withColumns(derived)
 
 
 def live_trades(store: Store) -> DataFrame:

@@ -1,6 +1,7 @@
 """Sketches against exact answers, and models against held-out rows."""
 
 import math
+import random
 from datetime import timedelta
 
 import numpy as np
@@ -18,16 +19,54 @@ from fillhouse.specification import specification_sql
 from fillhouse.surveillance import queries as surveillance
 from fillhouse.surveillance.insiders import unusual_wallets
 from tests.compare import assert_same_rows, run_sql, values
-from tests.rows import UNIT, address, fill, frame, market, sale, token
+from tests.rows import MONDAY, UNIT, address, fill, frame, market, sale, token, write_folder
 
 DAY = 86_400
 
 
-@pytest.fixture(params=["awkward", "large"])
+@pytest.fixture(scope="module")
+def learnable_folder(tmp_path_factory) -> str:
+    """Made-up tables with a signal for each model, among odd rows.
+
+    Prices lean toward the winner, every third taker leaves after 20 days, and questions name their topic.
+    """
+    rng = random.Random(9)
+    topics = {"sports": "match cup", "météo": "pluie rain", "tech ": "chip app", "": "other"}
+    markets, tokens, fills = [], [], []
+    for number in range(240):
+        condition_id, topic = f"0x{number:x}", rng.choice(list(topics))
+        question = f"Will the {rng.choice(topics[topic].split())}\nof {number} happen?"
+        markets.append(
+            market(
+                condition_id,
+                question=rng.choices([question, question.upper(), "", None], [20, 4, 1, 1])[0],
+                description=rng.choice([None, "", "Disputes go to the panel. " * 50]),
+                tags=rng.choices([[topic, "weekly"], [], [None]], [10, 1, 1])[0],
+            )
+        )
+        for wins in (True, False):
+            token_id = f"{number}{wins:d}"
+            tokens.append(token(token_id, condition_id, winner=wins if number % 10 else None))
+            for _ in range(rng.randrange(1, 12)):
+                taker, cents = rng.randrange(200), rng.randrange(35, 100) if wins else rng.randrange(1, 66)
+                second = MONDAY + rng.randrange((60 if taker % 3 else 20) * DAY)
+                usual = dict(token=token_id, taker=taker, usd=cents * UNIT, block_timestamp=second)
+                odd = [dict(shares=0), dict(usd=2**80), dict(block_timestamp=None), dict(maker=taker), dict(token="?")]
+                fills.append(fill(len(fills), **usual | (rng.choice(odd) if rng.random() < 0.1 else {})))
+    return write_folder(tmp_path_factory.mktemp("learnable"), order_fills=fills, tokens=tokens, markets=markets)
+
+
+@pytest.fixture(params=["awkward", "learnable", "large"])
 def folder(request):
     return request.getfixturevalue(f"{request.param}_folder")
 
 
+@pytest.fixture
+def has_signal(folder, awkward_folder) -> bool:
+    """The awkward tables are random, so there is nothing to learn from them."""
+    return folder != awkward_folder
+
+
 def over_legs(folder: str, statement: str):
     return run_sql(folder, f"WITH legs AS ({specification_sql('fill_legs')}) {statement}")
 
@@ -97,7 +136,7 @@ def test_segments_are_tight_and_settled(spark, folder):
     assert own.sum() <= (points**2).sum() / 2
 
 
-def test_winner_model_rows_and_held_out_error(spark, folder, large_folder):
+def test_winner_model_rows_and_held_out_error(spark, folder, has_signal):
     result = models.winner_model(spark, folder).toArrow()
     labels = f"""
         SELECT token_id, condition_id, (count(*) + 1) // 2 AS early_fills,
@@ -109,12 +148,12 @@ def test_winner_model_rows_and_held_out_error(spark, folder, large_folder):
 
     rows = result.to_pandas()
     assert rows.win_probability.between(0, 1).all()
-    if folder == large_folder:
+    if has_signal:
         train, test = (rows[rows.split == split].astype({"won": float}) for split in ("train", "test"))
         assert ((test.win_probability - test.won) ** 2).mean() <= 0.9 * ((train.won.mean() - test.won) ** 2).mean()
 
 
-def test_churn_model_rows_and_held_out_ranking(spark, folder, large_folder):
+def test_churn_model_rows_and_held_out_ranking(spark, folder, has_signal):
     result = models.trader_churn_model(spark, folder).toArrow()
     labels = """
         SELECT address, count(*) FILTER (block_timestamp <= cutoff) AS past_legs,
@@ -126,13 +165,13 @@ def test_churn_model_rows_and_held_out_ranking(spark, folder, large_folder):
 
     rows = result.to_pandas()
     assert rows.churn_probability.between(0, 1).all()
-    if folder == large_folder:
+    if has_signal:
         test = rows[rows.split == "test"]
         gone, stayed = (test.churn_probability[test.churned == kind].to_numpy() for kind in (True, False))
         assert (np.sign(gone[:, None] - stayed).mean() + 1) / 2 >= 0.75
 
 
-def test_tag_model_rows_and_held_out_accuracy(spark, folder, large_folder):
+def test_tag_model_rows_and_held_out_accuracy(spark, folder, has_signal):
     result = models.market_tag_model(spark, folder).toArrow()
     labels = """
         SELECT condition_id, tags[1] AS label,
@@ -142,7 +181,7 @@ def test_tag_model_rows_and_held_out_accuracy(spark, folder, large_folder):
 
     rows = result.to_pandas()
     assert set(rows.predicted_tag) <= (set(rows.label[rows.split == "train"]) or {None})
-    if folder == large_folder:
+    if has_signal:
         test = rows[rows.split == "test"]
         assert (test.predicted_tag == test.label).mean() >= 0.6
 
