@@ -16,12 +16,13 @@ from fillhouse.ingest import queries as inspections
 from fillhouse.ingest.blocks import REORG_BUFFER
 from fillhouse.models import queries as models
 from fillhouse.plans import adhoc, corrections, export, indexing, metadata, previews, quarantine, trade_table
+from fillhouse.plans.maintenance import compact_store
 from fillhouse.plans.sync import sync
 from fillhouse.session import build_session
 from fillhouse.sources.exchanges import MODES
 from fillhouse.sources.feeds import Feeds
 from fillhouse.sources.store import ConcurrentCommit, Store
-from fillhouse.sources.tables import FILLS, STORE_TABLES, TOKENS
+from fillhouse.sources.tables import FILLS, TOKENS
 from fillhouse.streaming import ingest, rollups
 from fillhouse.surveillance import queries as surveillance
 
@@ -205,11 +206,7 @@ class Commands:
 
     def compact(self):
         """Merge the small folders that frequent runs leave, and list the folders that are no longer read."""
-        store = self._open()
-        with store.transaction() as transaction:
-            for table in STORE_TABLES:
-                transaction.compact(table)
-        print(*store.unused_paths(), sep="\n")
+        print(*compact_store(self._open()), sep="\n")
 
 
 def build_parser() -> argparse.ArgumentParser:

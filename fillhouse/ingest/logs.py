@@ -55,8 +55,8 @@ def screen_logs(logs: DataFrame, exchanges: Exchanges) -> DataFrame:
         {name: word_at("words", index) for index, name in enumerate(_WORDS)}
     )
     cases = " ".join(f"when {rule} then '{reason}'" for reason, rule in REJECT_RULES.items())
-    judged = compute_once(split, reason=F.expr(f"case {cases} end"))
-    return judged.drop("digits", "words").withColumn("exchange_name", exchanges.name())
+    screened = compute_once(split, reason=F.expr(f"case {cases} end"))
+    return screened.drop("digits", "words").withColumn("exchange_name", exchanges.name())
 
 
 def decode_screened(screened: DataFrame) -> DataFrame:
@@ -126,7 +126,7 @@ def decode_summary(logs: DataFrame, exchanges: Exchanges) -> DataFrame:
 
 
 def strict_verdicts(logs: DataFrame, exchanges: Exchanges) -> DataFrame:
-    """Judge each block as a batch: its first malformed log fails it. Removed logs are only skipped."""
+    """Take each block as a batch: its first malformed log fails it. Removed logs are only skipped."""
     failing_seq = F.when(F.col("reason") != REMOVED, F.col("arrival_seq"))
     passed = F.count(failing_seq) == 0
     return (

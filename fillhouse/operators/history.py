@@ -19,7 +19,11 @@ from fillhouse.session import shuffle_partitions
 
 SLICE = "slice"
 
+# All rows together make two slices per shuffle partition, or more if slices would be too large. The
+# upper limit bounds the sample, the list of cuts and the summaries that are broadcast.
 SLICES_PER_PARTITION = 2
+LARGE_SLICE_ROWS = 5_000_000
+MAX_SLICES = 32_768
 SAMPLES_PER_SLICE = 16
 
 
@@ -110,7 +114,7 @@ class History:
         self._key_hash = key_hash = F.xxhash64(F.lit(0), *keys)
         place = F.struct(key_hash.alias("key_hash"), *order)
         places = rows.select(place.alias("place"))
-        cuts = _cuts(places, slices or SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession))
+        cuts = _cuts(places, slices)
         if not cuts:
             self.rows, self.split_rows = rows.withColumn(SLICE, F.lit(0)), None
             return
@@ -130,7 +134,7 @@ class History:
     def join_slices(self, rows: DataFrame, summaries: DataFrame) -> DataFrame:
         """Add the columns of `summaries`, one row per slice of `split_rows`, to `rows`.
 
-        There are at most two such slices per cut, and the number of cuts does not grow with the data.
+        There are at most two such slices per cut, and so at most 4 * MAX_SLICES rows to broadcast.
         """
         names = {name: f"_summary_{name}" for name in [*self.keys, SLICE]}
         same_slice = [F.col(name).eqNullSafe(F.col(other)) for name, other in names.items()]
@@ -158,10 +162,12 @@ class History:
         return joined.withColumns(combined).drop(SLICE, *outside)
 
 
-def _cuts(places: DataFrame, slices: int) -> list[Row]:
+def _cuts(places: DataFrame, slices: int | None) -> list[Row]:
     """At most 2 * `slices` places that cut large keys into parts of about 1/`slices` of all rows."""
-    wanted = slices * SAMPLES_PER_SLICE
-    sample = places.sample(min(1.0, wanted / max(places.count(), 1)), seed=0).limit(2 * wanted)
+    count = places.count()
+    slices = slices or max(SLICES_PER_PARTITION * shuffle_partitions(places.sparkSession), count // LARGE_SLICE_ROWS)
+    wanted = min(slices, MAX_SLICES) * SAMPLES_PER_SLICE
+    sample = places.sample(min(1.0, wanted / max(count, 1)), seed=0).limit(2 * wanted)
     number = F.row_number().over(Window.partitionBy("place.key_hash").orderBy("place"))
     cuts = sample.withColumn("number", number).where(F.col("number") % SAMPLES_PER_SLICE == 0)
     return cuts.select("place.key_hash", F.to_json("place").alias("place")).collect()

@@ -3,14 +3,7 @@
 from pyspark.sql import DataFrame
 
 from fillhouse.sources.store import Store
-from fillhouse.sources.tables import (
-    LISTING_QUARANTINE,
-    LOG_QUARANTINE,
-    LOOKUP_QUARANTINE,
-    STORE_TABLES,
-    STRICT_FILLS,
-    TRADES,
-)
+from fillhouse.sources.tables import DERIVED_TABLES, STORE_TABLES
 from fillhouse.streaming.views import live_views
 from fillhouse.trades import live_trades
 
@@ -28,10 +21,10 @@ TOP_QUESTIONS = """
 
 def register_views(store: Store) -> None:
     """Offer the store's tables, the `trades` view over them and the streams' tables to `spark.sql` by name."""
-    tables = (*STORE_TABLES, TRADES, STRICT_FILLS, LOG_QUARANTINE, LISTING_QUARANTINE, LOOKUP_QUARANTINE)
-    stored = {table.name: store.read(table) for table in tables if store.has(table)}
+    stored = {table.name: store.read(table) for table in (*STORE_TABLES, *DERIVED_TABLES) if store.has(table)}
     for name, rows in {**stored, **live_views(store), "trades": live_trades(store)}.items():
-        rows.createOrReplaceTempView(name)
+        # The projection makes the view read-only; into a bare scan Spark would insert, bypassing commits.
+        rows.select("*").createOrReplaceTempView(name)
 
 
 def run_sql(store: Store, statement: str, limit: int = DEFAULT_LIMIT) -> DataFrame:

@@ -1,5 +1,6 @@
 """The landing folder: raw feeds as collectors deliver them, read with declared schemas."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -47,11 +48,15 @@ class Feeds:
 
     @property
     def pages(self) -> DataFrame:
-        return self._spread(tables.LISTING_PAGES)
+        return self._spread(self.read, tables.LISTING_PAGES)
+
+    @property
+    def page_stream(self) -> DataFrame:
+        return self._spread(self.stream, tables.LISTING_PAGES)
 
     @property
     def answers(self) -> DataFrame:
-        return self._spread(tables.LOOKUP_ANSWERS)
+        return self._spread(self.read, tables.LOOKUP_ANSWERS)
 
     @cached_property
     def exchanges(self) -> Exchanges:
@@ -60,11 +65,11 @@ class Feeds:
     def _path(self, table: tables.Table) -> str:
         return f"{self.folder}/{table.name}.{self.file_format}"
 
-    def _spread(self, table: tables.Table) -> DataFrame:
+    def _spread(self, load: Callable[[tables.Table], DataFrame], table: tables.Table) -> DataFrame:
         """A feed of JSON bodies, dealt out by id if it has too few splits to keep every core busy.
 
         Bodies compress tenfold and cost far more to parse than to shuffle, so one small file is a lot of work.
         """
-        bodies, cores = self.read(table), self.spark.sparkContext.defaultParallelism
+        bodies, cores = load(table), self.spark.sparkContext.defaultParallelism
         is_small = Files(self.spark, self.folder).size(self._path(table)) < cores * SPLIT_BYTES
         return bodies.repartition(cores, table.columns[0]) if is_small else bodies

@@ -11,7 +11,7 @@ class Files:
     def __init__(self, spark: SparkSession, root: str):
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         location = self._path(str(root))
-        self._system = location.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._system = location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self.root: str = self._system.makeQualified(location).toString()
 
     def exists(self, path: str) -> bool:

@@ -228,3 +228,5 @@ LOOKUP_QUARANTINE = Table(
     "lookup_quarantine", {"response_id": "bigint", **_REJECTED_ENTRY}, key=("response_id", "position")
 )
 STRICT_FILLS = Table("strict_fills", {"arrival_seq": "bigint", **FILLS.fields})
+
+DERIVED_TABLES = (TRADES, STRICT_FILLS, LOG_QUARANTINE, LISTING_QUARANTINE, LOOKUP_QUARANTINE)

@@ -10,10 +10,6 @@ from pathlib import Path
 _USES = "-- uses:"
 
 
-def specification_names() -> list[str]:
-    return sorted(_files())
-
-
 def specification_sql(name: str) -> str:
     """The statement called `name`, with everything it uses spelled out before it."""
     files, parts = _files(), {}

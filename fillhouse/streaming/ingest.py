@@ -18,28 +18,13 @@ from fillhouse.session import run_together
 from fillhouse.sources.feeds import Feeds
 from fillhouse.sources.scratch import materialize, release
 from fillhouse.sources.store import Store, Transaction
-from fillhouse.sources.tables import (
-    FILL_KEY,
-    FILLS,
-    LISTING_PAGES,
-    LISTING_QUARANTINE,
-    MARKETS,
-    RAW_LOGS,
-    TOKENS,
-    Table,
-)
+from fillhouse.sources.tables import FILL_KEY, FILLS, LISTING_QUARANTINE, MARKETS, RAW_LOGS, TOKENS, Table
 from fillhouse.streaming.live import CatchUp, Summary
-from fillhouse.streaming.views import LAST_PRICES, last_prices
+from fillhouse.streaming.views import LAST_PRICES, ORIGINS, last_prices
 from fillhouse.trades import priced
 
 log = logging.getLogger(__name__)
 
-# Which listing entry each market and token row came from.
-_ORIGINS = {
-    table: Table(f"{table.name}_origins", {table.key[0]: "string", "page_id": "bigint", "position": "int"}, table.key)
-    for table in (MARKETS, TOKENS)
-}
-
 
 def index_logs(store: Store, feeds: Feeds) -> IndexReport:
     """Append each fill of a listed contract that the store lacks, from its first valid delivery.
@@ -83,7 +68,7 @@ def upsert_markets(store: Store, feeds: Feeds) -> int:
     Invalid entries are quarantined, and their number is returned.
     """
     run = CatchUp(store, "market_upserts")
-    entries = run.journal(listing_entries(feeds.stream(LISTING_PAGES)))
+    entries = run.journal(listing_entries(feeds.page_stream))
     with run.merging() as transaction:
         invalid, _, _ = run_together(
             store.spark,
@@ -98,9 +83,9 @@ def upsert_markets(store: Store, feeds: Feeds) -> int:
 
 def _upsert_newer(transaction: Transaction, table: Table, rows: DataFrame) -> None:
     origin = F.struct("page_id", "position")
-    stored = transaction.read(_ORIGINS[table]).select(*table.key, origin.alias("stored_origin"))
+    stored = transaction.read(ORIGINS[table]).select(*table.key, origin.alias("stored_origin"))
     compared = rows.join(stored, list(table.key), "left")
     newer = materialize(compared.where(F.col("stored_origin").isNull() | (origin > F.col("stored_origin"))))
     upsert_stamped(transaction, table, newer)
-    transaction.upsert(_ORIGINS[table], newer)
+    transaction.upsert(ORIGINS[table], newer)
     release(newer)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fillhouse.analytics.positions import POSITION
 from fillhouse.analytics.volume import total_days
-from fillhouse.functions.clock import DAY, HOUR, period_start, utc_time
+from fillhouse.functions.clock import DAY, HOUR, period_start
 from fillhouse.operators.joins import skew_join
 from fillhouse.session import run_together
 from fillhouse.sources.feeds import Feeds

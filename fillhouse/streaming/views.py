@@ -11,7 +11,7 @@ from fillhouse.analytics.positions import POSITION
 from fillhouse.functions.amounts import whole_units
 from fillhouse.functions.clock import DAY, utc_time
 from fillhouse.sources.store import Store
-from fillhouse.sources.tables import AMOUNT, FILLS, TRADES, Table
+from fillhouse.sources.tables import AMOUNT, FILLS, MARKETS, TOKENS, TRADES, Table
 from fillhouse.streaming.live import stream_folder
 from fillhouse.trades import CHAIN_ORDER
 
@@ -83,6 +83,15 @@ LAST_PRICES = Table(
     key=("token_id",),
 )
 
+# Which listing entry each streamed market and token row came from.
+_ENTRY = {"page_id": "bigint", "position": "int"}
+ORIGINS = {
+    MARKETS: Table("market_origins", {"condition_id": "string", **_ENTRY}, MARKETS.key),
+    TOKENS: Table("token_origins", {"token_id": "string", **_ENTRY}, TOKENS.key),
+}
+
+STREAM_TABLES = (CANDLES, TOKEN_DAYS, DAILY_VOLUME, POSITIONS, SESSIONS, LAST_PRICES, *ORIGINS.values())
+
 
 def streamed_trades(store: Store) -> DataFrame:
     return TRADES.read(store.spark, [_appended(store, STREAMED_TRADES)]).select(TRADES.columns)

@@ -80,10 +80,6 @@ def with_context(rows: DataFrame, tokens: DataFrame, markets: DataFrame) -> Data
     return skew_join(rows, token_context(tokens, markets), "token_id", "left")
 
 
-def without_known_token(rows: DataFrame, tokens: DataFrame) -> DataFrame:
-    return skew_join(rows, tokens.select("token_id"), "token_id", "left_anti")
-
-
 def unmatched_token_ids(fills: DataFrame, tokens: DataFrame) -> DataFrame:
     """The traded token ids that `tokens` lacks, once each."""
     return fills.select("token_id").distinct().join(tokens, "token_id", "left_anti")

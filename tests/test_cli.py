@@ -49,6 +49,15 @@ def test_stages_one_by_one(run):
     assert "fills 3" in run("stats")
 
 
+def test_checks_and_corrections(run):
+    run("chain")
+    assert "missing_in_store" not in run("reconcile")
+    assert "|2 |missing|1 |1 |" in run("preview", "headers")
+    run("rollback-reorgs")
+    assert "|false |2 |" in run("repair-times")
+    assert "|invalid_side|1 |" in run("quarantine")
+
+
 def test_a_live_table_can_be_queried(run):
     run("stream", "last-prices")
     assert "|0.55 |" in run("query", "SELECT price FROM last_prices WHERE token_id = '7'")

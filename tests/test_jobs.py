@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 
 from fillhouse import Feeds, Store
 from fillhouse.plans import adhoc, corrections, export, indexing, metadata, quarantine, trade_table
@@ -246,3 +247,10 @@ def test_sql_sees_the_newest_commit_and_caps_its_result(spark, given):
     newest = adhoc.run_sql(store, "SELECT block_number FROM trades ORDER BY 1 DESC;", limit=2)
     assert newest.collect() == [(70,), (59,)]
     assert values(adhoc.run_sql(store, "SELECT rows_seen FROM checkpoints")) == [1]
+
+
+def test_sql_cannot_write_to_the_store(given):
+    store, _ = given(checkpoints=[checkpoint("v2", 5)])
+    with pytest.raises(AnalysisException):
+        adhoc.run_sql(store, "INSERT OVERWRITE checkpoints SELECT 'other', 1, 1, localtimestamp()")
+    assert cursors(store) == [("order_filled:v2", 5, 0)]

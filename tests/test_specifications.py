@@ -1,5 +1,7 @@
 """Every query that SQL can state returns what DuckDB does, on typical, awkward and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from fillhouse.analytics import queries as reports
@@ -103,12 +105,28 @@ SPECIFIED = {
     streams.stream_positions: "token_positions",
     streams.stream_trader_sessions: "taker_sessions",
 }
+TABLES = ("sample", "awkward", "empty")
+
+
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """Both engines' results of the selected cases, computed a few at a time since one leaves most cores idle."""
+    sessions = {tables: spark.newSession() for tables in TABLES}
+    folders = {tables: request.getfixturevalue(f"{tables}_folder") for tables in TABLES}
+
+    def compute(query, tables):
+        expected = run_sql(folders[tables], specification_sql(SPECIFIED[query]))
+        return query(sessions[tables], folders[tables]).toArrow(), expected
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(3)
+    yield {(case["query"], case["tables"]): pool.submit(compute, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
+@pytest.mark.parametrize("tables", TABLES)
 @pytest.mark.parametrize("query", SPECIFIED, ids=lambda query: query.__name__)
-def test_query_matches_its_sql(spark, request, query, tables):
-    folder = request.getfixturevalue(f"{tables}_folder")
-    expected = run_sql(folder, specification_sql(SPECIFIED[query]))
+def test_query_matches_its_sql(results, query, tables):
+    actual, expected = results[query, tables].result()
     assert expected.num_rows or tables == "empty"
-    assert_same_rows(query(spark, folder).toArrow(), expected)
+    assert_same_rows(actual, expected)
