@@ -65,28 +65,36 @@ def with_decimal_text(rows: DataFrame, word: str, result: str) -> DataFrame:
     below 10 * 2^28 * 10^9 + 2^32 and so fits a bigint.
     """
     # The lambda also ends whole-stage code generation here. Fused with the decoding before it, this
-    # arithmetic would make a method too long for the JIT compiler, and run three times slower.
-    cut = F.expr(f"transform(sequence(0, {_CHUNKS // 2 - 1}), i -> {_seven_bytes(word, 'i')})")
-    pairs = {f"_pair{i}": F.expr(f"coalesce(get(_pairs, {i}), 0)") for i in range(_CHUNKS // 2)}
-    halves = (f"({{}} & {2**_CHUNK_BITS - 1})", f"shiftright({{}}, {_CHUNK_BITS})")
-    chunks = [half.format(pair) for pair in pairs for half in halves]
-
-    sums = []
-    for limb in range(_LIMBS):
-        weights = [2 ** (_CHUNK_BITS * place) // _LIMB**limb % _LIMB for place in range(_CHUNKS)]
-        terms = [f"{chunk} * {weight}" for chunk, weight in zip(chunks, weights) if weight]
-        carry = [f"_sum{limb - 1} div {_LIMB}"] if limb else []
-        sums.append(f"{' + '.join(terms + carry)} as _sum{limb}")
-
-    digits = [f"string(_sum{_LIMBS - 1})"] + [
+    # arithmetic would make a method too long for the JIT compiler, and take over twice as long.
+    pairs = F.expr(f"transform(sequence(0, {_CHUNKS // 2 - 1}), i -> {_seven_bytes(word, 'i')})")
+    chunks = {f"_chunk{place}": F.expr(_chunk(place)) for place in range(_CHUNKS)}
+    summed = rows.withColumn("_pairs", pairs).withColumns(chunks).selectExpr("*", *map(_limb_sum, range(_LIMBS)))
+
+    zero = F.expr(word_literal(0))
+    text = F.when(F.col(word) > zero, F.expr(_limbs_as_text())).when(F.col(word) == zero, "0")
+    return summed.select(*rows.columns, text.alias(result))
+
+
+def _chunk(place: int) -> str:
+    pair, half = divmod(place, 2)
+    return f"shiftright(coalesce(get(_pairs, {pair}), 0), {half * _CHUNK_BITS}) & {2**_CHUNK_BITS - 1}"
+
+
+def _limb_sum(limb: int) -> str:
+    """What all chunks add to one limb, with the carry from the limb below."""
+    weights = (2 ** (_CHUNK_BITS * place) // _LIMB**limb % _LIMB for place in range(_CHUNKS))
+    terms = [f"_chunk{place} * {weight}" for place, weight in enumerate(weights) if weight]
+    carry = [f"_sum{limb - 1} div {_LIMB}"] if limb else []
+    return f"{' + '.join(terms + carry)} as _sum{limb}"
+
+
+def _limbs_as_text() -> str:
+    """The top limb, then the others two at a time, without leading zeros."""
+    lower = (
         f"lpad(string(_sum{limb + 1} % {_LIMB} * {_LIMB} + _sum{limb} % {_LIMB}), 18, '0')"
         for limb in reversed(range(0, _LIMBS - 1, 2))
-    ]
-    zero = word_literal(0)
-    text = f"case when {word} > {zero} then trim(leading '0' from concat({', '.join(digits)}))"
-    text += f" when {word} = {zero} then '0' end"
-    summed = rows.withColumn("_pairs", cut).withColumns(pairs).selectExpr("*", *sums)
-    return summed.select(*rows.columns, F.expr(text).alias(result))
+    )
+    return f"trim(leading '0' from concat(string(_sum{_LIMBS - 1}), {', '.join(lower)}))"
 
 
 def _seven_bytes(word: str, index: int | str) -> str:

@@ -142,5 +142,7 @@ def strict_verdicts(logs: DataFrame, exchanges: Exchanges) -> DataFrame:
     )
 
 
-def logs_of_passed_blocks(logs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    return skew_join(logs, verdicts.where("not passed").select("block_number"), "block_number", "left_anti")
+def decode_passed_blocks(logs: DataFrame, blocks: DataFrame, exchanges: Exchanges, verdicts: DataFrame) -> DataFrame:
+    """The fills of the blocks that passed. Verdict and time are joined first, so logs are shuffled once."""
+    passed = with_block_time(verdicts.where("passed").select("block_number"), blocks)
+    return skew_join(valid_logs(logs, exchanges), passed, "block_number")

@@ -30,8 +30,7 @@ def quarantine_lookups(store: Store, feeds: Feeds) -> DataFrame:
 def decode_strict(store: Store, feeds: Feeds) -> DataFrame:
     """Write the fills of the blocks that hold no malformed log. Returns the verdict on every block."""
     verdicts = materialize(logs.strict_verdicts(feeds.logs, feeds.exchanges))
-    passed = logs.logs_of_passed_blocks(feeds.logs, verdicts)
-    _rebuild(store, STRICT_FILLS, logs.decode_logs(passed, feeds.blocks, feeds.exchanges))
+    _rebuild(store, STRICT_FILLS, logs.decode_passed_blocks(feeds.logs, feeds.blocks, feeds.exchanges, verdicts))
     return verdicts
 
 
