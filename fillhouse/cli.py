@@ -242,7 +242,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     commands, method = Commands(spark, options.pop("store"), feeds), options.pop("method")
     try:
         method(commands, **options)
-    except (AnalysisException, ConcurrentCommit, ValueError) as problem:
+    except (AnalysisException, ConcurrentCommit, FileNotFoundError, ValueError) as problem:
         if verbose:
             raise
         raise SystemExit(f"fillhouse: {str(problem).strip()}") from None

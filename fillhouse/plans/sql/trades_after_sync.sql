@@ -14,12 +14,16 @@ final_tokens AS (
     QUALIFY row_number() OVER (
         PARTITION BY token_id ORDER BY response_id DESC NULLS LAST, position DESC, outcome_index DESC
     ) = 1
+),
+final_fills AS (
+    SELECT *, [maker_amount_filled, taker_amount_filled][maker_side + 1]::DOUBLE AS usd,
+           [taker_amount_filled, maker_amount_filled][maker_side + 1]::DOUBLE AS size
+    FROM fills_after_indexing
 )
 SELECT transaction_hash, log_index, block_number, block_timestamp, epoch_ms(block_timestamp * 1000) AS block_time,
        exchange_name, exchange_version, order_hash, maker, taker, token_id, condition_id, outcome, outcome_index,
        question, market_slug, neg_risk,
        ['BUY', 'SELL'][f.maker_side + 1] AS maker_side, ['SELL', 'BUY'][f.maker_side + 1] AS taker_side,
-       [taker_amount_filled, maker_amount_filled][f.maker_side + 1]::DOUBLE / 1e6 AS shares,
-       [maker_amount_filled, taker_amount_filled][f.maker_side + 1]::DOUBLE / 1e6 AS usd_size,
-       usd_size / nullif(shares, 0) AS price, f.fee::DOUBLE / 1e6 AS fee, condition_id IS NULL AS unmatched_market
-FROM fills_after_indexing f LEFT JOIN final_tokens USING (token_id) LEFT JOIN final_markets USING (condition_id)
+       size / 1e6 AS shares, usd / 1e6 AS usd_size, usd / nullif(size, 0) AS price,
+       f.fee::DOUBLE / 1e6 AS fee, condition_id IS NULL AS unmatched_market
+FROM final_fills f LEFT JOIN final_tokens USING (token_id) LEFT JOIN final_markets USING (condition_id)

@@ -32,6 +32,8 @@ class Feeds:
         return reader.load(self._path(table))
 
     def stream(self, table: tables.Table) -> DataFrame:
+        if not Files(self.spark, self.folder).exists(self._path(table)):
+            raise FileNotFoundError(f"Path does not exist: {self._path(table)}")
         reader = self.spark.readStream.format(self.file_format).schema(table.schema)
         # By default Spark skips files dated a week before the newest, which would lose copied-in history.
         reader = reader.options(mode="FAILFAST", maxBytesPerTrigger=self.batch_bytes, maxFileAge="36500d")

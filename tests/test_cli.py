@@ -66,6 +66,8 @@ def test_a_live_table_can_be_queried(run):
 def test_mistakes_end_with_one_message(run):
     with pytest.raises(SystemExit, match="Path does not exist"):
         run("stats")
+    with pytest.raises(SystemExit, match="Path does not exist"):
+        run("--feed-format", "orc", "stream", "candles")
     with pytest.raises(SystemExit, match="daily_volume takes no address"):
         run("report", "daily_volume", "--address", "0xab")
 
