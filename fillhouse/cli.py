@@ -22,7 +22,7 @@ from fillhouse.session import build_session
 from fillhouse.sources.exchanges import MODES
 from fillhouse.sources.feeds import Feeds
 from fillhouse.sources.store import ConcurrentCommit, Store
-from fillhouse.sources.tables import FILLS, TOKENS
+from fillhouse.sources.tables import FILLS, PARQUET_OPTIONS, TOKENS
 from fillhouse.streaming import ingest, rollups
 from fillhouse.surveillance import queries as surveillance
 
@@ -250,7 +250,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _show(rows: DataFrame, limit: int = adhoc.DEFAULT_LIMIT, out: str | None = None) -> None:
     if out:
-        rows.write.parquet(out, compression="zstd")
+        rows.write.options(**PARQUET_OPTIONS).parquet(out)
     elif rows.columns:
         rows.show(limit, truncate=False)
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fillhouse.session import is_local
 from fillhouse.sources.files import TemporaryFolder
+from fillhouse.sources.tables import PARQUET_OPTIONS
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -38,7 +39,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = TemporaryFolder(spark, shared_folder(spark), "step")
-    rows.write.mode("append").parquet(folder.root)
+    rows.write.mode("append").options(**PARQUET_OPTIONS).parquet(folder.root)
     table = spark.read.schema(rows.schema).parquet(folder.root)
     _folders[table] = folder
     return table

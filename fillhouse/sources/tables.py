@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 FOLDER_COLUMN = "period"
 
+# Hashes and addresses hardly shrink under Snappy, and ZSTD's higher levels gain nothing on them.
+PARQUET_OPTIONS = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
+
 
 @dataclass(frozen=True, eq=False)
 class Table:
@@ -53,7 +56,7 @@ class Table:
             # Unlike repartitioning, rebalancing cuts an oversized cluster into several tasks.
             rows = rows if is_clustered else rows.hint("rebalance", "cluster")
             rows = rows.sortWithinPartitions(*folders, "cluster", *self.sort_by).drop("cluster")
-        rows.write.partitionBy(folders).parquet(folder, compression="zstd")
+        rows.write.partitionBy(folders).options(**PARQUET_OPTIONS).parquet(folder)
 
 
 # Exact base units; a million make one dollar or one share.

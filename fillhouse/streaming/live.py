@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from fillhouse.sources.store import Store, Transaction
-from fillhouse.sources.tables import Table
+from fillhouse.sources.tables import PARQUET_OPTIONS, Table
 
 log = logging.getLogger(__name__)
 
@@ -106,7 +106,7 @@ def stream_folder(store: Store, name: str) -> str:
 
 def run_until_current(writer: DataStreamWriter, folder: str) -> None:
     """Append a stream to the Parquet table `folder/rows` until it has taken every file that has landed."""
-    writer = writer.format("parquet").options(checkpointLocation=f"{folder}/checkpoint", compression="zstd")
+    writer = writer.format("parquet").options(checkpointLocation=f"{folder}/checkpoint", **PARQUET_OPTIONS)
     query = writer.outputMode("append").trigger(availableNow=True).start(f"{folder}/rows")
     try:
         query.awaitTermination()

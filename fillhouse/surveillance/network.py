@@ -9,7 +9,7 @@ from fillhouse.operators.pagerank import pagerank
 from fillhouse.operators.reachability import traced_moves
 from fillhouse.operators.similarity import similar_sets
 from fillhouse.sources.scratch import materialize
-from fillhouse.trades import legs, priced, with_terms
+from fillhouse.trades import priced, with_terms
 
 
 def trader_rank(fills: DataFrame) -> DataFrame:
@@ -40,7 +40,7 @@ def share_flow_trace(fills: DataFrame, source: str | None) -> DataFrame:
 
 def similar_markets(fills: DataFrame, tokens: DataFrame, threshold: float = 0.3, min_traders: int = 10) -> DataFrame:
     """All pairs of markets whose sets of traders have a Jaccard similarity of `threshold` or more."""
-    traders = legs(with_terms(fills)).select("token_id", "address").distinct()
-    members = skew_join(traders, tokens.select("token_id", "condition_id"), "token_id")
-    pairs = similar_sets(members.selectExpr("condition_id as set_id", "address as element"), threshold, min_traders)
-    return pairs.toDF("condition_a", "condition_b", "shared_traders", "jaccard")
+    parties = fills.select("token_id", "maker", "taker")
+    in_markets = skew_join(parties, tokens.select("token_id", "condition_id"), "token_id")
+    members = in_markets.selectExpr("condition_id as set_id", "explode(array(maker, taker)) as element")
+    return similar_sets(members, threshold, min_traders).toDF("condition_a", "condition_b", "shared_traders", "jaccard")
