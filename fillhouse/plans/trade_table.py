@@ -1,7 +1,6 @@
 """The materialised trades table: build it, bring it up to date, and look trades up in it."""
 
 import logging
-from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -55,7 +54,10 @@ def refresh_trades(store: Store) -> DataFrame:
     if all(store.paths(table) == store.paths(earlier) for table, earlier in _BUILT_FROM.items()):
         return TRADES.read(store.spark, []).withColumn("change", F.lit(None).cast("string"))
 
-    changes = materialize(_changed_fills(store).unionByName(_relabelled_fills(store)))
+    now = set(store.paths(FILLS))
+    then = set(store.files.expand(store.paths(_BUILT_FROM[FILLS]), around=now))
+    changed = _changed_fills(store, dropped=then - now, written=now - then)
+    changes = materialize(changed.unionByName(_relabelled_fills(store, untouched=now & then)))
     with store.transaction() as transaction:
         withdrawn = F.col("change") == "deleted"
         transaction.upsert(TRADES, changes.where(~withdrawn), also_delete=changes.where(withdrawn))
@@ -79,28 +81,26 @@ def find_trades(
     return TRADES.read(store.spark, paths).where(wanted)
 
 
-def _changed_fills(store: Store) -> DataFrame:
+def _changed_fills(store: Store, dropped: set[str], written: set[str]) -> DataFrame:
     """How the trades in fill files written since the build differ from those in files dropped since."""
 
-    def side(name: str, sources: Sequence[Table], other_fills: Table) -> DataFrame:
-        fills, tokens, markets = sources
-        own_paths = sorted(set(store.paths(fills)) - set(store.paths(other_fills)))
-        rows = trades(FILLS.read(store.spark, own_paths), store.read(tokens), store.read(markets))
+    def side(name: str, paths: set[str], tokens: Table, markets: Table) -> DataFrame:
+        rows = trades(FILLS.read(store.spark, sorted(paths)), store.read(tokens), store.read(markets))
         wanted = _wanted(rows, store.get_property(_DROPS_UNMATCHED))
         return wanted.select(*FILL_KEY, F.struct(*TRADES.columns).alias(name))
 
     old, new = F.col("old"), F.col("new")
     change = F.when(old.isNull(), "inserted").when(new.isNull(), "deleted").otherwise("updated")
     return (
-        side("old", list(_BUILT_FROM.values()), FILLS)
-        .join(side("new", list(_BUILT_FROM), _BUILT_FROM[FILLS]), list(FILL_KEY), "full")
+        side("old", dropped, _BUILT_FROM[TOKENS], _BUILT_FROM[MARKETS])
+        .join(side("new", written, TOKENS, MARKETS), list(FILL_KEY), "full")
         .where(~old.eqNullSafe(new))
         .select(F.coalesce(new, old).alias("trade"), change.alias("change"))
         .select("trade.*", "change")
     )
 
 
-def _relabelled_fills(store: Store) -> DataFrame:
+def _relabelled_fills(store: Store, untouched: set[str]) -> DataFrame:
     """The trades in untouched fill files whose token's context has changed. Tokens are compared, not fills."""
     now = token_context(store.read(TOKENS), store.read(MARKETS))
     then = token_context(store.read(_BUILT_FROM[TOKENS]), store.read(_BUILT_FROM[MARKETS]))
@@ -111,8 +111,9 @@ def _relabelled_fills(store: Store) -> DataFrame:
     change = F.lit("updated")
     if store.get_property(_DROPS_UNMATCHED):
         change = F.when(shown_before.isNull(), "inserted").when(F.col("unmatched_market"), "deleted").otherwise(change)
-    untouched = FILLS.read(store.spark, sorted(set(store.paths(FILLS)) & set(store.paths(_BUILT_FROM[FILLS]))))
-    return as_trades(skew_join(untouched, changed_tokens, "token_id")).select(*TRADES.columns, change.alias("change"))
+    fills = FILLS.read(store.spark, [] if changed_tokens.isEmpty() else sorted(untouched))
+    relabelled = skew_join(fills, changed_tokens, "token_id")
+    return as_trades(relabelled).select(*TRADES.columns, change.alias("change"))
 
 
 def _report(store: Store) -> TradesReport:

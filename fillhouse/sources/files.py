@@ -1,5 +1,6 @@
 """The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
+from collections.abc import Iterable
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -24,6 +25,11 @@ class Files:
         paths = (entry.getPath().toString() for entry in self._system.listStatus(self._path(folder)))
         return sorted(path for path in paths if not base_name(path).startswith(("_", ".")))
 
+    def expand(self, paths: Iterable[str], around: Iterable[str]) -> list[str]:
+        """`paths`, with each folder that holds one of the files `around` spelled out as its files."""
+        folders = set(map(parent, around))
+        return [each for path in paths for each in (self.children(path) if path in folders else [path])]
+
     def size(self, path: str) -> int:
         return self._system.getContentSummary(self._path(path)).getLength()
 

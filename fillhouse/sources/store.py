@@ -220,9 +220,8 @@ class Transaction:
 
     def _swap(self, table: Table, old: Sequence[str], new: list[str]) -> None:
         """List `new` paths instead of `old`. A folder that loses a file gives way to its other files."""
-        dropped, folders = set(old), {parent(path) for path in old}
-        listed = (self._files.children(path) if path in folders else [path] for path in self._paths(table))
-        self._tables[table.name] = [path for group in listed for path in group if path not in dropped] + new
+        listed, dropped = self._files.expand(self._paths(table), around=old), set(old)
+        self._tables[table.name] = [path for path in listed if path not in dropped] + new
 
     def _write(self, table: Table, rows: DataFrame, is_clustered: bool = False) -> list[str]:
         """Write a new folder, and return the paths to list for it: none if there were no rows."""

@@ -23,6 +23,7 @@ from tests.rows import (
     checkpoint,
     fill,
     header,
+    land,
     market,
     page,
     raw_log,
@@ -178,6 +179,19 @@ def test_refreshed_trades_equal_rebuilt_ones(spark, awkward_folder, drop_unmatch
     assert trade_table.find_trades(store, since=1).count() == rebuilt.where("block_timestamp > 0").count()
 
 
+def test_a_refresh_after_a_correction_does_not_read_untouched_fill_files(given):
+    store, feeds = given(order_fills=[fill(1)], raw_logs=[raw_log(2, removed=True)])
+    [untouched] = Path(feeds.folder).glob("order_fills.parquet/*")
+    land(feeds.folder, FILLS, [fill(2), fill(3)])
+    trade_table.build_trades(store)
+    corrections.rollback_reorgs(store, feeds)
+    # Made-up damage: reading this file would now fail.
+    untouched.write_bytes(b"not parquet")
+
+    assert values(trade_table.refresh_trades(store), "block_number", "change") == [(2, "deleted")]
+    assert values(store.read(TRADES), "block_number") == [1, 3]
+
+
 def test_a_second_sync_changes_no_row(spark, awkward_folder):
     store, feeds = working_copy(spark, awkward_folder), Feeds(spark, awkward_folder)
     first, trades = sync(store, feeds, skip_markets=True), values(store.read(TRADES))

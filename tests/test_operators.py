@@ -16,6 +16,7 @@ from fillhouse.operators.joins import MAX_BROADCAST_KEYS, tiled_join, without_st
 from fillhouse.operators.pagerank import pagerank
 from fillhouse.operators.reachability import traced_moves
 from fillhouse.operators.similarity import similar_sets
+from fillhouse.operators.timeline import Timeline
 from fillhouse.sources.scratch import materialize
 from tests.compare import values
 
@@ -65,6 +66,18 @@ def test_history_cuts_only_hot_keys_and_evenly(events):
     assert max(values(history.rows.groupBy("key", H.SLICE).count(), "count")) < 2.5 * 30_000 / 60
 
 
+def test_timeline_equals_a_sliding_window_across_days(spark):
+    rows = spark.range(-200, 200).selectExpr("id % 2 = 0 as key", "id * 1800 - pmod(id, 3) as second", "id as amount")
+    back, ahead = 100_800, 3_600
+    timeline = Timeline("key", "second", back, ahead)
+    dropped = F.coalesce(F.sum("amount").over(timeline.up_to(-back)), F.lit(0))
+    sliding = Window.partitionBy("key").orderBy("second").rangeBetween(1 - back, ahead)
+
+    by_day = timeline.measure(rows, near=F.sum("amount").over(timeline.up_to(ahead)) - dropped)
+
+    assert values(by_day) == values(rows.select("key", "second", F.sum("amount").over(sliding)))
+
+
 def test_tiled_join_equals_the_plain_join(spark):
     left = spark.range(400).selectExpr("if(id < 300, 0, id % 7) as key", "id as a")
     right = spark.range(300).selectExpr("if(id < 90, 0, if(id < 250, 1, id % 11)) as key", "id as b")

@@ -2,6 +2,7 @@
 
 from concurrent.futures import ThreadPoolExecutor
 
+import pyarrow as pa
 import pytest
 
 from fillhouse.analytics import queries as reports
@@ -118,7 +119,7 @@ def results(spark, request):
         expected = run_sql(folders[tables], specification_sql(SPECIFIED[query]))
         return query(sessions[tables], folders[tables]).toArrow(), expected
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    cases = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
     pool = ThreadPoolExecutor(3)
     yield {(case["query"], case["tables"]): pool.submit(compute, **case) for case in cases}
     pool.shutdown(cancel_futures=True)
@@ -130,3 +131,9 @@ def test_query_matches_its_sql(results, query, tables):
     actual, expected = results[query, tables].result()
     assert expected.num_rows or tables == "empty"
     assert_same_rows(actual, expected)
+
+
+@pytest.mark.parametrize("other", [{"x": [1.0]}, {"x": [1.0, 1.000001]}, {"x": [1.0, None]}, {"x": [1, 1]}])
+def test_the_comparison_notices_small_differences(other):
+    with pytest.raises(AssertionError):
+        assert_same_rows(pa.table({"x": [1.0, 1.0]}), pa.table(other))

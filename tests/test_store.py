@@ -8,7 +8,7 @@ from pyspark.errors import AnalysisException
 from fillhouse import Store
 from fillhouse.session import run_together
 from fillhouse.sources.files import Files
-from fillhouse.sources.scratch import materialize, shared_folder
+from fillhouse.sources.scratch import advance, materialize, release, shared_folder
 from fillhouse.sources.store import ConcurrentCommit, Transaction
 from fillhouse.sources.tables import CHECKPOINTS, FILLS, STORE_TABLES, Table
 from tests.compare import values
@@ -147,6 +147,18 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert shared_folder(spark).removeprefix("file:") in file
 
 
+def test_only_intermediate_tables_are_ever_released(spark, store, fills):
+    with store.transaction() as transaction:
+        stored = transaction.append(FILLS, fills(1))
+    first = advance(stored, stored)
+    [file] = first.inputFiles()
+    second = advance(first, first)
+    release(stored, first, second.select("*"))
+
+    assert not store.files.exists(file)
+    assert blocks(store) == values(second, "block_number") == [1]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
