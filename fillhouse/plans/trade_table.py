@@ -59,8 +59,10 @@ def refresh_trades(store: Store) -> DataFrame:
     changed = _changed_fills(store, dropped=then - now, written=now - then)
     changes = materialize(changed.unionByName(_relabelled_fills(store, untouched=now & then)))
     with store.transaction() as transaction:
-        withdrawn = F.col("change") == "deleted"
-        transaction.upsert(TRADES, changes.where(~withdrawn), also_delete=changes.where(withdrawn))
+        outdated = changes.where("change != 'inserted'")
+        if not outdated.isEmpty():
+            transaction.delete(TRADES, outdated)
+        transaction.append(TRADES, changes.where("change != 'deleted'"))
         _remember_sources(transaction)
     return changes
 
