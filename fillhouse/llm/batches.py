@@ -31,17 +31,16 @@ def map_blocks(
     rows: DataFrame,
     work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]],
     schema: str,
-    weigh: str = "text",
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """The rows that `work` yields, as arrays by column name, for the blocks of each partition.
 
-    A block holds about `block_bytes` of the column `weigh`, which must not be null. No row is ever cut.
+    A block holds about `block_bytes` of text and binary values; no row is ever cut. Columns left out are null.
     """
     layout = _prepare(rows.sparkSession, schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for columns in work(_blocks(batches, weigh, block_bytes)):
+        for columns in work(_blocks(batches, block_bytes)):
             yield _batch(columns, layout)
 
     return rows.mapInArrow(run, schema)
@@ -53,7 +52,7 @@ def text_function(spark: SparkSession, work: Callable[[pa.Array], Columns], sche
 
     @F.arrow_udf(schema)
     def over_texts(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for block in _blocks((pa.record_batch({"text": each}) for each in texts), "text", BLOCK_BYTES):
+        for block in _blocks((pa.record_batch({"text": each}) for each in texts), BLOCK_BYTES):
             yield _batch(work(block["text"]), layout).to_struct_array()
 
     return over_texts(whole_text(text))
@@ -77,14 +76,16 @@ def _prepare(spark: SparkSession, schema: str) -> pa.Schema:
 
 
 def _batch(columns: Columns, layout: pa.Schema) -> pa.RecordBatch:
-    return pa.record_batch([pa.array(columns[field.name], field.type) for field in layout], schema=layout)
+    count = len(next(iter(columns.values())))
+    arrays = [pa.array(columns[f.name], f.type) if f.name in columns else pa.nulls(count, f.type) for f in layout]
+    return pa.record_batch(arrays, schema=layout)
 
 
-def _blocks(batches: Iterable[pa.RecordBatch], weigh: str, limit: int) -> Iterator[pa.RecordBatch]:
+def _blocks(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
     held, room = [], limit
     for batch in batches:
         while len(batch):
-            filled = np.cumsum(pc.binary_length(batch[weigh]).to_numpy().astype(np.int64) + _ROW_BYTES)
+            filled = np.cumsum(_row_bytes(batch))
             taken = min(len(batch), int(np.searchsorted(filled, room)) + 1)
             held.append(batch.slice(0, taken))
             batch, room = batch.slice(taken), room - filled[taken - 1]
@@ -93,3 +94,11 @@ def _blocks(batches: Iterable[pa.RecordBatch], weigh: str, limit: int) -> Iterat
                 yield block
     if held:
         yield pa.concat_batches(held)
+
+
+def _row_bytes(batch: pa.RecordBatch) -> np.ndarray:
+    sizes = np.full(len(batch), _ROW_BYTES)
+    for column in batch.columns:
+        if column.type in (pa.string(), pa.binary(), pa.large_string(), pa.large_binary()):
+            sizes += pc.binary_length(column).fill_null(0).to_numpy()
+    return sizes

@@ -100,7 +100,7 @@ def learn_languages(labelled: DataFrame, longest_ngram: int = 5, min_frequency:
     texts = labelled.where(F.col("lang").isNotNull()).select(F.col("lang").cast("string"), whole_text().alias("text"))
     words = map_blocks(texts, _count_words, "lang string, word string, n long")
     words = words.groupBy("lang", "word").agg(F.sum("n").alias("n"))
-    counts = map_blocks(words, count_features, "lang string, width int, feature long, n long", "word", 2 << 20)
+    counts = map_blocks(words, count_features, "lang string, width int, feature long, n long")
     counts = materialize(counts.groupBy("lang", "width", "feature").agg(F.sum("n").alias("n")))
     totals = counts.groupBy("lang", "width").agg(F.sum("n").alias("total"))
     frequency = F.col("n") / F.col("total")

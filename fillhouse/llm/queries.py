@@ -5,8 +5,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fillhouse.llm import language, packing, quality, token_counts
+from fillhouse.llm import decontamination, language, lm_scoring, near_duplicates, packing, quality, token_counts
 from fillhouse.llm.documents import in_fold, read_table
+from fillhouse.llm.sketches import Resemblance
 from fillhouse.llm.tokenizer import TextEncoder
 from fillhouse.sources.scratch import materialize
 
@@ -36,12 +37,28 @@ def language_id(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def document_likelihood(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's log10 probability under a recurrent model that has not seen the seventh that is `held_out`."""
+    return lm_scoring.score_documents(read_table(spark, sf_dir, "documents"), held_out=in_fold(7, 2))
+
+
 def token_lengths(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every encoded length with its documents, its quantile and what a context limit of that length would keep."""
     documents = read_table(spark, sf_dir, "documents")
     return token_counts.length_profile(token_counts.length_histogram(documents, production_encoder(spark)))
 
 
+def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every document, whether it holds a benchmark item, as written or with other numbers, names and units."""
+    documents, benchmark = (read_table(spark, sf_dir, name) for name in ("documents", "benchmark"))
+    return decontamination.flag_contamination(documents, benchmark)
+
+
+def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's group of near duplicates, by two-word shingles and a similarity of 0.8 or more."""
+    return near_duplicates.find_near_duplicates(read_table(spark, sf_dir, "documents"), Resemblance(shingle_words=2))
+
+
 def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All documents packed into sequences of 4,096 tokens, one row per piece."""
     return packing_manifest(read_table(spark, sf_dir, "documents"))
