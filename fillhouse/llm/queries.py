@@ -5,8 +5,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fillhouse.llm import decontamination, language, lm_scoring, near_duplicates, packing, quality, token_counts
+from fillhouse.llm import (
+    decontamination,
+    html_extraction,
+    language,
+    lm_scoring,
+    near_duplicates,
+    packing,
+    pii,
+    quality,
+    token_counts,
+)
 from fillhouse.llm.documents import in_fold, read_table
+from fillhouse.llm.pii_labelers import BASE_KINDS
 from fillhouse.llm.sketches import Resemblance
 from fillhouse.llm.tokenizer import TextEncoder
 from fillhouse.sources.scratch import materialize
@@ -37,6 +48,18 @@ def language_id(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's spans of personal data as `kind:start:end`, with counts and a digest of the base spans."""
+    documents = read_table(spark, sf_dir, "documents")
+    listed = "array_join(transform({}, s -> concat_ws(':', s.kind, string(s.start), string(s.end))), ',')"
+    return pii.find_personal_data(documents, pii.learn_span_model(documents)).selectExpr(
+        "doc_id",
+        *(f"bigint(size(filter(spans, s -> s.kind = '{kind.name}'))) as n_{kind.name}" for kind in BASE_KINDS),
+        f"sha2({listed.format('filter(spans, s -> s.base)')}, 256) as base_sha256",
+        f"{listed.format('spans')} as spans",
+    )
+
+
 def document_likelihood(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's log10 probability under a recurrent model that has not seen the seventh that is `held_out`."""
     return lm_scoring.score_documents(read_table(spark, sf_dir, "documents"), held_out=in_fold(7, 2))
@@ -54,6 +77,12 @@ def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     return decontamination.flag_contamination(documents, benchmark)
 
 
+def page_text(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The article of every page, with its length."""
+    extracted = html_extraction.extract_main_text(read_table(spark, sf_dir, "pages"))
+    return extracted.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's group of near duplicates, by two-word shingles and a similarity of 0.8 or more."""
     return near_duplicates.find_near_duplicates(read_table(spark, sf_dir, "documents"), Resemblance(shingle_words=2))
