@@ -116,7 +116,7 @@ def encode_corpus(documents: DataFrame, held_out: Column, classes: int = 32) ->
 
 
 def train_network(
-    corpus: EncodedCorpus, embedding: int = 12, hidden: int = 24, rounds: int = 4, epochs: int = 1, rate: float = 0.01
+    corpus: EncodedCorpus, embedding: int = 8, hidden: int = 16, rounds: int = 4, epochs: int = 1, rate: float = 0.01
 ) -> GatedNetwork:
     """Train on every training document once per epoch.
 
