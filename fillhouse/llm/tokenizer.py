@@ -1,7 +1,8 @@
 """Turning blocks of texts into token ids with a ready-made vocabulary."""
 
-from collections.abc import Iterator
-from itertools import pairwise
+from collections.abc import Callable, Iterator
+from functools import partial
+from itertools import filterfalse, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -10,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from fillhouse.llm.words import Words, offsets, strings
+from fillhouse.llm.words import Words, strings
 
 # Token ids travel as binary values of little-endian unsigned 32-bit numbers.
 TOKEN_ID = np.dtype("<u4")
@@ -22,8 +23,9 @@ _WORDS_PER_CALL = 512
 class TextEncoder:
     """A `tokenizers` vocabulary file, read where the job is submitted and sent once to each executor.
 
-    Set `by_word` for a tokenizer that drops white space and never looks across it. A task then encodes
-    each distinct word once, which gives the same ids several times faster. No special tokens are added.
+    Set `by_word` for a BPE tokenizer with word ends, which drops white space and keeps letters apart from
+    punctuation. A task then encodes each distinct word once, which gives the same ids many times faster.
+    No special tokens are added.
     """
 
     def __init__(self, spark: SparkSession, path: str, by_word: bool = False):
@@ -32,33 +34,65 @@ class TextEncoder:
 
     def encode(self, blocks: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, pa.BinaryArray]]:
         """Each block of a task with the ids of every whole `text` in it."""
-        tokenizer, known = None, {}
+        encode = None
         for block in blocks:
-            tokenizer = tokenizer or self._load()
-            if self._by_word:
-                yield block, _encode_by_word(tokenizer, block["text"], known)
-            else:
-                encodings = (tokenizer.encode(text, add_special_tokens=False) for text in strings(block["text"]))
-                yield block, pa.array([np.array(each.ids, TOKEN_ID).tobytes() for each in encodings], pa.binary())
-
-    def _load(self) -> Tokenizer:
+            encode = encode or self._load()
+            yield block, encode(block["text"])
+
+    def _load(self) -> Callable[[pa.Array], pa.BinaryArray]:
         tokenizer = Tokenizer.from_str(self._definition.value)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        return tokenizer
-
-
-def _encode_by_word(tokenizer: Tokenizer, texts: pa.Array, known: dict[str, bytes]) -> pa.BinaryArray:
-    if len(known) > _REMEMBERED_WORDS:
-        known.clear()
-    words = Words.of(texts)
-    vocabulary = strings(words.vocabulary)
-    unknown = [word for word in vocabulary if word not in known]
-    for first in range(0, len(unknown), _WORDS_PER_CALL):
-        chunk = unknown[first : first + _WORDS_PER_CALL]
-        encoding = tokenizer.encode(chunk, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, TOKEN_ID).tobytes()
-        cuts = offsets(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(chunk))) * TOKEN_ID.itemsize
-        known.update(zip(chunk, (ids[start:end] for start, end in pairwise(cuts.tolist()))))
-    word_ids = pa.array([known[word] for word in vocabulary], pa.binary()).take(words.codes)
-    return pc.binary_join(pa.ListArray.from_arrays(pa.array(words.bounds, pa.int32()), word_ids), b"")
+        return _WordCache(tokenizer).encode if self._by_word else partial(_encode_whole, tokenizer)
+
+
+def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> pa.BinaryArray:
+    encodings = (tokenizer.encode(text, add_special_tokens=False) for text in strings(texts))
+    return pa.array([np.array(each.ids, TOKEN_ID).tobytes() for each in encodings], pa.binary())
+
+
+class _WordCache:
+    """Remembers the ids of a bounded number of words."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer, self._known = tokenizer, {}
+        suffix, vocabulary = tokenizer.model.end_of_word_suffix, tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
+
+    def encode(self, texts: pa.Array) -> pa.BinaryArray:
+        """A word is looked up without the full stop or comma after it, which leaves fewer distinct ones."""
+        words = Words.of(texts)
+        stems, marks = pc.utf8_slice_codeunits(words.vocabulary, 0, -1), pc.utf8_slice_codeunits(words.vocabulary, -1)
+        apart = pc.and_(pc.is_in(marks, pa.array([".", ","])), pc.ascii_is_alpha(pc.utf8_slice_codeunits(stems, -1)))
+        parts = Words.of(pc.if_else(apart, pc.binary_join_element_wise(stems, marks, " "), words.vocabulary))
+        return _join(words, _join(parts, self._look_up(strings(parts.vocabulary))))
+
+    def _look_up(self, words: list[str]) -> pa.BinaryArray:
+        if len(self._known) > _REMEMBERED_WORDS:
+            self._known.clear()
+        unknown = [word for word in words if word not in self._known]
+        plain = [word for word in unknown if word.isalpha()]
+        for first in range(0, len(plain), _WORDS_PER_CALL):
+            self._learn(plain[first : first + _WORDS_PER_CALL])
+        for word in filterfalse(str.isalpha, unknown):
+            self._learn([word])
+        return pa.array([self._known[word] for word in words], pa.binary())
+
+    def _learn(self, words: list[str]) -> None:
+        """Words are encoded together and told apart by their ends, unless one of them has several."""
+        (encoding,) = self._tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)
+        ids = np.array(encoding.ids, TOKEN_ID)
+        if len(words) == 1:
+            self._known[words[0]] = ids.tobytes()
+        elif len(ends := np.flatnonzero(self._ends_word[ids])) == len(words):
+            joined, cuts = ids.tobytes(), [0, *((ends + 1) * TOKEN_ID.itemsize).tolist()]
+            self._known.update(zip(words, (joined[start:end] for start, end in pairwise(cuts))))
+        else:
+            for word in words:
+                self._learn([word])
+
+
+def _join(words: Words, ids: pa.BinaryArray) -> pa.BinaryArray:
+    """For each text, the `ids` of its words one after the other."""
+    return pc.binary_join(pa.ListArray.from_arrays(pa.array(words.bounds, pa.int32()), ids.take(words.codes)), b"")
