@@ -44,9 +44,14 @@ class Words:
         return segment_sums(np.asarray(values)[self.codes], self.bounds)
 
     def matches(self, pattern: str) -> "Words":
-        """The same texts with each word replaced by the matches in it of a pattern without capturing groups."""
-        found = regex.findall(f"{pattern}|\n", "\n".join(strings(self.vocabulary)))
-        parts = Words.of(pc.split_pattern(pa.array([" ".join(found)]), "\n").flatten())
+        """The same texts with each word replaced by the matches in it of a pattern without capturing groups.
+
+        The pattern must take a run of letters whole, and no full stop or comma after it. Such words are not searched.
+        """
+        stems = pc.ascii_rtrim(self.vocabulary, ".,")
+        mixed = pc.invert(pc.utf8_is_alpha(stems))
+        found = regex.findall(f"{pattern}|\n", "".join(f"{word}\n" for word in strings(self.vocabulary.filter(mixed))))
+        parts = Words.of(pc.replace_with_mask(stems, mixed, pa.array(" ".join(found).split("\n")[:-1], stems.type)))
         counts = parts.lengths[self.codes]
         places = ranges(parts.bounds[self.codes], counts)
         return Words(parts.vocabulary, parts.codes[places], offsets(counts)[self.bounds])
