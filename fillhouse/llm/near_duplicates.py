@@ -4,30 +4,31 @@
 2. Each node goes on an inverted list for each value that its sketch retains. A value's list is split by the values
    that follow it, so a common phrase makes no crowd, and a node stays off as many of its longest lists as it can
    without losing a partner.
-3. Each member of a list is compared with one pivot. That joins a large family of copies in linear work.
-4. Lists that still hold several groups are finished exactly, by comparing only members of different groups.
-
-Every comparison first estimates the similarity from the sketch of the union, and then counts the full sets.
+3. Lists with the same pivot form a neighbourhood, which is cut into tiles of bounded size. Within a tile, sketches
+   that overlap are filtered by the estimate from their union's sketch, and the rest verified on full sets. A tile
+   emits only the links that join two groups, never pairs, so a large family of copies takes linear work.
+4. In a neighbourhood of several tiles, those left outside its largest group then meet everyone they have not met.
 """
 
 from collections.abc import Iterator
-from functools import lru_cache
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fillhouse.llm.batches import Columns, map_blocks, text_function, whole_text
 from fillhouse.llm.documents import document_key, with_keys, without_keys
 from fillhouse.llm.sketches import Resemblance
-from fillhouse.llm.words import strings
 from fillhouse.operators.components import connected_components
-from fillhouse.operators.joins import skew_join, tiled_join
+from fillhouse.operators.joins import skew_join
 from fillhouse.sources.scratch import advance, materialize, release
 
-# Further pivots are drawn while they find links and the average entry of a list has more partners left than this.
-_CROWDED_PARTNERS = 64
+# A tile holds about this much text from each of its sides. A node weighs a thousandth of it besides its text.
+_TILE_BYTES = 4 << 20
+_NODE_BYTES = 4 << 10
+_LINKS_PER_TASK = 1_000_000
 
 
 def find_near_duplicates(documents: DataFrame, resemblance: Resemblance = Resemblance()) -> DataFrame:
@@ -64,20 +65,27 @@ def _assign_groups(documents: DataFrame, resemblance: Resemblance) -> DataFrame:
     """Each row's `key`, the `size` of its set, and the key of its group's `survivor`."""
     schema = "size long, fingerprint binary, sketch array<int>"
     summary = text_function(documents.sparkSession, resemblance.sketch, schema, "text")
-    sketched = materialize(documents.select(document_key().alias("key"), summary.alias("s")).select("key", "s.*"))
+    weight = (F.octet_length("text").cast("long") + _NODE_BYTES).alias("weight")
+    sketched = documents.select(document_key().alias("key"), weight, summary.alias("summary"))
+    sketched = materialize(sketched.select("key", "weight", "summary.*"))
     precedence = F.struct(F.col("key.doc_id").isNull(), "key")
     nodes = materialize(
         sketched.where("size > 0")
         .groupBy("fingerprint")
-        .agg(F.min_by(F.struct("key", "size", "sketch"), precedence).alias("first"))
+        .agg(F.min_by(F.struct("key", "weight", "size", "sketch"), precedence).alias("first"))
         .select("fingerprint", "first.*", F.monotonically_increasing_id().alias("node"))
     )
-    entries = _inverted_lists(nodes, resemblance)
-    listed = _with_texts(nodes.join(entries.select("node").distinct(), "node"), documents)
-    groups = _connect(entries, listed, resemblance)
-    release(listed)
-
-    grouped = nodes.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    members = _neighbourhoods(_inverted_lists(nodes, resemblance))
+    listed = _with_texts(nodes.join(members, "node", "left_semi"), documents)
+    groups = _link(_overlapping_tiles(members), listed, resemblance)
+    if not (split := members.where("tiles > 1")).isEmpty():
+        tiles = _crossing_tiles(_with_component(split, groups), listed, resemblance)
+        merged = _link(tiles, listed, resemblance).selectExpr("node as component", "component as merged")
+        linked = groups.union(merged.select("component", "component")).distinct()
+        groups = skew_join(linked, merged, "component", "left").selectExpr("node", "nvl(merged, component) component")
+    release(members, listed)
+
+    grouped = _with_component(nodes, groups)
     survivors = grouped.groupBy("component").agg(F.min_by("key", precedence).alias("survivor"))
     by_set = skew_join(grouped, survivors, "component").select("fingerprint", "survivor")
     return skew_join(sketched, by_set, "fingerprint", "left").select(
@@ -86,12 +94,13 @@ def _assign_groups(documents: DataFrame, resemblance: Resemblance) -> DataFrame:
 
 
 def _inverted_lists(nodes: DataFrame, resemblance: Resemblance) -> DataFrame:
-    """Entries (`run`, `node`, `size`, `component`) such that resembling nodes meet under some run.
+    """Entries (`run`, `node`, `weight`) such that resembling nodes meet under some run.
 
     Partners share n runs, so the rarest of those is left when both skip their n - 1 most common ones.
     """
+    described = ["node", "size", "weight"]
     places = nodes.select("*", F.explode(F.sequence(F.lit(0), F.size("sketch") - 1)).alias("place"))
-    entries = places.select(resemblance.run_at(F.col("sketch"), F.col("place")).alias("run"), "node", "size")
+    entries = places.select(resemblance.run_at(F.col("sketch"), F.col("place")).alias("run"), *described)
     shared = materialize(entries.groupBy("run").count().where("count > 1"))
     commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "run")
     return advance(
@@ -99,109 +108,107 @@ def _inverted_lists(nodes: DataFrame, resemblance: Resemblance) -> DataFrame:
         entries.join(shared, "run")
         .withColumn("rank", F.row_number().over(commonest_first))
         .where(F.col("rank") >= resemblance.runs_needed(F.col("size")))
-        .select("run", "node", "size", F.col("node").alias("component")),
+        .select("run", "node", "weight"),
     )
 
 
+def _neighbourhoods(entries: DataFrame) -> DataFrame:
+    """Each `node` once per `pivot` of its lists, with the number of `tiles` that all nodes of that pivot fill.
+
+    A list's pivot is its least hash of a node. Lists with much the same members mostly have the same one.
+    """
+    lists = entries.groupBy("run").agg(F.min(F.xxhash64("node")).alias("pivot"), F.count("*").alias("count"))
+    members = skew_join(entries, lists.where("count > 1"), "run").select("pivot", "node", "weight").distinct()
+    sizes = members.groupBy("pivot").agg(_tiles_filled(F.lit(True)).alias("tiles"))
+    return advance(entries, skew_join(members, sizes, "pivot"))
+
+
 def _with_texts(nodes: DataFrame, documents: DataFrame) -> DataFrame:
-    """A table of each `node` with its `sketch` and `text`."""
-    nodes = materialize(nodes.select("key", "node", "sketch"))
+    """A table of each `node` with its `size`, `sketch` and `text`."""
+    nodes = materialize(nodes.select("key", "node", "size", "sketch"))
     texts = with_keys(documents, nodes).select(document_key().alias("key"), whole_text().alias("text"))
     return advance(nodes, nodes.join(texts.dropDuplicates(["key"]), "key").drop("key"))
 
 
-def _connect(entries: DataFrame, listed: DataFrame, resemblance: Resemblance) -> DataFrame:
-    """The `component` of each `node` that has a link. The table `entries` is used up."""
-    groups = entries.sparkSession.range(0).selectExpr("id as node", "id as component")
-    while True:
-        drawn = entries.withColumn("lot", F.struct(F.xxhash64("node"), "node"))
-        pivots = drawn.groupBy("run").agg(F.min_by(F.struct("node", "size", "component"), "lot").alias("b"))
-        dealt = advance(entries, skew_join(entries, pivots, "run").where("node != b.node"))
-        links = _confirm(dealt.select(F.struct("node", "size", "component").alias("a"), "b"), listed, resemblance)
-        if found := not links.isEmpty():
-            groups = _merge(groups, links)
-        regrouped = dealt.select("run", "node", "size").join(groups, "node", "left")
-        entries = advance(dealt, _mixed_lists(regrouped.withColumn("component", F.coalesce("component", "node"))))
-        partners = entries.agg(F.avg("strangers")).first()[0]
-        if partners is None:
-            return groups
-        if not found or partners <= _CROWDED_PARTNERS:
-            links = _confirm(_remaining_pairs(entries, listed, resemblance), listed, resemblance)
-            return groups if links.isEmpty() else _merge(groups, links)
-
-
-def _merge(groups: DataFrame, links: DataFrame) -> DataFrame:
-    """`groups` after joining the components that `links` connect."""
-    merged = connected_components(links).selectExpr("node as component", "component as merged")
-    members = groups.union(merged.selectExpr("component as node", "component")).distinct()
-    renamed = skew_join(members, merged, "component", "left")
-    return advance(groups, renamed.selectExpr("node", "coalesce(merged, component) as component"))
-
-
-def _mixed_lists(entries: DataFrame) -> DataFrame:
-    """The entries of lists with several components, with the list's `largest` one and the `strangers` to it."""
-    lists = (
-        entries.groupBy("run", "component")
-        .count()
-        .groupBy("run")
-        .agg(
-            F.max_by("component", F.struct("count", "component")).alias("largest"),
-            (F.sum("count") - F.max("count")).alias("strangers"),
-        )
+def _overlapping_tiles(members: DataFrame) -> DataFrame:
+    """Members dealt at random into their neighbourhood's tiles. One in eight goes into a second, to connect them."""
+    own, other, lot = (F.xxhash64("pivot", "node", F.lit(draw)) for draw in range(3))
+    numbers = F.array(F.pmod(own, "tiles"), F.pmod(F.when(lot % 8 == 0, other).otherwise(own), "tiles"))
+    dealt = members.withColumn("number", F.explode(F.array_distinct(numbers)))
+    return dealt.select(F.xxhash64("pivot", "number").alias("tile"), "node", F.col("node").alias("component"))
+
+
+def _crossing_tiles(members: DataFrame, listed: DataFrame, resemblance: Resemblance) -> DataFrame:
+    """Tiles in which any two members of a neighbourhood meet, if they can still be a link between components.
+
+    The smaller set of such a link has so many `public` shingles that it could be linked with one of its own size.
+    Strangers to the largest component of which that holds meet everyone. The others need meet only those in it.
+    """
+    parts = members.groupBy("pivot", "component").agg(F.sum("weight").alias("weight"))
+    mixed = parts.groupBy("pivot").agg(
+        F.max_by("component", F.struct("weight", "component")).alias("largest"),
+        (F.sum("weight") - F.max("weight")).alias("stranger_bytes"),
+    )
+    members = materialize(skew_join(members, mixed.where("stranger_bytes > 0"), "pivot"))
+    inside, may_be_smaller = F.col("component") == F.col("largest"), F.lit(True)
+    if not members.where(F.col("stranger_bytes") > 2 * _TILE_BYTES).isEmpty():
+        size, public = F.col("size"), F.col("public")
+        members = _with_public_shingles(members, listed, resemblance).where(resemblance.reached(public, size, public))
+        may_be_smaller = resemblance.reached(public, size, size)
+
+    roles = {
+        (0, True): ~inside & may_be_smaller,
+        (0, False): F.lit(True),
+        (1, True): ~inside & ~may_be_smaller,
+        (1, False): inside & may_be_smaller,
+    }
+    taken = (F.when(has, F.expr(f"struct({grid} as grid, {row} as is_row)")) for (grid, row), has in roles.items())
+    placed, is_row = members.select("*", F.inline(F.array_compact(F.array(*taken)))), F.col("is_row")
+    sides = _tiles_filled(is_row).alias("rows"), _tiles_filled(~is_row).alias("columns")
+    grids = placed.groupBy("pivot", "grid").agg(*sides).where("rows > 0 and columns > 0")
+    return (
+        skew_join(placed, grids, ["pivot", "grid"])
+        .withColumn("own", F.expr("pmod(xxhash64(node), if(is_row, rows, columns))"))
+        .withColumn("other", F.expr("explode(sequence(0, if(is_row, columns, rows) - 1))"))
+        .selectExpr("xxhash64(pivot, grid, if(is_row, own, other), if(is_row, other, own)) tile", "node", "component")
     )
-    return skew_join(entries, lists.where("strangers > 0"), "run")
 
 
-def _remaining_pairs(entries: DataFrame, listed: DataFrame, resemblance: Resemblance) -> DataFrame:
-    """Members `a` and `b` of a list, from different components, that counting cannot rule out; `a` is not larger.
+def _with_public_shingles(members: DataFrame, listed: DataFrame, resemblance: Resemblance) -> DataFrame:
+    """Add each member's `size`, and how many of its shingles are `public`: also had by another component.
 
-    A shingle that no other component has cannot be common to such a pair. This clears the lists of documents that
-    merely quote the same passage. Members of a list's largest component are never paired with each other.
+    No other shingle can be common to a link between components. Counting them is worth its cost where strangers
+    are many, since it clears away the documents that merely quote the same passage.
     """
 
     def explode_sets(blocks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for block in blocks:
             sets = list(resemblance.hashed_sets(block["text"]))
-            owners = block.select(["node", "component"]).take(np.repeat(np.arange(len(sets)), list(map(len, sets))))
+            owners = block.drop_columns("text").take(np.repeat(np.arange(len(sets)), list(map(len, sets))))
             yield {"shingle": np.concatenate(sets).view(np.int64), **dict(zip(owners.column_names, owners.columns))}
 
-    texts = listed.select("node", "text").join(entries.select("node", "component").distinct(), "node")
-    shingles = materialize(map_blocks(texts, explode_sets, "shingle long, node long, component long"))
+    texts = listed.drop("sketch").join(members.select("node", "component").distinct(), "node")
+    shingles = materialize(map_blocks(texts, explode_sets, "shingle long, node long, size long, component long"))
     spread = shingles.groupBy("shingle").agg((F.min("component") < F.max("component")).alias("spread")).where("spread")
-    public = skew_join(shingles, spread, "shingle").groupBy("node").agg(F.count("*").alias("public"))
-    size, common = F.col("size"), F.col("public")
-    viable = advance(shingles, entries.join(public, "node").where(resemblance.reached(common, size, common)))
-
-    member, inside = F.struct("node", "size", "component", "public"), F.col("component") == F.col("largest")
-    meets = F.explode(F.when(inside, F.array(F.lit(False))).otherwise(F.lit([False, True])))
-    smaller = viable.where(resemblance.reached(common, size, size)).select("run", inside.alias("in"), member.alias("a"))
-    larger = viable.select("run", meets.alias("in"), member.alias("b"))
-    return (
-        tiled_join(smaller, larger, ["run", "in"])
-        .where("a.component != b.component and (a.size, a.node) < (b.size, b.node)")
-        .where(resemblance.reached(F.least("a.public", "b.public"), F.col("a.size"), F.col("b.size")))
-    )
+    public = skew_join(shingles, spread, "shingle").groupBy("node", "size").agg(F.count("*").alias("public"))
+    return advance(shingles, members.join(public, "node"))
 
 
-def _confirm(pairs: DataFrame, listed: DataFrame, resemblance: Resemblance) -> DataFrame:
-    """A table of the components (`a`, `b`) between which one of the pairs of members (`a`, `b`) is a link."""
+def _link(tiles: DataFrame, listed: DataFrame, resemblance: Resemblance) -> DataFrame:
+    """Each component of `tiles` that has a link, as `node`, with the larger `component` that it is part of."""
 
-    def fetch(rows: DataFrame, column: str) -> DataFrame:
-        for end in "ab":
-            values = listed.select("node", F.col(column).alias(f"{end}_{column}"))
-            rows = skew_join(rows.withColumn("node", F.col(f"{end}.node")), values, "node").drop("node")
-        return rows
+    def link_tile(tile: pa.Table) -> pa.Table:
+        return resemblance.links(tile.combine_chunks().to_batches()[0])
 
-    def count_common(blocks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        shingles = lru_cache(maxsize=4)(resemblance.shingles)
-        for block in blocks:
-            texts = zip(*(strings(block[f"{end}_text"].cast(pa.binary())) for end in "ab"))
-            yield {"a": block["a"], "b": block["b"], "common": [len(shingles(a) & shingles(b)) for a, b in texts]}
-
-    sizes, member = (F.col("a.size"), F.col("b.size")), pairs.schema["a"].dataType.simpleString()
-    pairs = pairs.where("a.component != b.component").where(resemblance.reached(F.least(*sizes), *sizes))
-    sketched = fetch(pairs.select("a", "b").distinct(), "sketch")
-    plausible = sketched.where(resemblance.plausible(F.col("a_sketch"), F.col("b_sketch"))).select("a", "b")
-    counted = map_blocks(fetch(plausible, "text"), count_common, f"a {member}, b {member}, common long")
-    confirmed = counted.where(resemblance.reached(F.col("common"), *sizes))
-    return materialize(confirmed.selectExpr("a.component as a", "b.component as b"))
+    links = materialize(skew_join(tiles, listed, "node").groupBy("tile").applyInArrow(link_tile, "a long, b long"))
+    if not (count := links.count()):
+        return links.toDF("node", "component").limit(0)
+    return connected_components(links.coalesce(ceil(count / _LINKS_PER_TASK)))
+
+
+def _with_component(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    return rows.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+
+
+def _tiles_filled(counted: Column) -> Column:
+    return F.ceil(F.sum(F.when(counted, F.col("weight"))) / _TILE_BYTES)

@@ -3,7 +3,9 @@
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import cached_property
 from itertools import pairwise
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -13,11 +15,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from fillhouse.llm.batches import Columns
-from fillhouse.llm.words import Words, hashes, offsets, window_hashes
+from fillhouse.llm.words import Words, hashes, offsets, ranges, segment_sums, window_hashes, window_starts
 
 # The chance that either test on sketches rejects a pair whose similarity is exactly the threshold.
 MISS_CHANCE = 1e-9
 
+Numbers = TypeVar("Numbers", Column, np.ndarray)
+
 
 @dataclass(frozen=True)
 class Resemblance:
@@ -37,7 +41,7 @@ class Resemblance:
         if not self._least_runs(self.run_length):
             raise ValueError(f"Sketches of {self.sketch_size} values would miss links at {self.threshold}.")
 
-    @property
+    @cached_property
     def ratio(self) -> Fraction:
         return Fraction(self.threshold).limit_denominator(10_000)
 
@@ -46,15 +50,10 @@ class Resemblance:
         """How many neighbouring values name an inverted list: as many as leave 40% of the runs intact, up to 3."""
         return max((length for length in (2, 3) if length * (1 - self.ratio) <= Fraction(3, 5)), default=1)
 
-    def reached(self, common: Column, size: Column, other_size: Column) -> Column:
+    def reached(self, common: Numbers, size: Numbers, other_size: Numbers) -> Numbers:
         """Whether sets of these sizes that have `common` members reach the threshold, in exact arithmetic."""
         return common * self.ratio.denominator >= (size + other_size - common) * self.ratio.numerator
 
-    def shingles(self, text: bytes) -> set[tuple[bytes, ...]]:
-        """The full set of one text, without hashing."""
-        words = text.lower().split()
-        return set(zip(*(words[skip:] for skip in range(min(self.shingle_words, len(words))))))
-
     def hashed_sets(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The sorted hashes of each text's distinct shingles."""
         words = Words.of(pc.ascii_lower(texts))
@@ -94,11 +93,52 @@ class Resemblance:
         whole = size <= int(self.ratio * self.sketch_size)
         return F.when(whole, certain).otherwise(F.least(certain, F.lit(self._least_runs(self.run_length))))
 
-    def plausible(self, sketch: Column, other: Column) -> Column:
-        """Whether the similarity estimated from the sketch of the union is within sampling error of the threshold."""
-        union = F.slice(F.sort_array(F.array_union(sketch, other)), 1, self.sketch_size)
-        in_both = F.size(F.array_intersect(F.array_intersect(sketch, other), union))
-        return in_both * self.sketch_size >= F.size(union) * self._least_runs(1)
+    def links(self, tile: pa.RecordBatch) -> pa.Table:
+        """Pairs (`a`, `b`) that connect the components of all resembling rows, one for each component absorbed.
+
+        The rows have a `component` and the `size`, `sketch` and `text` of a set. Each is compared with the larger
+        ones that are not too large, unless they are in its component already.
+        """
+        tile = tile.sort_by("size")
+        sizes, before = tile["size"].to_numpy(), tile["component"].to_numpy()
+        values, ranks = np.unique(tile["sketch"].flatten().to_numpy(), return_inverse=True)
+        sketches, full_sets = _Sets(ranks, offsets(tile["sketch"].value_lengths()), len(values)), None
+        ends, after = np.searchsorted(sizes * self.ratio.numerator, sizes * self.ratio.denominator, "right"), before
+        for row, end in enumerate(ends):
+            others = row + np.flatnonzero(after[row:end] != after[row])
+            if len(others) and len(others := self._plausible(sketches, row, others)):
+                full_sets = full_sets or self._exact_sets(tile["text"])
+                linked = others[self.reached(full_sets.overlaps(row, others), sizes[row], sizes[others])]
+                after = np.where(np.isin(after, after[linked]), after[row], after)
+        pairs = np.unique(np.stack([before, after])[:, before != after], axis=1)
+        return pa.table({"a": pairs[0], "b": pairs[1]})
+
+    def _plausible(self, sketches: "_Sets", row: int, others: np.ndarray) -> np.ndarray:
+        """The `others` whose similarity to `row`, estimated from the union's sketch, may be the threshold or more."""
+        overlaps = sketches.overlaps(row, others)
+        in_union = np.minimum(sketches.sizes[row] + sketches.sizes[others] - overlaps, self.sketch_size)
+        needed = in_union * self._least_matches / self.sketch_size
+        others, needed = others[overlaps >= needed], needed[overlaps >= needed]
+        values, common, bounds = sketches.compare(row, others)
+        # A value's place in the union follows from how many values of either sketch alone are below it.
+        only_theirs = offsets(~common)
+        below = only_theirs[:-1] - np.repeat(only_theirs[bounds[:-1]], np.diff(bounds))
+        below += np.searchsorted(sketches.members_of(row), values)
+        return others[segment_sums(common & (below < self.sketch_size), bounds) >= needed]
+
+    def _exact_sets(self, texts: pa.Array) -> "_Sets":
+        """The full sets, with shingles numbered instead of hashed. A text shorter than a shingle shares none."""
+        words = Words.of(pc.ascii_lower(texts))
+        starts, numbers = window_starts(words.bounds, self.shingle_words), np.int64(0)
+        for step in range(self.shingle_words):
+            extended = pa.array(numbers * len(words.vocabulary) + words.codes[starts + step].astype(np.int64))
+            numbers = extended.dictionary_encode().indices.to_numpy().astype(np.int64)
+        owners, members = np.divmod(np.sort(pc.unique(words.owners()[starts] << 32 | numbers)), 1 << 32)
+        return _Sets(members, np.searchsorted(owners, np.arange(len(texts) + 1)), len(numbers))
+
+    @cached_property
+    def _least_matches(self) -> int:
+        return self._least_runs(1)
 
     def _least_runs(self, length: int) -> int:
         """How many runs of `length` common values a union's sketch has at the threshold, but for `MISS_CHANCE`."""
@@ -109,3 +149,25 @@ class Resemblance:
             chances = np.vstack([broken, common[:-1]])
             chances[-1, 1:] += common[-1, :-1]
         return int(np.searchsorted(np.cumsum(chances.sum(axis=0)), MISS_CHANCE))
+
+
+class _Sets:
+    """Sorted sets of numbers below `universe`, one after the other."""
+
+    def __init__(self, members: np.ndarray, bounds: np.ndarray, universe: int):
+        self.sizes, self._members, self._bounds = np.diff(bounds), members, bounds
+        self._marked = np.zeros(universe, bool)
+
+    def members_of(self, row: int) -> np.ndarray:
+        return self._members[self._bounds[row] : self._bounds[row + 1]]
+
+    def compare(self, row: int, others: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """All members of the `others`, whether `row` has each too, and the bounds between the others."""
+        theirs = self._members[ranges(self._bounds[others], self.sizes[others])]
+        self._marked[self.members_of(row)] = True
+        common = self._marked[theirs]
+        self._marked[self.members_of(row)] = False
+        return theirs, common, offsets(self.sizes[others])
+
+    def overlaps(self, row: int, others: np.ndarray) -> np.ndarray:
+        return segment_sums(*self.compare(row, others)[1:])

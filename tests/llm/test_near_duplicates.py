@@ -32,8 +32,9 @@ def edited(text: str, edits: int, chance: random.Random) -> str:
     return " ".join(changed)
 
 
-@pytest.mark.parametrize("width", [2, 5])
-def test_groups_equal_brute_force(spark, width):
+@pytest.mark.parametrize("width, tile_bytes", [(2, 4 << 20), (2, 20_000), (5, 200_000)])
+def test_groups_equal_brute_force(spark, monkeypatch, width, tile_bytes):
+    monkeypatch.setattr(near_duplicates, "_TILE_BYTES", tile_bytes)
     chance, texts = random.Random(width), ["One", "ONE ", "one two", "É", "é"]
     for length in (5, 6, 8, 9, 12, 30, 100, 140, 600):
         base, budget = prose(length, length), length // (9 * width)
@@ -46,21 +47,22 @@ def test_groups_equal_brute_force(spark, width):
     assert values(find_near_duplicates(documents(spark, rows), Resemblance(width))) == by_brute_force(rows, width)
 
 
-def test_crowds_cost_a_few_comparisons_per_document(spark, monkeypatch):
-    chance, base, passage, compared = random.Random(3), prose(1, 150), prose(2, 100), []
+def test_crowds_cost_a_few_places_in_tiles_per_document(spark, monkeypatch):
+    chance, base, passage, dealt = random.Random(3), prose(1, 150), prose(2, 100), []
     family = [(n, edited(base, 2, chance)) for n in range(1000)]
-    quoting = [(n, f"{passage} {prose(n, 20)}") for n in range(1000, 2000)]
-    confirm = near_duplicates._confirm
+    quoting = [(n, passage + "".join(f" own{n}x{k}" for k in range(20))) for n in range(1000, 2000)]
+    link = near_duplicates._link
 
-    def counting(pairs, *others):
-        compared.append(pairs.select("a.node", "b.node").distinct().count())
-        return confirm(pairs, *others)
+    def counting(tiles, *others):
+        dealt.extend(count for _, count in tiles.groupBy("tile").count().collect())
+        return link(tiles, *others)
 
-    monkeypatch.setattr(near_duplicates, "_confirm", counting)
+    monkeypatch.setattr(near_duplicates, "_TILE_BYTES", 100_000)
+    monkeypatch.setattr(near_duplicates, "_link", counting)
     found = find_near_duplicates(documents(spark, family + quoting), Resemblance(2))
 
     assert values(found.where("kept"), "doc_id") == [0, *range(1000, 2000)]
-    assert sum(compared) < 10 * 2000
+    assert sum(dealt) < 10 * 2000 and max(dealt) < 100
 
 
 def test_one_row_of_each_group_stays(spark):
