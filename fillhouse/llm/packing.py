@@ -25,8 +25,8 @@ def cut_pieces(documents: DataFrame, encoder: TextEncoder, capacity: int, end_id
     closing, width = np.array([end_id], TOKEN_ID).tobytes(), capacity * TOKEN_ID.itemsize
 
     def cut(blocks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for block, encoded in encoder.encode(blocks):
-            closed = enumerate(ids + closing for ids in strings(encoded))
+        for block in blocks:
+            closed = enumerate(ids + closing for ids in strings(encoder.encode(block["text"])))
             rows, numbers, pieces = zip(
                 *((row, at // width, ids[at : at + width]) for row, ids in closed for at in range(0, len(ids), width))
             )

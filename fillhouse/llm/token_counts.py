@@ -27,8 +27,8 @@ def length_histogram(documents: DataFrame, encoder: TextEncoder) -> DataFrame:
     """
 
     def lengths(blocks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for _, ids in encoder.encode(blocks):
-            yield {"n_tokens": pc.binary_length(ids).to_numpy() // TOKEN_ID.itemsize}
+        for block in blocks:
+            yield {"n_tokens": pc.binary_length(encoder.encode(block["text"])).to_numpy() // TOKEN_ID.itemsize}
 
     texts = documents.select(whole_text().alias("text"))
     return map_blocks(texts, lengths, "n_tokens long").groupBy("n_tokens").agg(F.count("*").alias("n_docs"))

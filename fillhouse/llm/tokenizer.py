@@ -1,8 +1,9 @@
 """Turning blocks of texts into token ids with a ready-made vocabulary."""
 
-from collections.abc import Callable, Iterator
-from functools import partial
-from itertools import filterfalse, pairwise
+from collections.abc import Callable
+from dataclasses import dataclass
+from functools import cached_property, partial
+from itertools import filterfalse, islice, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -11,11 +12,14 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
+from fillhouse.llm.batches import share
 from fillhouse.llm.words import Words, strings
 
 # Token ids travel as binary values of little-endian unsigned 32-bit numbers.
 TOKEN_ID = np.dtype("<u4")
 
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
+_MARKS = '.,;:!?")]*#$%&'
 _REMEMBERED_WORDS = 500_000
 _WORDS_PER_CALL = 512
 
@@ -23,27 +27,32 @@ _WORDS_PER_CALL = 512
 class TextEncoder:
     """A `tokenizers` vocabulary file, read where the job is submitted and sent once to each executor.
 
-    Set `by_word` for a BPE tokenizer with word ends, which drops white space and keeps letters apart from
-    punctuation. A task then encodes each distinct word once, which gives the same ids many times faster.
+    Set `by_word` for a lower-casing BPE tokenizer with word ends, which drops white space and keeps letters apart
+    from punctuation. Each distinct word is then encoded once, which gives the same ids many times faster.
     No special tokens are added.
     """
 
     def __init__(self, spark: SparkSession, path: str, by_word: bool = False):
-        self._definition = spark.sparkContext.broadcast(Path(path).read_text(encoding="utf-8"))
-        self._by_word = by_word
-
-    def encode(self, blocks: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, pa.BinaryArray]]:
-        """Each block of a task with the ids of every whole `text` in it."""
-        encode = None
-        for block in blocks:
-            encode = encode or self._load()
-            yield block, encode(block["text"])
-
-    def _load(self) -> Callable[[pa.Array], pa.BinaryArray]:
-        tokenizer = Tokenizer.from_str(self._definition.value)
+        self._shared = share(spark, _Vocabulary(Path(path).read_text(encoding="utf-8"), by_word))
+
+    def encode(self, texts: pa.Array) -> pa.BinaryArray:
+        """The ids of each whole text."""
+        return self._shared.value.encode(texts)
+
+
+@dataclass
+class _Vocabulary:
+    """A worker process loads the tokenizer once, and keeps it from task to task."""
+
+    definition: str
+    by_word: bool
+
+    @cached_property
+    def encode(self) -> Callable[[pa.Array], pa.BinaryArray]:
+        tokenizer = Tokenizer.from_str(self.definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        return _WordCache(tokenizer).encode if self._by_word else partial(_encode_whole, tokenizer)
+        return _WordCache(tokenizer).encode if self.by_word else partial(_encode_whole, tokenizer)
 
 
 def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> pa.BinaryArray:
@@ -61,16 +70,18 @@ class _WordCache:
         self._ends_word[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
 
     def encode(self, texts: pa.Array) -> pa.BinaryArray:
-        """A word is looked up without the full stop or comma after it, which leaves fewer distinct ones."""
+        """A plain word is looked up in lower case and apart from the marks after it, which leaves far fewer."""
         words = Words.of(texts)
-        stems, marks = pc.utf8_slice_codeunits(words.vocabulary, 0, -1), pc.utf8_slice_codeunits(words.vocabulary, -1)
-        apart = pc.and_(pc.is_in(marks, pa.array([".", ","])), pc.ascii_is_alpha(pc.utf8_slice_codeunits(stems, -1)))
-        parts = Words.of(pc.if_else(apart, pc.binary_join_element_wise(stems, marks, " "), words.vocabulary))
+        stems, marks = pc.ascii_rtrim(words.vocabulary, _MARKS), pc.utf8_ltrim(words.vocabulary, _LETTERS)
+        plain = pc.equal(pc.binary_join_element_wise(stems, marks, ""), words.vocabulary)
+        apart = pc.binary_join_element_wise(pc.ascii_lower(stems), marks, " ")
+        parts = Words.of(pc.if_else(plain, apart, words.vocabulary))
         return _join(words, _join(parts, self._look_up(strings(parts.vocabulary))))
 
     def _look_up(self, words: list[str]) -> pa.BinaryArray:
         if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
+            # Frequent words tend to have come first.
+            self._known = dict(islice(self._known.items(), _REMEMBERED_WORDS // 2))
         unknown = [word for word in words if word not in self._known]
         plain = [word for word in unknown if word.isalpha()]
         for first in range(0, len(plain), _WORDS_PER_CALL):

@@ -38,10 +38,10 @@ def ids_of():
 @pytest.mark.parametrize("name, by_word", [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
 def test_ids_are_those_of_the_whole_text(spark, name, by_word):
     chance, tokenizer = random.Random(2), Tokenizer.from_file(vocabulary(name))
-    pieces = [*"abS.,.'1İΣß日😀   \n\x0b\x1c\x85 ́​", "it's", "'ll", "<|endoftext|>", "tion "]
+    pieces = [*"abSÉª!%.,'1İΣß日😀   \n\x0b\x1c\x85 ́​", "it's", "'ll", "<|endoftext|>", "tion "]
     texts = ["".join(chance.choices(pieces, k=chance.randrange(30))) for _ in range(3000)]
-    blocks = [pa.record_batch({"text": texts[at : at + 1000]}) for at in range(0, 3000, 1000)]
-    found = [ids for _, block in TextEncoder(spark, vocabulary(name), by_word).encode(blocks) for ids in block.to_pylist()]
+    encoder = TextEncoder(spark, vocabulary(name), by_word)
+    found = [ids for at in range(0, 3000, 1000) for ids in encoder.encode(pa.array(texts[at : at + 1000])).to_pylist()]
 
     assert found == [packed_ids(tokenizer.encode(text, add_special_tokens=False).ids) for text in texts]
 
