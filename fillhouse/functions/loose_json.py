@@ -6,9 +6,8 @@ string with a leading blank. A field read as a string, called a *value* here, th
 first character: a blank for text, a bracket for a list or an object, anything else for a boolean or a
 number. JSON null and an absent field are both SQL null.
 
-Most functions name their argument several times, so it should be a computed column. Spark's parser
-takes a document as unreadable if it has a text over 20 million characters, a name over 50,000, or a number
-over 1,000 digits.
+Most functions name their argument several times, so it should be a computed column. Spark's parser refuses
+very long names and very deep nesting; `ingest.documents` reads such documents too.
 """
 
 from collections.abc import Iterable
@@ -18,7 +17,12 @@ from pyspark.sql import functions as F
 
 _MARK = " "
 _DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxNumLen": str(2**31 - 1),
+    "maxStringLen": str(2**31 - 1),
+}
 
 
 def parse(document: Column) -> Column:

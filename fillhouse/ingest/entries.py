@@ -2,7 +2,8 @@
 
 An *entries* frame has one row per element of a body's list. It holds the body's id column, `fetched_at`,
 `position`, a `reason` that is null for a valid entry, the `entry` as JSON if it is invalid, the market's
-columns, and its `tokens` as a list of structs.
+columns, and its `tokens` as a list of structs. A body that is no JSON has one row instead, without a position,
+whose reason is `UNREADABLE` and whose `entry` is the body.
 """
 
 from collections.abc import Iterable, Mapping
@@ -13,14 +14,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fillhouse.functions import loose_json as J
+from fillhouse.ingest.documents import restore
 from fillhouse.operators.rows import compute_once, keep_last
 from fillhouse.sources.tables import MARKET_COLUMNS, MARKET_FLAGS, MARKET_NUMBERS, MARKET_TEXTS, TOKEN_COLUMNS
 
+UNREADABLE = "unreadable_body"
+
 
 def split_entries(bodies: DataFrame, id_column: str, listed: Column, names: Iterable[str]) -> DataFrame:
     """One row per element of the list value `listed`, with its `value` and the `fields` named."""
-    exploded = bodies.select(id_column, "fetched_at", F.posexplode(J.elements(listed)).alias("position", "value"))
-    return compute_once(exploded, fields=J.record(F.col("value"), names))
+    exploded = bodies.withColumn("unreadable", F.isnull("document")).select(
+        id_column,
+        "fetched_at",
+        "unreadable",
+        F.col("document_unreadable").alias("body"),
+        F.col("document_stand_ins").alias("stand_ins"),
+        F.posexplode_outer(J.elements(listed)).alias("position", "value"),
+    )
+    return compute_once(exploded.where("position is not null or unreadable"), fields=J.record(F.col("value"), names))
 
 
 def normalise_entries(
@@ -38,7 +49,8 @@ def normalise_entries(
     bad_texts = [~J.is_text(values[name]) for name in MARKET_TEXTS]
     bad_numbers = [~J.is_blank(values[name]) & F.col(name).isNull() for name in numbers]
     reason = (
-        F.when(F.col("condition_id").isNull(), "bad_condition_id")
+        F.when(F.col("unreadable"), UNREADABLE)
+        .when(F.col("condition_id").isNull(), "bad_condition_id")
         .when(reduce(or_, bad_texts), "bad_text")
         .when(reduce(or_, bad_numbers), "bad_float")
         .when(has_bad_token, "bad_token")
@@ -56,12 +68,13 @@ def normalise_entries(
         "tags": tags,
         "source": F.lit(source),
     }
+    whole = F.when(F.col("unreadable"), F.col("body")).otherwise(restore(J.to_json(F.col("value")), F.col("stand_ins")))
     return compute_once(converted, reason=reason).select(
         id_column,
         "position",
         "fetched_at",
         "reason",
-        F.when(F.col("reason").isNotNull(), J.to_json(F.col("value"))).alias("entry"),
+        F.when(F.col("reason").isNotNull(), whole).alias("entry"),
         *(market[name].alias(name) for name in MARKET_COLUMNS),
         tokens.alias("tokens"),
     )
@@ -85,10 +98,15 @@ def valid_tokens(entries: DataFrame) -> DataFrame:
 
 def rejected_entries(entries: DataFrame) -> DataFrame:
     """The invalid entries, whole, each with its reason."""
-    invalid = entries.where("reason is not null")
+    invalid = entries.where(F.col("reason") != UNREADABLE)
     return invalid.select(*entry_key(entries), "fetched_at", "condition_id", "reason", "entry")
 
 
+def unreadable_bodies(entries: DataFrame) -> DataFrame:
+    """The bodies that are missing or no complete JSON, whole."""
+    return entries.where("position is null").select(entries.columns[0], "fetched_at", F.col("entry").alias("body"))
+
+
 def latest_markets(entries: DataFrame) -> DataFrame:
     """Per market, the valid entry fetched last."""
     return keep_last(valid_markets(entries), ["condition_id"], entry_key(entries))

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fillhouse.functions import loose_json as J
+from fillhouse.ingest.documents import parse_documents, restore
 from fillhouse.ingest.entries import normalise_entries, split_entries
 from fillhouse.operators.history import History, following, previous, running_count, total
 from fillhouse.operators.rows import compute_once
@@ -18,7 +19,7 @@ _STATUS = ("active", "closed", "accepting_orders")
 
 def parse_pages(pages: DataFrame) -> DataFrame:
     """Add the JSON values `data` and `next_cursor`; both are null if the body is no complete object."""
-    documents = compute_once(pages, document=J.parse(F.col("body")))
+    documents = parse_documents(pages, document=F.col("body"))
     parsed = compute_once(documents, envelope=J.record(F.col("document"), _PAGE_FIELDS))
     return parsed.withColumns({name: J.field(F.col("envelope"), name) for name in _PAGE_FIELDS})
 
@@ -50,7 +51,7 @@ def _real_tokens(listed: Column) -> Column:
 def _token(token: Column) -> Column:
     fields = token["fields"]
     return F.struct(
-        J.as_label(J.field(fields, "token_id")).alias("token_id"),
+        _label(J.field(fields, "token_id")).alias("token_id"),
         J.as_text(J.field(fields, "outcome")).alias("outcome"),
         token["place"].alias("outcome_index"),
         J.as_number(J.field(fields, "price")).alias("price"),
@@ -63,9 +64,13 @@ def _is_bad_token(token: Column) -> Column:
     return ~J.is_text(outcome) | (price.isNotNull() & J.as_number(price).isNull())
 
 
+def _label(value: Column) -> Column:
+    return restore(J.as_label(value), F.col("stand_ins"))
+
+
 def _tags(value: Column) -> Column:
     return (
-        F.when(J.is_list(value), F.transform(J.elements(value), J.as_label))
+        F.when(J.is_list(value), F.transform(J.elements(value), _label))
         .when(J.is_text(value) & ~J.is_blank(value), F.array(J.as_text(value)))
         .otherwise(F.array())
     )
@@ -73,7 +78,8 @@ def _tags(value: Column) -> Column:
 
 def schema_drift(pages: DataFrame) -> DataFrame:
     """Which fields the listing's entries have had with which JSON type, how often and between what times."""
-    entries = parse_pages(pages).select("fetched_at", F.explode(J.elements(F.col("data"))).alias("value"))
+    listed = F.explode(J.elements(F.col("data"))).alias("value")
+    entries = parse_pages(pages).select("fetched_at", F.col("document_stand_ins").alias("stand_ins"), listed)
     objects = compute_once(entries.where(J.is_object(F.col("value"))), members=J.members(F.col("value")))
     names = compute_once(objects, names_backwards=F.reverse("members.key"))
     # Where an object repeats a name, its last occurrence counts.
@@ -83,9 +89,11 @@ def schema_drift(pages: DataFrame) -> DataFrame:
     )
     repeats_a_name = F.size(F.array_distinct("names_backwards")) < F.size("members")
     counted = F.when(repeats_a_name, last_occurrences).otherwise(F.col("members"))
+    in_full = J.parse(restore(J.to_json(F.col("key")), F.col("stand_ins")))
+    key = F.when(F.col("stand_ins").isNull(), F.col("key")).otherwise(in_full)
     return (
-        names.select("fetched_at", F.inline(counted))
-        .groupBy(J.as_text(F.col("key")).alias("field"), J.type_name(F.col("value")).alias("json_type"))
+        names.select("fetched_at", "stand_ins", F.inline(counted))
+        .groupBy(J.as_text(key).alias("field"), J.type_name(F.col("value")).alias("json_type"))
         .agg(
             F.count("*").alias("entries"),
             F.min("fetched_at").alias("first_seen"),

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fillhouse.functions import loose_json as J
+from fillhouse.ingest.documents import parse_documents, restore
 from fillhouse.ingest.entries import normalise_entries, split_entries
 from fillhouse.operators.rows import compute_once
 
@@ -33,7 +34,7 @@ LIST_NAMES = ("clobTokenIds", "clob_token_ids", "outcomes")
 
 def lookup_entries(answers: DataFrame) -> DataFrame:
     """The entries frame of look-up answers. The service supplies no fees, tags, prices or winners."""
-    documents = compute_once(answers, document=J.parse(F.col("body")))
+    documents = parse_documents(answers, document=F.col("body"))
     document = F.col("document")
     enveloped = compute_once(documents, envelope=J.record(document, ["markets", "data"]))
     markets, data = (J.field(F.col("envelope"), name) for name in ("markets", "data"))
@@ -43,7 +44,7 @@ def lookup_entries(answers: DataFrame) -> DataFrame:
     ids, other_ids, outcomes = map(_chosen, LIST_NAMES)
     ids = F.when(J.is_blank(ids) | (ids == "[]"), other_ids).otherwise(ids)
     return normalise_entries(
-        compute_once(split, ids=_embedded_list(ids), names=_embedded_list(outcomes)),
+        _with_lists(split, ids=ids, names=outcomes),
         {column: _chosen(*names) for column, names in FIELD_NAMES.items()},
         source="gamma",
         tags=F.array().cast("array<string>"),
@@ -57,15 +58,20 @@ def _chosen(name: str, fallback: str | None = None) -> Column:
     return J.either(value, J.field(F.col("fields"), fallback)) if fallback else value
 
 
-def _embedded_list(value: Column) -> Column:
-    """The elements of a list, or of a list written as JSON inside a text; null for anything else."""
-    return J.elements(F.when(J.is_text(value), J.parse(J.as_text(value))).otherwise(value))
+def _with_lists(split: DataFrame, **values: Column) -> DataFrame:
+    """Add the elements of each list, or list written as JSON inside a text; null for anything else."""
+    parsed = parse_documents(split, **{f"inner_{name}": J.as_text(value) for name, value in values.items()})
+    return compute_once(parsed, **{name: J.elements(F.coalesce(f"inner_{name}", v)) for name, v in values.items()})
+
+
+def _label(element: Column, list_name: str) -> Column:
+    return restore(J.as_label(element), F.coalesce(f"inner_{list_name}_stand_ins", "stand_ins"))
 
 
 def _token(token_id: Column, place: Column) -> Column:
     token = F.struct(
-        J.as_label(token_id).alias("token_id"),
-        J.as_label(F.get("names", place)).alias("outcome"),
+        _label(token_id, "ids").alias("token_id"),
+        _label(F.get("names", place), "names").alias("outcome"),
         place.alias("outcome_index"),
         F.lit(None).cast("double").alias("price"),
         F.lit(None).cast("boolean").alias("winner"),

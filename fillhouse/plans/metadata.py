@@ -7,7 +7,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fillhouse.functions.clock import utc_now
-from fillhouse.ingest.entries import entry_key, latest_markets, latest_tokens, rejected_entries, valid_tokens
+from fillhouse.ingest.entries import (
+    UNREADABLE,
+    entry_key,
+    latest_markets,
+    latest_tokens,
+    rejected_entries,
+    unreadable_bodies,
+    valid_tokens,
+)
 from fillhouse.ingest.listing import listing_entries
 from fillhouse.ingest.lookups import lookup_entries
 from fillhouse.operators.joins import skew_join
@@ -15,7 +23,16 @@ from fillhouse.session import run_together
 from fillhouse.sources.feeds import Feeds
 from fillhouse.sources.scratch import materialize, release
 from fillhouse.sources.store import Store, Transaction, Upserted
-from fillhouse.sources.tables import FILLS, LISTING_QUARANTINE, LOOKUP_QUARANTINE, MARKETS, TOKENS, Table
+from fillhouse.sources.tables import (
+    FILLS,
+    LISTING_QUARANTINE,
+    LOOKUP_QUARANTINE,
+    MARKETS,
+    TOKENS,
+    UNREADABLE_ANSWERS,
+    UNREADABLE_PAGES,
+    Table,
+)
 from fillhouse.trades import unmatched_token_ids
 
 log = logging.getLogger(__name__)
@@ -31,16 +48,18 @@ class ListingReport:
     invalid: int
     new_markets: int
     new_tokens: int
+    unreadable: int = 0
 
 
 @dataclass(frozen=True)
 class BackfillReport:
-    """Unmatched token ids before and after a backfill, and the invalid entries that it skipped."""
+    """Unmatched token ids before and after a backfill, and the entries and answers that it had to skip."""
 
     requested: int
     resolved: int
     still_missing: int
     invalid: int
+    unreadable: int = 0
 
 
 def sync_metadata(
@@ -54,7 +73,8 @@ def sync_metadata(
 def sync_listing(store: Store, pages: DataFrame) -> ListingReport:
     """Upsert the valid entries of listing pages, later ones winning, and quarantine the invalid ones.
 
-    A winning entry replaces every column of the stored row. Nothing is deleted.
+    A winning entry replaces every column of the stored row. Nothing is deleted. Pages that are no JSON are
+    kept and counted apart.
     """
     entries = materialize(listing_entries(pages))
     valid = F.col("reason").isNull()
@@ -62,19 +82,21 @@ def sync_listing(store: Store, pages: DataFrame) -> ListingReport:
         F.count_if(F.col("position") == 0),
         F.count_if(valid),
         F.coalesce(F.sum(F.when(valid, F.array_size("tokens"))), F.lit(0)),
-        F.count("reason"),
+        F.count_if(F.col("reason") != UNREADABLE),
+        F.count_if(F.col("reason") == UNREADABLE),
     )
     with store.transaction() as transaction:
-        counts, new_markets, new_tokens, _ = run_together(
+        (*counts, unreadable), new_markets, new_tokens, _, _ = run_together(
             store.spark,
             totals.first,
             lambda: upsert_stamped(transaction, MARKETS, latest_markets(entries)).count_new(),
             lambda: upsert_stamped(transaction, TOKENS, latest_tokens(entries)).count_new(),
             lambda: transaction.upsert(LISTING_QUARANTINE, rejected_entries(entries)),
+            lambda: transaction.upsert(UNREADABLE_PAGES, unreadable_bodies(entries)),
         )
     release(entries)
-    report = ListingReport(*counts, new_markets, new_tokens)
-    log.log(logging.WARNING if report.invalid else logging.INFO, "%s", report)
+    report = ListingReport(*counts, new_markets, new_tokens, unreadable)
+    log.log(logging.WARNING if report.invalid or unreadable else logging.INFO, "%s", report)
     return report
 
 
@@ -82,13 +104,15 @@ def backfill_tokens(store: Store, answers: DataFrame, *, keep_known: bool = Fals
     """Upsert the look-up entries that name a traded token which the store lacks, with all their tokens.
 
     An entry replaces every column of a stored row, although the service knows no tags, fees, prices or
-    winners. With `keep_known`, a stored value stays wherever the entry has none.
+    winners. With `keep_known`, a stored value stays wherever the entry has none. If no token is unmatched, no
+    answer is read.
     """
-    missing, entries = run_together(
-        store.spark,
-        lambda: materialize(unmatched_token_ids(store.read(FILLS), store.read(TOKENS))),
-        lambda: materialize(lookup_entries(answers)),
-    )
+    missing = materialize(unmatched_token_ids(store.read(FILLS), store.read(TOKENS)))
+    if missing.isEmpty():
+        release(missing)
+        return BackfillReport(requested=0, resolved=0, still_missing=0, invalid=0)
+
+    entries = materialize(lookup_entries(answers))
     key, offered = entry_key(entries), valid_tokens(entries)
     wanted = entries.join(skew_join(offered, missing, "token_id", "left_semi").select(key), key, "left_semi")
     found = offered.select("token_id", F.lit(True).alias("found")).distinct()
@@ -99,16 +123,17 @@ def backfill_tokens(store: Store, answers: DataFrame, *, keep_known: bool = Fals
         def upsert(table: Table, rows: DataFrame) -> None:
             upsert_stamped(transaction, table, _fill_gaps(rows, store.read(table), table) if keep_known else rows)
 
-        (requested, resolved), invalid, _, _ = run_together(
+        (requested, resolved), invalid, unreadable, _, _ = run_together(
             store.spark,
             totals.first,
             lambda: transaction.upsert(LOOKUP_QUARANTINE, rejected_entries(entries)).rows.count(),
+            lambda: transaction.upsert(UNREADABLE_ANSWERS, unreadable_bodies(entries)).rows.count(),
             lambda: upsert(MARKETS, latest_markets(wanted)),
             lambda: upsert(TOKENS, latest_tokens(wanted)),
         )
     release(missing, entries)
-    report = BackfillReport(requested, resolved, requested - resolved, invalid)
-    log.log(logging.WARNING if report.invalid else logging.INFO, "%s", report)
+    report = BackfillReport(requested, resolved, requested - resolved, invalid, unreadable)
+    log.log(logging.WARNING if invalid or unreadable else logging.INFO, "%s", report)
     return report
 
 

@@ -3,13 +3,21 @@
 from pyspark.sql import DataFrame
 
 from fillhouse.ingest import logs
-from fillhouse.ingest.entries import rejected_entries
+from fillhouse.ingest.entries import rejected_entries, unreadable_bodies
 from fillhouse.ingest.listing import listing_entries
 from fillhouse.ingest.lookups import lookup_entries
 from fillhouse.sources.feeds import Feeds
-from fillhouse.sources.scratch import materialize
+from fillhouse.sources.scratch import materialize, release
 from fillhouse.sources.store import Store
-from fillhouse.sources.tables import LISTING_QUARANTINE, LOG_QUARANTINE, LOOKUP_QUARANTINE, STRICT_FILLS, Table
+from fillhouse.sources.tables import (
+    LISTING_QUARANTINE,
+    LOG_QUARANTINE,
+    LOOKUP_QUARANTINE,
+    STRICT_FILLS,
+    UNREADABLE_ANSWERS,
+    UNREADABLE_PAGES,
+    Table,
+)
 
 
 def quarantine_logs(store: Store, feeds: Feeds) -> DataFrame:
@@ -19,12 +27,12 @@ def quarantine_logs(store: Store, feeds: Feeds) -> DataFrame:
 
 def quarantine_listing(store: Store, feeds: Feeds) -> DataFrame:
     """Write every invalid entry of the landed listing, whole and with its reason. Returns the table."""
-    return _rebuild(store, LISTING_QUARANTINE, rejected_entries(listing_entries(feeds.pages)))
+    return _quarantine_entries(store, listing_entries(feeds.pages), LISTING_QUARANTINE, UNREADABLE_PAGES)
 
 
 def quarantine_lookups(store: Store, feeds: Feeds) -> DataFrame:
     """Write every invalid entry of the landed look-up answers, whole and with its reason. Returns the table."""
-    return _rebuild(store, LOOKUP_QUARANTINE, rejected_entries(lookup_entries(feeds.answers)))
+    return _quarantine_entries(store, lookup_entries(feeds.answers), LOOKUP_QUARANTINE, UNREADABLE_ANSWERS)
 
 
 def decode_strict(store: Store, feeds: Feeds) -> DataFrame:
@@ -34,6 +42,16 @@ def decode_strict(store: Store, feeds: Feeds) -> DataFrame:
     return verdicts
 
 
+def _quarantine_entries(store: Store, entries: DataFrame, invalid: Table, unreadable: Table) -> DataFrame:
+    """Bodies that are no JSON go to a table of their own, in the same commit."""
+    faulty = materialize(entries.where("reason is not null"))
+    with store.transaction() as transaction:
+        transaction.replace(unreadable, unreadable_bodies(faulty))
+        rejects = transaction.replace(invalid, rejected_entries(faulty))
+    release(faulty)
+    return rejects
+
+
 def _rebuild(store: Store, table: Table, rows: DataFrame) -> DataFrame:
     with store.transaction() as transaction:
         return transaction.replace(table, rows)

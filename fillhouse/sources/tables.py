@@ -230,6 +230,10 @@ LISTING_QUARANTINE = Table(
 LOOKUP_QUARANTINE = Table(
     "lookup_quarantine", {"response_id": "bigint", **_REJECTED_ENTRY}, key=("response_id", "position")
 )
+_UNREADABLE_BODY = {"fetched_at": "timestamp_ntz", "body": "string"}
+UNREADABLE_PAGES = Table("unreadable_pages", {"page_id": "bigint", **_UNREADABLE_BODY}, key=("page_id",))
+UNREADABLE_ANSWERS = Table("unreadable_answers", {"response_id": "bigint", **_UNREADABLE_BODY}, key=("response_id",))
 STRICT_FILLS = Table("strict_fills", {"arrival_seq": "bigint", **FILLS.fields})
 
-DERIVED_TABLES = (TRADES, STRICT_FILLS, LOG_QUARANTINE, LISTING_QUARANTINE, LOOKUP_QUARANTINE)
+QUARANTINES = (LOG_QUARANTINE, LISTING_QUARANTINE, LOOKUP_QUARANTINE, UNREADABLE_PAGES, UNREADABLE_ANSWERS)
+DERIVED_TABLES = (TRADES, STRICT_FILLS, *QUARANTINES)

@@ -90,10 +90,9 @@ def test_json_survives_marking(spark):
     assert all(json.loads(after) == json.loads(before) for before, after in restored.items())
 
 
-def test_long_texts_parse_whole_but_the_parser_refuses_absurd_names_and_numbers(spark):
+def test_long_texts_and_numbers_parse_whole(spark):
     long_text = '"\\' * 100_000
-    check_json(spark, J.as_text, {json.dumps(long_text): long_text})
-    check_json(spark, F.isnull, {json.dumps({"a" * 60_000: 1}): True, json.dumps([10**1_200]): True})
+    check_json(spark, J.as_label, {json.dumps(long_text): long_text, str(10**1_200): str(10**1_200)})
 
 
 def test_flags(spark):
