@@ -1,5 +1,6 @@
 """What the supervised models share: the held-out split, and fitting a probability."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
@@ -7,6 +8,8 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+log = logging.getLogger(__name__)
+
 
 def held_out_split(id_column: str) -> Column:
     """'test' for the quarter of hex ids that end in 0 to 3, else 'train'. It never changes as data grows."""
@@ -26,5 +29,11 @@ def learn_probability(rows: DataFrame, features: Sequence[str], label: str) -> C
     vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(train)
     # The penalty is a fixed prior, so it fades as examples accumulate.
     model = LogisticRegression(regParam=5 / examples, maxIter=30, tol=1e-4).fit(vectors)
+    warn_if_unfinished(model.summary.totalIterations, model.getMaxIter(), "logistic regression")
     terms = (float(weight) * F.col(name) for name, weight in zip(features, model.coefficients.toArray()))
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
+
+
+def warn_if_unfinished(iterations: int, limit: int, method: str) -> None:
+    if iterations >= limit:
+        log.warning("%s stopped after %d iterations and may not have converged", method, iterations)

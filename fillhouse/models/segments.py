@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fillhouse.functions.amounts import whole_sum
+from fillhouse.models.learning import warn_if_unfinished
 from fillhouse.sources.scratch import materialize
 from fillhouse.trades import legs, with_terms
 
@@ -31,4 +32,5 @@ def trader_segments(fills: DataFrame, segments: int = 5, seed: int = 0) -> DataF
 
     points = profiles.withColumn("features", array_to_vector(F.array(*scaled)))
     model = KMeans(k=segments, seed=seed, maxIter=50, tol=0.02, predictionCol="segment").fit(points)
+    warn_if_unfinished(model.summary.numIter, model.getMaxIter(), "k-means")
     return model.transform(points).drop("features")

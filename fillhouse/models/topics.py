@@ -1,46 +1,70 @@
-"""Learn a market's topic from its texts, to tag the markets that a backfill left without tags."""
+"""Learn a market's topic from its texts, to tag the markets that a backfill left without tags.
+
+The model is naive Bayes, kept as a table of counts by word and tag, so that neither vocabulary nor tags are limited.
+Scoring every tag would let a common word meet thousands of them. Instead each word proposes its likeliest few, and
+a market's best proposals are then scored exactly, with all of its words.
+"""
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fillhouse.models.learning import held_out_split
+from fillhouse.operators.joins import skew_join
+from fillhouse.operators.rows import keep_first, top_per_key
+from fillhouse.sources.scratch import materialize
 
-# The model has a weight per tag and hashed word, and every executor gets a copy. With many tags, words
-# share hash buckets so that it stays within this many weights.
-MAX_WEIGHTS = 2**22
-MAX_BUCKETS = 2**16
+SMOOTHING = 0.05
+TAGS_PER_WORD = 8
+TAGS_PER_MARKET = 8
 
 _WORD = r"\p{L}+"
 
 
 def market_tag_model(markets: DataFrame) -> DataFrame:
-    """A `predicted_tag` for every market with a question, by naive Bayes; its `label` is its first tag."""
+    """A `predicted_tag` for every market with a question; its `label` is its first tag.
+
+    A market without a known word gets the commonest tag.
+    """
     label = F.get("tags", 0)
     # A word means something else in a description, which is mostly the small print.
     words = F.concat(
         F.regexp_extract_all(F.lower("question"), F.lit(_WORD), 0),
         F.regexp_extract_all(F.upper(F.coalesce("description", F.lit(""))), F.lit(_WORD), 0),
     )
-    examples = markets.where("question is not null").select(
-        "condition_id",
-        label.alias("label"),
-        F.when(label.isNull(), "unlabelled").otherwise(held_out_split("condition_id")).alias("split"),
-        words.alias("words"),
+    examples = materialize(
+        markets.where("question is not null").select(
+            "condition_id",
+            label.alias("label"),
+            F.when(label.isNull(), "unlabelled").otherwise(held_out_split("condition_id")).alias("split"),
+            F.array_distinct(words).alias("words"),
+        )
+    )
+    train = examples.where("split = 'train'").withColumnRenamed("label", "tag")
+    counts = materialize(train.select("tag", F.explode("words").alias("word")).groupBy("word", "tag").count())
+    tags = train.groupBy("tag").agg(F.count("*").alias("markets"), F.sum(F.size("words")).alias("mentions"))
+    commonest = tags.orderBy(F.desc("markets"), "tag").limit(1).select("tag").scalar()
+
+    mentions = examples.select("condition_id", F.explode("words").alias("word"))
+    best = keep_first(_score(mentions, counts, tags), ["condition_id"], [F.desc("score"), "tag"])
+    return examples.join(best, "condition_id", "left").select(
+        "condition_id", "label", "split", F.coalesce("tag", commonest).alias("predicted_tag")
+    )
+
+
+def _score(mentions: DataFrame, counts: DataFrame, tags: DataFrame) -> DataFrame:
+    """The log probability, as `score`, of each market's known words together with each tag proposed for it."""
+    vocabulary = materialize(counts.groupBy("word").agg(F.sum("count").alias("uses")))
+    likeliest = top_per_key(counts, ["word"], [F.desc("count"), "tag"], TAGS_PER_WORD).join(vocabulary, "word")
+    support = F.round(F.sum(F.col("count") / F.col("uses")), 9).alias("support")
+    proposed = skew_join(mentions, likeliest, "word").groupBy("condition_id", "tag").agg(support)
+    shortlist = top_per_key(proposed, ["condition_id"], [F.desc("support"), "tag"], TAGS_PER_MARKET)
+
+    known = skew_join(mentions, vocabulary, "word", "left_semi")
+    evidence = (
+        skew_join(known.join(shortlist, "condition_id"), counts, ["word", "tag"], "left")
+        .groupBy("condition_id", "tag")
+        .agg(F.sum(F.ln(F.zeroifnull("count") + SMOOTHING)).alias("evidence"), F.count("*").alias("known"))
     )
-    train = examples.where("split = 'train'")
-    if train.isEmpty():
-        return examples.drop("words").withColumn("predicted_tag", F.lit(None).cast("string"))
-
-    tags = StringIndexer(inputCol="label", outputCol="tag_number").fit(train)
-    buckets = max(1, min(MAX_BUCKETS, MAX_WEIGHTS // len(tags.labels)))
-    model = Pipeline(
-        stages=[
-            HashingTF(inputCol="words", outputCol="features", numFeatures=buckets, binary=True),
-            NaiveBayes(labelCol="tag_number", smoothing=0.05),
-            IndexToString(inputCol="prediction", outputCol="predicted_tag", labels=tags.labels),
-        ]
-    ).fit(tags.transform(train))
-    return model.transform(examples).select("condition_id", "label", "split", "predicted_tag")
+    normaliser = F.col("known") * F.ln(F.col("mentions") + SMOOTHING * vocabulary.count())
+    score = F.round(F.ln("markets") + F.col("evidence") - normaliser, 9)
+    return skew_join(evidence, tags, "tag").select("condition_id", "tag", score.alias("score"))
