@@ -134,19 +134,30 @@ def outcome_price_parity(fills: DataFrame, tokens: DataFrame) -> DataFrame:
         priced(timed(fills))
         .groupBy("token_id", period_start(HOUR).alias("hour"))
         .agg(F.max_by("price", F.struct(*TIME_ORDER)).alias("price"), F.max("block_timestamp").alias("second"))
-        .withColumn("replaced_at", F.lead("hour").over(Window.partitionBy("token_id").orderBy("hour")))
         .join(outcomes, "token_id")
     )
-    calendars = closes.groupBy("condition_id").agg(F.sort_array(F.collect_set("hour")).alias("hours"))
+    of_market = Window.partitionBy("condition_id")
+    calendars = materialize(
+        closes.select("condition_id", "hour")
+        .distinct()
+        .withColumn("number", F.row_number().over(of_market.orderBy("hour")))
+        .withColumn("hours", F.count("*").over(of_market).cast("int"))
+    )
     # A close stands for each of its market's trading hours until its token trades again.
-    start = F.array_position("hours", F.col("hour"))
-    end = F.coalesce(F.array_position("hours", F.col("replaced_at")), F.size("hours") + 1)
-    standing = skew_join(closes, calendars, "condition_id").withColumn(
-        "hour", F.explode(F.slice("hours", start.cast("int"), (end - start).cast("int")))
+    replaced_at = F.lead("number").over(Window.partitionBy("token_id").orderBy("number"))
+    standing = (
+        skew_join(closes, calendars, ["condition_id", "hour"])
+        .withColumn("until", F.coalesce(replaced_at - 1, "hours"))
+        .withColumn("number", F.explode(F.sequence("number", "until")))
     )
     return (
-        standing.groupBy("condition_id", "hour", "outcomes")
-        .agg(F.count("*").alias("quoted"), F.sum("price").alias("price_sum"), F.min("second").alias("oldest"))
+        standing.groupBy("condition_id", "number", "outcomes")
+        .agg(
+            F.max("hour").alias("hour"),
+            F.count("*").alias("quoted"),
+            F.sum("price").alias("price_sum"),
+            F.min("second").alias("oldest"),
+        )
         .where("quoted = outcomes")
         .select(
             "condition_id",

@@ -6,4 +6,3 @@ SELECT (3 - grouping(exchange_version) - grouping(exchange_name) - grouping(day)
        sum(fee)::DOUBLE / nullif(sum(usd), 0)::DOUBLE AS fee_rate
 FROM (SELECT *, block_time::DATE AS day FROM fill_terms)
 GROUP BY ROLLUP (exchange_version, exchange_name, day)
-HAVING fills > 0

@@ -112,14 +112,17 @@ def fee_rollup(fills: DataFrame) -> DataFrame:
             F.sum("usd_units").alias("usd_units"),
         )
     )
-    rolled = finest.rollup(levels).agg(
-        (len(levels) - F.bit_count(F.grouping_id())).alias("level"),
-        F.sum("fills").alias("fills"),
-        F.sum("paying_fills").alias("paying_fills"),
-        whole_sum("fee_units").alias("fee_usd"),
-        whole_sum("usd_units").alias("volume_usd"),
+    totals = (
+        F.zeroifnull(F.sum("fills")).alias("fills"),
+        F.zeroifnull(F.sum("paying_fills")).alias("paying_fills"),
+        F.zeroifnull(whole_sum("fee_units")).alias("fee_usd"),
+        F.zeroifnull(whole_sum("usd_units")).alias("volume_usd"),
         ratio(F.sum("fee_units"), F.sum("usd_units")).alias("fee_rate"),
     )
+    subtotals = finest.rollup(levels).agg((len(levels) - F.bit_count(F.grouping_id())).alias("level"), *totals)
+    # A rollup of no rows has no total, but a plain aggregate always has one.
+    total = finest.agg(F.lit(0).alias("level"), *totals)
+    rolled = subtotals.where("level > 0").unionByName(total, allowMissingColumns=True)
     return rolled.select("level", *levels, "fills", "paying_fills", "fee_usd", "volume_usd", "fee_rate")
 
 

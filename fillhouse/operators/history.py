@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from fillhouse.functions.search import rank_in
 from fillhouse.session import shuffle_partitions
 
 SLICE = "slice"
@@ -121,7 +122,7 @@ class History:
         listed = F.lit(f"[{','.join(cut.place for cut in cuts)}]")
         ordered = F.sort_array(F.from_json(listed, ArrayType(places.schema["place"].dataType)))
         is_split = key_hash.isin(sorted({cut.key_hash for cut in cuts}))
-        self.rows = rows.withColumn(SLICE, F.when(is_split, _rank_in(ordered, len(cuts), place)).otherwise(0))
+        self.rows = rows.withColumn(SLICE, F.when(is_split, rank_in(ordered, len(cuts), place)).otherwise(0))
         self.split_rows = self.rows.where(is_split)
 
     def inside_slice(self, span: Span) -> WindowSpec:
@@ -171,17 +172,3 @@ def _cuts(places: DataFrame, slices: int | None) -> list[Row]:
     number = F.row_number().over(Window.partitionBy("place.key_hash").orderBy("place"))
     cuts = sample.withColumn("number", number).where(F.col("number") % SAMPLES_PER_SLICE == 0)
     return cuts.select("place.key_hash", F.to_json("place").alias("place")).collect()
-
-
-def _rank_in(ordered: Column, length: int, value: Column) -> Column:
-    """How many elements of a sorted array are at most `value`, by binary search."""
-    strides = F.lit([2**power for power in reversed(range(length.bit_length()))])
-
-    def search(computed: Column) -> Column:
-        def step(low: Column, stride: Column) -> Column:
-            return F.when(F.get(ordered, low + stride - 1) <= computed, low + stride).otherwise(low)
-
-        return F.aggregate(strides, F.lit(0), step)
-
-    # Handed over as a lambda's argument, the value is computed once and not at every step.
-    return F.transform(F.array(value), search)[0]

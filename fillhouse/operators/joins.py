@@ -11,6 +11,11 @@ from fillhouse.sources.scratch import materialize
 # About 50 MB of fill keys.
 MAX_BROADCAST_KEYS = 500_000
 
+# Words of 64 bits in a Bloom filter, which is then about 100 MB as a broadcast table.
+MAX_FILTER_WORDS = 2**21
+_KEYS_PER_WORD = 2
+_BITS_PER_KEY = 5
+
 TILE_ROWS = 2_048
 
 
@@ -27,17 +32,31 @@ def skew_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: s
     return left.join(right, ["_key_hash", *on], how).drop("_key_hash")
 
 
+def narrow_to(rows: DataFrame, keys: DataFrame, key_rows: int) -> DataFrame:
+    """All `rows` whose key is among `keys`, and hardly any others, without shuffling `rows`.
+
+    `keys` is a cheap source of the key columns, and has at most `key_rows` rows. Few keys are broadcast as they
+    are. Of more, a Bloom filter of bounded size is: it lets one stranger in a thousand pass for up to four
+    million keys, and one in ten for thirty million.
+    """
+    key = keys.columns
+    if key_rows <= MAX_BROADCAST_KEYS:
+        return rows.join(F.broadcast(keys), key, "left_semi")
+    word = F.pmod(F.hash(*key), F.lit(min(key_rows // _KEYS_PER_WORD, MAX_FILTER_WORDS)))
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(_hash, {6 * n}) & 63))" for n in range(_BITS_PER_KEY)))
+    keys, hashed = (side.withColumns({"_word": word, "_hash": F.xxhash64(*key)}) for side in (keys, rows))
+    words = keys.groupBy("_word").agg(F.bit_or(bits).alias("_set"))
+    passing = hashed.join(F.broadcast(words), "_word").where(F.col("_set").bitwiseAND(bits) == bits)
+    return passing.drop("_word", "_hash", "_set")
+
+
 def without_stored(batch: DataFrame, stored: DataFrame, batch_keys: DataFrame, batch_rows: int) -> DataFrame:
-    """The rows of `batch` whose key is not in `stored`.
+    """The rows of `batch` whose key is not in `stored`, which is scanned once and never shuffled whole.
 
-    `batch_keys` is a cheap source of the batch's key columns, and has at most `batch_rows` rows. For a
-    small batch they are broadcast, so that the stored keys are scanned but never shuffled.
+    `batch_keys` and `batch_rows` describe the batch as in `narrow_to`. Keys are compared exactly.
     """
-    key = batch_keys.columns
-    known = stored.select(key)
-    if batch_rows <= MAX_BROADCAST_KEYS:
-        known = F.broadcast(known.join(F.broadcast(batch_keys), key, "left_semi"))
-    return batch.join(known, key, "left_anti")
+    known = narrow_to(stored.select(batch_keys.columns), batch_keys, batch_rows)
+    return batch.join(F.broadcast(known) if batch_rows <= MAX_BROADCAST_KEYS else known, known.columns, "left_anti")
 
 
 def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], tile_rows: int = TILE_ROWS) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,25 +11,32 @@ from fillhouse.operators.history import SLICE, History
 from fillhouse.operators.joins import skew_join
 from fillhouse.sources.scratch import advance, materialize
 
+SLICE_ROWS = 2_000_000
+
+_NEIGHBOURS_MERGED = 4
+_CHUNK_ROWS = 8_192
+
 
 def traced_moves(moves: DataFrame, origin: str | None, slices: int | None = None) -> DataFrame:
     """The moves whose sender is `origin`, or received a traced move of its graph at an earlier time.
 
     `moves` is a materialised table of text `graph`, `sender` and `receiver` and bigint `time`.
 
-    One pass in order of time settles a graph, however long its chains. A graph too large for one task is
-    cut into slices of time that are passed over in parallel. What each finds is then handed to the others,
-    until nothing new turns up; moves that can no longer matter drop out on the way.
+    One pass in order of time settles a graph, however long its chains. A graph of over `SLICE_ROWS` moves is
+    cut into slices of time that are passed over in parallel. What each finds is then handed to the others.
+    Moves that can no longer matter drop out, and neighbouring slices merge, so the number of rounds is at most
+    the logarithm of the number of slices.
     """
     from_origin = F.col("sender").eqNullSafe(F.lit(origin))
-    history = History(moves, ["graph"], ["time", "sender", "receiver"], slices)
+    history = History(moves, ["graph"], ["time", "sender", "receiver"], slices or 1 + moves.count() // SLICE_ROWS)
     arrivals = materialize(_earliest(_pass_over(history.rows.withColumn("traced", from_origin))))
 
     undecided = history.split_rows
     while undecided is not None:
         sooner = _with_arrival(undecided, arrivals, "receiver").where("arrived is null or time < arrived")
-        informed = _with_arrival(sooner.drop("arrived"), arrivals, "sender")
-        informed = informed.withColumn("traced", F.expr("(arrived < time) is true"))
+        informed = _with_arrival(sooner.drop("arrived"), arrivals, "sender").withColumns(
+            {"traced": F.expr("(arrived < time) is true"), SLICE: F.expr(f"{SLICE} div {_NEIGHBOURS_MERGED}")}
+        )
         undecided = advance(undecided, informed.drop("arrived"))
         if undecided.where("traced").isEmpty():
             break
@@ -47,21 +55,49 @@ def _earliest(arrivals: DataFrame) -> DataFrame:
 
 
 def _pass_over(moves: DataFrame) -> DataFrame:
-    """Per slice, when each node first receives a move that is `traced` or follows from one in the slice."""
-    names = ["graph", SLICE, "time", "sender", "receiver", "traced"]
+    """When each node first receives a move that is `traced`, or that follows from one in the same task.
+
+    A task streams its moves in chunks and remembers only the first receipts of the graph that it is in. The
+    functions are nested so that they travel with the task.
+    """
 
-    def first_receipts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, arrived = None, {}
+    def numbers(*columns: pa.Array) -> np.ndarray:
+        return pa.concat_arrays(columns).dictionary_encode().indices.to_numpy().astype(np.int64)
+
+    def first_receipts(chunk: pa.RecordBatch) -> pa.RecordBatch:
+        count, graph, time = len(chunk), numbers(chunk["graph"]), chunk["time"].to_numpy()
+        nodes = numbers(pa.array(numbers(chunk["sender"], chunk["receiver"]) * count + np.tile(graph, 2)))
+        (sender, receiver), row = np.split(nodes, 2), np.arange(count)
+        moment = np.maximum.accumulate(row * np.append(True, (time[1:] != time[:-1]) | (graph[1:] != graph[:-1])))
+        # Each move points to its sender's latest earlier receipt, or else to itself.
+        receipts = np.sort(receiver * count + row)
+        node, latest = np.divmod(receipts[np.searchsorted(receipts, sender * count + moment) - 1], count)
+        pointers = [np.where((node == sender) & (latest < moment), latest, row)]
+        while not np.array_equal(further := pointers[-1][pointers[-1]], pointers[-1]):
+            pointers.append(further)
+
+        traced, first, news = np.zeros(count, bool), np.full(2 * count, count), np.asarray(chunk["traced"])
+        while news.any():
+            traced |= news
+            for pointer in pointers:
+                traced |= traced[pointer]
+            np.minimum.at(first, receiver[traced], row[traced])
+            news = (first[sender] < moment) & ~traced
+        return chunk.filter(pa.array(first[receiver] == row))
+
+    def over_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        remembered, waiting = [], []
         for batch in batches:
-            is_first = []
-            for graph, part, time, sender, receiver, traced in zip(*(batch[n].to_pylist() for n in names)):
-                if (graph, part) != current:
-                    current, arrived = (graph, part), {}
-                first = receiver not in arrived and (traced or arrived.get(sender, time) < time)
-                if first:
-                    arrived[receiver] = time
-                is_first.append(first)
-            yield batch.filter(pa.array(is_first, pa.bool_()))
-
-    ordered = moves.select(names).repartition("graph", SLICE).sortWithinPartitions("graph", SLICE, "time")
-    return ordered.mapInArrow(first_receipts, ordered.schema).selectExpr("graph", "receiver node", "time arrived")
+            waiting.append(batch)
+            if sum(map(len, waiting)) >= max(_CHUNK_ROWS, sum(map(len, remembered)) // 2):
+                found = first_receipts(pa.concat_batches(remembered + waiting))
+                goes_on = np.asarray(found["graph"]) == batch["graph"][-1].as_py()
+                yield found.filter(pa.array(~goes_on))
+                kept = found.filter(pa.array(goes_on))
+                remembered, waiting = [kept.set_column(0, batch.schema[0], pa.repeat(True, len(kept)))], []
+        if sum(map(len, remembered + waiting)):
+            yield first_receipts(pa.concat_batches(remembered + waiting))
+
+    ordered = moves.repartition("graph", SLICE).sortWithinPartitions("graph", "time")
+    ordered = ordered.select("traced", "graph", "time", "sender", "receiver")
+    return ordered.mapInArrow(over_partition, ordered.schema).selectExpr("graph", "receiver node", "time arrived")

@@ -16,6 +16,12 @@ def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(computed)))
 
 
+def spanned_by(rows: DataFrame, column: str) -> Column:
+    """Whether `column` is within the range that it has in `rows`, as constants that a Parquet scan can skip by."""
+    low, high = rows.agg(F.min(column), F.max(column)).first()
+    return F.col(column).between(F.lit(low), F.lit(high))
+
+
 def keep_first(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """The first row of each key."""
     return top_per_key(rows, key, order, 1).drop("rank")

@@ -11,37 +11,50 @@ from fillhouse.sources.scratch import materialize
 
 _BITMAP = [f"bits{word}" for word in range(4)]
 
+# How many of a pair's shared elements count as early. Each beyond the number of buckets makes a signature match.
+_EARLY = "(buckets + 1 + buckets div 4)"
+
 
 def similar_sets(members: DataFrame, threshold: float, min_size: int = 1) -> DataFrame:
     """All pairs `set_a` < `set_b` whose `jaccard` reaches `threshold`, with the number of `shared` elements.
 
     `members` has a `set_id` and an `element`. With each set ordered from its rarest element to its most
-    common, similar sets must share elements early on. So only rare elements propose pairs, and one that
-    is in nearly every set proposes almost none, though it counts like any other when a pair is verified.
-    No set is ever collected into one row.
+    common, similar sets must share elements early on. If they share more of those than there are buckets to
+    deal elements into, two fall into one bucket. So only two rare elements together propose a pair, which
+    seldom happens by chance even in a small universe. An element that is in nearly every set proposes almost
+    nothing, though it counts like any other when a pair is verified. No set is ever collected into one row.
     """
     part, whole = Fraction(str(threshold)).as_integer_ratio()
 
     def needed(total_size: str) -> str:
         """The overlap that two sets with this many elements between them must have."""
-        return f"(({total_size}) * {part} + {part + whole - 1}) div {part + whole}"
+        return f"((({total_size}) * {part} + {part + whole - 1}) div {part + whole})"
+
+    def needed_of_larger(size: str) -> str:
+        """The least overlap of a set with any partner that is not larger."""
+        return needed(f"{size} + greatest({min_size}, (({size}) * {part} + {whole - 1}) div {whole})")
+
+    def level(size: str) -> str:
+        """The larger set of a pair sets the buckets: a power of two up to half the overlap, or 0 at level 0."""
+        return f"(length(bin({needed_of_larger(size)})) - 1)"
 
     members = materialize(members.select("set_id", "element").distinct())
     ordered = _ordered_members(members, min_size).where("popularity > 1")
-    as_smaller = ordered.where(f"rest >= {_late_part(needed('2 * size'))}")
-    as_larger = ordered.where(f"rest >= {_late_part(f'size * {part} div {whole}')}")
+    levels_of_partners = f"explode(sequence({level('size')}, {level(f'size * {whole} div {part}')}))"
+    as_smaller = _signatures(ordered, levels_of_partners, f"greatest({needed('2 * size')}, 2 * buckets)", "small")
+    as_larger = _signatures(ordered, level("size"), needed_of_larger("size"), "large")
 
     # Each differing bit of two XOR bitmaps stands for an element that only one of the sets has.
     differing = " + ".join(f"bit_count(small_{word} ^ large_{word})" for word in _BITMAP)
     candidates = (
-        tiled_join(_side(as_smaller, "small"), _side(as_larger, "large"), ["element"])
+        tiled_join(as_smaller, as_larger, ["buckets", "signature"])
         .selectExpr("*", "small_size + large_size as total_size", f"{needed('total_size')} as needed")
-        .where(f"least(small_rest, large_rest) >= {_late_part('needed')}")
+        .where(f"least(small_rest, large_rest) > needed - {_EARLY}")
         .where(f"total_size - ({differing}) >= 2 * needed")
         .where("small_size < large_size or small_size = large_size and small_set_id < large_set_id")
-        .groupBy("small_set_id", "large_set_id", "total_size", "needed")
+        .groupBy("small_set_id", "large_set_id", "total_size", "needed", "buckets")
         .count()
-        .where(f"count > needed - ({_late_part('needed')})")
+        .where(f"count >= {_EARLY} - buckets")
     )
     offered = skew_join(candidates, members.withColumnRenamed("set_id", "small_set_id"), "small_set_id")
     return (
@@ -58,13 +71,28 @@ def similar_sets(members: DataFrame, threshold: float, min_size: int = 1) -> Dat
     )
 
 
-def _late_part(overlap: str) -> str:
-    """Seven eighths of an overlap.
+def _signatures(ordered: DataFrame, level: str, overlap: str, side: str) -> DataFrame:
+    """A row for every two early elements of a set that share a bucket; without buckets, for every early element.
 
-    More than an eighth of a pair's shared elements have at least this many elements from them onward in
-    both sets. Asking for that many early matches, not just one, stops large sets from pairing by chance.
+    A bucket holds a few elements whatever the size of its set, since larger sets have more buckets.
     """
-    return f"({overlap}) - ({overlap}) div 8"
+    described = ["set_id", "size", *_BITMAP]
+    return (
+        ordered.withColumn("level", F.expr(level))
+        .withColumn("buckets", F.expr("shiftleft(1L, level) div 2"))
+        .where(f"rest > {overlap} - {_EARLY}")
+        .groupBy(*described, "buckets", F.expr("pmod(xxhash64(element), if(buckets > 0, buckets, size))"))
+        .agg(F.expr("collect_list(struct(rest, xxhash64(element) as name))").alias("bucket"))
+        .withColumn("first", F.explode("bucket"))
+        .withColumn("second", F.explode("bucket"))
+        .where("if(buckets > 0, first.rest > second.rest, first.rest = second.rest)")
+        .selectExpr(
+            "buckets",
+            "xxhash64(first.name, second.name) as signature",
+            f"second.rest as {side}_rest",
+            *(f"{name} as {side}_{name}" for name in described),
+        )
+    )
 
 
 def _ordered_members(members: DataFrame, min_size: int) -> DataFrame:
@@ -79,7 +107,3 @@ def _ordered_members(members: DataFrame, min_size: int) -> DataFrame:
     described = materialize(skew_join(skew_join(members, elements, "element"), sets, "set_id"))
     ranked = History(described, ["set_id"], ["popularity", "element"]).measure(rank=running_count())
     return materialize(ranked.withColumn("rest", F.expr("size - rank + 1")))
-
-
-def _side(rows: DataFrame, name: str) -> DataFrame:
-    return rows.selectExpr("element", *(f"{c} as {name}_{c}" for c in ["set_id", "size", "rest", *_BITMAP]))

@@ -1,30 +1,35 @@
 """Takers who keep taking the same side of the same token 1 to 60 seconds after another taker.
 
-Pairing everyone in a busy token's minute with everyone else would be quadratic. But a pair counts only
-if it occurs in several tokens, so it must also occur outside the follower's most crowded ones. Pairs are
-therefore found in each follower's quieter tokens, and the crowded ones are only probed for the pairs
-found. The result is exact.
+Pairing everyone in a busy token's minute, a crowded cell, with everyone else would be quadratic. But a pair
+counts only if it meets in several tokens. So it meets in some calm cell, where pairing is cheap, or else in two
+crowded cells, and sharing two is rare. Crowded cells are then only probed for the pairs found. The result is exact.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fillhouse.functions.clock import MINUTE, period_start
 from fillhouse.operators.joins import skew_join, tiled_join
 from fillhouse.operators.rows import top_per_key
-from fillhouse.sources.scratch import materialize
+from fillhouse.sources.scratch import advance, materialize
 from fillhouse.trades import timed
 
 # Up to this many takers in one minute of a token's side are cheaper to pair than to work around.
 CROWD_SIZE = 64
 
+# A taker with more rows than this in crowded cells has too many pairs of them, and is matched cell by cell.
+FEW_VISITS = 24
+
 _CELL = ["token_id", "maker_side", "minute"]
 _PAIR = ["leader", "follower"]
+_FOLLOWS = "leader != follower and (second > after or second <= until)"
 
 
 def copy_trading_pairs(fills: DataFrame, min_tokens: int = 3, crowd_size: int = CROWD_SIZE) -> DataFrame:
     """Each (leader, follower) seen in `min_tokens` or more `tokens`, with its `following_fills`."""
-    follows = materialize(
+    activity = materialize(
         timed(fills)
         .groupBy(
             "token_id",
@@ -35,20 +40,22 @@ def copy_trading_pairs(fills: DataFrame, min_tokens: int = 3, crowd_size: int =
         )
         .agg(F.count("*").alias("fills"))
     )
+    breadth = activity.groupBy("follower").agg(F.count_distinct("token_id").alias("tokens"))
+    broad = breadth.where(F.col("tokens") >= min_tokens)
+    follows = advance(activity, skew_join(activity, broad, "follower", "left_semi"))
     leads = materialize(_leads(follows))
     crowds = materialize(leads.groupBy(_CELL).count().where(F.col("count") > crowd_size))
     if crowds.isEmpty():
-        return _tally(skew_join(follows, leads, _CELL)).where(F.col("tokens") >= min_tokens)
-
-    crowded = materialize(_most_crowded_tokens(follows, crowds, min_tokens - 1))
-    quiet = skew_join(follows, crowded, ["follower", "token_id"], "left_anti")
-    found = materialize(_tally(tiled_join(quiet, leads, _CELL)))
-    crowded_tokens = crowds.select("token_id").distinct()
-    in_crowds = (skew_join(side, crowded_tokens, "token_id", "left_semi") for side in (follows, leads))
+        meetings = skew_join(follows, leads, _CELL).where(_FOLLOWS)
+    else:
+        calm = skew_join(skew_join(follows, crowds, _CELL, "left_anti"), leads, _CELL).where(_FOLLOWS)
+        calm = materialize(calm.groupBy(*_PAIR, "token_id").agg(F.sum("fills").alias("fills")))
+        follows, leads = _in_crowds(follows, crowds, "follower"), _in_crowds(leads, crowds, "leader")
+        pairs = calm.select(_PAIR).union(_crowd_pairs(follows, leads, min_tokens)).distinct()
+        meetings = calm.union(_probe(pairs, follows, leads))
     return (
-        found.union(_tally(_probe(found.select(_PAIR), crowded, *in_crowds)))
-        .groupBy(_PAIR)
-        .agg(F.sum("tokens").alias("tokens"), F.sum("following_fills").alias("following_fills"))
+        meetings.groupBy(_PAIR)
+        .agg(F.count_distinct("token_id").alias("tokens"), F.sum("fills").alias("following_fills"))
         .where(F.col("tokens") >= min_tokens)
     )
 
@@ -68,34 +75,47 @@ def _leads(follows: DataFrame) -> DataFrame:
     return reaches.groupBy(*_CELL, "leader").agg(F.min("after").alias("after"), F.max("until").alias("until"))
 
 
-def _most_crowded_tokens(follows: DataFrame, crowds: DataFrame, count: int) -> DataFrame:
-    """Per follower, the `count` tokens in which it would be paired most often, with its `follow_rows` there."""
-    per_token = (
-        skew_join(follows, crowds, _CELL)
-        .groupBy("follower", "token_id")
-        .agg(F.sum("count").alias("pairings"), F.count("*").alias("follow_rows"))
-    )
-    heaviest = top_per_key(per_token, ["follower"], [F.desc("pairings"), "token_id"], count)
-    return heaviest.select("follower", "token_id", "follow_rows")
+def _in_crowds(rows: DataFrame, crowds: DataFrame, taker: str) -> DataFrame:
+    """The rows in crowded cells, each with the `count` of its crowd and its taker's number of such `visits`."""
+    inside = materialize(skew_join(rows, crowds, _CELL))
+    return advance(inside, skew_join(inside, inside.groupBy(taker).agg(F.count("*").alias("visits")), taker))
+
 
+def _crowd_pairs(follows: DataFrame, leads: DataFrame, min_tokens: int) -> DataFrame:
+    """Pairs, with repeats, among which are all that meet in crowded cells of `min_tokens` tokens.
 
-def _probe(pairs: DataFrame, crowded: DataFrame, follows: DataFrame, leads: DataFrame) -> DataFrame:
-    """The cells that known pairs share in the follower's crowded tokens, searched from the less active side."""
-    activity = leads.groupBy("leader", "token_id").agg(F.count("*").alias("lead_rows"))
-    questions = skew_join(skew_join(pairs, crowded, "follower"), activity, ["leader", "token_id"])
+    Such a pair also meets outside the follower's `min_tokens` - 1 most crowded tokens, so the search starts there.
+    """
+    pairings = follows.groupBy("follower", "token_id").agg(F.sum("count").alias("pairings"))
+    heaviest = top_per_key(pairings, ["follower"], [F.desc("pairings"), "token_id"], min_tokens - 1)
+    starts = materialize(skew_join(follows, heaviest, ["follower", "token_id"], "left_anti"))
+    modest = F.col("visits") <= (FEW_VISITS if min_tokens > 1 else 0)
+
+    def with_other_cell(first: DataFrame, second: DataFrame, taker: str, *times: str) -> DataFrame:
+        other = second.select(taker, F.struct(*_CELL).alias("other_cell"), F.struct(*times).alias(f"{taker}_there"))
+        return first.where(modest).join(other.where(modest), taker).where("token_id != other_cell.token_id")
+
+    in_two_cells = tiled_join(
+        with_other_cell(starts, follows, "follower", "second"),
+        with_other_cell(leads, leads, "leader", "after", "until"),
+        [*_CELL, "other_cell"],
+    ).where("follower_there.second > leader_there.after or follower_there.second <= leader_there.until")
+    of_busy_followers = tiled_join(starts.where(~modest), leads, _CELL)
+    of_busy_leaders = tiled_join(starts.where(modest), leads.where(~modest), _CELL)
+    found = (met.where(_FOLLOWS).select(_PAIR) for met in (in_two_cells, of_busy_followers, of_busy_leaders))
+    return reduce(DataFrame.union, found)
+
+
+def _probe(pairs: DataFrame, follows: DataFrame, leads: DataFrame) -> DataFrame:
+    """The meetings of known pairs in crowded cells, searched from the side with fewer visits."""
     sides = {"follower": follows, "leader": leads}
+    for taker, rows in sides.items():
+        pairs = skew_join(pairs, rows.select(taker, F.col("visits").alias(f"{taker}_visits")).distinct(), taker)
+    pairs = materialize(pairs)
 
     def search(condition: str, start: str, other: str) -> DataFrame:
-        visited = skew_join(questions.where(condition), sides[start], [start, "token_id"])
-        return skew_join(visited, sides[other], [*_CELL, other])
-
-    from_follower = search("follow_rows <= lead_rows", "follower", "leader")
-    return from_follower.unionByName(search("follow_rows > lead_rows", "leader", "follower"))
-
+        visited = skew_join(pairs.where(condition), sides[start], start)
+        return skew_join(visited, sides[other], [*_CELL, other]).where(_FOLLOWS).select(*_PAIR, "token_id", "fills")
 
-def _tally(meetings: DataFrame) -> DataFrame:
-    return (
-        meetings.where("leader != follower and (second > after or second <= until)")
-        .groupBy(_PAIR)
-        .agg(F.count_distinct("token_id").alias("tokens"), F.sum("fills").alias("following_fills"))
-    )
+    from_follower = search("follower_visits <= leader_visits", "follower", "leader")
+    return from_follower.union(search("follower_visits > leader_visits", "leader", "follower"))

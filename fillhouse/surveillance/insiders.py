@@ -23,10 +23,11 @@ MISSING_SIGN = 0.25
 def unusual_wallets(fills: DataFrame, tokens: DataFrame, markets: DataFrame) -> DataFrame:
     """Score every address that has bought or sold with a known time, from 0 to 1, highest first.
 
-    A winning bet is a purchase, below one dollar, of an outcome that went on to win. The score is high
-    only if winnings are large and three signs, each from 0 to 1, come together:
+    A winning bet is a purchase, below one dollar, of an outcome that went on to win. It counts only as far as
+    the wallet kept the shares: one that sold half of an outcome again is credited with half of those bets.
+    The score is high only if winnings are large and three signs, each from 0 to 1, come together:
 
-    - `lateness`: the winnings were made shortly before the market's end date;
+    - `lateness`: the winnings were made close to the market's end date;
     - `freshness`: they were made soon after the wallet first appeared, and it appeared well after the
       store's history begins, since an earlier one may be of any age;
     - `focus`: winning bets make up most of the dollars that the wallet has spent.
@@ -36,20 +37,36 @@ def unusual_wallets(fills: DataFrame, tokens: DataFrame, markets: DataFrame) ->
     second, usd = F.col("block_timestamp"), whole_units("usd_units")
     wins = F.col("buys") & (F.col("payout") == 1) & (F.col("price") < 1)
     gain = F.when(wins, whole_units(F.col("share_units") - F.col("usd_units")))
-    closeness = _decay(F.col("ends_at") - second, LATENESS_HALF_LIFE)
-    wallets = (
+    closeness = _decay(F.abs(F.col("ends_at") - second), LATENESS_HALF_LIFE)
+    bought = F.sum(F.when(F.col("buys"), F.col("share_units")))
+    holdings = (
         legs(skew_join(transfers(timed(fills)), _outcomes(tokens, markets), "token_id", "left"))
-        .groupBy("address")
+        .groupBy("address", F.when(F.col("payout") == 1, F.col("token_id")))
         .agg(
             F.min(second).alias("first_second"),
             F.count("*").alias("fills"),
-            F.count(gain).alias("winning_bets"),
-            F.sum(gain).alias("winnings_usd"),
-            ratio(F.sum(gain * second), F.sum(gain)).alias("won_at"),
-            ratio(F.sum(gain * closeness), F.sum(gain)).alias("lateness"),
-            ratio(F.sum(F.when(wins, usd)), F.sum(F.when(F.col("buys"), usd))).alias("focus"),
+            F.sum(F.when(F.col("buys"), usd)).alias("spent"),
+            F.greatest(ratio(F.sum("signed_share_units"), bought), F.lit(0.0)).alias("kept"),
+            F.count(gain).alias("bets"),
+            F.sum(F.when(wins, usd)).alias("staked"),
+            F.sum(gain).alias("gain"),
+            F.sum(gain * second).alias("gain_seconds"),
+            F.sum(gain * closeness).alias("late_gain"),
         )
     )
+
+    def kept(name: str) -> Column:
+        return F.sum(F.col(name) * F.col("kept"))
+
+    wallets = holdings.groupBy("address").agg(
+        F.min("first_second").alias("first_second"),
+        F.sum("fills").alias("fills"),
+        F.sum(F.when(F.col("kept") > 0, F.col("bets")).otherwise(0)).alias("winning_bets"),
+        kept("gain").alias("winnings_usd"),
+        ratio(kept("gain_seconds"), kept("gain")).alias("won_at"),
+        ratio(kept("late_gain"), kept("gain")).alias("lateness"),
+        ratio(kept("staked"), F.sum("spent")).alias("focus"),
+    )
     first_second = F.col("first_second")
     history_start = fills.agg(F.min(second)).scalar()
     known_to_be_new = 1 - _decay(first_second - history_start, FRESHNESS_HALF_LIFE)

@@ -186,6 +186,17 @@ def test_tag_model_rows_and_held_out_accuracy(spark, folder, has_signal):
         assert (test.predicted_tag == test.label).mean() >= 0.6
 
 
+def test_the_tag_model_keeps_its_accuracy_with_3_000_tags(spark):
+    markets = spark.range(24_000).selectExpr(
+        "concat(id % 3000, '-', id div 3000) as condition_id",
+        "concat('Will the ', translate(string(id % 3000), '0123456789', 'abcdefghij'), ' win?') as question",
+        "'The same small print.' as description",
+        "array(string(id % 3000)) as tags",
+    )
+    held_out = market_tag_model(markets).where("split = 'test'")
+    assert held_out.where("predicted_tag = label").count() == 12_000
+
+
 def test_win_probabilities_ignore_late_fills_listed_prices_and_test_labels(spark):
     def predict(hidden: bool) -> list[float]:
         fills, tokens = [], []
@@ -237,6 +248,8 @@ def test_a_fresh_wallet_with_a_large_late_win_scores_highest(spark):
         "insider": [(end - 600, "won", large)],
         "veteran": [(1, "lost", {}), (end - 601, "won", large)],
         "early": [(end - 20 * DAY, "won", large)],
+        "long after the end": [(end + 300 * DAY, "won", large)],
+        "sold at once": [(end - 650, "won", large)],
         "small": [(end - 602, "won", dict(usd=UNIT, shares=10 * UNIT))],
         "gambler": [(end - 603, "won", large), *((end - 700 - n, "lost", large) for n in range(30))],
         "loser": [(end - 604, "lost", large), (end - 605, "unknown", large), (end - 606, "won", dict(shares=0))],
@@ -246,6 +259,7 @@ def test_a_fresh_wallet_with_a_large_late_win_scores_highest(spark):
         for number, bets in enumerate(wallets.values())
         for second, outcome, size in bets
     ]
+    fills.append(sale(end - 649, list(wallets).index("sold at once"), house, token="won", **large))
     scored = unusual_wallets(
         frame(spark, FILLS, fills),
         frame(spark, TOKENS, [token("won", "m", winner=True), token("lost", "m")]),
@@ -254,5 +268,6 @@ def test_a_fresh_wallet_with_a_large_late_win_scores_highest(spark):
     by_address = dict(values(scored, "address", "score"))
     scores = {name: by_address[address(number)] for number, name in enumerate(wallets)}
 
-    assert scores.pop("insider") > 0.9 and scores.pop("loser") == by_address[address(house)] == 0
+    assert scores.pop("insider") > 0.9 and scores.pop("sold at once") == 0
+    assert scores.pop("loser") == by_address[address(house)] == 0
     assert all(0 < score < 0.4 for score in scores.values())

@@ -11,6 +11,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from fillhouse.operators import history as H
+from fillhouse.operators import reachability, similarity
 from fillhouse.operators.components import connected_components
 from fillhouse.operators.joins import MAX_BROADCAST_KEYS, tiled_join, without_stored
 from fillhouse.operators.pagerank import pagerank
@@ -144,6 +145,26 @@ def test_traced_moves_follow_chains_strictly_forward_in_time(spark, slices):
     assert values(traced_moves(table, "0", slices), *table.columns) == sorted(expected)
 
 
+@pytest.mark.parametrize("slices, most_passes", [(1, 1), (4, 3), (16, 4), (64, 5)])
+def test_passes_over_one_long_chain_grow_with_the_logarithm_of_the_slices(spark, monkeypatch, slices, most_passes):
+    steps = spark.range(20_000).selectExpr("'g' graph", "string(id) sender", "string(id + 1) receiver", "id time")
+    passes, pass_over = [], reachability._pass_over
+    monkeypatch.setattr(reachability, "_pass_over", lambda moves: passes.append(moves) or pass_over(moves))
+
+    assert traced_moves(materialize(steps), "0", slices).count() == 20_000
+    assert len(passes) <= most_passes
+
+
+def test_sets_from_a_small_pool_propose_few_pairs(spark, monkeypatch):
+    rng, joined = random.Random(7), []
+    rows = [(number, element) for number in range(2_000) for element in rng.sample(range(300), 12)]
+    monkeypatch.setattr(similarity, "tiled_join", lambda *sides: joined.append(tiled_join(*sides)) or joined[-1])
+    similar_sets(spark.createDataFrame(rows, "set_id int, element int"), 0.3, 10)
+
+    # Joining on single elements gives a million rows.
+    assert joined[0].where("small_set_id != large_set_id").count() < 125_000
+
+
 @pytest.mark.parametrize("threshold, min_size", [(0.3, 10), (0.75, 1)])
 def test_similar_sets_finds_exactly_the_similar_pairs(spark, threshold, min_size):
     rng = random.Random(6)

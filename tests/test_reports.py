@@ -2,12 +2,15 @@
 
 from itertools import pairwise
 
+import duckdb
 import pytest
 
 from fillhouse.analytics import prices, profit, queries
+from fillhouse.operators.joins import tiled_join
 from fillhouse.sources.store import read_tables
 from fillhouse.sources.tables import FILLS, TOKENS
 from fillhouse.specification import specification_sql
+from fillhouse.surveillance import copy_trading
 from fillhouse.surveillance.copy_trading import copy_trading_pairs
 from tests.compare import assert_same_rows, run_sql, values
 from tests.rows import MONDAY, UNIT, address, fill, frame, sale, token, write_folder
@@ -66,6 +69,27 @@ def test_a_minute_with_200_000_takers_is_not_paired_up(spark):
     assert values(copy_trading_pairs(fills)) == [(address(1), address(2), 3, 3)]
 
 
+def test_takers_who_each_join_three_crowds_are_not_paired_up(spark, monkeypatch):
+    crowds = spark.range(60_000).selectExpr(
+        "string(id % 3) as token_id",
+        "0Y as maker_side",
+        "string(id div 3) as taker",
+        f"{MONDAY} + 600 * pmod(hash(id), 100) + pmod(xxhash64(id), 60) as block_timestamp",
+    )
+    expected = duckdb.from_arrow(crowds.toArrow()).query(
+        "fills",
+        """SELECT a.taker, b.taker, 3, 3 FROM fills a JOIN fills b
+           ON a.token_id = b.token_id AND a.block_timestamp // 600 = b.block_timestamp // 600
+           WHERE b.block_timestamp > a.block_timestamp GROUP BY 1, 2 HAVING count(*) = 3""",
+    )
+    joined = []
+    monkeypatch.setattr(copy_trading, "tiled_join", lambda *sides: joined.append(tiled_join(*sides)) or joined[-1])
+
+    assert values(copy_trading_pairs(crowds)) == sorted(expected.fetchall()) != []
+    # Pairing everyone in just one of the three tokens gives four million rows.
+    assert sum(rows.count() for rows in joined) < 200_000
+
+
 def test_parameters_choose_the_token_and_the_address_in_any_case(spark, tmp_path):
     folder = write_folder(tmp_path, order_fills=[fill(1), fill(2), fill(3, token="7", maker=0xAB, taker=3)])
 
