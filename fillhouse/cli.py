@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from fillhouse.analytics import queries as analytics
 from fillhouse.analytics.health import store_stats
@@ -22,7 +22,7 @@ from fillhouse.session import build_session
 from fillhouse.sources.exchanges import MODES
 from fillhouse.sources.feeds import Feeds
 from fillhouse.sources.store import ConcurrentCommit, Store
-from fillhouse.sources.tables import FILLS, PARQUET_OPTIONS, TOKENS
+from fillhouse.sources.tables import CHECKPOINTS, FILLS, PARQUET_OPTIONS, TOKENS
 from fillhouse.streaming import ingest, rollups
 from fillhouse.surveillance import queries as surveillance
 
@@ -44,10 +44,13 @@ PREVIEWS = {
     "withdrawals": (previews.withdrawn_fills, FILLS),
     "conflicts": (previews.token_conflicts, TOKENS),
 }
-STREAMS = {
+FEED_STREAMS = {
     "logs": ingest.index_logs,
+    "chain": ingest.follow_chain,
     "markets": ingest.upsert_markets,
     "last-prices": ingest.update_last_prices,
+}
+FILL_STREAMS = {
     "trades": rollups.append_trades,
     "candles": rollups.update_candles,
     "daily-volume": rollups.update_daily_volume,
@@ -62,19 +65,21 @@ _ARGUMENTS = {
     "to_block": dict(type=int, help="stop before this block instead of behind the chain's head"),
     "max_blocks": dict(type=int, help="index at most this many blocks"),
     "commit_every": dict(type=int, help="commit after this many blocks, so that a stop loses less work"),
+    "flush_every": dict(type=int, help="without --commit-every, commit after this many fills; 0 commits once"),
     "reorg_buffer": dict(type=int, help="how many blocks to stay behind the chain's head"),
     "strict": dict(action="store_true", help="fail on a malformed log instead of skipping it"),
     "skip_markets": dict(action="store_true", help="leave the market listing out"),
     "backfill": dict(action="store_true", help="also look up traded tokens that the listing lacks"),
     "keep_known": dict(action="store_true", help="let no look-up erase a stored value"),
     "drop_unmatched": dict(action="store_true", help="leave out fills whose token is unknown"),
-    "refresh": dict(action="store_true", help="merge changes into the trades table instead of rebuilding it"),
+    "refresh": dict(action=argparse.BooleanOptionalAction, help="merge changes into the trades table, or rebuild it"),
+    "folder": dict(help="the folder of an export"),
     "out": dict(help="the folder to write to"),
     "limit": dict(type=int, help="how many rows to print"),
     "statement": dict(help="one Spark SQL statement"),
     "report": dict(choices=sorted(STORE_REPORTS | FEED_REPORTS), metavar="report", help="one of %(choices)s"),
     "subject": dict(choices=list(PREVIEWS)),
-    "stream": dict(choices=list(STREAMS)),
+    "stream": dict(choices=[*FEED_STREAMS, *FILL_STREAMS]),
     "token_id": dict(help="the token, for reports on one token"),
     "address": dict(help="the address, for reports on one address"),
     "every": dict(type=float, metavar="SECONDS", help="keep running, with this pause between catch-ups"),
@@ -95,9 +100,11 @@ class Commands:
         contracts="v2",
         from_block=0,
         max_blocks=None,
+        commit_every=None,
+        flush_every=indexing.FLUSH_EVERY,
         reorg_buffer=REORG_BUFFER,
         skip_markets=False,
-        refresh=False,
+        refresh=True,
     ):
         """Run the listing, chain, backfill and trades stages, and print statistics."""
         report = sync(
@@ -106,11 +113,13 @@ class Commands:
             contracts=contracts,
             from_block=from_block,
             max_blocks=max_blocks,
+            commit_every=commit_every,
+            flush_every=flush_every,
             reorg_buffer=reorg_buffer,
             skip_markets=skip_markets,
             refresh=refresh,
         )
-        _print_fields(report.stats.asDict())
+        self._print_stats(report.stats)
 
     def markets(self, *, backfill=False, keep_known=False):
         """Take the market listing into the store."""
@@ -126,6 +135,7 @@ class Commands:
         to_block=None,
         max_blocks=None,
         commit_every=None,
+        flush_every=indexing.FLUSH_EVERY,
         reorg_buffer=REORG_BUFFER,
         strict=False,
     ):
@@ -138,6 +148,7 @@ class Commands:
             to_block=to_block,
             max_blocks=max_blocks,
             commit_every=commit_every,
+            flush_every=flush_every,
             reorg_buffer=reorg_buffer,
             strict=strict,
         )
@@ -153,13 +164,17 @@ class Commands:
 
     def stats(self):
         """Print what the store holds."""
-        _print_fields(store_stats(self._open()).first().asDict())
+        self._print_stats(store_stats(self._open()).first())
 
     def export(self, *, out="data/export"):
         """Write markets, tokens, fills and trades as Parquet datasets."""
         for dataset in export.export_store(self._open(), out):
             print(f"{dataset.size_bytes:>18,} bytes  {dataset.path}")
 
+    def restore(self, folder):
+        """Start a new store from an export, instead of indexing all history again."""
+        self._print_stats(store_stats(export.restore_store(self._spark, folder, self._root)).first())
+
     def query(self, statement, *, limit=adhoc.DEFAULT_LIMIT):
         """Run one SQL statement over the store's tables and the live trades view."""
         _show(adhoc.run_sql(self._open(), statement, limit), limit)
@@ -174,9 +189,12 @@ class Commands:
         _show(function(self._spark, folder, **given), limit, out)
 
     def stream(self, stream, *, every=None):
-        """Bring a live table up to date with the files that have landed."""
+        """Bring a live table up to date with the files that have landed, or with the store's fills."""
         while True:
-            STREAMS[stream](self._open_or_create(), self._feeds)
+            if stream in FEED_STREAMS:
+                FEED_STREAMS[stream](self._open_or_create(), self._feeds)
+            else:
+                FILL_STREAMS[stream](self._open())
             if every is None:
                 return
             time.sleep(every)
@@ -205,9 +223,14 @@ class Commands:
             _show(rebuild(store, self._feeds).groupBy("reason").count().orderBy("reason"))
 
     def compact(self):
-        """Merge the small folders that frequent runs leave, and list the folders that are no longer read."""
+        """Merge the small files that frequent runs leave, and list the folders that are no longer read."""
         print(*compact_store(self._open()), sep="\n")
 
+    def _print_stats(self, stats: Row) -> None:
+        times = self._open().read(CHECKPOINTS).orderBy("stream").select("updated_at").collect()
+        lines = [f"{line}, updated {at:%Y-%m-%d %H:%M:%S} UTC" for line, (at,) in zip(stats.checkpoints, times)]
+        _print_fields(stats.asDict() | {"checkpoints": lines})
+
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="fillhouse", description="Index and analyse prediction-market fills.")

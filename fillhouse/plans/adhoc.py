@@ -3,26 +3,31 @@
 from pyspark.sql import DataFrame
 
 from fillhouse.sources.store import Store
-from fillhouse.sources.tables import DERIVED_TABLES, STORE_TABLES
+from fillhouse.sources.tables import DERIVED_TABLES, FILLS, MARKETS, STORE_TABLES, TOKENS, TRADES
 from fillhouse.streaming.views import live_views
-from fillhouse.trades import live_trades
+from fillhouse.trades import as_trades, with_context
 
 DEFAULT_LIMIT = 50
 
-# Summing decimals keeps the ranking independent of the order in which rows are added up.
 TOP_QUESTIONS = """
-    SELECT question, CAST(sum(CAST(usd_size AS DECIMAL(38, 6))) AS DOUBLE) AS volume
-    FROM trades
+    SELECT question, CAST(sum(usd_units) AS DOUBLE) / 1e6 AS volume
+    FROM exact_trades
     GROUP BY question
-    ORDER BY sum(CAST(usd_size AS DECIMAL(38, 6))) DESC, question NULLS LAST
+    ORDER BY sum(usd_units) DESC, question NULLS LAST
     LIMIT 10
 """
 
 
 def register_views(store: Store) -> None:
-    """Offer the store's tables, the `trades` view over them and the streams' tables to `spark.sql` by name."""
+    """Offer the store's tables, the `trades` view over them and the streams' tables to `spark.sql` by name.
+
+    `exact_trades` is `trades` with `usd_units` and `share_units`, whose sums lose no digit.
+    """
     stored = {table.name: store.read(table) for table in (*STORE_TABLES, *DERIVED_TABLES) if store.has(table)}
-    for name, rows in {**stored, **live_views(store), "trades": live_trades(store)}.items():
+    trades = as_trades(with_context(*map(store.read, (FILLS, TOKENS, MARKETS))))
+    exact = trades.select(*TRADES.columns, "usd_units", "share_units")
+    views = {**live_views(store), "trades": trades.select(TRADES.columns), "exact_trades": exact}
+    for name, rows in (stored | views).items():
         # The projection makes the view read-only; into a bare scan Spark would insert, bypassing commits.
         rows.select("*").createOrReplaceTempView(name)
 

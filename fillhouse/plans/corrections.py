@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from fillhouse.ingest.blocks import with_block_time
 from fillhouse.ingest.logs import REMOVED, decode_screened, first_deliveries, screen_logs, valid_logs
-from fillhouse.operators.rows import keep_last
+from fillhouse.operators.joins import narrow_to
+from fillhouse.operators.rows import keep_last, spanned_by
 from fillhouse.session import run_together
 from fillhouse.sources.feeds import Feeds
-from fillhouse.sources.scratch import materialize, release
-from fillhouse.sources.store import Store
+from fillhouse.sources.scratch import advance, materialize, release
+from fillhouse.sources.store import Store, Transaction
 from fillhouse.sources.tables import FILL_KEY, FILLS
 
 
@@ -52,13 +53,30 @@ def rollback_reorgs(store: Store, feeds: Feeds) -> None:
     A removal notice deletes the stored fill; a valid log inserts the fill or replaces it whole.
     """
     screened = screen_logs(feeds.logs.where(feeds.exchanges.is_listed()), feeds.exchanges)
-    is_valid, is_removal = F.col("reason").isNull(), F.col("reason") == REMOVED
-    changes = decode_screened(screened.where(is_valid | is_removal))
-    deciding = materialize(keep_last(changes, FILL_KEY, ["arrival_seq"]))
     with store.transaction() as transaction:
-        replacements = with_block_time(deciding.where(is_valid), feeds.blocks)
-        transaction.upsert(FILLS, replacements, also_delete=deciding.where(is_removal))
-    release(deciding)
+        apply_log_changes(transaction, decode_screened(screened), feeds.blocks)
+
+
+def apply_log_changes(transaction: Transaction, decoded: DataFrame, blocks: DataFrame) -> None:
+    """Make the stored fills agree with the last change of each among screened and `decoded` logs.
+
+    Only fills that differ are written, so changes that the store already has leave nothing to commit.
+    """
+    changes = decoded.where(F.col("reason").isNull() | (F.col("reason") == REMOVED))
+    deciding = materialize(keep_last(changes, FILL_KEY, ["arrival_seq"]))
+    fill, key = F.struct(*FILLS.columns), list(FILL_KEY)
+    stored = narrow_to(transaction.read(FILLS), deciding.select(key), deciding.count())
+    differing = advance(
+        deciding,
+        with_block_time(deciding, blocks.where(spanned_by(deciding, "block_number")))
+        .select(*key, F.when(F.col("reason").isNull(), fill).alias("new"))
+        .join(stored.select(*key, fill.alias("old")), key, "left")
+        .where("old is distinct from new"),
+    )
+    outdated = differing.where("old is not null").select("old.*")
+    transaction.delete(FILLS, outdated, within=spanned_by(outdated, "block_number"))
+    transaction.append(FILLS, differing.where("new is not null").select("new.*"))
+    release(differing)
 
 
 def repair_block_times(store: Store, blocks: DataFrame) -> DataFrame:

@@ -1,22 +1,25 @@
-"""Export the store as plain Parquet datasets that any tool can read."""
+"""Export the store as plain Parquet datasets that any tool can read, and start a new store from them."""
 
-import json
 import logging
-from dataclasses import asdict, dataclass, replace
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fillhouse.session import run_together
-from fillhouse.sources.files import Files, base_name
+from fillhouse.sources.files import Files, TemporaryFolder, base_name
 from fillhouse.sources.store import Store
-from fillhouse.sources.tables import FILLS, MARKETS, TOKENS, TRADES, Table
+from fillhouse.sources.tables import CHECKPOINTS, FILLS, MARKETS, STORE_TABLES, TOKENS, TRADES, Table
 from fillhouse.trades import live_trades
 
 log = logging.getLogger(__name__)
 
-_EDITION = "export-"
-_MANIFEST = "manifest/datasets.json"
+_STORED = (MARKETS, TOKENS, FILLS)
+_TRADES = replace(TRADES, name="trades")
+
+# Marks a folder as an export, and keeps the datasets that later exports replaced. Parquet readers skip it.
+_EARLIER = "_earlier"
 
 
 @dataclass(frozen=True)
@@ -27,39 +30,44 @@ class Dataset:
 
 
 def export_store(store: Store, out: str) -> list[Dataset]:
-    """Write markets, tokens, order_fills and trades as ZSTD Parquet, creating the folder `out`.
+    """Write markets, tokens, order_fills and trades as ZSTD Parquet to `out/<name>.parquet`, creating `out`.
 
-    The datasets go to a new edition, `out/export-<n>`, which replaces the earlier export at the moment
-    its manifest appears. A failed export therefore never harms the last good one, nor does a new one pull
-    files from under someone who is still copying them.
+    All four are written in full before they take the place of an earlier export, so a failed job leaves that one
+    as it was. The replaced datasets are not deleted but kept in `out/_earlier`, for their owner to dispose of.
+    Datasets that no export wrote are never replaced.
     """
-    files = Files(store.spark, out)
-    edition = f"{files.root}/{_EDITION}{max(_editions(files), default=0) + 1:06d}"
-
-    def write(table: Table, rows: DataFrame) -> Dataset:
-        path = f"{edition}/{table.name}.parquet"
-        Table(table.name, table.fields).write(rows, path)
-        return Dataset(table.name, path, files.size(path))
-
-    contents = {table: store.read(table) for table in (MARKETS, TOKENS, FILLS)}
-    contents[replace(TRADES, name="trades")] = live_trades(store)
-    datasets = run_together(store.spark, *(partial(write, table, rows) for table, rows in contents.items()))
-    files.publish_text(f"{edition}/{_MANIFEST}", json.dumps([asdict(d) for d in datasets], indent=1))
+    files, tables = Files(store.spark, out), (*_STORED, _TRADES)
+    earlier = f"{files.root}/{_EARLIER}"
+    present = [table for table in tables if files.exists(_path(files.root, table))]
+    if files.root == store.root or (present and not files.exists(earlier)):
+        raise ValueError(f"{out} is a store or holds datasets that are no export; choose another folder.")
+
+    draft = TemporaryFolder(store.spark, earlier, "draft")
+    contents = {table: store.read(table) for table in _STORED} | {_TRADES: live_trades(store)}
+    writes = (partial(Table(t.name, t.fields).write, rows, _path(draft.root, t)) for t, rows in contents.items())
+    run_together(store.spark, *writes)
+    numbers = [int(name) for name in map(base_name, files.children(earlier)) if name.isdecimal()]
+    for table in present:
+        files.move(_path(files.root, table), _path(f"{earlier}/{max(numbers, default=0) + 1:06d}", table))
+    for table in tables:
+        files.move(_path(draft.root, table), _path(files.root, table))
+    draft.remove()
+    datasets = current_export(store.spark, out)
     log.info("exported %s", datasets)
     return datasets
 
 
 def current_export(spark: SparkSession, out: str) -> list[Dataset]:
-    """The datasets of the newest complete export in `out`."""
+    """The four datasets in `out`, wherever that folder has been copied to."""
     files = Files(spark, out)
-    for _, edition in sorted(_editions(files).items(), reverse=True):
-        if files.exists(f"{edition}/{_MANIFEST}"):
-            return [Dataset(**dataset) for dataset in json.loads(files.read_text(f"{edition}/{_MANIFEST}"))]
-    raise FileNotFoundError(f"{out} holds no complete export.")
+    paths = {table.name: _path(files.root, table) for table in (*_STORED, _TRADES)}
+    if missing := [name for name, path in paths.items() if not files.exists(path)]:
+        raise FileNotFoundError(f"The export in {out} lacks {', '.join(missing)}.")
+    return [Dataset(name, path, files.size(path)) for name, path in paths.items()]
 
 
 def profile_export(spark: SparkSession, out: str) -> DataFrame:
-    """Rows, columns and null cells of each dataset of the current export, as a recipient reads them."""
+    """Rows, columns and null cells of each dataset of an export, as a recipient reads them."""
 
     def profile(dataset: Dataset) -> DataFrame:
         rows = spark.read.parquet(dataset.path)
@@ -74,7 +82,31 @@ def profile_export(spark: SparkSession, out: str) -> DataFrame:
     return reduce(DataFrame.union, map(profile, current_export(spark, out)))
 
 
-def _editions(files: Files) -> dict[int, str]:
-    named = {base_name(path): path for path in files.children(files.root)}
-    numbers = {name.removeprefix(_EDITION): path for name, path in named.items() if name.startswith(_EDITION)}
-    return {int(number): path for number, path in numbers.items() if number.isdecimal()}
+def restore_store(spark: SparkSession, export: str, root: str) -> Store:
+    """A new store at `root` with its own copy of an export's markets, tokens and fills, and no checkpoints.
+
+    An export with a missing table, wrong columns or a repeated key is refused before anything is written.
+    """
+    store = Store(spark, root)
+    if any(store.has(table) and store.paths(table) for table in STORE_TABLES):
+        raise ValueError(f"{root} already holds a store.")
+    checked = run_together(spark, *(partial(_checked_dataset, spark, export, table) for table in _STORED))
+    contents = {**dict(zip(_STORED, checked)), CHECKPOINTS: CHECKPOINTS.read(spark, [])}
+    with store.transaction() as transaction:
+        run_together(spark, *(partial(transaction.replace, table, rows) for table, rows in contents.items()))
+    return store
+
+
+def _checked_dataset(spark: SparkSession, export: str, table: Table) -> DataFrame:
+    if not Files(spark, export).exists(_path(export, table)):
+        raise FileNotFoundError(f"The export in {export} lacks {table.name}.")
+    rows = spark.read.option("mergeSchema", "true").parquet(_path(export, table))
+    if wrong := set(rows.dtypes) ^ set(table.fields.items()):
+        raise ValueError(f"{table.name} in {export} has wrong columns: {', '.join(sorted(dict(wrong)))}.")
+    if repeated := rows.groupBy(*table.key).count().where(F.col("count") > 1).first():
+        raise ValueError(f"{table.name} in {export} has a repeated key: {repeated[:-1]}.")
+    return rows
+
+
+def _path(folder: str, table: Table) -> str:
+    return f"{folder}/{table.name}.parquet"

@@ -3,26 +3,37 @@
 import logging
 import time
 from collections import Counter
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
+from itertools import pairwise
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from fillhouse.functions.clock import utc_now
+from fillhouse.functions.search import rank_in
 from fillhouse.ingest.blocks import REORG_BUFFER, head_block, with_block_time
-from fillhouse.ingest.logs import REMOVED, first_deliveries, log_keys, screen_logs, valid_logs
+from fillhouse.ingest.logs import REMOVED, log_keys, screen_logs, valid_logs
 from fillhouse.operators.joins import without_stored
+from fillhouse.operators.rows import keep_first
 from fillhouse.session import run_together
 from fillhouse.sources.exchanges import MODES, generations
 from fillhouse.sources.feeds import Feeds
-from fillhouse.sources.store import Store, Transaction
+from fillhouse.sources.scratch import materialize, release
+from fillhouse.sources.store import ConcurrentCommit, Store, Transaction
 from fillhouse.sources.tables import CHECKPOINTS, FILLS
 
 log = logging.getLogger(__name__)
 
+# How many decoded logs the command line and `sync` gather before they commit.
+FLUSH_EVERY = 50_000
+
+_BLOCKS_PER_BAND = 65_536
+
 
 class MalformedLogs(ValueError):
-    """A strict run met logs that it cannot decode, and wrote nothing."""
+    """A strict run met logs that it cannot decode, and wrote nothing of their stretch."""
 
 
 @dataclass(frozen=True)
@@ -44,6 +55,16 @@ class BlockRange:
         return [BlockRange(at, min(at + length, self.end)) for at in range(self.start, self.end, length)]
 
 
+@dataclass(frozen=True)
+class Stretch:
+    """Blocks that are committed together, with the fills that they add and the counts of their logs."""
+
+    blocks: BlockRange
+    fills: DataFrame
+    decoded: int
+    skipped: Counter[str]
+
+
 @dataclass(frozen=True)
 class IndexReport:
     """What a run did. `blocks` is None if it had no block range; `fills` are the rows it inserted."""
@@ -81,25 +102,35 @@ def index_chain(
     to_block: int | None = None,
     max_blocks: int | None = None,
     commit_every: int | None = None,
+    flush_every: int | None = None,
     reorg_buffer: int = REORG_BUFFER,
     strict: bool = False,
+    on_commit: Callable[[IndexReport], None] | None = None,
 ) -> IndexReport:
     """Insert the next range's new fills and move the checkpoint to its end, in one commit.
 
-    With `commit_every`, each stretch of that many blocks is a run of its own, so a stop loses only the
-    current one. Removed and malformed logs are skipped and counted; with `strict`, a malformed one fails
-    the run. See `next_range` for the other arguments.
+    So that a stop loses less, the range may be committed in stretches: of `commit_every` blocks, or else up to
+    each block that brings the uncommitted decoded logs to `flush_every`. `on_commit` is told of each. Removed
+    and malformed logs are skipped and counted; with `strict`, a malformed one fails its stretch. See
+    `next_range` for the other arguments.
     """
     blocks = next_range(store, feeds, contracts, from_block, to_block, max_blocks, reorg_buffer)
-    earlier_paths, reports = set(store.paths(FILLS)), []
-    for stretch in blocks.cut(commit_every) if blocks else []:
-        started = time.monotonic()
+    earlier_paths = expected_paths = store.paths(FILLS)
+    stretches = prepare_stretches(store, feeds, contracts, blocks, commit_every, flush_every) if blocks else []
+    reports, started = [], time.monotonic()
+    for stretch in stretches:
+        if strict and stretch.skipped.keys() - {REMOVED}:
+            raise MalformedLogs(f"{stretch.blocks} holds logs to skip: {dict(stretch.skipped)}")
         with store.transaction() as transaction:
-            reports.append(write_range(transaction, feeds, contracts, stretch, strict))
-        pace = (stretch.end - stretch.start) / (time.monotonic() - started)
+            if store.paths(FILLS) != expected_paths:
+                raise ConcurrentCommit(f"{FILLS.name} changed in {store.root} during the job.")
+            reports.append(write_stretch(transaction, contracts, stretch))
+        expected_paths, pace = store.paths(FILLS), (stretch.blocks.end - blocks.start) / (time.monotonic() - started)
         log.info("%s: %s at %.0f blocks/s", stream_name(contracts), reports[-1], pace)
+        if on_commit:
+            on_commit(reports[-1])
     return IndexReport(
-        FILLS.read(store.spark, [path for path in store.paths(FILLS) if path not in earlier_paths]),
+        FILLS.read(store.spark, sorted(set(expected_paths) - set(earlier_paths))),
         blocks,
         decoded=sum(report.decoded for report in reports),
         inserted=sum(report.inserted for report in reports),
@@ -143,22 +174,48 @@ def next_range(
     return BlockRange(start, end) if end > start else None
 
 
-def write_range(
-    transaction: Transaction, feeds: Feeds, contracts: str, blocks: BlockRange, strict: bool = False
-) -> IndexReport:
-    """Write a range's new fills and its checkpoint. Neither is visible until the transaction commits."""
-    logs = blocks.select(feeds.logs).where(feeds.exchanges.matches(contracts))
-    decoded, skipped = count_outcomes(screen_logs(logs, feeds.exchanges))
-    if strict and skipped.keys() - {REMOVED}:
-        raise MalformedLogs(f"Blocks {blocks.start} to {blocks.end} hold logs to skip: {dict(skipped)}")
-
-    candidates = first_deliveries(valid_logs(logs, feeds.exchanges))
-    unseen = without_stored(candidates, transaction.read(FILLS), log_keys(logs), decoded + skipped.total())
-    fills = transaction.append(FILLS, with_block_time(unseen, blocks.select(feeds.blocks)))
+def prepare_stretches(
+    store: Store,
+    feeds: Feeds,
+    contracts: str,
+    blocks: BlockRange,
+    commit_every: int | None = None,
+    flush_every: int | None = None,
+) -> Iterator[Stretch]:
+    """The stretches of a range, in order. However many there are, logs are decoded and the store is searched once.
+
+    A fill belongs to the first stretch that delivers it, and is taken from the log that arrived first there.
+    """
+    logs = matching_logs(feeds, contracts, blocks)
+    screened, ranges = screen_logs(logs, feeds.exchanges), blocks.cut(commit_every)
+    outcomes = _outcomes_by_range(screened, ranges)
+    if flush_every and not commit_every and outcomes[0][None] >= flush_every:
+        ranges = _cut_by_count(screened.where("reason is null"), blocks, flush_every)
+        outcomes = _outcomes_by_range(screened, ranges)
+
+    numbered = valid_logs(logs, feeds.exchanges).withColumn("stretch", _range_number(ranges))
+    candidates, count = keep_first(numbered, FILLS.key, ["stretch", "arrival_seq"]), sum(map(Counter.total, outcomes))
+    unseen = without_stored(candidates, store.read(FILLS), log_keys(logs), count)
+    fills = with_block_time(unseen, blocks.select(feeds.blocks))
+    if len(ranges) > 1:
+        fills = materialize(fills.hint("rebalance", "stretch"), folder_by="stretch")
+    for number, (own, counts) in enumerate(zip(ranges, outcomes)):
+        yield Stretch(own, fills.where(F.col("stretch") == number), counts.pop(None, 0), counts)
+    release(fills)
+
+
+def write_stretch(transaction: Transaction, contracts: str, stretch: Stretch) -> IndexReport:
+    """Write a stretch's new fills and its checkpoint. Neither is visible until the transaction commits."""
+    fills = transaction.append(FILLS, stretch.fills)
     # Counted on the written files: task metrics would count twice what is redone after losing an executor.
     inserted = fills.count()
-    _advance_checkpoint(transaction, stream_name(contracts), blocks.end, inserted)
-    return IndexReport(fills, blocks, decoded, inserted, skipped)
+    _advance_checkpoint(transaction, stream_name(contracts), stretch.blocks.end, inserted)
+    return IndexReport(fills, stretch.blocks, stretch.decoded, inserted, stretch.skipped)
+
+
+def matching_logs(feeds: Feeds, contracts: str, blocks: BlockRange) -> DataFrame:
+    """The logs that a run in this mode reads in these blocks."""
+    return blocks.select(feeds.logs).where(feeds.exchanges.matches(contracts))
 
 
 def count_outcomes(screened: DataFrame) -> tuple[int, Counter[str]]:
@@ -167,6 +224,40 @@ def count_outcomes(screened: DataFrame) -> tuple[int, Counter[str]]:
     return counts.pop(None, 0), counts
 
 
+def _outcomes_by_range(screened: DataFrame, ranges: list[BlockRange]) -> list[Counter]:
+    """For each range, its logs by the reason to skip them; None stands for those that can be decoded."""
+    outcomes = [Counter() for _ in ranges]
+    for number, reason, count in screened.groupBy(_range_number(ranges).alias("range"), "reason").count().collect():
+        outcomes[number][reason] = count
+    return outcomes
+
+
+def _range_number(ranges: list[BlockRange]) -> Column:
+    """Which of these consecutive ranges holds a row's block."""
+    if len(ranges) == 1:
+        return F.lit(0)
+    ends = F.from_json(F.lit(str([each.end for each in ranges])), "array<bigint>")
+    return rank_in(ends, len(ranges), F.col("block_number"))
+
+
+def _cut_by_count(logs: DataFrame, blocks: BlockRange, least: int) -> list[BlockRange]:
+    """Ranges that each end with the block that brings their logs to `least`; the last may have fewer.
+
+    Each cut depends on the one before, so counts per block are walked in order, one band of blocks at a time.
+    """
+    tallies = F.sort_array(F.collect_list(F.struct("block_number", "count"))).alias("tallies")
+    band = F.expr(f"block_number div {_BLOCKS_PER_BAND}").alias("band")
+    bands = logs.groupBy("block_number").count().groupBy(band).agg(tallies).orderBy("band")
+    cuts, needed = {blocks.start, blocks.end}, least
+    for numbers, counts in bands.select("tallies.block_number", "tallies.count").toLocalIterator():
+        totals = np.cumsum(counts)
+        while (place := np.searchsorted(totals, needed)) < len(totals):
+            cuts.add(numbers[place] + 1)
+            needed = totals[place] + least
+        needed -= totals[-1]
+    return [BlockRange(*ends) for ends in pairwise(sorted(cuts))]
+
+
 def _advance_checkpoint(transaction: Transaction, stream: str, next_block: int, inserted: int) -> None:
     checkpoints = transaction.read(CHECKPOINTS).coalesce(1)
     advanced = checkpoints.where(F.col("stream") == stream).agg(

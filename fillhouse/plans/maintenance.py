@@ -6,7 +6,7 @@ from fillhouse.streaming.views import STREAM_TABLES
 
 
 def compact_store(store: Store) -> list[str]:
-    """Merge each table's small folders, one commit per table. Returns the folders that are no longer read."""
+    """Merge each table's small files, one commit per table. Returns the folders that are no longer read."""
     for table in filter(store.has, (*STORE_TABLES, *DERIVED_TABLES, *STREAM_TABLES)):
         with store.transaction() as transaction:
             transaction.compact(table)

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fillhouse.functions.hexwords import prefixed_hex
 from fillhouse.ingest.blocks import header_time
 from fillhouse.ingest.entries import valid_tokens
 from fillhouse.ingest.listing import listing_entries
-from fillhouse.ingest.logs import REMOVED, decode_screened, screen_logs
+from fillhouse.ingest.logs import REMOVED, log_keys, screen_logs
 from fillhouse.ingest.lookups import lookup_entries
-from fillhouse.operators.joins import skew_join
+from fillhouse.operators.joins import narrow_to, skew_join
 from fillhouse.sources.feeds import Feeds
 from fillhouse.sources.scratch import materialize
 from fillhouse.sources.tables import FILL_KEY
@@ -41,14 +42,18 @@ def header_worklist(fills: DataFrame, feeds: Feeds) -> DataFrame:
 def withdrawn_fills(fills: DataFrame, feeds: Feeds) -> DataFrame:
     """Every fill that a reorganisation withdrew, where it came back if it did, and where the store has it.
 
-    `stale` is true if the store holds a fill that never came back, or holds it in another block.
+    `stale` is true if the store holds a fill that never came back, or holds it in another block. Logs and fills
+    are narrowed to the withdrawn keys before anything is shuffled.
     """
-    screened = screen_logs(feeds.logs.where(feeds.exchanges.is_listed()), feeds.exchanges)
+    listed = feeds.logs.where(feeds.exchanges.is_listed())
+    withdrawn = materialize(log_keys(listed.where("removed")).distinct())
+    logs, count = listed.withColumn("transaction_hash", prefixed_hex("transaction_hash")), withdrawn.count()
+    logs, fills = (narrow_to(rows, withdrawn, count) for rows in (logs, fills))
     removal_seq = F.when(F.col("reason") == REMOVED, F.col("arrival_seq"))
     delivery_seq = F.when(F.col("reason").isNull(), F.col("arrival_seq"))
     came_back = F.max(delivery_seq) > F.max(removal_seq)
     return (
-        decode_screened(screened)
+        screen_logs(logs, feeds.exchanges)
         .groupBy(*FILL_KEY)
         .agg(
             F.max_by("block_number", removal_seq).alias("withdrawn_block"),

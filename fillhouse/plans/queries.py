@@ -4,42 +4,83 @@ Each takes a session and a folder that holds a store and its landed feeds, runs
 working copy, and returns what the job left there. The folder itself stays unchanged.
 """
 
+from contextlib import suppress
 from dataclasses import asdict
 from functools import reduce
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fillhouse.analytics.health import store_stats
-from fillhouse.plans import adhoc, corrections, export, indexing, metadata, previews, quarantine, trade_table
+from fillhouse.ingest.logs import valid_logs
+from fillhouse.plans import (
+    adhoc,
+    corrections,
+    export,
+    indexing,
+    maintenance,
+    metadata,
+    previews,
+    quarantine,
+    trade_table,
+)
 from fillhouse.plans.sync import sync, take_in_feeds
 from fillhouse.sources.feeds import Feeds
+from fillhouse.sources.files import Files
 from fillhouse.sources.scratch import scratch_folder
 from fillhouse.sources.store import Store, Transaction, empty_store, working_copy
 from fillhouse.sources.tables import CHECKPOINTS, FILLS, MARKET_COLUMNS, MARKETS, TOKEN_COLUMNS, TOKENS, TRADES
+from fillhouse.trades import as_trades, with_context
+
+
+class _Stopped(Exception):
+    """Ends a run of a recovery drill."""
 
 
 def full_sync(spark: SparkSession, folder: str) -> DataFrame:
     """The trades table after all stages: listing, chain logs, backfill and trades."""
     store = working_copy(spark, folder)
-    sync(store, Feeds(spark, folder))
+    sync(store, Feeds(spark, folder), flush_every=None)
     return store.read(TRADES)
 
 
 def first_sync(spark: SparkSession, folder: str) -> DataFrame:
     """Statistics of a new store built from the feeds alone, for both contract generations."""
     store = empty_store(spark)
-    sync(store, Feeds(spark, folder), contracts="all")
+    sync(store, Feeds(spark, folder), contracts="all", flush_every=None)
     return store_stats(Store(spark, store.root))
 
 
 def sync_skip_markets(spark: SparkSession, folder: str) -> DataFrame:
     """Statistics after the routine top-up, which leaves the listing out."""
     store = working_copy(spark, folder)
-    sync(store, Feeds(spark, folder), skip_markets=True)
+    sync(store, Feeds(spark, folder), skip_markets=True, flush_every=None)
     return store_stats(store)
 
 
+def resume_sync(spark: SparkSession, folder: str) -> DataFrame:
+    """A recovery drill: a new store after a sync stopped at its first commit of fills, a resumed and an idle one."""
+    store, feeds = empty_store(spark), Feeds(spark, folder)
+    blocks = indexing.next_range(store, feeds, "all")
+    decoded = valid_logs(indexing.matching_logs(feeds, "all", blocks), feeds.exchanges).count() if blocks else 0
+
+    def stop(_: indexing.IndexReport) -> None:
+        raise _Stopped
+
+    seen = []
+    for number, options in enumerate([dict(on_commit=stop), {}, dict(skip_markets=True)], start=1):
+        if number == 1 and not blocks:
+            metadata.sync_listing(store, feeds.pages)
+        else:
+            with suppress(_Stopped):
+                sync(store, feeds, contracts="all", flush_every=max(ceil(decoded / 3), 1), **options)
+        store = Store(spark, store.root)
+        trades = store.read(TRADES).count() if store.has(TRADES) else None
+        seen.append(store_stats(store).select(F.lit(number).alias("run"), "*", *_counts(trades=trades)))
+    return reduce(DataFrame.union, seen)
+
+
 def build_trades(spark: SparkSession, folder: str) -> DataFrame:
     """The materialised trades table."""
     store = working_copy(spark, folder)
@@ -62,6 +103,40 @@ def refresh_trades(spark: SparkSession, folder: str) -> DataFrame:
     return trade_table.refresh_trades(store)
 
 
+def refresh_trades_after_reorg(spark: SparkSession, folder: str) -> DataFrame:
+    """The trades that the feed's removals and redeliveries insert, update or delete in an existing trades table."""
+    store = working_copy(spark, folder)
+    trade_table.build_trades(store)
+    corrections.rollback_reorgs(store, Feeds(spark, folder))
+    return trade_table.refresh_trades(store)
+
+
+def compact_store(spark: SparkSession, folder: str) -> DataFrame:
+    """All fills after compacting a store, with the number of their files before and after."""
+    store = working_copy(spark, folder)
+    before = len(store.read(FILLS).inputFiles())
+    maintenance.compact_store(store)
+    fills = Store(spark, store.root).read(FILLS)
+    return fills.select("*", *_counts(files_before=before, files_after=len(fills.inputFiles())))
+
+
+def restore_store(spark: SparkSession, folder: str) -> DataFrame:
+    """The trades of a store started from a handed-over export and then indexed, and whether each was `restored`."""
+    sent, received = (f"{scratch_folder(spark, label)}/export" for label in ("sent", "received"))
+    export.export_store(Store(spark, folder), sent)
+    # Handing the folder over by a rename keeps its bytes off this machine, and leaves nothing at the old path.
+    Files(spark, sent).move(sent, received)
+    store = export.restore_store(spark, received, scratch_folder(spark, "store"))
+    restored = store.paths(FILLS)
+    indexing.index_chain(store, Feeds(spark, folder))
+
+    store = Store(spark, store.root)
+    parts = {True: restored, False: [path for path in store.paths(FILLS) if path not in restored]}
+    fills = (FILLS.read(spark, paths).withColumn("restored", F.lit(flag)) for flag, paths in parts.items())
+    described = with_context(reduce(DataFrame.union, fills), store.read(TOKENS), store.read(MARKETS))
+    return as_trades(described).select(*TRADES.columns, "restored")
+
+
 def export_store(spark: SparkSession, folder: str) -> DataFrame:
     """Rows, columns and null cells of the four exported datasets, as read back."""
     out = scratch_folder(spark, "export")
@@ -110,7 +185,8 @@ def index_chain_restart(spark: SparkSession, folder: str) -> DataFrame:
 
     def stop_before_commit(store: Store) -> None:
         if blocks := indexing.next_range(store, feeds):
-            indexing.write_range(Transaction(store), feeds, "v2", blocks)
+            [stretch] = indexing.prepare_stretches(store, feeds, "v2", blocks)
+            indexing.write_stretch(Transaction(store), "v2", stretch)
 
     def finish(store: Store) -> None:
         indexing.index_chain(store, feeds)
@@ -124,6 +200,27 @@ def index_chain_restart(spark: SparkSession, folder: str) -> DataFrame:
     return reduce(DataFrame.union, seen)
 
 
+def index_chain_in_stretches(spark: SparkSession, folder: str) -> DataFrame:
+    """A recovery drill: each of six stretches as committed, where the first run fails before committing the third."""
+    root, feeds = working_copy(spark, folder).root, Feeds(spark, folder)
+    whole, rows = indexing.next_range(Store(spark, root), feeds), []
+    for run in (1, 2):
+        store = Store(spark, root)
+        if not (blocks := indexing.next_range(store, feeds)):
+            break
+        for stretch in indexing.prepare_stretches(store, feeds, "v2", blocks, ceil((whole.end - whole.start) / 6)):
+            transaction = Transaction(store)
+            report = indexing.write_stretch(transaction, "v2", stretch)
+            if run == 1 and len(rows) == 2:
+                break
+            transaction.commit()
+            saved = indexing.read_checkpoints(store)["v2"]
+            counts = report.decoded, report.skipped, report.inserted, store.read(FILLS).count()
+            rows.append((len(rows) + 1, run, stretch.blocks.start, *counts, saved.last_block, saved.rows_seen))
+    totals = ("from_block", "decoded", "skipped", "inserted", "fills", "last_block", "rows_seen")
+    return spark.createDataFrame(rows, "stretch int, run int, " + ", ".join(f"{name} bigint" for name in totals))
+
+
 def index_chain_cursors(spark: SparkSession, folder: str) -> DataFrame:
     """Totals and checkpoints of indexing v1, v2 and both generations in turn into one store."""
     store, feeds = working_copy(spark, folder), Feeds(spark, folder)
@@ -189,7 +286,7 @@ def sync_market_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def sync_markets_report(spark: SparkSession, folder: str) -> DataFrame:
     """The totals of taking in the listing."""
     report = metadata.sync_listing(working_copy(spark, folder), Feeds(spark, folder).pages)
-    return spark.range(1, numPartitions=1).select(_counts(**asdict(report)))
+    return spark.range(1, numPartitions=1).select(_counts(**asdict(report))).drop("unreadable")
 
 
 def backfill_markets(spark: SparkSession, folder: str) -> DataFrame:
@@ -216,7 +313,7 @@ def backfill_keep_known(spark: SparkSession, folder: str) -> DataFrame:
 def sync_markets_with_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """How many tokens the listing left unmatched, and how many of them the look-ups then resolved."""
     _, report = metadata.sync_metadata(working_copy(spark, folder), Feeds(spark, folder), backfill=True)
-    return spark.range(1, numPartitions=1).select(_counts(**asdict(report))).drop("invalid")
+    return spark.range(1, numPartitions=1).select(_counts(**asdict(report))).drop("invalid", "unreadable")
 
 
 def decode_rejects(spark: SparkSession, folder: str) -> DataFrame:
@@ -248,5 +345,5 @@ def _checkpoint(store: Store, mode: str) -> DataFrame:
     return own.coalesce(1).selectExpr("max(last_block) as last_block", "max(rows_seen) as rows_seen")
 
 
-def _counts(**counts: int) -> list[Column]:
+def _counts(**counts: int | None) -> list[Column]:
     return [F.lit(count).cast("bigint").alias(name) for name, count in counts.items()]

@@ -1,13 +1,14 @@
 """The whole indexer as one job."""
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Row
 
 from fillhouse.analytics.health import store_stats
 from fillhouse.ingest.blocks import REORG_BUFFER
-from fillhouse.plans.indexing import IndexReport, index_chain
+from fillhouse.plans.indexing import FLUSH_EVERY, IndexReport, index_chain
 from fillhouse.plans.metadata import BackfillReport, ListingReport, backfill_tokens, sync_listing
 from fillhouse.plans.trade_table import TradesReport, update_trades
 from fillhouse.session import run_together
@@ -33,19 +34,31 @@ def sync(
     contracts: str = "v2",
     from_block: int = 0,
     max_blocks: int | None = None,
+    commit_every: int | None = None,
+    flush_every: int | None = FLUSH_EVERY,
     reorg_buffer: int = REORG_BUFFER,
     skip_markets: bool = False,
-    refresh: bool = False,
+    refresh: bool = True,
+    on_commit: Callable[[IndexReport], None] | None = None,
 ) -> SyncReport:
-    """Take in the listing, index new fills, look up their unknown tokens, and rebuild the trades table.
+    """Take in the listing, index new fills, look up their unknown tokens, and update the trades table.
 
-    Each stage commits on its own and is idempotent, so a sync that stopped is simply run again. With
-    `refresh`, an existing trades table is updated instead of rebuilt, which suits frequent small syncs.
+    Each stage commits on its own and is idempotent, and fills are committed in stretches as in `index_chain`,
+    so a sync that stopped is simply run again. An existing trades table gets only what has changed, unless
+    `refresh` is off, which rebuilds it.
     """
-    chain_options = dict(
-        contracts=contracts, from_block=from_block, max_blocks=max_blocks, reorg_buffer=reorg_buffer
+    listing, chain, backfill = take_in_feeds(
+        store,
+        feeds,
+        skip_markets=skip_markets,
+        contracts=contracts,
+        from_block=from_block,
+        max_blocks=max_blocks,
+        commit_every=commit_every,
+        flush_every=flush_every,
+        reorg_buffer=reorg_buffer,
+        on_commit=on_commit,
     )
-    listing, chain, backfill = take_in_feeds(store, feeds, skip_markets=skip_markets, **chain_options)
     trades, stats = run_together(
         store.spark, lambda: update_trades(store, refresh=refresh), lambda: store_stats(store).first()
     )

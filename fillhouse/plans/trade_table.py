@@ -54,10 +54,9 @@ def refresh_trades(store: Store) -> DataFrame:
     if all(store.paths(table) == store.paths(earlier) for table, earlier in _BUILT_FROM.items()):
         return TRADES.read(store.spark, []).withColumn("change", F.lit(None).cast("string"))
 
-    now = set(store.paths(FILLS))
-    then = set(store.files.expand(store.paths(_BUILT_FROM[FILLS]), around=now))
-    changed = _changed_fills(store, dropped=then - now, written=now - then)
-    changes = materialize(changed.unionByName(_relabelled_fills(store, untouched=now & then)))
+    dropped, written = store.paths_since(FILLS, _BUILT_FROM[FILLS])
+    untouched = sorted(set(store.paths(FILLS)) - set(written))
+    changes = materialize(_changed_fills(store, dropped, written).unionByName(_relabelled_fills(store, untouched)))
     with store.transaction() as transaction:
         outdated = changes.where("change != 'inserted'")
         if not outdated.isEmpty():
@@ -83,11 +82,11 @@ def find_trades(
     return TRADES.read(store.spark, paths).where(wanted)
 
 
-def _changed_fills(store: Store, dropped: set[str], written: set[str]) -> DataFrame:
+def _changed_fills(store: Store, dropped: list[str], written: list[str]) -> DataFrame:
     """How the trades in fill files written since the build differ from those in files dropped since."""
 
-    def side(name: str, paths: set[str], tokens: Table, markets: Table) -> DataFrame:
-        rows = trades(FILLS.read(store.spark, sorted(paths)), store.read(tokens), store.read(markets))
+    def side(name: str, paths: list[str], tokens: Table, markets: Table) -> DataFrame:
+        rows = trades(FILLS.read(store.spark, paths), store.read(tokens), store.read(markets))
         wanted = _wanted(rows, store.get_property(_DROPS_UNMATCHED))
         return wanted.select(*FILL_KEY, F.struct(*TRADES.columns).alias(name))
 
@@ -102,7 +101,7 @@ def _changed_fills(store: Store, dropped: set[str], written: set[str]) -> DataFr
     )
 
 
-def _relabelled_fills(store: Store, untouched: set[str]) -> DataFrame:
+def _relabelled_fills(store: Store, untouched: list[str]) -> DataFrame:
     """The trades in untouched fill files whose token's context has changed. Tokens are compared, not fills."""
     now = token_context(store.read(TOKENS), store.read(MARKETS))
     then = token_context(store.read(_BUILT_FROM[TOKENS]), store.read(_BUILT_FROM[MARKETS]))
@@ -113,7 +112,7 @@ def _relabelled_fills(store: Store, untouched: set[str]) -> DataFrame:
     change = F.lit("updated")
     if store.get_property(_DROPS_UNMATCHED):
         change = F.when(shown_before.isNull(), "inserted").when(F.col("unmatched_market"), "deleted").otherwise(change)
-    fills = FILLS.read(store.spark, [] if changed_tokens.isEmpty() else sorted(untouched))
+    fills = FILLS.read(store.spark, [] if changed_tokens.isEmpty() else untouched)
     relabelled = skew_join(fills, changed_tokens, "token_id")
     return as_trades(relabelled).select(*TRADES.columns, change.alias("change"))
 

@@ -13,6 +13,8 @@ from fillhouse.sources.files import Files
 # How much of a file Spark gives one task by default.
 SPLIT_BYTES = 128 * 2**20
 
+BATCH_BYTES = 256 * 2**30
+
 
 @dataclass(frozen=True)
 class Feeds:
@@ -25,7 +27,7 @@ class Feeds:
     spark: SparkSession
     folder: str
     file_format: str = "parquet"
-    batch_bytes: int = 256 * 2**30
+    batch_bytes: int = BATCH_BYTES
 
     def read(self, table: tables.Table) -> DataFrame:
         reader = self.spark.read.format(self.file_format).schema(table.schema).option("mode", "FAILFAST")
@@ -34,11 +36,9 @@ class Feeds:
     def stream(self, table: tables.Table) -> DataFrame:
         if not Files(self.spark, self.folder).exists(self._path(table)):
             raise FileNotFoundError(f"Path does not exist: {self._path(table)}")
-        reader = self.spark.readStream.format(self.file_format).schema(table.schema)
-        # By default Spark skips files dated a week before the newest, which would lose copied-in history.
-        reader = reader.options(mode="FAILFAST", maxBytesPerTrigger=self.batch_bytes, maxFileAge="36500d")
         # As a pattern, the path may name a single file as well as a folder.
-        return reader.load(f"{self.folder}/{{{table.name}.{self.file_format}}}")
+        pattern = f"{self.folder}/{{{table.name}.{self.file_format}}}"
+        return file_stream(self.spark, table, pattern, self.file_format, self.batch_bytes)
 
     @property
     def logs(self) -> DataFrame:
@@ -75,3 +75,12 @@ class Feeds:
         bodies, cores = load(table), self.spark.sparkContext.defaultParallelism
         is_small = Files(self.spark, self.folder).size(self._path(table)) < cores * SPLIT_BYTES
         return bodies.repartition(cores, table.columns[0]) if is_small else bodies
+
+
+def file_stream(
+    spark: SparkSession, table: tables.Table, pattern: str, file_format: str, batch_bytes: int
+) -> DataFrame:
+    """The files that match `pattern` as a stream with the table's schema."""
+    reader = spark.readStream.format(file_format).schema(table.schema)
+    # By default Spark skips files dated a week before the newest, which would lose copied-in history.
+    return reader.options(mode="FAILFAST", maxBytesPerTrigger=batch_bytes, maxFileAge="36500d").load(pattern)

@@ -33,6 +33,12 @@ class Files:
     def size(self, path: str) -> int:
         return self._system.getContentSummary(self._path(path)).getLength()
 
+    def move(self, path: str, target: str) -> None:
+        """Give a file or folder a name that is not taken yet."""
+        self._system.mkdirs(self._path(parent(target)))
+        if self.exists(target) or not self._system.rename(self._path(path), self._path(target)):
+            raise OSError(f"Cannot move {path} to {target}.")
+
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))
         try:

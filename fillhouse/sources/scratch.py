@@ -31,15 +31,16 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return TemporaryFolder(spark, shared_folder(spark), label).root
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, folder_by: str | None = None) -> DataFrame:
     """Compute `rows` once and cut their lineage.
 
     A Parquet table is used because later steps then read only the columns they need, and Spark
-    knows its true size when it chooses between a broadcast and a shuffle.
+    knows its true size when it chooses between a broadcast and a shuffle. With `folder_by`, each value
+    of that column gets a folder of its own, and can be read without touching the others.
     """
     spark = rows.sparkSession
     folder = TemporaryFolder(spark, shared_folder(spark), "step")
-    rows.write.mode("append").options(**PARQUET_OPTIONS).parquet(folder.root)
+    rows.write.mode("append").partitionBy([folder_by] if folder_by else []).options(**PARQUET_OPTIONS).parquet(folder.root)
     table = spark.read.schema(rows.schema).parquet(folder.root)
     _folders[table] = folder
     return table

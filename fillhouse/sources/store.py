@@ -8,6 +8,7 @@ A folder of plain `<table>.parquet` datasets is a store without commits, and can
 """
 
 import json
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from copy import copy
@@ -17,15 +18,16 @@ from typing import Any, Self
 from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fillhouse.operators.joins import MAX_BROADCAST_KEYS
-from fillhouse.sources.files import Files, parent
+from fillhouse.operators.joins import MAX_BROADCAST_KEYS, narrow_to
+from fillhouse.sources.files import Files, base_name, parent
 from fillhouse.sources.scratch import scratch_folder
 from fillhouse.sources.tables import STORE_TABLES, Table
 
-SMALL_FOLDER_BYTES = 64 * 2**20
+# Compaction aims for files of this size, and leaves those alone that have half of it.
+COMPACT_FILE_BYTES = 128 * 2**20
 
 # Spark writes a file with only a schema when there are no rows; it is well below this size.
 _EMPTY_FOLDER_BYTES = 8_192
@@ -84,6 +86,12 @@ class Store:
     def read(self, table: Table) -> DataFrame:
         return table.read(self.spark, self.paths(table))
 
+    def paths_since(self, table: Table, snapshot: Table) -> tuple[list[str], list[str]]:
+        """The paths that `table` has lost and gained since it was kept as `snapshot`; all are new if it never was."""
+        now = set(self.paths(table))
+        then = set(self.files.expand(self.paths(snapshot), around=now)) if self.has(snapshot) else set()
+        return sorted(then - now), sorted(now - then)
+
     def get_property(self, name: str, default: Any = None) -> Any:
         """A small value that a job committed along with its rows."""
         return self._state["properties"].get(name, default)
@@ -170,23 +178,30 @@ class Transaction:
         self._tables[table.name] = self._write(table, rows)
         return self.read(table)
 
-    def upsert(self, table: Table, rows: DataFrame, also_delete: DataFrame | None = None) -> Upserted:
-        """Write `rows`, one per key, in place of the stored rows with their keys."""
+    def upsert(
+        self, table: Table, rows: DataFrame, also_delete: DataFrame | None = None, within: Column | None = None
+    ) -> Upserted:
+        """Write `rows`, one per key, in place of the stored rows with their keys. See `delete` for `within`."""
         paths = self._write(table, rows)
         written = table.read(self._spark, paths)
         keys = written.select(*table.key)
         if also_delete is not None:
             keys = keys.union(also_delete.select(*table.key))
-        replaced = self.delete(table, keys)
+        replaced = self.delete(table, keys, within) if paths or also_delete is not None else 0
         self._swap(table, [], paths)
         return Upserted(written, replaced)
 
-    def delete(self, table: Table, keys: DataFrame) -> int:
-        """Drop the rows with these keys and count them. Only files that hold one are written anew."""
+    def delete(self, table: Table, keys: DataFrame, within: Column | None = None) -> int:
+        """Drop the rows with these keys and count them. Only files that hold one are written anew.
+
+        `within` is a condition that all those rows are known to meet, by which the search skips files.
+        """
         if not self._paths(table):
             return 0
-        key = list(table.key)
-        located = self.read(table).select(*key, F.col("_metadata.file_path").alias("file"))
+        key, searched = list(table.key), self.read(table).where(F.lit(True) if within is None else within)
+        located = searched.select(*key, F.col("_metadata.file_path").alias("file"))
+        if len(located.inputFiles()) > 1:
+            located = narrow_to(located, keys.select(key), keys.count())
         hits = located.join(keys, key, "left_semi").persist()
         try:
             per_file = {unquote(file): count for file, count in hits.groupBy("file").count().collect()}
@@ -201,10 +216,19 @@ class Transaction:
         return sum(per_file.values())
 
     def compact(self, table: Table) -> None:
-        """Write the table's small folders anew as one."""
-        small = [path for path in self._paths(table) if self._files.size(path) < SMALL_FOLDER_BYTES]
-        if len(small) > 1:
-            self._swap(table, small, self._write(table, table.read(self._spark, small).hint("rebalance")))
+        """Merge the table's small files into as few as their size allows, if that makes them fewer."""
+        groups = defaultdict(list)
+        for path in self._paths(table):
+            files, size = self._files.children(path), self._files.size(path)
+            if 2 * size < len(files) * COMPACT_FILE_BYTES:
+                groups[base_name(parent(files[0])) if table.folder_by else None].append((path, len(files), size))
+        for small in groups.values():
+            paths, counts, sizes = zip(*small)
+            if (wanted := 1 + sum(sizes) // COMPACT_FILE_BYTES) < sum(counts):
+                rows = table.read(self._spark, paths)
+                order = [F.expr(table.cluster_by), *table.sort_by, *table.key] if table.cluster_by else []
+                merged = rows.repartitionByRange(wanted, *order) if order else rows.repartition(wanted)
+                self._swap(table, paths, self._write(table, merged, is_clustered=True))
 
     def snapshot(self, table: Table, alias: Table) -> None:
         """Keep the present content of `table` readable as `alias`, without copying any file."""

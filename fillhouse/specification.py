@@ -2,9 +2,10 @@
 
 Each package keeps its statements in `sql/<name>.sql`. They are written to be obviously right, not fast, and
 expect the store's tables and the feeds as views. A line `-- uses: a, b` lets a statement read others as
-tables.
+tables. `{{a}}` stands for the whole text of another statement, which then reads the tables in scope there.
 """
 
+import re
 from pathlib import Path
 
 _USES = "-- uses:"
@@ -20,6 +21,7 @@ def specification_sql(name: str) -> str:
             if line.startswith(_USES):
                 for used in line.removeprefix(_USES).replace(",", " ").split():
                     add(used)
+        text = re.sub(r"\{\{(\w+)\}\}", lambda match: specification_sql(match[1]), text)
         parts.setdefault(part, f"{part} AS (\n{text}\n)")
 
     add(name)

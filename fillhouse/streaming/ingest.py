@@ -1,6 +1,7 @@
 """Streams from the landed feeds into the store. Each call takes in what has landed since the last."""
 
 import logging
+from collections import Counter
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -8,18 +9,20 @@ from pyspark.sql import functions as F
 
 from fillhouse.functions.amounts import whole_units
 from fillhouse.ingest.blocks import with_block_time
-from fillhouse.ingest.entries import latest_markets, latest_tokens, rejected_entries
+from fillhouse.ingest.entries import latest_markets, latest_tokens, rejected_entries, unreadable_bodies
 from fillhouse.ingest.listing import listing_entries
-from fillhouse.ingest.logs import decode_screened, first_deliveries, screen_logs, valid_logs
+from fillhouse.ingest.logs import REMOVED, decode_screened, first_deliveries, screen_logs, valid_logs
 from fillhouse.operators.joins import without_stored
+from fillhouse.plans.corrections import apply_log_changes
 from fillhouse.plans.indexing import IndexReport, count_outcomes
 from fillhouse.plans.metadata import upsert_stamped
 from fillhouse.session import run_together
 from fillhouse.sources.feeds import Feeds
 from fillhouse.sources.scratch import materialize, release
 from fillhouse.sources.store import Store, Transaction
-from fillhouse.sources.tables import FILL_KEY, FILLS, LISTING_QUARANTINE, MARKETS, RAW_LOGS, TOKENS, Table
+from fillhouse.sources.tables import FILLS, LISTING_QUARANTINE, MARKETS, RAW_LOGS, TOKENS, UNREADABLE_PAGES, Table
 from fillhouse.streaming.live import CatchUp, Summary
+from fillhouse.streaming.rollups import update_candles
 from fillhouse.streaming.views import LAST_PRICES, ORIGINS, last_prices
 from fillhouse.trades import priced
 
@@ -40,13 +43,30 @@ def index_logs(store: Store, feeds: Feeds) -> IndexReport:
     )
     headers = feeds.blocks.where(F.col("block_number").between(F.lit(low), F.lit(high)))
     with run.merging() as transaction:
-        unseen = without_stored(first_deliveries(valid), transaction.read(FILLS), valid.select(*FILL_KEY), decoded)
+        unseen = without_stored(first_deliveries(valid), transaction.read(FILLS), valid.select(*FILLS.key), decoded)
         fills = transaction.append(FILLS, with_block_time(unseen, headers))
     report = IndexReport(fills, None, decoded, fills.count(), skipped)
     log.info("%s", report)
     return report
 
 
+def follow_chain(store: Store, feeds: Feeds) -> Counter[str]:
+    """Apply landed logs to the store as changes, then bring the hourly candles up to date with it.
+
+    Per fill, the change that arrived last decides: a valid log inserts or replaces it, and a removal notice
+    deletes it. Candles see only committed fills. Returns the number of skipped logs by reason.
+    """
+    run, exchanges = CatchUp(store, "follow_chain"), feeds.exchanges
+    decoded = run.journal(decode_screened(screen_logs(feeds.stream(RAW_LOGS).where(exchanges.is_listed()), exchanges)))
+    _, skipped = count_outcomes(decoded.where(F.col("reason") != REMOVED))
+    with run.merging() as transaction:
+        apply_log_changes(transaction, decoded, feeds.blocks)
+    update_candles(store)
+    if skipped:
+        log.warning("skipped malformed logs: %s", dict(skipped))
+    return skipped
+
+
 def update_last_prices(store: Store, feeds: Feeds) -> DataFrame:
     """Keep each token's latest price by place on the chain, straight from the logs. Returns the board."""
     run, exchanges = CatchUp(store, LAST_PRICES.name), feeds.exchanges
@@ -55,7 +75,7 @@ def update_last_prices(store: Store, feeds: Feeds) -> DataFrame:
 
     decoded = valid_logs(feeds.stream(RAW_LOGS).where(exchanges.is_listed()), exchanges)
     quotes = priced(decoded).withColumn("shares", whole_units("share_units")).select(*quote)
-    changes = run.journal(run.summarise(quotes, summary))
+    changes = run.journal(quotes)
     with run.merging() as transaction:
         latest = summary.updated(transaction.read(LAST_PRICES).select(*quote), changes)
         transaction.upsert(LAST_PRICES, latest.select("token_id", "latest.*"))
@@ -70,14 +90,15 @@ def upsert_markets(store: Store, feeds: Feeds) -> int:
     run = CatchUp(store, "market_upserts")
     entries = run.journal(listing_entries(feeds.page_stream))
     with run.merging() as transaction:
-        invalid, _, _ = run_together(
+        invalid, unreadable, _, _ = run_together(
             store.spark,
             lambda: transaction.upsert(LISTING_QUARANTINE, rejected_entries(entries)).rows.count(),
+            lambda: transaction.upsert(UNREADABLE_PAGES, unreadable_bodies(entries)).rows.count(),
             lambda: _upsert_newer(transaction, MARKETS, latest_markets(entries)),
             lambda: _upsert_newer(transaction, TOKENS, latest_tokens(entries)),
         )
-    if invalid:
-        log.warning("quarantined %d invalid listing entries", invalid)
+    if invalid or unreadable:
+        log.warning("quarantined %d invalid listing entries and %d unreadable pages", invalid, unreadable)
     return invalid
 
 

@@ -1,12 +1,11 @@
-"""Keeping tables of the store current with a stream, exactly once.
+"""Keeping tables of the store current with a landed feed, exactly once.
 
 A catch-up has two halves. A streaming query takes the files that have landed since its last run, and
 appends the changes they imply to a journal, under the number of this run. A transaction then merges the
 journal's new runs into the tables and records that number. Spark's checkpoint makes the first half happen
 once and the store's commit the second, so a job may be stopped anywhere and simply started again.
 
-The tables themselves are the long-term state. No row is ever too late for them, while the query's own
-state holds a single micro-batch.
+The tables themselves are the long-term state. There is no watermark, so no row is ever too late.
 """
 
 import logging
@@ -20,29 +19,33 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from fillhouse.sources.store import Store, Transaction
-from fillhouse.sources.tables import PARQUET_OPTIONS, Table
+from fillhouse.sources.tables import PARQUET_OPTIONS
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class Summary:
-    """Columns that can be aggregated by `key` in any number of steps, each with its `merge` function."""
+    """Columns that can be aggregated by `key` in any number of steps, each with its `merge` function.
+
+    Only rows `where` a condition holds take part.
+    """
 
     key: tuple[str, ...]
     merge: Mapping[str, Callable[[str], Column]]
+    where: str = "true"
 
-    def of(self, rows: DataFrame, *more_keys: str) -> DataFrame:
-        return rows.groupBy(*more_keys, *self.key).agg(*(f(name).alias(name) for name, f in self.merge.items()))
+    @property
+    def columns(self) -> list[str]:
+        return [*self.key, *self.merge]
 
-    def merge_into(self, transaction: Transaction, table: Table, changes: DataFrame) -> DataFrame:
-        """Combine `changes` with the stored rows of their keys, upsert the results and return them."""
-        return transaction.upsert(table, self.updated(transaction.read(table), changes)).rows
+    def of(self, rows: DataFrame) -> DataFrame:
+        return rows.where(self.where).groupBy(*self.key).agg(*(f(name).alias(name) for name, f in self.merge.items()))
 
     def updated(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
         """The new summaries of the keys that `changes` touches."""
-        touched = stored.join(changes, list(self.key), "left_semi").select(*self.key, *self.merge)
-        return self.of(touched.unionByName(changes))
+        touched = stored.join(changes.select(*self.key).distinct(), list(self.key), "left_semi")
+        return self.of(touched.select(self.columns).union(changes.select(self.columns)))
 
 
 class CatchUp:
@@ -50,7 +53,7 @@ class CatchUp:
 
     def __init__(self, store: Store, name: str):
         self.store, self.name = store, name
-        self.folder = stream_folder(store, name)
+        self.folder = f"{store.root}/streams/{name}"
         self._started, self._merged = f"stream.{name}.started", f"stream.{name}.merged"
         self.number = store.get_property(self._started, 0) + 1
         self._last_merged = store.get_property(self._merged, 0)
@@ -59,18 +62,6 @@ class CatchUp:
         with store.transaction() as transaction:
             transaction.properties[self._started] = self.number
 
-    def summarise(self, stream: DataFrame, summary: Summary) -> DataFrame:
-        """Aggregate each micro-batch, so that a key gets one journal row however many rows it has.
-
-        The watermark is on the batch's own time, never on event time, and so closes every batch as soon
-        as it is done. Each run sets that clock a day further ahead than the one before, so that it cannot
-        fall behind the watermark when the job moves to another machine.
-        """
-        batch_time = F.current_timestamp() + F.make_dt_interval(F.lit(self.number))
-        stream = stream.unionByName(self._restart_signals(), allowMissingColumns=True)
-        stamped = stream.withColumn("batch_time", batch_time).withWatermark("batch_time", "0 seconds")
-        return summary.of(stamped, "batch_time").drop("batch_time")
-
     def journal(self, changes: DataFrame) -> DataFrame:
         """Run the stream `changes` over what has landed. Returns all its rows that are not merged yet."""
         numbered = changes.withColumn("run", F.lit(self.number))
@@ -89,20 +80,6 @@ class CatchUp:
             yield transaction
             transaction.properties[self._merged] = self.number
 
-    def _restart_signals(self) -> DataFrame:
-        """A source without rows that has a new file whenever the run before did not finish.
-
-        That run may have left its last batch in the query's state. A restarted query emits it with the
-        next batch, but starts none unless some source has a new file.
-        """
-        if self._last_merged != self.number - 1:
-            self.store.files.publish_text(f"{self.folder}/restarts/{self.number}/signal", "")
-        return self.store.spark.readStream.text(f"{self.folder}/restarts/*/signal").select()
-
-
-def stream_folder(store: Store, name: str) -> str:
-    return f"{store.root}/streams/{name}"
-
 
 def run_until_current(writer: DataStreamWriter, folder: str) -> None:
     """Append a stream to the Parquet table `folder/rows` until it has taken every file that has landed."""
@@ -112,9 +89,4 @@ def run_until_current(writer: DataStreamWriter, folder: str) -> None:
         query.awaitTermination()
     finally:
         query.stop()
-    batches = query.recentProgress
-    if any(state.numRowsDroppedByWatermark for batch in batches for state in batch.stateOperators):
-        raise RuntimeError(f"The system clock was set back while {folder} ran; its tables must be rebuilt.")
-    if batches and any(state.numRowsTotal > 0 for state in batches[-1].stateOperators):
-        raise RuntimeError(f"{folder} still holds its last batch; micro-batches without data must be enabled.")
-    log.info("%s took %d rows", folder, sum(batch.numInputRows for batch in batches))
+    log.info("%s took %d rows", folder, sum(batch.numInputRows for batch in query.recentProgress))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fillhouse.sources.feeds import Feeds
 from fillhouse.sources.store import empty_store, working_copy
 from fillhouse.sources.tables import MARKET_COLUMNS, MARKETS
-from fillhouse.streaming import ingest, rollups
+from fillhouse.streaming import ingest, rollups, views
 
 
 def stream_index_logs(spark: SparkSession, folder: str) -> DataFrame:
@@ -17,6 +17,13 @@ def stream_index_logs(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.index_logs(working_copy(spark, folder), Feeds(spark, folder)).fills
 
 
+def stream_logs_to_candles(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly candles over the stored fills after the log stream has inserted, moved and withdrawn some."""
+    store = working_copy(spark, folder)
+    ingest.follow_chain(store, Feeds(spark, folder))
+    return views.hourly_candles(store)
+
+
 def stream_last_prices(spark: SparkSession, folder: str) -> DataFrame:
     """The latest price of every token in the log stream."""
     return ingest.update_last_prices(empty_store(spark), Feeds(spark, folder))
@@ -31,24 +38,24 @@ def stream_market_upserts(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_trades(spark: SparkSession, folder: str) -> DataFrame:
     """The live trades table after the stream of fills."""
-    return rollups.append_trades(working_copy(spark, folder), Feeds(spark, folder))
+    return rollups.append_trades(working_copy(spark, folder))
 
 
 def stream_hourly_ohlc(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly candles per token after the stream of fills."""
-    return rollups.update_candles(empty_store(spark), Feeds(spark, folder))
+    return rollups.update_candles(working_copy(spark, folder))
 
 
 def stream_daily_volume(spark: SparkSession, folder: str) -> DataFrame:
     """Fills, dollars and traded tokens per day after the stream of fills."""
-    return rollups.update_daily_volume(empty_store(spark), Feeds(spark, folder))
+    return rollups.update_daily_volume(working_copy(spark, folder))
 
 
 def stream_positions(spark: SparkSession, folder: str) -> DataFrame:
     """Net positions per address and token after the stream of fills."""
-    return rollups.update_positions(empty_store(spark), Feeds(spark, folder))
+    return rollups.update_positions(working_copy(spark, folder))
 
 
 def stream_trader_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Takers' trading sessions after the stream of fills."""
-    return rollups.update_sessions(empty_store(spark), Feeds(spark, folder))
+    return rollups.update_sessions(working_copy(spark, folder))

@@ -1,6 +1,7 @@
-"""Tables kept current from a stream of fills, which may arrive in any order and however late.
+"""Tables kept current with the store's fills, which may arrive in any order, however late, and be taken back.
 
-Each call takes in the `order_fills` files that have landed since the last, and returns the whole table.
+Each call catches up with the commits since the last, and returns the whole table. Arriving fills are merged into
+the rows that they touch. A row that a withdrawn fill was part of is worked out again from the stored fills.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -9,97 +10,152 @@ from pyspark.sql import functions as F
 from fillhouse.analytics.positions import POSITION
 from fillhouse.analytics.volume import total_days
 from fillhouse.functions.clock import DAY, HOUR, period_start
-from fillhouse.operators.joins import skew_join
+from fillhouse.operators.joins import narrow_to, skew_join
+from fillhouse.operators.rows import spanned_by
 from fillhouse.session import run_together
-from fillhouse.sources.feeds import Feeds
+from fillhouse.sources.scratch import materialize, release
 from fillhouse.sources.store import Store
-from fillhouse.sources.tables import FILLS, FOLDER_COLUMN, MARKETS, TOKENS, TRADES
+from fillhouse.sources.tables import FILLS, MARKETS, TOKENS, Table
 from fillhouse.streaming import views
-from fillhouse.streaming.live import CatchUp, Summary, run_until_current, stream_folder
+from fillhouse.streaming.following import FillChanges, follow_fills
+from fillhouse.streaming.live import Summary
 from fillhouse.streaming.views import CANDLES, DAILY_VOLUME, POSITIONS, SESSIONS, TOKEN_DAYS
-from fillhouse.trades import CHAIN_ORDER, legs, priced, timed, trades, with_terms
+from fillhouse.trades import CHAIN_ORDER, legs, timed, trades, with_terms
 
 # A longer pause than this ends a taker's session.
 SESSION_GAP_SECONDS = 1_800
 
 
-def append_trades(store: Store, feeds: Feeds) -> DataFrame:
+def append_trades(store: Store) -> DataFrame:
     """Append each arriving fill to a live trades table, with the metadata that the store has now."""
-    enriched = trades(feeds.stream(FILLS), store.read(TOKENS), store.read(MARKETS))
-    filed = enriched.withColumn(FOLDER_COLUMN, F.expr(TRADES.folder_by))
-    run_until_current(filed.writeStream.partitionBy(FOLDER_COLUMN), stream_folder(store, views.STREAMED_TRADES))
+
+    def enrich(fills: DataFrame) -> DataFrame:
+        return trades(fills, store.read(TOKENS), store.read(MARKETS))
+
+    with follow_fills(store, views.STREAMED_TRADES.name, enrich) as changes:
+        _mirror(changes, views.STREAMED_TRADES, changes.arrived)
     return views.streamed_trades(store)
 
 
-def update_candles(store: Store, feeds: Feeds) -> DataFrame:
+def update_candles(store: Store) -> DataFrame:
     """Hourly candles per token. Fills without a time are set aside, see `views.untimed_fills`."""
-    run, fills = CatchUp(store, CANDLES.name), feeds.stream(FILLS)
     summary = Summary(
         CANDLES.key,
         dict(first_tick=F.min, last_tick=F.max, high=F.max, low=F.min, share_units=F.sum, usd_units=F.sum),
+        where="hour_start is not null and share_units > 0",
     )
-    tick, price = F.struct(*CHAIN_ORDER, "price"), F.col("price")
-    ticks = priced(timed(fills)).withColumns(
-        dict(hour_start=period_start(HOUR), first_tick=tick, last_tick=tick, high=price, low=price)
-    )
-    untimed = fills.where("block_timestamp is null").writeStream
-    changes, _ = run_together(
-        store.spark,
-        lambda: run.journal(run.summarise(ticks, summary)),
-        lambda: run_until_current(untimed, stream_folder(store, views.UNTIMED_FILLS)),
-    )
-    with run.merging() as transaction:
-        summary.merge_into(transaction, CANDLES, changes)
+
+    def ticks(fills: DataFrame) -> DataFrame:
+        tick, price = F.struct(*CHAIN_ORDER, "price"), F.col("price")
+        parts = dict(hour_start=period_start(HOUR), first_tick=tick, last_tick=tick, high=price, low=price)
+        untimed = F.when(F.isnull("block_timestamp"), F.struct(*FILLS.columns)).alias("untimed")
+        return with_terms(fills).withColumns(parts).select(*summary.columns, untimed)
+
+    with follow_fills(store, CANDLES.name, ticks) as changes:
+        set_aside = changes.arrived.where("untimed is not null").select("untimed.*")
+        run_together(
+            store.spark,
+            lambda: _merge(changes, CANDLES, summary, "hour_start", HOUR),
+            lambda: _mirror(changes, views.UNTIMED_FILLS, set_aside),
+        )
     return views.hourly_candles(store)
 
 
-def update_daily_volume(store: Store, feeds: Feeds) -> DataFrame:
+def update_daily_volume(store: Store) -> DataFrame:
     """Fills, dollars and traded tokens per day. A row per day and token keeps the token count exact."""
-    run = CatchUp(store, DAILY_VOLUME.name)
     summary = Summary(TOKEN_DAYS.key, dict(fills=F.sum, usd_units=F.sum))
-    fills = with_terms(timed(feeds.stream(FILLS))).withColumns(dict(day_start=period_start(DAY), fills=F.lit(1)))
-    changes = run.journal(run.summarise(fills, summary))
-    with run.merging() as transaction:
-        changed_days = summary.merge_into(transaction, TOKEN_DAYS, changes).select("day_start").distinct()
-        their_tokens = skew_join(transaction.read(TOKEN_DAYS), changed_days, "day_start", "left_semi")
-        transaction.upsert(DAILY_VOLUME, total_days(their_tokens))
+
+    def token_days(fills: DataFrame) -> DataFrame:
+        parts = dict(day_start=period_start(DAY), fills=F.lit(1))
+        return with_terms(timed(fills)).withColumns(parts).select(summary.columns)
+
+    with follow_fills(store, DAILY_VOLUME.name, token_days) as changes:
+        _merge(changes, TOKEN_DAYS, summary, "day_start", DAY)
+        touched = changes.arrived if changes.withdrawn is None else changes.arrived.union(token_days(changes.withdrawn))
+        in_span = changes.transaction.read(TOKEN_DAYS).where(spanned_by(touched, "day_start"))
+        their_tokens = skew_join(in_span, touched.select("day_start").distinct(), "day_start", "left_semi")
+        emptied = None if changes.withdrawn is None else total_days(token_days(changes.withdrawn))
+        changes.transaction.upsert(DAILY_VOLUME, total_days(their_tokens), also_delete=emptied)
     return views.daily_volume(store)
 
 
-def update_positions(store: Store, feeds: Feeds) -> DataFrame:
+def update_positions(store: Store) -> DataFrame:
     """Every address's net shares and dollars per token."""
-    run = CatchUp(store, POSITIONS.name)
     summary = Summary(POSITION, dict(legs=F.sum, signed_share_units=F.sum, signed_usd_units=F.sum, last_block=F.max))
-    moves = legs(with_terms(feeds.stream(FILLS))).withColumns(dict(legs=F.lit(1), last_block=F.col("block_number")))
-    changes = run.journal(run.summarise(moves, summary))
-    with run.merging() as transaction:
-        summary.merge_into(transaction, POSITIONS, changes)
+
+    def moves(fills: DataFrame) -> DataFrame:
+        parts = dict(legs=F.lit(1), last_block=F.col("block_number"))
+        return legs(with_terms(fills)).withColumns(parts).select(summary.columns)
+
+    with follow_fills(store, POSITIONS.name, moves) as changes:
+        _merge(changes, POSITIONS, summary, "token_id")
     return views.positions(store)
 
 
-def update_sessions(store: Store, feeds: Feeds) -> DataFrame:
-    """Each taker's trading sessions. A late fill may extend a session, or join two into one.
+def update_sessions(store: Store) -> DataFrame:
+    """Each taker's trading sessions. A late fill may extend a session or join two, and a withdrawn one part them.
 
     A taker's fills in one period as long as the gap always share a session, so they are summarised first.
     However busy a taker is, it then has no more rows than the calendar has such periods.
     """
-    run, second = CatchUp(store, SESSIONS.name), F.col("block_timestamp")
     summary = Summary(("taker", "period"), dict(first_second=F.min, last_second=F.max, fills=F.sum, usd_units=F.sum))
-    fills = with_terms(timed(feeds.stream(FILLS))).withColumns(
-        dict(period=period_start(SESSION_GAP_SECONDS), first_second=second, last_second=second, fills=F.lit(1))
-    )
-    bursts = summary.of(run.journal(run.summarise(fills, summary))).drop("period")
-    reach = bursts.groupBy("taker").agg(
-        (F.min("first_second") - SESSION_GAP_SECONDS).alias("since"),
-        (F.max("last_second") + SESSION_GAP_SECONDS).alias("until"),
-    )
-    with run.merging() as transaction:
-        nearby = transaction.read(SESSIONS).join(reach, "taker").where("last_second >= since and first_second <= until")
+
+    def moments(fills: DataFrame) -> DataFrame:
+        second = F.col("block_timestamp")
+        parts = dict(period=period_start(SESSION_GAP_SECONDS), first_second=second, last_second=second, fills=F.lit(1))
+        return with_terms(timed(fills)).withColumns(parts).select(summary.columns)
+
+    with follow_fills(store, SESSIONS.name, moments) as changes:
+        transaction, arrived = changes.transaction, changes.arrived
+        if changes.withdrawn is not None:
+            takers = changes.withdrawn.select("taker").distinct()
+            transaction.delete(SESSIONS, _among(transaction.read(SESSIONS), takers))
+            arrived = arrived.join(takers, "taker", "left_anti").union(moments(_among(transaction.read(FILLS), takers)))
+        bursts = materialize(summary.of(arrived).drop("period"))
+        reach = bursts.groupBy("taker").agg(
+            (F.min("first_second") - SESSION_GAP_SECONDS).alias("since"),
+            (F.max("last_second") + SESSION_GAP_SECONDS).alias("until"),
+        )
+        since, until = reach.agg(F.min("since"), F.max("until")).first()
+        in_span = (F.col("last_second") >= F.lit(since)) & (F.col("first_second") <= F.lit(until))
+        stored = transaction.read(SESSIONS).where(in_span)
+        nearby = stored.join(reach, "taker").where("last_second >= since and first_second <= until")
         spans = nearby.select(SESSIONS.columns).unionByName(bursts)
-        transaction.upsert(SESSIONS, summary.of(_number_sessions(spans)), also_delete=nearby)
+        transaction.upsert(SESSIONS, summary.of(_number_sessions(spans)), also_delete=nearby, within=in_span)
+        release(bursts)
     return views.taker_sessions(store)
 
 
+def _mirror(changes: FillChanges, table: Table, rows: DataFrame) -> None:
+    """Update a table that has a row per fill."""
+    if changes.withdrawn is not None:
+        changes.transaction.delete(table, changes.withdrawn, within=spanned_by(changes.withdrawn, "block_number"))
+    changes.transaction.append(table, rows)
+
+
+def _merge(changes: FillChanges, table: Table, summary: Summary, cluster: str, seconds: int | None = None) -> None:
+    """Update a table of summaries, reading only where the changes fall in the key column `cluster`.
+
+    If that column is the start of a period of so many `seconds`, only fills of those periods are read again.
+    """
+    transaction, key = changes.transaction, list(summary.key)
+    stale = None if changes.withdrawn is None else changes.derive(changes.withdrawn).select(key).distinct()
+    in_span = spanned_by(changes.arrived if stale is None else changes.arrived.select(key).union(stale), cluster)
+    rows = summary.updated(transaction.read(table).where(in_span), changes.arrived)
+    if stale is not None:
+        fills = transaction.read(FILLS)
+        if seconds:
+            first, last = stale.agg(F.min(cluster), F.max(cluster) + seconds - 1).first()
+            fills = fills.where(F.col("block_timestamp").between(F.lit(first), F.lit(last)))
+        rows = rows.join(stale, key, "left_anti").unionByName(summary.of(_among(changes.derive(fills), stale)))
+    transaction.upsert(table, rows, also_delete=stale, within=in_span)
+
+
+def _among(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Exactly the rows that have one of the distinct `keys`."""
+    return skew_join(narrow_to(rows, keys, keys.count()), keys, keys.columns, "left_semi")
+
+
 def _number_sessions(spans: DataFrame) -> DataFrame:
     """Give spans that overlap, or lie within the gap of each other, the same `period`."""
     in_order = Window.partitionBy("taker").orderBy("first_second")

@@ -4,6 +4,8 @@ A table holds exact amounts and whatever else later rows must be merged with. It
 shares and times.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,12 +14,10 @@ from fillhouse.functions.amounts import whole_units
 from fillhouse.functions.clock import DAY, utc_time
 from fillhouse.sources.store import Store
 from fillhouse.sources.tables import AMOUNT, FILLS, MARKETS, TOKENS, TRADES, Table
-from fillhouse.streaming.live import stream_folder
 from fillhouse.trades import CHAIN_ORDER
 
-# These two streams only ever append, and so write their tables directly.
-STREAMED_TRADES = "streamed_trades"
-UNTIMED_FILLS = "untimed_fills"
+STREAMED_TRADES = replace(TRADES, name="streamed_trades")
+UNTIMED_FILLS = Table("untimed_fills", FILLS.fields, FILLS.key)
 
 _TICK = "struct<block_number:bigint,log_index:int,transaction_hash:string,price:double>"
 
@@ -59,6 +59,8 @@ POSITIONS = Table(
         "last_block": "bigint",
     },
     key=POSITION,
+    cluster_by="token_id",
+    sort_by=("address",),
 )
 SESSIONS = Table(
     "taker_sessions",
@@ -90,16 +92,17 @@ ORIGINS = {
     TOKENS: Table("token_origins", {"token_id": "string", **_ENTRY}, TOKENS.key),
 }
 
-STREAM_TABLES = (CANDLES, TOKEN_DAYS, DAILY_VOLUME, POSITIONS, SESSIONS, LAST_PRICES, *ORIGINS.values())
+_OF_FILLS = (STREAMED_TRADES, UNTIMED_FILLS, CANDLES, TOKEN_DAYS, DAILY_VOLUME, POSITIONS, SESSIONS)
+STREAM_TABLES = (*_OF_FILLS, LAST_PRICES, *ORIGINS.values())
 
 
 def streamed_trades(store: Store) -> DataFrame:
-    return TRADES.read(store.spark, [_appended(store, STREAMED_TRADES)]).select(TRADES.columns)
+    return store.read(STREAMED_TRADES)
 
 
 def untimed_fills(store: Store) -> DataFrame:
     """The fills that the candle stream could not place in an hour."""
-    return FILLS.read(store.spark, [_appended(store, UNTIMED_FILLS)])
+    return store.read(UNTIMED_FILLS)
 
 
 def hourly_candles(store: Store) -> DataFrame:
@@ -145,19 +148,13 @@ def last_prices(store: Store) -> DataFrame:
 
 def live_views(store: Store) -> dict[str, DataFrame]:
     """By name, the views of the streams that have run against this store."""
-    merged = {
+    by_table = {
+        STREAMED_TRADES: streamed_trades,
+        UNTIMED_FILLS: untimed_fills,
         CANDLES: hourly_candles,
         DAILY_VOLUME: daily_volume,
         POSITIONS: positions,
         SESSIONS: taker_sessions,
         LAST_PRICES: last_prices,
     }
-    appended = {STREAMED_TRADES: streamed_trades, UNTIMED_FILLS: untimed_fills}
-    return {
-        **{table.name: view(store) for table, view in merged.items() if store.has(table)},
-        **{name: view(store) for name, view in appended.items() if store.files.exists(_appended(store, name))},
-    }
-
-
-def _appended(store: Store, stream: str) -> str:
-    return f"{stream_folder(store, stream)}/rows"
+    return {table.name: view(store) for table, view in by_table.items() if store.has(table)}

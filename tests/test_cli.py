@@ -28,11 +28,13 @@ def run(spark, tmp_path, capsys):
 
 def test_sync_then_query_report_and_export(spark, run, tmp_path):
     assert "markets 2 tokens 2 fills 3 unmatched_fills 0" in run("sync", "--contracts", "all")
-    assert "order_filled:all: block 36, 3 rows" in run("stats")
+    assert "order_filled:all: block 36, 3 rows, updated 20" in run("stats")
     assert "Looked up?" in run("query", "SELECT question FROM trades_mat ORDER BY 1 DESC", "--limit", "1")
     assert run("export", "--out", str(tmp_path / "export")).count(".parquet") == 4
     assert "invalid_side" in run("report", "decode_summary")
 
+    assert "fills 3" in run("--store", str(tmp_path / "restored"), "restore", str(tmp_path / "export"))
+
     run("report", "token_trades", "--token-id", "7", "--out", str(tmp_path / "report"))
     assert values(spark.read.parquet(str(tmp_path / "report")), "block_number") == [2]
 
@@ -61,13 +63,16 @@ def test_checks_and_corrections(run):
 def test_a_live_table_can_be_queried(run):
     run("stream", "last-prices")
     assert "|0.55 |" in run("query", "SELECT price FROM last_prices WHERE token_id = '7'")
+    run("chain")
+    run("stream", "positions")
+    assert "|4 |" in run("query", "SELECT sum(legs) FROM positions")
 
 
 def test_mistakes_end_with_one_message(run):
     with pytest.raises(SystemExit, match="Path does not exist"):
         run("stats")
     with pytest.raises(SystemExit, match="Path does not exist"):
-        run("--feed-format", "orc", "stream", "candles")
+        run("--feed-format", "orc", "stream", "logs")
     with pytest.raises(SystemExit, match="daily_volume takes no address"):
         run("report", "daily_volume", "--address", "0xab")
 

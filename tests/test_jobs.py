@@ -1,5 +1,7 @@
 """What the store's jobs promise beyond their rows: resuming, repeating, and leaving the rest alone."""
 
+import json
+import shutil
 from decimal import Decimal
 from pathlib import Path
 
@@ -8,11 +10,24 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from fillhouse import Feeds, Store
+from fillhouse.ingest.listing import schema_drift
 from fillhouse.plans import adhoc, corrections, export, indexing, metadata, quarantine, trade_table
 from fillhouse.plans.indexing import BlockRange
+from fillhouse.plans.maintenance import compact_store
 from fillhouse.plans.sync import sync, take_in_feeds
-from fillhouse.sources.store import working_copy
-from fillhouse.sources.tables import CHECKPOINTS, FILLS, LISTING_QUARANTINE, MARKETS, STRICT_FILLS, TOKENS, TRADES
+from fillhouse.sources.store import ConcurrentCommit, working_copy
+from fillhouse.sources.tables import (
+    CHECKPOINTS,
+    FILLS,
+    LISTING_QUARANTINE,
+    MARKETS,
+    STORE_TABLES,
+    STRICT_FILLS,
+    TOKENS,
+    TRADES,
+    UNREADABLE_ANSWERS,
+    UNREADABLE_PAGES,
+)
 from fillhouse.trades import live_trades
 from tests.compare import values
 from tests.rows import (
@@ -195,10 +210,11 @@ def test_a_refresh_after_a_correction_does_not_read_untouched_fill_files(given):
 def test_a_second_sync_changes_no_row(spark, awkward_folder):
     store, feeds = working_copy(spark, awkward_folder), Feeds(spark, awkward_folder)
     first, trades = sync(store, feeds, skip_markets=True), values(store.read(TRADES))
-    second = sync(store, feeds, skip_markets=True, refresh=True)
+    paths, second = store.paths(TRADES), sync(store, feeds, skip_markets=True)
 
     assert first.chain.inserted > 0 and second.chain.inserted == 0
     assert second.stats == first.stats and values(store.read(TRADES)) == trades
+    assert store.paths(TRADES) == paths and len(store.files.children(f"{store.root}/data/{TRADES.name}")) == 1
 
 
 def test_the_last_change_of_a_fill_decides_and_applying_twice_is_harmless(given):
@@ -214,6 +230,7 @@ def test_the_last_change_of_a_fill_decides_and_applying_twice_is_harmless(given)
     for _ in range(2):
         corrections.rollback_reorgs(store, feeds)
         assert values(store.read(FILLS), "block_number", "block_timestamp") == [(3, MONDAY + 3), (22, None)]
+        assert store.version == 1
 
 
 def test_repairing_times_changes_nothing_else(given):
@@ -242,9 +259,12 @@ def test_an_export_keeps_values_and_replaces_the_one_before(spark, given, tmp_pa
     export.export_store(store, out)
     indexing.index_chain(store, feeds, to_block=3)
     datasets = export.export_store(store, out)
-    (Path(out) / "export-000003").mkdir()
+    copy = shutil.copytree(out, tmp_path / "copy")
 
     assert export.current_export(spark, out) == datasets
+    assert all(str(copy) in dataset.path for dataset in export.current_export(spark, str(copy)))
+    assert pq.read_table(copy / "order_fills.parquet").num_rows == 2
+    assert pq.read_table(copy / "_earlier/000001/order_fills.parquet").num_rows == 1
     assert [dataset.name for dataset in datasets] == ["markets", "tokens", "order_fills", "trades"]
     assert values(spark.read.parquet(datasets[2].path)) == values(store.read(FILLS))
     file = max(Path(datasets[2].path.removeprefix("file:")).glob("*.parquet"), key=lambda path: path.stat().st_size)
@@ -268,3 +288,119 @@ def test_sql_cannot_write_to_the_store(given):
     with pytest.raises(AnalysisException):
         adhoc.run_sql(store, "INSERT OVERWRITE checkpoints SELECT 'other', 1, 1, localtimestamp()")
     assert cursors(store) == [("order_filled:v2", 5, 0)]
+
+
+def test_sql_ranks_by_exact_sums(given):
+    amounts = {"a": 2**70, "b": 2**70 + 1, "c": 10**38 - 1} | {f"d{n}": 2**80 for n in range(8)}
+    store, _ = given(
+        order_fills=[fill(number, token=name, usd=usd) for number, (name, usd) in enumerate(amounts.items())],
+        tokens=[token(name, name) for name in amounts],
+        markets=map(market, amounts),
+    )
+    top = adhoc.run_sql(store, adhoc.TOP_QUESTIONS).collect()
+    assert (top[0].question, top[0].volume, top[-1].question) == ("c?", pytest.approx(1e32), "b?")
+
+
+def test_a_run_in_stretches_searches_the_store_once(given):
+    again = [raw_log(1, arrival_seq=0, block_number=25), raw_log(2, arrival_seq=-1, block_number=15)]
+    store, feeds = given(order_fills=[fill(1)], raw_logs=[raw_log(2), raw_log(12), raw_log(22), *again])
+    [stored] = Path(feeds.folder).glob("order_fills.parquet/*")
+
+    def damage(_) -> None:
+        """Made-up damage after the first commit: a second search would fail."""
+        stored.write_text("x")
+
+    report = indexing.index_chain(store, feeds, to_block=30, commit_every=10, on_commit=damage)
+
+    assert values(report.fills, "block_number") == [2, 12, 22]
+
+
+def test_a_run_in_stretches_notices_another_writer(spark, given):
+    store, feeds = given(raw_logs=[raw_log(2), raw_log(12)])
+
+    def interfere(_) -> None:
+        indexing.index_chain(store, feeds, contracts="all", to_block=20)
+
+    with pytest.raises(ConcurrentCommit):
+        indexing.index_chain(store, feeds, to_block=20, commit_every=10, on_commit=interfere)
+    assert values(store.read(FILLS), "block_number") == [2, 12]
+
+
+def test_a_sync_commits_after_each_block_that_fills_a_batch(given):
+    blocks = [1, 1, 1, 1, 2, 3, 70_000, 70_001, 200_000, 200_000, 200_001]
+    logs = [raw_log(number, block_number=block) for number, block in enumerate(blocks)]
+    store, feeds = given(raw_logs=[*logs, raw_log(99, block_number=2, data="0x")], raw_blocks=[header(300_064)])
+    commits = []
+    sync(store, feeds, flush_every=3, on_commit=commits.append)
+
+    assert [(each.blocks.end, each.inserted) for each in commits] == [(2, 4), (70_001, 3), (200_001, 3), (300_000, 1)]
+
+
+def test_a_backfill_with_nothing_unmatched_reads_no_answer(given):
+    store, feeds = given(order_fills=[fill(1)], tokens=[token("1001", "a")])
+    [answers] = Path(feeds.folder).glob("gamma_responses.parquet/*")
+    # Made-up damage: reading this file would fail.
+    answers.write_text("x")
+
+    assert metadata.backfill_tokens(store, feeds.answers) == metadata.BackfillReport(0, 0, 0, 0)
+
+
+def test_bodies_beyond_the_limits_of_the_json_parser_yield_their_entries(given):
+    long_name, deep = "n" * 60_000, "[" * 5_000 + '{"a":"]"}' + "]" * 5_000
+    oversized = ['"x":' + "9" * 1_001, '"x":"' + "a" * 20_000_001 + '"', f'"{long_name}":1', f'"x":{deep}']
+    # Made-up damage: no body, a cut one, and a deep one with a fault in its innermost part.
+    unreadable = [None, '{"data": [', '{"data": [{"condition_id": "no", "x": %s}]}' % deep.replace(":", "")]
+    invalid = f'{{"condition_id":1,"{long_name}":{deep}}}'
+    listed = [f'{{"condition_id":"p{n}",{extra}}},{{"condition_id":"q{n}"}}' for n, extra in enumerate(oversized)]
+    found = [f'[{{"conditionId":"r{n}","clobTokenIds":"[1001]",{extra}}}]' for n, extra in enumerate(oversized)]
+    found.append(json.dumps([{"conditionId": "r4", "clobTokenIds": f"[1001,{deep}]"}]))
+    pages = [f'{{"data":[{entries}]}}' for entries in [*listed, invalid]]
+    store, feeds = given(
+        order_fills=[fill(1)],
+        clob_pages=[page(number, body=body) for number, body in enumerate(pages + unreadable)],
+        gamma_responses=[answer(number, body=body) for number, body in enumerate(found + unreadable)],
+    )
+    listing, backfill = metadata.sync_metadata(store, feeds, backfill=True)
+
+    assert values(store.read(MARKETS), "condition_id") == [*(f"{feed}{n}" for feed in "pqr" for n in range(4)), "r4"]
+    assert (listing.invalid, listing.unreadable, backfill.invalid, backfill.unreadable) == (1, 3, 0, 3)
+    assert values(store.read(LISTING_QUARANTINE), "entry") == [invalid]
+    assert values(schema_drift(feeds.pages.where("page_id = 2")), "field") == ["condition_id", long_name]
+    for table in (UNREADABLE_PAGES, UNREADABLE_ANSWERS):
+        assert values(store.read(table), *table.key, "body") == list(enumerate(unreadable, 5))
+
+
+def test_compaction_merges_small_files_once_and_changes_no_row(given):
+    store, feeds = given(checkpoints=[checkpoint("v2", 5)])
+    for number in range(5):
+        for table, row in ((FILLS, fill(number)), (TOKENS, token(str(number), "a")), (MARKETS, market(str(number)))):
+            land(feeds.folder, table, [row])
+    before = [values(store.read(table)) for table in STORE_TABLES]
+    compact_store(store)
+    version = store.version
+    compact_store(store)
+
+    assert [values(store.read(table)) for table in STORE_TABLES] == before
+    assert [len(store.read(table).inputFiles()) for table in STORE_TABLES] == [1] * 4 and store.version == version
+
+
+def test_an_export_never_replaces_what_no_export_wrote(spark, given):
+    store, feeds = given(order_fills=[fill(1)])
+    with pytest.raises(ValueError, match="no export"):
+        export.export_store(working_copy(spark, store.root), feeds.folder)
+
+
+def test_a_faulty_export_is_not_restored(spark, given, tmp_path):
+    store, feeds = given(order_fills=[fill(1)])
+    root = str(tmp_path / "restored")
+    with pytest.raises(ValueError, match="already holds"):
+        export.restore_store(spark, feeds.folder, store.root)
+    with pytest.raises(FileNotFoundError, match="lacks markets"):
+        export.restore_store(spark, str(tmp_path), root)
+    land(feeds.folder, FILLS, [fill(1)])
+    with pytest.raises(ValueError, match="order_fills .* repeated key"):
+        export.restore_store(spark, feeds.folder, root)
+    spark.range(1).write.mode("append").parquet(f"{feeds.folder}/tokens.parquet")
+    with pytest.raises(ValueError, match="tokens .* wrong columns: id"):
+        export.restore_store(spark, feeds.folder, root)
+    assert not Path(root).exists()

@@ -10,7 +10,8 @@ from fillhouse.analytics import execution, prices, queries
 from fillhouse.ingest import queries as feeds
 from fillhouse.ingest.blocks import with_block_time
 from fillhouse.ingest.logs import first_deliveries, valid_logs
-from fillhouse.operators.joins import without_stored
+from fillhouse.operators.joins import MAX_BROADCAST_KEYS, narrow_to, without_stored
+from fillhouse.plans import queries as jobs
 from fillhouse.plans.indexing import BlockRange
 from fillhouse.sources.store import read_tables
 from fillhouse.sources.tables import FILLS, MARKETS, TOKENS
@@ -75,6 +76,26 @@ def test_a_small_batch_does_not_shuffle_the_store(spark, plan_of):
     assert "hashpartitioning" not in plan_of(without_stored(batch, spark.range(5, 10_000), batch, 10))
 
 
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_a_large_batch_shuffles_only_the_stored_keys_that_pass_its_filter(spark, plan_of):
+    size = MAX_BROADCAST_KEYS + 1
+    batch, stored = spark.range(size), spark.range(size - 1_000, 4 * size)
+    plan = plan_of(without_stored(batch, stored, batch, size).groupBy().count())
+
+    assert re.search(r"Exchange hashpartitioning\(id.*\n.*Project.*\n.*BroadcastHashJoin \[_word", plan)
+    assert 1_000 <= narrow_to(stored, batch, size).count() < 1_000 + stored.count() // 500
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_only_withdrawn_keys_are_shuffled(spark, sample_folder, plan_of):
+    plan = plan_of(jobs.withdrawn_fills(spark, sample_folder))
+    assert len(re.findall(r"BroadcastHashJoin .*LeftSemi", plan)) == 2
+
+
+def test_price_parity_carries_no_calendar_on_its_rows(spark, sample_folder, plan_of):
+    assert not re.search("collect_|array_position", plan_of(queries.outcome_price_parity(spark, sample_folder)))
+
+
 def test_copies_collapse_before_the_shuffle_and_the_range_reaches_the_scan(spark, sample_folder, plan_of):
     landed = Feeds(spark, sample_folder)
     plan = plan_of(first_deliveries(valid_logs(BlockRange(7, 10**9).select(landed.logs), landed.exchanges)))
@@ -96,7 +117,10 @@ def test_a_body_is_parsed_once_and_only_a_small_feed_is_shuffled(spark, sample_f
     of_large_feed = plan_of(query(spark, sample_folder))
 
     for plan in (of_small_feed, of_large_feed):
-        assert plan.count("replace(body") == 1 and not re.search("Python|Arrow", plan)
+        assert plan.count("replace(body") == 1
+        # Python is handed nothing but the texts that the built-in parser refused.
+        assert all(given.endswith("_unreadable") for given in re.findall(r"shorten_refused\((\w+)", plan))
+        assert len(re.findall("Python|InArrow", plan)) == plan.count("ArrowEvalPython [shorten_refused(")
     assert "Exchange" not in of_large_feed
     assert of_small_feed.count("Exchange") == of_small_feed.partition("replace(body")[2].count("Exchange") == 1
 

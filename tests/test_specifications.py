@@ -20,6 +20,9 @@ SPECIFIED = {
     jobs.build_trades: "trades",
     jobs.build_trades_drop_unmatched: "matched_trades",
     jobs.refresh_trades: "trades_changed_by_sync",
+    jobs.refresh_trades_after_reorg: "trades_changed_by_reorgs",
+    jobs.resume_sync: "stats_of_resumed_sync",
+    jobs.restore_store: "trades_after_restore",
     jobs.export_store: "export_profile",
     jobs.adhoc_sql: "top_questions",
     jobs.index_chain: "fills_after_indexing",
@@ -27,6 +30,7 @@ SPECIFIED = {
     jobs.index_block_range: "fills_of_block_range",
     jobs.index_chain_restart: "recovery_drill",
     jobs.index_chain_cursors: "indexing_totals_by_mode",
+    jobs.index_chain_in_stretches: "committed_stretches",
     jobs.index_plan: "index_plan",
     jobs.reconcile_fills: "fill_disagreements",
     jobs.rollback_reorgs: "fills_after_reorgs",
@@ -98,6 +102,7 @@ SPECIFIED = {
     surveillance.similar_markets: "similar_markets",
     surveillance.unusual_wallets: "unusual_wallets",
     streams.stream_index_logs: "streamed_fills",
+    streams.stream_logs_to_candles: "candles_after_reorgs",
     streams.stream_last_prices: "last_prices",
     streams.stream_market_upserts: "markets_after_listing",
     streams.stream_trades: "trades",

@@ -3,27 +3,42 @@
 import random
 from contextlib import suppress
 from dataclasses import replace
+from functools import partial
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from fillhouse import Feeds, Store
+from fillhouse.plans.indexing import index_chain
+from fillhouse.session import run_together
 from fillhouse.sources.store import Transaction, working_copy
 from fillhouse.sources.tables import FILLS, LISTING_PAGES, LISTING_QUARANTINE, MARKETS, RAW_LOGS, TOKENS
 from fillhouse.specification import specification_sql
 from fillhouse.streaming import ingest, rollups, views
+from fillhouse.streaming.live import Summary
 from tests import awkward
 from tests.compare import assert_same_rows, run_sql, values
-from tests.rows import MONDAY, fill, land, raw_log, write_folder
+from tests.rows import MONDAY, fill, frame, land, raw_log, write_folder
 
 CONTENT = awkward.tables(seed=7)
+FOLLOWERS = {
+    rollups.append_trades: "trades",
+    rollups.update_candles: "timed_hourly_ohlc",
+    rollups.update_daily_volume: "daily_volume",
+    rollups.update_positions: "token_positions",
+    rollups.update_sessions: "taker_sessions",
+}
 
 
 class Stopped(Exception):
     pass
 
 
+def stop(*_) -> None:
+    raise Stopped
+
+
 @pytest.fixture
 def feed_in_parts(spark, awkward_folder, tmp_path, monkeypatch):
     """Land a table in three parts with a catch-up after each; the second stops just before its merge commits."""
@@ -61,25 +76,61 @@ def shuffled(table) -> list[dict]:
     return random.Random(8).sample(CONTENT[table.name], len(CONTENT[table.name]))
 
 
-@pytest.mark.parametrize(
-    "job, table, statement",
-    [
-        (rollups.append_trades, FILLS, "trades"),
-        (rollups.update_candles, FILLS, "timed_hourly_ohlc"),
-        (rollups.update_daily_volume, FILLS, "daily_volume"),
-        (rollups.update_positions, FILLS, "token_positions"),
-        (rollups.update_sessions, FILLS, "taker_sessions"),
-        (ingest.update_last_prices, RAW_LOGS, "last_prices"),
-    ],
-)
-def test_rows_in_any_order_give_the_batch_result(feed_in_parts, expected, job, table, statement):
-    store, result = feed_in_parts(job, table, shuffled(table))
-
-    assert_same_rows(result.toArrow(), expected(statement))
+def commit_fills(store: Store, rows: list[dict]) -> None:
+    with store.transaction() as transaction:
+        transaction.append(FILLS, frame(store.spark, FILLS, rows))
+
+
+@pytest.mark.parametrize("job, statement", FOLLOWERS.items())
+def test_fills_in_any_order_give_the_batch_result(spark, tmp_path, monkeypatch, expected, job, statement):
+    """On the way come a stopped run, a folder that is never committed, a compaction and two corrections."""
+    rows = shuffled(FILLS)
+    mistaken = [row | {"block_timestamp": MONDAY - 9 * 86_400, "token_id": "mistaken"} for row in rows[-9:]]
+    withdrawn = [row | {"log_index": 999 + number} for number, row in enumerate(rows[:30])]
+    store = Store(spark, write_folder(tmp_path, **CONTENT | {FILLS.name: rows[: len(rows) // 2] + withdrawn}))
+    job(store)
+
+    commit_fills(store, rows[len(rows) // 2 : -9] + mistaken)
+    Transaction(store).append(FILLS, frame(spark, FILLS, [fill(1)]))
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(Transaction, "commit", stop)
+        job(store)
+    with store.transaction() as transaction:
+        transaction.compact(FILLS)
+    job(Store(spark, store.root))
+
+    with store.transaction() as transaction:
+        transaction.upsert(FILLS, frame(spark, FILLS, rows[-9:]), also_delete=frame(spark, FILLS, withdrawn))
+
+    assert_same_rows(job(store).toArrow(), expected(statement))
     if job is rollups.update_candles:
         assert values(views.untimed_fills(store)) == values(store.read(FILLS).where("block_timestamp is null"))
 
 
+def test_streams_follow_what_the_indexers_commit(spark, awkward_folder, tmp_path):
+    store, feeds = working_copy(spark, awkward_folder), Feeds(spark, awkward_folder)
+    for index in (index_chain, ingest.index_logs):
+        assert index(store, feeds).inserted > 0
+        results = run_together(spark, *(partial(job, Store(spark, store.root)) for job in FOLLOWERS))
+    indexed = write_folder(tmp_path, **CONTENT | {FILLS.name: store.read(FILLS).toArrow().to_pylist()})
+
+    for result, statement in zip(results, FOLLOWERS.values()):
+        assert_same_rows(result.toArrow(), run_sql(indexed, specification_sql(statement)))
+
+
+def test_logs_in_any_order_give_the_same_last_prices(feed_in_parts, expected):
+    _, result = feed_in_parts(ingest.update_last_prices, RAW_LOGS, shuffled(RAW_LOGS))
+    assert_same_rows(result.toArrow(), expected("last_prices"))
+
+
+def test_candles_follow_the_chain_wherever_batches_are_cut(feed_in_parts, expected):
+    in_order = sorted(CONTENT[RAW_LOGS.name], key=lambda log: log["arrival_seq"])
+    store, _ = feed_in_parts(ingest.follow_chain, RAW_LOGS, in_order)
+
+    assert_same_rows(store.read(FILLS).toArrow(), expected("fills_after_reorgs"))
+    assert_same_rows(views.hourly_candles(store).toArrow(), expected("candles_after_reorgs"))
+
+
 def test_streamed_logs_add_each_fill_once(feed_in_parts, expected, spark, awkward_folder):
     in_order = sorted(CONTENT[RAW_LOGS.name], key=lambda log: log["arrival_seq"])
     store, _ = feed_in_parts(ingest.index_logs, RAW_LOGS, in_order + in_order[:20])
@@ -96,17 +147,21 @@ def test_a_late_page_never_overwrites_a_newer_one(feed_in_parts, expected):
     assert store.read(LISTING_QUARANTINE).count() == expected("rejected_listing_entries").num_rows
 
 
-def test_a_late_fill_joins_two_sessions(spark, tmp_path):
-    folder = write_folder(tmp_path / "feeds", order_fills=[fill(0), fill(3_600), fill(5_401)])
-    store, feeds = Store.create(spark, str(tmp_path / "store")), Feeds(spark, folder)
-    assert values(rollups.update_sessions(store, feeds), "fills") == [1, 1, 1]
+def test_a_late_fill_joins_two_sessions_and_its_withdrawal_parts_them(spark, tmp_path):
+    store = Store(spark, write_folder(tmp_path, order_fills=[fill(0), fill(3_600), fill(5_401)]))
+    assert values(rollups.update_sessions(store), "fills") == [1, 1, 1]
+
+    late = [fill(9_000, block_timestamp=MONDAY + 1_800)]
+    commit_fills(store, late)
+    assert values(rollups.update_sessions(store), "fills") == [1, 3]
 
-    land(folder, FILLS, [fill(9_000, block_timestamp=MONDAY + 1_800)])
-    assert values(rollups.update_sessions(store, feeds), "fills") == [1, 3]
+    version = store.version
+    assert values(rollups.update_sessions(store), "fills") == [1, 3]
+    assert store.version == version
 
-    paths = store.paths(views.SESSIONS)
-    assert values(rollups.update_sessions(store, feeds), "fills") == [1, 3]
-    assert store.paths(views.SESSIONS) == paths
+    with store.transaction() as transaction:
+        transaction.delete(FILLS, frame(spark, FILLS, late))
+    assert values(rollups.update_sessions(store), "fills") == [1, 1, 1]
 
 
 def test_a_batch_that_failed_is_taken_again(spark, tmp_path):
@@ -114,27 +169,36 @@ def test_a_batch_that_failed_is_taken_again(spark, tmp_path):
     [file] = Path(tmp_path).glob("*/*.parquet")
     intact = file.read_bytes()
     land(tmp_path, FILLS, [fill(3)])
-    # Made-up damage, which also makes this the newest file and so the second batch.
+    # Made-up damage.
     file.write_bytes(bytes(len(intact)))
-    store, feeds = Store.create(spark, str(tmp_path / "store")), Feeds(spark, str(tmp_path), batch_bytes=1)
+    store = Store(spark, str(tmp_path))
 
     with pytest.raises(StreamingQueryException):
-        rollups.update_positions(store, feeds)
+        rollups.update_positions(store)
     file.write_bytes(intact)
 
-    assert values(rollups.update_positions(store, feeds), "legs", "net_shares") == [(3, -300), (3, 300)]
+    assert values(rollups.update_positions(store), "legs", "net_shares") == [(3, -300), (3, 300)]
 
 
-def test_a_stop_before_the_last_batch_is_flushed_loses_nothing(spark, tmp_path, configure):
-    store, feeds = Store.create(spark, str(tmp_path / "store")), Feeds(spark, str(tmp_path))
-    land(tmp_path, FILLS, [fill(1), fill(2)])
+def test_a_candle_catch_up_reads_only_the_hours_of_its_batch(spark, tmp_path, monkeypatch, capsys, configure):
+    store, updated = Store(spark, write_folder(tmp_path, order_fills=[fill(1)])), Summary.updated
+    rollups.update_candles(store)
+    commit_fills(store, [fill(7_201)])
+    configure({"spark.sql.maxMetadataStringLength": "10000"})
+    monkeypatch.setattr(Summary, "updated", lambda self, stored, new: stored.explain() or updated(self, stored, new))
+
+    assert rollups.update_candles(store).count() == 2
+    assert f"GreaterThanOrEqual(hour_start,{MONDAY + 7_200})" in capsys.readouterr().out
+
 
-    configure({"spark.sql.streaming.noDataMicroBatches.enabled": "false"})
-    with pytest.raises(RuntimeError, match="still holds"):
-        rollups.update_daily_volume(store, feeds)
-    configure({"spark.sql.streaming.noDataMicroBatches.enabled": "true"})
+def test_an_update_of_one_token_keeps_most_position_files(spark, tmp_path, configure):
+    configure({"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    fills = [fill(number, token=str(number % 100), maker=number) for number in range(3_000)]
+    store = Store(spark, write_folder(tmp_path, order_fills=fills))
+    before = set(rollups.update_positions(store).inputFiles())
+    commit_fills(store, [row | {"log_index": 1} for row in fills[::100]])
 
-    assert values(rollups.update_daily_volume(store, feeds), "fills") == [2]
+    assert len(before) == 16 and len(before - set(rollups.update_positions(store).inputFiles())) == 1
 
 
 def test_an_idle_catch_up_counts_nothing_twice(spark, tmp_path):
