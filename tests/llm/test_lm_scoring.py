@@ -84,7 +84,7 @@ def test_word_order_is_learned_and_held_out_texts_teach_nothing(spark):
 
     assert ordered.base_score == pytest.approx(shuffled.base_score)
     assert ordered.perplexity < 2 < 20 < shuffled.perplexity
-    assert unseen.n_known == 0 and unseen.perplexity > 1000
+    assert (unseen.n_tokens, unseen.n_known) == (4, 1) and unseen.perplexity > 1000
 
 
 @pytest.mark.parametrize("rows, expected", [([], []), ([(1, "a b")], [(3, 0, 0, 0.0)])])
