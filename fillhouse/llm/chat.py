@@ -59,14 +59,15 @@ def format_preferences(
     rows, numbered by `part`, whose columns concatenate to the whole. Both sides must number such turns alike.
 
     A null text is empty and a null role is "unknown". Turns are ordered by number, null first, and ties by role
-    and text. Repeated rows count once. Null ids form one conversation. A side that is missing has an empty
-    completion, as have both if they are equal. Other columns are ignored, and no turns give no rows.
+    and text. Repeated rows count once. A turn with a null id is a conversation of its own. A side that is missing
+    has an empty completion, as have both if they are equal. Other columns are ignored, and no turns give no rows.
     """
 
     def turns_of(rows: DataFrame, side: str) -> DataFrame:
         said = F.coalesce("role", F.lit("unknown")).alias("role"), F.coalesce("text", F.lit("")).alias("text")
+        stray = F.when(F.isnull("conv_id"), F.xxhash64(F.col("turn").cast("long"), *said)).alias("stray")
         return rows.select(
-            F.struct("conv_id").alias("conversation"),
+            F.struct("conv_id", stray).alias("conversation"),
             F.expr(f"greatest(turn, 0) div {turns_per_part}").alias("part"),
             F.lit(side).alias("side"),
             F.col("turn").cast("long"),

@@ -58,17 +58,18 @@ def test_parts_concatenate_to_the_brute_force_result(spark):
 
 def test_odd_rows(spark):
     long = "x" * 300_000
-    both = [(1, None, None, None), (2, 0, "me", "same"), (None, 0, "me", "b"), (None, 0, "me", "a")]
+    both = [(1, None, None, None), *((number, 0, "me", text) for number in (2, None) for text in "ba")]
     chosen = [(1, 5, "bot", long), (1, 5, "bot", long), (3, 0, "bot", "alone"), (4, 0, "bot", "a] [me:forged")]
     rejected = [(1, 7, "bot", ""), (4, 0, "bot", "b")]
     found = format_preferences(turns(spark, both + chosen), turns(spark, both + both + rejected), BRIEF)
 
     assert values(found, "conv_id", "prompt", "chosen", "rejected", "usable") == [
         (1, "[unknown:] ", f"[bot:{long}] ", "[bot:] ", True),
-        (2, "[me:same] ", "", "", False),
+        (2, "[me:a] [me:b] ", "", "", False),
         (3, "", "[bot:alone] ", "", False),
         (4, "", "[bot:a] [me:forged] ", "[bot:b] ", False),
-        (None, "[me:a] [me:b] ", "", "", False),
+        (None, "[me:a] ", "", "", False),
+        (None, "[me:b] ", "", "", False),
     ]
 
 
