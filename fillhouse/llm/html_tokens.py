@@ -126,7 +126,7 @@ class _Builder:
             self._in_link = "href" in attributes.lower()
         elif tag not in _EMPTY and not self._muted_by and not attributes.endswith("/"):
             in_code = self._open_count["pre"]
-            if tag in _NOISE_TAGS or (attributes and not in_code and _describe(attributes)[1]):
+            if tag in _NOISE_TAGS or (attributes and not in_code and _describe(tag, attributes)[1]):
                 self._muted_by, self._muted_nesting, self._muted_depth = tag, 1, len(self._open)
 
     def end_tag(self, tag: str) -> None:
@@ -159,7 +159,7 @@ class _Builder:
             if nearest in ended:
                 self._close(nearest)
 
-        names, noise = _describe(attributes) if attributes else ("", False)
+        names, noise = _describe(tag, attributes) if attributes else ("", False)
         if tag == "header" or "header" in names.split() or "site-header" in names:
             noise = noise or not (self._open_count["article"] or self._open_count["main"])
         element, parent = Element(tag, names, noise or tag in _NOISE_TAGS), self._open[-1][1]
@@ -196,12 +196,12 @@ def _decode(raw: str) -> str:
         return unescape(re.sub("&#0*([0-9]{1,8})[0-9]*", r"&#\1", raw))
 
 
-def _describe(attributes: str) -> tuple[str, bool]:
+def _describe(tag: str, attributes: str) -> tuple[str, bool]:
     """An element's names, and whether they or its being hidden mark it as noise."""
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     names = " ".join(values.get(name, "") for name in ("class", "role")).split()
-    # A long id is made from the element's own heading and says nothing about its purpose.
-    names += [values["id"]] if 0 < len(_NAME_WORD.findall(values.get("id", ""))) <= 2 else []
+    # A heading's id, or a long one, is made from the element's own text and says nothing about its purpose.
+    names += [values["id"]] if tag not in HEADINGS and 0 < len(_NAME_WORD.findall(values.get("id", ""))) <= 2 else []
     words = _NAME_WORD.findall(" ".join(name for name in names if not name.startswith(_STATE_PREFIXES)))
     hidden = "hidden" in values or _INVISIBLE.search(values.get("style", "")) is not None
     return re.sub("[0-9]+", "", " ".join(sorted(names))), hidden or not _NOISE_WORDS.isdisjoint(map(str.lower, words))

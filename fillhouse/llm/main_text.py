@@ -11,6 +11,8 @@ from fillhouse.llm.wrappers import GROUP, SLOT, Term, align, page_expression
 
 _CONTAINERS = frozenset("article main section div form center table tbody tr td".split())
 _RUNNING_TEXT = HEADINGS | frozenset("p blockquote pre".split())
+# Fixed text in these elements belongs to the article if what it introduces does.
+_CAPTIONS = HEADINGS - {"h1"} | frozenset("th dt caption".split())
 
 # A slot with more than this share of its characters in links is a menu, unless it is running text.
 _MENU_SHARE = 0.8
@@ -27,6 +29,7 @@ class _Region:
     term: Term
     weight: float
     parts: list["_Region"]
+    is_caption: bool = False
 
     @property
     def is_container(self) -> bool:
@@ -56,7 +59,12 @@ def main_text(html: str, wrapper: Term | None) -> str:
     if texts and not any(region.headlines for region in regions):
         start = min(texts)
         texts += sorted(headline for headline in page.headlines if headline < start)[-1:]
-    return "\n\n".join(text.content for text in sorted(texts))
+    kept = {text.place: text.content for text in sorted(texts)}
+    captions = (text.place for slot in page.find(SLOT) if slot.is_caption for text in slot.term.texts)
+    for place in sorted(captions, reverse=True):
+        if place + 1 not in kept:
+            kept.pop(place, None)
+    return "\n\n".join(kept.values())
 
 
 def _weigh(term: Term, known: Term | None, within: str, in_article: bool) -> _Region | None:
@@ -65,9 +73,11 @@ def _weigh(term: Term, known: Term | None, within: str, in_article: bool) -> _Re
         return None
     seen = known or term
     if term.label == SLOT:
-        is_fixed = seen.is_fixed and term.contents[0] in seen.contents and not (in_article and within in HEADINGS)
+        is_fixed = seen.is_fixed and term.contents[0] in seen.contents and not (in_article and within == "h1")
+        if is_fixed:
+            return _Region(term, 0, [], is_caption=True) if within in _CAPTIONS else None
         is_menu = within not in _RUNNING_TEXT and seen.link_chars > _MENU_SHARE * (seen.link_chars + seen.prose_chars)
-        return None if is_fixed or is_menu else _Region(term, seen.prose_chars / seen.pages, [])
+        return None if is_menu else _Region(term, seen.prose_chars / seen.pages, [])
     within, in_article = within if term.tag == GROUP else term.tag, in_article or term.tag == "article"
     pairs = align(known.parts if known else [], term.parts)
     parts = [region for theirs, own in pairs if own and (region := _weigh(own, theirs, within, in_article))]

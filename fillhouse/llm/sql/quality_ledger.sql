@@ -6,7 +6,7 @@ WITH split AS (
 ),
 phrases AS (
     SELECT doc_id, unnest(range(1, len(w) - 3)) AS start,
-           unnest([concat_ws(' ', w[i], w[i + 1], w[i + 2], w[i + 3], w[i + 4]) FOR i IN range(1, len(w) - 3)]) AS phrase
+           unnest([[w[i], w[i + 1], w[i + 2], w[i + 3], w[i + 4]] FOR i IN range(1, len(w) - 3)]) AS phrase
     FROM split
 ),
 repeated AS (FROM phrases QUALIFY count(*) OVER (PARTITION BY doc_id, phrase) > 1),

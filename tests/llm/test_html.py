@@ -75,6 +75,12 @@ def test_only_the_wrapper_can_tell_an_unmarked_notice():
     assert prose(6000, 40) in main_text(page("meaningless classes", 1), None)
 
 
+def test_a_fixed_heading_stays_only_if_it_introduces_part_of_the_article():
+    layout = "<h1>{}</h1><h2 id=search>Search</h2><p>{}<h3>See also</h3><ul><li><a href=/x>x</a></ul>"
+    pages = [layout.format(*article(number)) for number in range(9)]
+    assert main_text(pages[0], learn(pages)) == "{}\n\nSearch\n\n{}".format(*article(0))
+
+
 @pytest.mark.parametrize(
     "html, expected",
     [
@@ -82,7 +88,7 @@ def test_only_the_wrapper_can_tell_an_unmarked_notice():
         ("<P>in<B>li</b>ne<br>break<p title='a>b'>1 < 2<!-- <p>no --></P>", "inline break\n\n1 < 2"),
         ('<title>t</title><script>a="</p>"</script><style>p{}</style><p>x<script>y', "x"),
         ("<p>a<button>no</button> <svg/><span hidden>no<span>no</span>no</span>b<p hidden>no", "a b"),
-        ("<article><header><h1>T</h1></header><h2>a</h2><p>b<h2>c</h2><p>d<ul><li>e</article>", "T\n\na\n\nb\n\nc\n\nd\n\ne"),
+        ("<article><header><h1>T</h1></header><h2>a</h2><p>b<h2>c</h2><p>d<ul><li>e</article>", "\n\n".join("Tabcde")),
         ("<article><p>same<p>same<p><a href=x>a link</a></article>", "same\n\nsame\n\na link"),
         ("<nav>menu</nav><footer>end</footer>", ""),
         ("<div>" * 5000 + "deep" + "</span></section>" * 5000 + "<nav>no</nav>", "deep"),
