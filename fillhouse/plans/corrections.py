@@ -9,7 +9,7 @@ from fillhouse.operators.joins import narrow_to
 from fillhouse.operators.rows import keep_last, spanned_by
 from fillhouse.session import run_together
 from fillhouse.sources.feeds import Feeds
-from fillhouse.sources.scratch import advance, materialize, release
+from fillhouse.sources.scratch import materialize, release
 from fillhouse.sources.store import Store, Transaction
 from fillhouse.sources.tables import FILL_KEY, FILLS
 
@@ -53,25 +53,29 @@ def rollback_reorgs(store: Store, feeds: Feeds) -> None:
     A removal notice deletes the stored fill; a valid log inserts the fill or replaces it whole.
     """
     screened = screen_logs(feeds.logs.where(feeds.exchanges.is_listed()), feeds.exchanges)
+    deciding = materialize(last_changes(decode_screened(screened)))
     with store.transaction() as transaction:
-        apply_log_changes(transaction, decode_screened(screened), feeds.blocks)
+        apply_changes(transaction, deciding, feeds.blocks)
+    release(deciding)
 
 
-def apply_log_changes(transaction: Transaction, decoded: DataFrame, blocks: DataFrame) -> None:
-    """Make the stored fills agree with the last change of each among screened and `decoded` logs.
+def last_changes(decoded: DataFrame) -> DataFrame:
+    """Per fill, the valid log or removal notice that arrived last among screened and `decoded` logs."""
+    return keep_last(decoded.where(F.col("reason").isNull() | (F.col("reason") == REMOVED)), FILL_KEY, ["arrival_seq"])
+
+
+def apply_changes(transaction: Transaction, deciding: DataFrame, blocks: DataFrame) -> None:
+    """Make the stored fills agree with a materialised table of `last_changes`.
 
     Only fills that differ are written, so changes that the store already has leave nothing to commit.
     """
-    changes = decoded.where(F.col("reason").isNull() | (F.col("reason") == REMOVED))
-    deciding = materialize(keep_last(changes, FILL_KEY, ["arrival_seq"]))
     fill, key = F.struct(*FILLS.columns), list(FILL_KEY)
     stored = narrow_to(transaction.read(FILLS), deciding.select(key), deciding.count())
-    differing = advance(
-        deciding,
+    differing = materialize(
         with_block_time(deciding, blocks.where(spanned_by(deciding, "block_number")))
         .select(*key, F.when(F.col("reason").isNull(), fill).alias("new"))
         .join(stored.select(*key, fill.alias("old")), key, "left")
-        .where("old is distinct from new"),
+        .where("old is distinct from new")
     )
     outdated = differing.where("old is not null").select("old.*")
     transaction.delete(FILLS, outdated, within=spanned_by(outdated, "block_number"))

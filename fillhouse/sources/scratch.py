@@ -40,7 +40,7 @@ def materialize(rows: DataFrame, folder_by: str | None = None) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = TemporaryFolder(spark, shared_folder(spark), "step")
-    rows.write.mode("append").partitionBy([folder_by] if folder_by else []).options(**PARQUET_OPTIONS).parquet(folder.root)
+    rows.write.options(**PARQUET_OPTIONS).parquet(folder.root, mode="append", partitionBy=folder_by)
     table = spark.read.schema(rows.schema).parquet(folder.root)
     _folders[table] = folder
     return table

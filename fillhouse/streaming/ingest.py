@@ -12,8 +12,8 @@ from fillhouse.ingest.blocks import with_block_time
 from fillhouse.ingest.entries import latest_markets, latest_tokens, rejected_entries, unreadable_bodies
 from fillhouse.ingest.listing import listing_entries
 from fillhouse.ingest.logs import REMOVED, decode_screened, first_deliveries, screen_logs, valid_logs
-from fillhouse.operators.joins import without_stored
-from fillhouse.plans.corrections import apply_log_changes
+from fillhouse.operators.joins import narrow_to, without_stored
+from fillhouse.plans.corrections import apply_changes, last_changes
 from fillhouse.plans.indexing import IndexReport, count_outcomes
 from fillhouse.plans.metadata import upsert_stamped
 from fillhouse.session import run_together
@@ -23,7 +23,7 @@ from fillhouse.sources.store import Store, Transaction
 from fillhouse.sources.tables import FILLS, LISTING_QUARANTINE, MARKETS, RAW_LOGS, TOKENS, UNREADABLE_PAGES, Table
 from fillhouse.streaming.live import CatchUp, Summary
 from fillhouse.streaming.rollups import update_candles
-from fillhouse.streaming.views import LAST_PRICES, ORIGINS, last_prices
+from fillhouse.streaming.views import APPLIED_CHANGES, LAST_PRICES, ORIGINS, last_prices
 from fillhouse.trades import priced
 
 log = logging.getLogger(__name__)
@@ -53,14 +53,21 @@ def index_logs(store: Store, feeds: Feeds) -> IndexReport:
 def follow_chain(store: Store, feeds: Feeds) -> Counter[str]:
     """Apply landed logs to the store as changes, then bring the hourly candles up to date with it.
 
-    Per fill, the change that arrived last decides: a valid log inserts or replaces it, and a removal notice
-    deletes it. Candles see only committed fills. Returns the number of skipped logs by reason.
+    Per fill, the change that arrived last decides, in whatever order the files land: a valid log inserts or
+    replaces it, and a removal notice deletes it. Candles see only committed fills. Returns the number of skipped
+    logs by reason.
     """
     run, exchanges = CatchUp(store, "follow_chain"), feeds.exchanges
     decoded = run.journal(decode_screened(screen_logs(feeds.stream(RAW_LOGS).where(exchanges.is_listed()), exchanges)))
     _, skipped = count_outcomes(decoded.where(F.col("reason") != REMOVED))
     with run.merging() as transaction:
-        apply_log_changes(transaction, decoded, feeds.blocks)
+        key, changes = list(FILLS.key), last_changes(decoded)
+        applied = narrow_to(transaction.read(APPLIED_CHANGES), decoded.select(key), decoded.count())
+        latest = applied.groupBy(key).agg(F.max("arrival_seq").alias("applied"))
+        newer = materialize(changes.join(latest, key, "left").where("applied is null or arrival_seq > applied"))
+        apply_changes(transaction, newer, feeds.blocks)
+        transaction.append(APPLIED_CHANGES, newer)
+    release(newer)
     update_candles(store)
     if skipped:
         log.warning("skipped malformed logs: %s", dict(skipped))

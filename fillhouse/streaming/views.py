@@ -92,8 +92,11 @@ ORIGINS = {
     TOKENS: Table("token_origins", {"token_id": "string", **_ENTRY}, TOKENS.key),
 }
 
+# When the changes arrived that have been applied to each fill.
+APPLIED_CHANGES = Table("applied_changes", {"transaction_hash": "string", "log_index": "int", "arrival_seq": "bigint"})
+
 _OF_FILLS = (STREAMED_TRADES, UNTIMED_FILLS, CANDLES, TOKEN_DAYS, DAILY_VOLUME, POSITIONS, SESSIONS)
-STREAM_TABLES = (*_OF_FILLS, LAST_PRICES, *ORIGINS.values())
+STREAM_TABLES = (*_OF_FILLS, LAST_PRICES, APPLIED_CHANGES, *ORIGINS.values())
 
 
 def streamed_trades(store: Store) -> DataFrame:

@@ -123,9 +123,8 @@ def test_logs_in_any_order_give_the_same_last_prices(feed_in_parts, expected):
     assert_same_rows(result.toArrow(), expected("last_prices"))
 
 
-def test_candles_follow_the_chain_wherever_batches_are_cut(feed_in_parts, expected):
-    in_order = sorted(CONTENT[RAW_LOGS.name], key=lambda log: log["arrival_seq"])
-    store, _ = feed_in_parts(ingest.follow_chain, RAW_LOGS, in_order)
+def test_candles_follow_the_chain_in_whatever_order_logs_and_their_copies_land(feed_in_parts, expected):
+    store, _ = feed_in_parts(ingest.follow_chain, RAW_LOGS, shuffled(RAW_LOGS) + shuffled(RAW_LOGS)[:50])
 
     assert_same_rows(store.read(FILLS).toArrow(), expected("fills_after_reorgs"))
     assert_same_rows(views.hourly_candles(store).toArrow(), expected("candles_after_reorgs"))
