@@ -1,4 +1,4 @@
-"""Reading JSON whose fields may have any type, with built-in expressions only.
+"""Reading JSON whose fields may have any type, with built-in expressions.
 
 Validation must tell the number 2 from the text "2", and must keep all 78 digits of an integer id.
 Reading fields as strings loses the first, and VARIANT loses the second. So `parse` first marks every JSON

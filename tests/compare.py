@@ -6,15 +6,12 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 
-from tests.rows import INPUT_TABLES
-
 
 def run_sql(folder: str, statement: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for table in INPUT_TABLES:
-            path = Path(folder) / f"{table.name}.parquet"
+        for path in Path(folder).glob("*.parquet"):
             pattern = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {table.name} AS FROM read_parquet('{pattern}')")
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{pattern}')")
         return pa.table(connection.sql(statement))
 
 
