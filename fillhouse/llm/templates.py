@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fillhouse.llm.batches import Columns, map_blocks
-from fillhouse.llm.words import Words, extend_hash, hashes, offsets, window_hashes
+from fillhouse.llm.words import Words, extend_hash, hashes, offsets, strings, window_hashes
 
 # A slot is the hash of the token that fills it, with its type in the lowest bits. Other tokens have slot 0.
 NUMBER, NAME, UNIT = 1, 2, 3
@@ -28,7 +28,8 @@ _UNIT_NAMES = """
     yard mile gram kilogram ton tonne ounce liter litre milliliter gallon pint quart second minute hour day week
     month year degree
 """.split()
-_UNITS = [*_UNIT_SYMBOLS, *_UNIT_NAMES, *(f"{name}s" for name in _UNIT_NAMES), "inch", "inches", "foot", "feet"]
+_PLURALS = {f"{name}s": name for name in _UNIT_NAMES} | {"inches": "inch", "feet": "foot"}
+_UNITS = {unit: unit for unit in [*_UNIT_SYMBOLS, *_PLURALS.values()]} | _PLURALS
 # Words that often open an English question or sentence and are no names.
 _OPENERS = """
     a an the this that these those there he she it they we you i his her their each every all if in on at for after
@@ -113,7 +114,7 @@ class Canonicaliser:
             }
 
     def _canonical(self, written: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The hash and the slot of each token."""
+        """The hash and the slot of each token. A unit is the same in singular and plural."""
         folded = _fold_case(written)
         plain = hashes(folded)
 
@@ -123,7 +124,9 @@ class Canonicaliser:
         number = among(_NUMBER_WORDS) | np.asarray(pc.utf8_is_decimal(pc.utf8_slice_codeunits(written, 0, 1)))
         ordinary = among(_OPENERS) | self.lower_case.admits(plain)
         name = ~ordinary & (_has_capital(written) | self.capitalised.admits(plain))
-        kind = np.select([number, among(_UNITS), name], [NUMBER, UNIT, NAME]).astype(np.uint64)
+        unit = among(list(_UNITS))
+        plain[unit] = hashes(pa.array([_UNITS[word] for word in strings(folded.filter(unit))], pa.string()))
+        kind = np.select([number, unit, name], [NUMBER, UNIT, NAME]).astype(np.uint64)
         return plain, np.where(kind > 0, plain & ~np.uint64(TYPE_BITS) | kind, np.uint64(0))
 
 

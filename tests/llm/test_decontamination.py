@@ -35,6 +35,7 @@ CASES = {
     "other case and punctuation": (QUESTION.format(**ORIGINAL).upper().replace(" ", " |\n"), (True, 1, 0)),
     "lower case": (QUESTION.format(**ORIGINAL).lower().replace(".", ""), (True, 1, 0)),
     "other names, numbers and units": (QUESTION.format(**RENAMED), (True, 1, 10)),
+    "a unit in the singular": (QUESTION.format(**RENAMED).replace("seven yards", "one yard"), (True, 1, 10)),
     "one name becomes two": (QUESTION.format(**RENAMED | dict(a2="Wanda")), (False, None, None)),
     "one number becomes two": (QUESTION.format(**RENAMED | dict(x2=9)), (False, None, None)),
     "two names become one": (QUESTION.format(**RENAMED | dict(b="Priya")), (False, None, None)),
