@@ -25,7 +25,7 @@ from fillhouse.operators.components import connected_components
 from fillhouse.operators.joins import skew_join
 from fillhouse.sources.scratch import advance, materialize, release
 
-# A tile holds about this much text from each of its sides. A node weighs a thousandth of it besides its text.
+# Each side of a tile holds about this much text, or one longer text. A node weighs a little besides its text.
 _TILE_BYTES = 4 << 20
 _NODE_BYTES = 4 << 10
 _LINKS_PER_TASK = 1_000_000
@@ -65,7 +65,7 @@ def _assign_groups(documents: DataFrame, resemblance: Resemblance) -> DataFrame:
     """Each row's `key`, the `size` of its set, and the key of its group's `survivor`."""
     schema = "size long, fingerprint binary, sketch array<int>"
     summary = text_function(documents.sparkSession, resemblance.sketch, schema, "text")
-    weight = (F.octet_length("text").cast("long") + _NODE_BYTES).alias("weight")
+    weight = F.least(F.octet_length("text").cast("long") + _NODE_BYTES, F.lit(_TILE_BYTES)).alias("weight")
     sketched = documents.select(document_key().alias("key"), weight, summary.alias("summary"))
     sketched = materialize(sketched.select("key", "weight", "summary.*"))
     precedence = F.struct(F.col("key.doc_id").isNull(), "key")
