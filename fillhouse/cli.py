@@ -22,7 +22,7 @@ from fillhouse.session import build_session
 from fillhouse.sources.exchanges import MODES
 from fillhouse.sources.feeds import Feeds
 from fillhouse.sources.store import ConcurrentCommit, Store
-from fillhouse.sources.tables import CHECKPOINTS, FILLS, PARQUET_OPTIONS, TOKENS
+from fillhouse.sources.tables import CHECKPOINTS, FILLS, PARQUET_OPTIONS, TOKENS, UNREADABLE_ANSWERS, UNREADABLE_PAGES
 from fillhouse.streaming import ingest, rollups
 from fillhouse.surveillance import queries as surveillance
 
@@ -217,10 +217,11 @@ class Commands:
         _show(corrections.repair_block_times(self._open(), self._feeds.blocks).groupBy("repaired").count())
 
     def quarantine(self):
-        """Rebuild the tables of rejected logs and entries, and count their reasons."""
+        """Rebuild the tables of rejected logs, entries and bodies, and count them."""
         store = self._open_or_create()
         for rebuild in (quarantine.quarantine_logs, quarantine.quarantine_listing, quarantine.quarantine_lookups):
             _show(rebuild(store, self._feeds).groupBy("reason").count().orderBy("reason"))
+        _print_fields({table.name: store.read(table).count() for table in (UNREADABLE_PAGES, UNREADABLE_ANSWERS)})
 
     def compact(self):
         """Merge the small files that frequent runs leave, and list the folders that are no longer read."""

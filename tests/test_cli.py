@@ -57,7 +57,8 @@ def test_checks_and_corrections(run):
     assert "|2 |missing|1 |1 |" in run("preview", "headers")
     run("rollback-reorgs")
     assert "|false |2 |" in run("repair-times")
-    assert "|invalid_side|1 |" in run("quarantine")
+    counts = run("quarantine")
+    assert "|invalid_side|1 |" in counts and "unreadable_pages 0" in counts
 
 
 def test_a_live_table_can_be_queried(run):
