@@ -23,7 +23,7 @@ from fillhouse.sources.scratch import materialize, release
 _END_TOKEN = " "
 _ENDING_CHARS = 3
 _UNIT, _CODE = np.dtype("<u2"), np.dtype("<i4")
-_BLOCK_BYTES = 8 << 20
+_BLOCK_BYTES = 16 << 20
 
 _ENCODED = pa.schema(
     {
@@ -63,7 +63,7 @@ def score_documents(documents: DataFrame, held_out: Column) -> DataFrame:
     return score_corpus(corpus, train_network(corpus))
 
 
-def encode_corpus(documents: DataFrame, held_out: Column, classes: int = 32) -> EncodedCorpus:
+def encode_corpus(documents: DataFrame, held_out: Column, classes: int = 24) -> EncodedCorpus:
     """Count the training tokens exactly, and turn every document into units, `classes` squared of them.
 
     Texts are split once, in blocks. Only each block's distinct words are joined with the vocabulary, so a
@@ -77,9 +77,9 @@ def encode_corpus(documents: DataFrame, held_out: Column, classes: int = 32) ->
         whole_text().alias("text"),
         F.monotonically_increasing_id().alias("row"),
     )
-    schema = "block long, doc_id long, held_out boolean, codes binary, code int, word string, n long"
+    schema = "block long, place int, n long, doc_id long, held_out boolean, codes binary, word string"
     blocks = materialize(map_blocks(texts, _split_blocks, schema, _BLOCK_BYTES))
-    counts = materialize(blocks.where("n > 0").groupBy("word").agg(F.sum("n").alias("count")))
+    counts = materialize(blocks.where("word is not null and n > 0").groupBy("word").agg(F.sum("n").alias("count")))
 
     commonest = counts.where(F.col("word") != _END_TOKEN).orderBy(F.desc("count"), "word").limit(classes**2 // 2)
     own_words = [row.word for row in commonest.collect()]
@@ -98,17 +98,18 @@ def encode_corpus(documents: DataFrame, held_out: Column, classes: int = 32) ->
     unit_counts = np.maximum(unit_counts, 1)
 
     def to_units(members: pa.Table, dictionary: pa.Table) -> pa.Table:
-        dictionary = dictionary.sort_by("code")
+        members, dictionary = members.sort_by("place"), dictionary.sort_by("code")
         count, unit = dictionary["count"].to_numpy(), dictionary["unit"].to_numpy().astype(_UNIT)
-        codes, bounds = _unpack(members["codes"].combine_chunks(), _CODE)
+        bounds = offsets(members["n"].to_numpy())
+        codes = _decompress(members["codes"][0].as_py(), bounds[-1])
         per_word = count > 0, np.log10((count + 1) / (tokens + distinct + 1)), np.log10((count + 1) / unit_counts[unit])
         sums = (segment_sums(values[codes], bounds) for values in per_word)
         columns = [members["doc_id"], members["held_out"], np.diff(bounds), *sums, _pack(unit[codes], bounds)]
         return pa.table(columns, schema=_ENCODED)
 
-    words = blocks.where("word is not null").select(F.col("block").alias("of_block"), "code", "word")
+    words = blocks.where("word is not null").selectExpr("block as of_block", "place as code", "word")
     dictionaries = with_unit(words.join(counts, "word", "left")).drop("word").fillna(0, "count")
-    members = blocks.where("codes is not null").select("block", "doc_id", "held_out", "codes")
+    members = blocks.where("word is null").drop("word")
     paired = members.groupBy("block").cogroup(dictionaries.groupBy("of_block"))
     encoded = materialize(paired.applyInArrow(to_units, f"{_MEASURES}, within_units double, units binary"))
     release(blocks, counts)
@@ -169,7 +170,10 @@ def _averaged_round(documents: DataFrame, network: GatedNetwork, rate: float) ->
 
 
 def _split_blocks(blocks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    """Per block, a row of `codes` for each document, then a row for each `code` with its count in training."""
+    """Per block, a row for each document with its `n` tokens, then one for each `word`, seen `n` times in training.
+
+    The first document's row has the `codes` of the whole block: the `place` of each token among its words.
+    """
     for block in blocks:
         words, name = Words.of(pc.ascii_lower(block["text"])), block["row"][0].as_py()
         tokens = pa.concat_arrays([words.vocabulary, pa.array([_END_TOKEN], words.vocabulary.type)])
@@ -177,18 +181,30 @@ def _split_blocks(blocks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         trains = np.repeat(~np.asarray(block["held_out"]), words.lengths + 1)
         yield {
             "block": np.full(len(block), name),
+            "place": np.arange(len(block)),
+            "n": words.lengths + 1,
             "doc_id": block["doc_id"],
             "held_out": block["held_out"],
-            "codes": _pack(codes, offsets(words.lengths + 1)),
+            "codes": [_compress(codes), *[None] * (len(block) - 1)],
         }
         yield {
             "block": np.full(len(tokens), name),
-            "code": np.arange(len(tokens)),
+            "place": np.arange(len(tokens)),
             "word": tokens,
             "n": np.bincount(codes[trains], minlength=len(tokens)),
         }
 
 
+def _compress(codes: np.ndarray) -> bytes:
+    """Bytes of the same significance are put together, since the high ones are nearly all alike."""
+    return pa.compress(codes.view(np.uint8).reshape(len(codes), -1).T.tobytes(), "zstd", asbytes=True)
+
+
+def _decompress(compressed: bytes, count: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(compressed, count * _CODE.itemsize, "zstd"), np.uint8)
+    return np.stack(planes.reshape(-1, count), axis=1).ravel().view(_CODE)
+
+
 def _pack(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """One binary value for the numbers between each two `bounds`."""
     buffers = [None, pa.py_buffer((bounds * values.itemsize).astype(np.int32)), pa.py_buffer(values)]
