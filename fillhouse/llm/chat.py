@@ -2,12 +2,13 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fillhouse.llm.arrays import let, running
 
 _SIDES = ("chosen", "rejected")
+_PART = ["conversation", "part"]
 
 
 @dataclass(frozen=True)
@@ -77,11 +78,12 @@ def format_preferences(
     turns = turns_of(chosen, "chosen").union(turns_of(rejected, "rejected"))
     long_ones = turns.where("part > 0").select("conversation").distinct()
     digests = turns.withColumn("said", F.xxhash64("said")).join(long_ones, "conversation")
-    forks = _gather(digests).where("chosen != rejected").groupBy("conversation").agg(F.min("part").alias("fork"))
+    fork = F.min(F.expr("if(chosen != rejected, part, null)")).over(Window.partitionBy("conversation"))
+    forks = _gather(digests).select(*_PART, fork.alias("fork"))
 
     agreement = F.array_append(F.zip_with(*_SIDES, lambda a, b: a.eqNullSafe(b)), False)
     shared = F.when(F.col("part") > F.col("fork"), 0).otherwise(F.array_position(agreement, False) - 1)
-    parts = _gather(turns).join(forks, "conversation", "left").withColumn("prompt_turns", shared.cast("int"))
+    parts = _gather(turns).join(forks, _PART, "left").withColumn("prompt_turns", shared.cast("int"))
     split = parts.select(
         "conversation.conv_id",
         "part",
@@ -102,4 +104,4 @@ def _gather(turns: DataFrame) -> DataFrame:
     """Per part of a conversation, an array of what each side `said`, in order."""
     numbered = F.struct("turn", "said")
     sides = (F.sort_array(F.collect_set(F.when(F.col("side") == s, numbered)))["said"].alias(s) for s in _SIDES)
-    return turns.groupBy("conversation", "part").agg(*sides)
+    return turns.groupBy(_PART).agg(*sides)
