@@ -107,12 +107,16 @@ def backfill_tokens(store: Store, answers: DataFrame, *, keep_known: bool = Fals
     winners. With `keep_known`, a stored value stays wherever the entry has none. If no token is unmatched, no
     answer is read.
     """
-    missing = materialize(unmatched_token_ids(store.read(FILLS), store.read(TOKENS)))
+    missing, unread = run_together(
+        store.spark,
+        lambda: materialize(unmatched_token_ids(store.read(FILLS), store.read(TOKENS))),
+        lambda: lookup_entries(answers),
+    )
     if missing.isEmpty():
         release(missing)
         return BackfillReport(requested=0, resolved=0, still_missing=0, invalid=0)
 
-    entries = materialize(lookup_entries(answers))
+    entries = materialize(unread)
     key, offered = entry_key(entries), valid_tokens(entries)
     wanted = entries.join(skew_join(offered, missing, "token_id", "left_semi").select(key), key, "left_semi")
     found = offered.select("token_id", F.lit(True).alias("found")).distinct()
