@@ -12,6 +12,7 @@ from tests.rows import write_folder
 def spark():
     settings = {
         "spark.sql.shuffle.partitions": "4",
+        "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
         # A zone far from UTC, with an odd offset, shows up any result that depends on the session's.
         "spark.sql.session.timeZone": "Pacific/Chatham",
