@@ -13,6 +13,8 @@ MAX_BROADCAST_KEYS = 500_000
 
 # Words of 64 bits in a Bloom filter, which is then about 100 MB as a broadcast table.
 MAX_FILTER_WORDS = 2**21
+# Beyond so many keys, even the largest filter lets too many strangers pass to be worth a scan of its own.
+MAX_FILTER_KEYS = 16 * MAX_FILTER_WORDS
 _KEYS_PER_WORD = 2
 _BITS_PER_KEY = 5
 
@@ -39,15 +41,20 @@ def narrow_to(rows: DataFrame, keys: DataFrame, key_rows: int) -> DataFrame:
     are. Of more, a Bloom filter of bounded size is: it lets one stranger in a thousand pass for up to four
     million keys, and one in ten for thirty million.
     """
-    key = keys.columns
     if key_rows <= MAX_BROADCAST_KEYS:
-        return rows.join(F.broadcast(keys), key, "left_semi")
-    word = F.pmod(F.hash(*key), F.lit(min(key_rows // _KEYS_PER_WORD, MAX_FILTER_WORDS)))
+        return rows.join(F.broadcast(keys), keys.columns, "left_semi")
+    return sift(rows, keys, key_rows)[0]
+
+
+def sift(rows: DataFrame, keys: DataFrame, key_rows: int) -> tuple[DataFrame, DataFrame]:
+    """The `rows` that pass a Bloom filter of `keys`, and the others, whose key is certainly not among them."""
+    key = keys.columns
+    word = F.pmod(F.hash(*key), F.lit(min(key_rows // _KEYS_PER_WORD + 1, MAX_FILTER_WORDS)))
     bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(_hash, {6 * n}) & 63))" for n in range(_BITS_PER_KEY)))
     keys, hashed = (side.withColumns({"_word": word, "_hash": F.xxhash64(*key)}) for side in (keys, rows))
     words = keys.groupBy("_word").agg(F.bit_or(bits).alias("_set"))
-    passing = hashed.join(F.broadcast(words), "_word").where(F.col("_set").bitwiseAND(bits) == bits)
-    return passing.drop("_word", "_hash", "_set")
+    probed, passes = hashed.join(F.broadcast(words), "_word", "left"), F.col("_set").bitwiseAND(bits) == bits
+    return tuple(probed.where(side).drop("_word", "_hash", "_set") for side in (passes, F.isnull("_set") | ~passes))
 
 
 def without_stored(batch: DataFrame, stored: DataFrame, batch_keys: DataFrame, batch_rows: int) -> DataFrame:
