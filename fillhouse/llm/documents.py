@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fillhouse.operators.joins import MAX_FILTER_KEYS, sift, skew_join
 from fillhouse.sources.files import Files
 
 # About 40 MB as a broadcast hash table.
@@ -41,9 +42,11 @@ def without_keys(documents: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def _join_keys(documents: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    """Few keys are broadcast, so that no text is shuffled; many are joined like any other table."""
-    keys = keys.select("key")
-    if keys.count() <= MAX_BROADCAST_KEYS:
-        keys = F.broadcast(keys)
+    """Few keys are broadcast, so that no text is shuffled. Of more, a Bloom filter is, which spares most texts."""
+    keys, count = keys.select("key"), keys.count()
     keyed = documents.select(document_key().alias("key"), F.struct("*").alias("document"))
-    return keyed.join(keys, "key", how).select("document.*")
+    if count <= MAX_BROADCAST_KEYS:
+        return keyed.join(F.broadcast(keys), "key", how).select("document.*")
+    doubtful, absent = sift(keyed, keys, count) if count <= MAX_FILTER_KEYS else (keyed, keyed.limit(0))
+    joined = skew_join(doubtful, keys, "key", how)
+    return (joined.unionByName(absent) if how == "left_anti" else joined).select("document.*")
