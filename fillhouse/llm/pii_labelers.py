@@ -86,6 +86,10 @@ class Kind:
 _WORD = r"\p{Lu}\p{Ll}++(?:[-']?\p{Lu}\p{Ll}++)?+"
 _NO_NAME = _any_of(_TITLES + _LEAD_INS) + " "
 _BEFORE_NAME = rf"(?!{_any_of(_GIVEN_NAMES)} ){_WORD} {_any_of(_GIVEN_NAMES)} \p{{Lu}}"
+_PHONE_CUES = "phone|tel|telephone|téléphone|telefon|teléfono|mobile|cell|fax|call"
+_CARD = r"(?:[0-9]{13,19}+|(?<!-)[0-9]{4}(?:(?: [0-9]{4}){3}|(?:-[0-9]{4}){3}))(?![0-9])"
+# The leading digits and lengths of the large card schemes.
+_ISSUED = "(?:(?:4[0-9]|5[1-5]|6[05])(?:[ -]?[0-9]){14}|3[47](?:[ -]?[0-9]){13})$"
 
 # A valid match of one of these kinds is personal data whatever the labelers say.
 BASE_KINDS = (
@@ -120,7 +124,7 @@ LEARNED_KINDS = (
         r"|0[1-9][0-9]{1,3}[ /-][0-9]{3,4} ?[0-9]{3,4})(?![.-]?[0-9])",
         "[0-9]",
         _like(r"^(?:\(?[2-9][0-9]{2}\W+[2-9]|0)"),
-        cues="phone|tel|telephone|téléphone|telefon|teléfono|mobile|cell|fax|call",
+        cues=_PHONE_CUES,
         public=r"^\(?8(?:00|33|44|55|66|77|88)\W",
     ),
     Kind(
@@ -129,9 +133,26 @@ LEARNED_KINDS = (
         "[0-9]",
         lambda value: F.when(value.rlike("^[0-9]{4}(?:[ -][0-9]{4}){3}$"), True),
         cues="card|visa|mastercard|amex|account|acct|carte|compte|karte|konto|tarjeta|cuenta",
-        known="^(?:4[0-9]|5[1-5]|6[05])(?:[ -]?[0-9]){14}$|^3[47](?:[ -]?[0-9]){13}$",
+        # One bare number in six begins like a card by chance, so the scheme counts only for one written in groups.
+        known=f"^(?=[0-9]{{4}}[ -]){_ISSUED}",
         public="^97[89](?:[ -]?[0-9]){10}$|^1[5-9][0-9]{11}$",
     ),
+    # A base pattern runs on into a neighbouring number, such as a card's expiry date, and then fails its check.
+    Kind(
+        "run_on_card",
+        rf"(?=[0-9]{{4}})(?<![0-9]|[0-9]\.)(?:(?<=[0-9][ -]){_CARD}|{_CARD}(?=[ -][0-9]))",
+        "[0-9]",
+        _is_card,
+        cues="card|visa|mastercard|amex|carte|karte|tarjeta",
+        public=f"^(?!{_ISSUED})",
+    ),
+    Kind(
+        "run_on_phone",
+        r"\+(?=(?:[ ().-]*+[0-9]){16})[0-9](?:[ ().-]{0,2}+[0-9]){10,14}?(?=\.? )",
+        "[0-9]",
+        _like(r"^\+[1-9]"),
+        cues=_PHONE_CUES,
+    ),
     Kind(
         "national_id",
         r"[0-9](?<![0-9-][0-9])[0-9]{2}-[0-9]{2}-[0-9]{4}(?!-?[0-9])",

@@ -75,6 +75,29 @@ def test_labelers_add_spans_and_leave_look_alikes(spark):
     assert values(redact_documents(rows, learn_span_model(rows)), "doc_id", "text") == list(enumerate(cases.values()))
 
 
+def test_numbers_that_run_together_are_told_apart(spark):
+    cases = {
+        "paid by 4242 4242 4242 4242 12/29 today": "paid by <RUN_ON_CARD> 12/29 today",
+        "4242424242424242 5555555555554444": "<RUN_ON_CARD> <RUN_ON_CARD>",
+        "at +1 (212) 555-0100 192.0.2.17 today": "at <RUN_ON_PHONE> <IP> today",
+        "at +1 (212) 555-0100 4242 4242 4242 4242": "at <RUN_ON_PHONE> <RUN_ON_CARD>",
+        "at +44 20 7946 0958. 2024 went well": "at <RUN_ON_PHONE>. 2024 went well",
+    }
+    clean = ["4242424242424241 4242424242424243", "in 1999 2000 2001 2002 2003 2004", "0.4242424242424242 12345"]
+    cases |= dict(zip(clean, clean))
+    rows = documents(spark, enumerate(cases))
+
+    assert values(redact_documents(rows, learn_span_model(rows)), "doc_id", "text") == list(enumerate(cases.values()))
+
+
+def test_a_bare_number_that_fails_the_checksum_needs_a_cue(spark):
+    plain = [(n, f"{prose(n, 5)} 4242424242424241 {prose(n + 50, 5)}") for n in range(1, 30)]
+    rows = documents(spark, [(0, "my card 4000000000000001"), *plain])
+    redacted = values(redact_documents(rows, learn_span_model(rows)), "doc_id", "text")
+
+    assert redacted == [(0, "my card <ACCOUNT_NUMBER>"), *plain]
+
+
 def test_odd_rows_stay_as_they_are(spark):
     hostile = [(1, "1" * 200_000), (2, "1 " * 100_000), (3, "a" * 200_000 + "@"), (4, "Aa " * 3_000)]
     rows = documents(spark, hostile + ODD_ROWS).withColumn("n_chars", F.length("text").cast("long"))
