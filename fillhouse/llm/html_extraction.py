@@ -17,6 +17,9 @@ MAX_BROADCAST_BYTES = 32 << 20
 
 _SALTS = 256
 _BYTES_PER_HOST = 128
+_PAGES_PER_SALT = 2_000
+# 16 bytes each. A host that is not among so many of the largest holds at most that small a share of all pages.
+_SALTED_HOSTS = 100_000
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
@@ -72,13 +75,36 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
             texts = [main_text(html, stored and loaded(stored)) for html, stored in given]
             yield {"page_id": block["page_id"], "url": block["url"], "text": texts}
 
-    known = (infer_wrappers(pages) if wrappers is None else wrappers).select("host", "wrapper")
-    size = known.agg(F.zeroifnull(F.sum(F.length("wrapper") + F.octet_length("host") + _BYTES_PER_HOST))).first()[0]
     hosted = pages.select("page_id", "url", _host().alias("host"), whole_text("html").alias("html"))
-    joined = hosted.join(F.broadcast(known) if size <= MAX_BROADCAST_BYTES else known, "host", "left")
+    joined = _with_wrappers(hosted, infer_wrappers(pages) if wrappers is None else wrappers)
     return map_blocks(joined, extract, "page_id long, url string, text string")
 
 
+def _with_wrappers(hosted: DataFrame, wrappers: DataFrame) -> DataFrame:
+    """Each page with its host's `wrapper`. If they are too many to broadcast, large hosts are salted by their size."""
+    known = wrappers.select("host", "wrapper")
+    size = known.agg(F.zeroifnull(F.sum(F.length("wrapper") + F.octet_length("host") + _BYTES_PER_HOST))).first()[0]
+    if size <= MAX_BROADCAST_BYTES:
+        return hosted.join(F.broadcast(known), "host", "left")
+
+    crowded = F.broadcast(
+        wrappers.where(F.col("n_pages") > _PAGES_PER_SALT)
+        .groupBy(F.xxhash64("host").alias("host_hash"))
+        .agg(F.ceil(F.max("n_pages") / _PAGES_PER_SALT).alias("salts"))
+        .orderBy(F.desc("salts"), "host_hash")
+        .limit(_SALTED_HOSTS)
+    )
+    hosted, known = (
+        side.withColumn("host_hash", F.xxhash64("host")).join(crowded, "host_hash", "left").fillna(1, "salts")
+        for side in (hosted, known)
+    )
+    # Pages without a host have no wrapper to meet, and so may go anywhere.
+    lot = F.xxhash64("page_id", "url")
+    hosted = hosted.withColumn("salt", F.when(F.col("host") != "", F.pmod(lot, "salts")).otherwise(lot))
+    known = known.select("host", "wrapper", F.expr("explode(sequence(0, salts - 1))").alias("salt"))
+    return hosted.drop("host_hash", "salts").join(known, ["host", "salt"], "left")
+
+
 def _host() -> Column:
     return F.lower(F.regexp_extract(whole_text("url"), r"^\s*(?:[\w+.-]+:)?//(?:[^/?#@]*@)?([^/?#:\s]*)", 1))
 

@@ -137,5 +137,23 @@ def test_hosts_and_odd_rows(spark, monkeypatch, broadcast_bytes):
     assert values(extract_main_text(pages, known)) == in_order((n, url, "\n\n".join(t)) for n, url, _, t in cases)
 
 
+def test_a_large_host_and_pages_without_one_are_spread_over_many_join_keys(spark, monkeypatch):
+    monkeypatch.setattr(html_extraction, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(html_extraction, "_PAGES_PER_SALT", 10)
+    attach, crowds = html_extraction._with_wrappers, []
+
+    def counting(*sides):
+        crowds.extend(values(attach(*sides).groupBy("host", "salt").count(), "count"))
+        return attach(*sides)
+
+    monkeypatch.setattr(html_extraction, "_with_wrappers", counting)
+    large = [(n, f"http://large.example/{n}", page("meaningless classes", n)) for n in range(200)]
+    hostless = [(n, None, page("semantic", n)) for n in range(200, 300)]
+    found = extract_main_text(pages_table(spark, large + hostless))
+
+    assert values(found, "page_id", "text") == [(n, "\n\n".join(article(n))) for n in range(300)]
+    assert max(crowds) < 30
+
+
 def test_no_pages(spark):
     assert extract_main_text(pages_table(spark, [])).collect() == []
