@@ -11,14 +11,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fillhouse.llm.batches import Columns, map_blocks, share, whole_text
 from fillhouse.llm.documents import document_key, without_keys
 from fillhouse.llm.templates import NAME, TYPE_BITS, Canonicaliser, HashFilter, tokenize
 from fillhouse.operators.joins import skew_join
-from fillhouse.sources.scratch import advance, materialize
+from fillhouse.sources.scratch import advance, materialize, release
 
 _WINDOW = "position long, template long, slots array<long>"
 
@@ -79,6 +79,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, rule: LeakRule = Leak
     numbered = items.withColumn("item", F.xxhash64("text"))
     asked = map_blocks(numbered, item_windows, f"item long, item_id long, tokens long, {_WINDOW}")
     asked = advance(items, asked.where(F.size("slots") == F.least("tokens", F.lit(rule.window))))
+    asked = advance(asked, _mark_stock_phrases(asked, rule))
     widths = [width for (width,) in asked.select(F.size("slots")).distinct().collect()]
     wanted = share(spark, HashFilter.of(asked, "template"))
 
@@ -89,8 +90,29 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, rule: LeakRule = Leak
 
     texts = documents.select(document_key().alias("key"), whole_text().alias("text"))
     seen = map_blocks(texts, document_windows, f"key {texts.schema['key'].dataType.simpleString()}, {_WINDOW}")
-    seen = seen.withColumnsRenamed({"position": "seen_at", "slots": "seen_slots"})
-    return advance(asked, _judge(skew_join(seen, asked, "template"), rule))
+    seen = materialize(seen.withColumnsRenamed({"position": "seen_at", "slots": "seen_slots"}))
+    leaks = materialize(_judge(_matches(seen, asked), rule))
+    release(seen, asked)
+    return leaks
+
+
+def _mark_stock_phrases(asked: DataFrame, rule: LeakRule) -> DataFrame:
+    """Mark as `stock` each item's most widely shared windows, as long as together they are too short for a leak."""
+    uses = asked.groupBy("template").agg(F.count("*").alias("uses"))
+    so_far = Window.partitionBy("item").orderBy(F.desc("uses"), "position")
+    reach = F.max("position").over(so_far) - F.min("position").over(so_far) + F.size("slots")
+    is_stock = (F.col("uses") > 1) & (reach < F.least("tokens", F.lit(rule.min_tokens)))
+    return skew_join(asked, uses, "template").withColumn("stock", is_stock).drop("uses")
+
+
+def _matches(seen: DataFrame, asked: DataFrame) -> DataFrame:
+    """All matching windows of each document and item that share more than a stock phrase, as every leak does.
+
+    A turn of phrase that many items and many documents use thus pairs none of them.
+    """
+    telling = skew_join(seen, asked.where("not stock"), "template")
+    phrases = skew_join(telling.select("key", "item").distinct(), asked.where("stock"), "item")
+    return telling.unionByName(skew_join(seen, phrases, ["key", "template"]))
 
 
 def _judge(matches: DataFrame, rule: LeakRule) -> DataFrame:

@@ -1,6 +1,7 @@
 import pyarrow as pa
 import pytest
 
+from fillhouse.llm import decontamination
 from fillhouse.llm.decontamination import drop_contaminated, flag_contamination
 from tests.compare import values
 from tests.llm.corpus import ODD_ROWS, documents, prose, table
@@ -77,6 +78,24 @@ def test_rows_that_share_an_id_are_judged_by_their_own_texts(spark):
     assert values(kept, "doc_id", "text") == [(1, "clean"), (2, None), (None, "also")]
 
 
+def test_a_stock_phrase_pairs_nothing_but_counts_towards_a_leak(spark, monkeypatch):
+    phrase = "which of the following statements best describes the main idea of"
+    judge, matched = decontamination._judge, []
+
+    def counting(matches, rule):
+        matched.append(matches.count())
+        return judge(matches, rule)
+
+    monkeypatch.setattr(decontamination, "_judge", counting)
+    items = [(n, f"{phrase} {prose(n, 9, 'de')}") for n in range(100)]
+    rows = [(n, f"{prose(n, 9)} {phrase} {prose(n + 500, 9, 'es')}") for n in range(200)]
+    rows.append((200, f"{phrase} something else {prose(7, 9, 'de')}"))
+    found = flag_contamination(documents(spark, rows), benchmark(spark, items))
+
+    assert values(found.where("contaminated"), "doc_id", "item_id", "coverage") == [(200, 7, 1.0)]
+    assert matched == [4 + 2]
+
+
 def test_empty_tables(spark):
     assert flag_contamination(documents(spark, []), benchmark(spark)).collect() == []
     assert values(flag_contamination(documents(spark, ROWS[:1]), benchmark(spark, [])), "contaminated") == [False]
