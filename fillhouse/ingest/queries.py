@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fillhouse.ingest import blocks, crawls, entries, lateness, listing, logs, lookups
+from fillhouse.ingest import blocks, crawls, entries, lateness, listing, logs, lookups, refetch
 from fillhouse.sources.feeds import Feeds
 
 
@@ -48,6 +48,12 @@ def gamma_tokens(spark: SparkSession, folder: str) -> DataFrame:
     return entries.valid_tokens(lookups.lookup_entries(Feeds(spark, folder).answers))
 
 
+def unreadable_bodies(spark: SparkSession, folder: str) -> DataFrame:
+    """The listing pages and look-up answers that are no JSON, so that they can be fetched again."""
+    feeds = Feeds(spark, folder)
+    return refetch.refetch_worklist(feeds.pages, feeds.answers)
+
+
 def clob_crawl_walk(spark: SparkSession, folder: str) -> DataFrame:
     """How far each crawl of the listing got, and why it ended."""
     return crawls.walk_crawls(Feeds(spark, folder).pages)

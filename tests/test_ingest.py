@@ -5,7 +5,7 @@ import json
 import pytest
 
 from fillhouse import Feeds
-from fillhouse.ingest import crawls, entries, listing, logs, lookups
+from fillhouse.ingest import crawls, entries, listing, logs, lookups, refetch
 from fillhouse.sources.exchanges import MAX_SETTINGS_ROWS
 from fillhouse.sources.tables import LISTING_PAGES, LOOKUP_ANSWERS, RAW_BLOCKS, RAW_LOGS
 from tests.compare import values
@@ -152,3 +152,13 @@ def test_long_and_looping_crawls(spark):
         (5, 1, 2, "missing_page"),
         (6, 0, 0, "missing_page"),
     ]
+
+
+def test_damaged_bodies_are_listed_with_their_problem(spark):
+    bodies = [None, "null", " \n", ' {"data": [', "[] trailing", "<html>502</html>", "{}", "[" * 2_000 + "]" * 2_000]
+    pages = frame(spark, LISTING_PAGES, [page(number, body=body) for number, body in enumerate(bodies)])
+    answers = frame(spark, LOOKUP_ANSWERS, [answer(number, body=body) for number, body in enumerate(bodies)])
+    problems = list(enumerate(["missing", "missing", "empty", "broken", "broken", "not_json"]))
+    listed = values(refetch.refetch_worklist(pages, answers), "source", "body_id", "problem")
+
+    assert listed == [(source, *problem) for source in ("clob", "gamma") for problem in problems]

@@ -57,6 +57,7 @@ SPECIFIED = {
     feeds.clob_tokens: "listing_tokens",
     feeds.gamma_markets: "lookup_markets",
     feeds.gamma_tokens: "lookup_tokens",
+    feeds.unreadable_bodies: "refetch_worklist",
     feeds.clob_crawl_walk: "crawl_walks",
     feeds.clob_schema_drift: "listing_schema_drift",
     feeds.market_status_history: "market_status_history",
