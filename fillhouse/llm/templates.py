@@ -16,11 +16,13 @@ from fillhouse.llm.words import Words, extend_hash, hashes, offsets, strings, wi
 NUMBER, NAME, UNIT = 1, 2, 3
 TYPE_BITS = 3
 
-# English numbers in words.
+# English numbers in words, and their values.
 _NUMBER_WORDS = """
     zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen seventeen
     eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million billion dozen
 """.split()
+_ONES, _TENS = range(1, 10), range(20, 100, 10)
+_NUMBER_VALUES = [*range(20), *_TENS, 100, 10**3, 10**6, 10**9, 12]
 # Units of money, length, weight, volume, time and proportion: their symbols, then names that also have a plural.
 _UNIT_SYMBOLS = "$ € £ ¥ usd eur mm cm km ft mph kph mg kg lb lbs oz ml sec min hr hrs % ° percent".split()
 _UNIT_NAMES = """
@@ -30,11 +32,14 @@ _UNIT_NAMES = """
 """.split()
 _PLURALS = {f"{name}s": name for name in _UNIT_NAMES} | {"inches": "inch", "feet": "foot"}
 _UNITS = {unit: unit for unit in [*_UNIT_SYMBOLS, *_PLURALS.values()]} | _PLURALS
+# English pronouns that change when a name does.
+_PRONOUNS = "he him his himself she her hers herself".split()
+_STANDARD_FORMS = _UNITS | dict(zip(_NUMBER_WORDS, map(str, _NUMBER_VALUES))) | dict.fromkeys(_PRONOUNS, "<pronoun>")
 # Words that often open an English question or sentence and are no names.
 _OPENERS = """
-    a an the this that these those there he she it they we you i his her their each every all if in on at for after
-    before then and but so how what when where which who why is are was were do does did find calculate compute
-    determine solve suppose let given
+    a an the this that these those there it they we you i their each every all if in on at for after before then
+    and but so how what when where which who why is are was were do does did find calculate compute determine
+    solve suppose let given
 """.split()
 
 _TOKEN = r"\p{L}[\p{L}\p{M}]*|\p{Nd}+(?:[.,/]\p{Nd}+)*|[$€£¥%°]"
@@ -114,7 +119,10 @@ class Canonicaliser:
             }
 
     def _canonical(self, written: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The hash and the slot of each token. A unit is the same in singular and plural."""
+        """The hash and the slot of each token.
+
+        A unit is the same in singular and plural, a number in words and digits, and a pronoun in either gender.
+        """
         folded = _fold_case(written)
         plain = hashes(folded)
 
@@ -122,17 +130,32 @@ class Canonicaliser:
             return np.asarray(pc.is_in(folded, pa.array(words)))
 
         number = among(_NUMBER_WORDS) | np.asarray(pc.utf8_is_decimal(pc.utf8_slice_codeunits(written, 0, 1)))
-        ordinary = among(_OPENERS) | self.lower_case.admits(plain)
+        ordinary = among(_OPENERS + _PRONOUNS) | self.lower_case.admits(plain)
         name = ~ordinary & (_has_capital(written) | self.capitalised.admits(plain))
-        unit = among(list(_UNITS))
-        plain[unit] = hashes(pa.array([_UNITS[word] for word in strings(folded.filter(unit))], pa.string()))
+        unit, variant = among(list(_UNITS)), among(list(_STANDARD_FORMS))
+        standard = [_STANDARD_FORMS[word] for word in strings(folded.filter(variant))]
+        plain[variant] = hashes(pa.array(standard, pa.string()))
         kind = np.select([number, unit, name], [NUMBER, UNIT, NAME]).astype(np.uint64)
         return plain, np.where(kind > 0, plain & ~np.uint64(TYPE_BITS) | kind, np.uint64(0))
 
 
 def tokenize(texts: pa.Array) -> Words:
     """Words, numbers and the symbols of units; other punctuation is dropped."""
-    return Words.of(texts).matches(_TOKEN)
+    return _join_compound_numbers(Words.of(texts).matches(_TOKEN))
+
+
+def _join_compound_numbers(tokens: Words) -> Words:
+    """A number such as twenty-five becomes one token, so that it lines up with a number in digits."""
+    places = pc.index_in(pc.ascii_lower(tokens.vocabulary), pa.array(_NUMBER_WORDS))
+    values = pa.array(_NUMBER_VALUES).take(places).fill_null(0).to_numpy()
+    tens = np.flatnonzero(np.isin(values, _TENS)[tokens.codes[:-1]])
+    tens = tens[np.isin(values[tokens.codes[tens + 1]], _ONES) & ~np.isin(tens + 1, tokens.bounds)]
+    if not len(tens):
+        return tokens
+    codes = tokens.codes.copy()
+    codes[tens] = len(tokens.vocabulary) + values[codes[tens]] + values[codes[tens + 1]]
+    vocabulary = pa.concat_arrays([tokens.vocabulary, pa.array(map(str, range(100)), tokens.vocabulary.type)])
+    return Words(vocabulary, np.delete(codes, tens + 1), tokens.bounds - np.searchsorted(tens, tokens.bounds))
 
 
 def _fold_case(tokens: pa.Array) -> pa.Array:

@@ -1,8 +1,11 @@
+from itertools import pairwise
+
 import pyarrow as pa
 import pytest
 
 from fillhouse.llm import decontamination
 from fillhouse.llm.decontamination import drop_contaminated, flag_contamination
+from fillhouse.llm.templates import tokenize
 from tests.compare import values
 from tests.llm.corpus import ODD_ROWS, documents, prose, table
 
@@ -96,6 +99,29 @@ def test_a_stock_phrase_pairs_nothing_but_counts_towards_a_leak(spark, monkeypat
     assert matched == [4 + 2]
 
 
+def test_pronouns_and_the_spelling_of_numbers_change_with_the_parameters(spark):
+    # A question made up for the test.
+    asked = "{} has {} jars with {} plums each and {} gives {} of them to {} uncle. How many does {} have left?"
+    rows = [
+        (1, asked.format("Lucy", 4, 10, "she", 4, "her", "she")),
+        (2, asked.format("Omar", "Twenty-five", "forty two", "he", 25, "his", "he")),
+        (3, asked.format("Mark", "three", "twelve", "he", 3, "his", "he")),
+        (4, asked.format("Lucy", "twenty-five", 10, "she", "twenty-six", "her", "she")),
+    ]
+    item = asked.format("Mark", 3, 12, "he", 3, "his", "he")
+    found = flag_contamination(documents(spark, rows), benchmark(spark, [(1, item)]))
+
+    assert values(found, "doc_id", "coverage", "changed_slots") == [(1, 1, 4), (2, 1, 4), (3, 1, 0), (4, 0, None)]
+
+
+def test_compound_numbers_do_not_reach_into_the_next_text():
+    tokens = tokenize(pa.array(["", "Ninety-nine of twenty", "", "one or thirty ten, sixty one", "forty"]))
+    written = tokens.vocabulary.take(tokens.codes).to_pylist()
+
+    texts = [" ".join(written[start:end]) for start, end in pairwise(tokens.bounds)]
+    assert texts == ["", "99 of twenty", "", "one or thirty ten 61", "forty"]
+
+
 def test_empty_tables(spark):
     assert flag_contamination(documents(spark, []), benchmark(spark)).collect() == []
     assert values(flag_contamination(documents(spark, ROWS[:1]), benchmark(spark, [])), "contaminated") == [False]
