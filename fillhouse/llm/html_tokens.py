@@ -31,14 +31,17 @@ _IMPLIED_ENDS = {
     "th": ({"td", "th"}, {"table"}),
     "tr": ({"tr"}, {"table"}),
 }
-# Words in a class, id or role that mark what is no part of an article.
+# Words in a class, id, role or label that mark what is no part of an article.
 _NOISE_WORDS = frozenset(
     """nav navbar navigation menu menubar topbar breadcrumb breadcrumbs pagination pager masthead banner footer
     contentinfo sidebar complementary widget related recommended share sharing social newsletter subscribe signup
     login search cookie cookies consent gdpr notice alert popup modal dialog ad ads advert adverts advertisement
-    advertising sponsor sponsored promo comment comments reply replies respond copyright""".split()
+    advertising adslot adsbygoogle sponsor sponsored promo comment comments disqus reply replies respond
+    copyright""".split()
 )
+# Names such as has-sidebar and comments-open tell of a state, not of what an element is.
 _STATE_PREFIXES = ("has-", "with-", "no-", "is-", "tag-", "category-")
+_STATE_SUFFIXES = ("-open", "-closed", "-enabled", "-disabled", "-free")
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 _MARKUP = re.compile(
@@ -76,10 +79,10 @@ class Element:
             return f"{self.tag} >{self.children[0].label}"
         return f"{self.tag} {self.names}"
 
-    def descendants(self) -> list["Element | Text"]:
+    def descendants(self, within_noise: bool = True) -> list["Element | Text"]:
         found = list(self.children)
         for each in found:
-            if isinstance(each, Element):
+            if isinstance(each, Element) and (within_noise or not each.noise):
                 found.extend(each.children)
         return found
 
@@ -105,7 +108,7 @@ class _Builder:
         self._open = [("page", Element("page"))]
         self._open_count = Counter()
         self._texts, self._suspects = [], []
-        self._pieces, self._link_chars, self._in_link = [], 0, False
+        self._pieces, self._link_chars, self._in_link, self._in_code = [], 0, False, False
         self._muted_by, self._muted_nesting, self._muted_depth = None, 0, 0
 
     def characters(self, raw: str) -> None:
@@ -125,11 +128,13 @@ class _Builder:
         elif tag == "a":
             self._in_link = "href" in attributes.lower()
         elif tag not in _EMPTY and not self._muted_by and not attributes.endswith("/"):
-            in_code = self._open_count["pre"]
+            in_code = self._in_code or self._open_count["pre"]
+            self._in_code |= tag == "code"
             if tag in _NOISE_TAGS or (attributes and not in_code and _describe(tag, attributes)[1]):
                 self._muted_by, self._muted_nesting, self._muted_depth = tag, 1, len(self._open)
 
     def end_tag(self, tag: str) -> None:
+        self._in_code &= tag != "code"
         if tag in _BLOCKS or tag in _SEPARATORS:
             self._end_text()
             self._close(self._open[-1][0] if tag in HEADINGS and self._open[-1][0] in HEADINGS else tag)
@@ -142,11 +147,10 @@ class _Builder:
     def finish(self) -> tuple[Element, list[Text]]:
         """A form or a misleading class may wrap the whole article; that is no noise after all."""
         self._end_text()
+        page_prose = _prose(self._texts)
         for suspect in self._suspects:
-            inside = suspect.descendants()
-            tags = {each.tag for each in inside if isinstance(each, Element)}
-            if "main" in tags or {"h1", "p"} <= tags:
-                suspect.noise = 2 * _prose(inside) < _prose(self._texts)
+            if wrapped := _wrapped_article(suspect):
+                suspect.noise = 2 * _prose(wrapped) < page_prose
         return self._open[0][1], self._texts
 
     def _start_block(self, tag: str, attributes: str) -> None:
@@ -176,7 +180,7 @@ class _Builder:
         remaining = max(self._open_count[tag] - 1, 0)
         while self._open_count[tag] > remaining:
             self._open_count[self._open.pop()[0]] -= 1
-            self._in_link = False
+            self._in_link = self._in_code = False
         if len(self._open) < self._muted_depth:
             self._muted_by = None
 
@@ -201,10 +205,35 @@ def _describe(tag: str, attributes: str) -> tuple[str, bool]:
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     names = " ".join(values.get(name, "") for name in ("class", "role")).split()
     # A heading's id, or a long one, is made from the element's own text and says nothing about its purpose.
-    names += [values["id"]] if tag not in HEADINGS and 0 < len(_NAME_WORD.findall(values.get("id", ""))) <= 2 else []
-    words = _NAME_WORD.findall(" ".join(name for name in names if not name.startswith(_STATE_PREFIXES)))
+    names += [values["id"]] if tag not in HEADINGS and _is_brief(values.get("id")) else []
+    labels = [values["aria-label"]] if tag not in HEADINGS and _is_brief(values.get("aria-label")) else []
     hidden = "hidden" in values or _INVISIBLE.search(values.get("style", "")) is not None
-    return re.sub("[0-9]+", "", " ".join(sorted(names))), hidden or not _NOISE_WORDS.isdisjoint(map(str.lower, words))
+    noise = hidden or values.get("aria-modal") == "true" or bool(_noise_words(names + labels))
+    return re.sub("[0-9]+", "", " ".join(sorted(names))), noise
+
+
+def _is_brief(name: str | None) -> bool:
+    return name is not None and 0 < len(_NAME_WORD.findall(name)) <= 2
+
+
+def _noise_words(names: list[str]) -> frozenset[str]:
+    telling = (name for name in names if not name.startswith(_STATE_PREFIXES) and not name.endswith(_STATE_SUFFIXES))
+    return _NOISE_WORDS.intersection(map(str.lower, _NAME_WORD.findall(" ".join(telling))))
+
+
+def _wrapped_article(suspect: Element) -> list[Element | Text]:
+    """The tokens in an element that looks like noise, if they show signs of being the article after all."""
+    inside = suspect.descendants()
+    elements = [each for each in inside if isinstance(each, Element)]
+    tags = {each.tag for each in elements}
+    if "main" in tags or {"h1", "p"} <= tags or (suspect.tag == "form" and "article" in tags):
+        return inside
+    # Around an element named sidebar, a name such as sidebar-right only describes the layout.
+    names = suspect.names.split()
+    held = {name for each in elements if each.noise for name in each.names.split()}.difference(names)
+    if held and (words := _noise_words(names)) and words <= held:
+        return suspect.descendants(within_noise=False)
+    return []
 
 
 def _prose(tokens: list) -> int:

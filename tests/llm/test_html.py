@@ -157,3 +157,29 @@ def test_a_large_host_and_pages_without_one_are_spread_over_many_join_keys(spark
 
 def test_no_pages(spark):
     assert extract_main_text(pages_table(spark, [])).collect() == []
+
+
+STORY = "<h2>Title</h2><p>A story that is longer than all else.</p>"
+SURROUNDINGS = {
+    "a class that tells of a state": "<article class='post comments-open'>{}</article>",
+    "a class for the layout": "<div class=sidebar-right><div>{}</div><div class=sidebar><p>Us</p></div></div>",
+    "a form around the page": "<form><nav><a href=/>Home</a></nav><article>{}</article></form>",
+    "advert slots": "<article>{}<ins class=adsbygoogle>Buy</ins><div aria-label=Advertisement>Buy</div></article>",
+    "embedded comments": "<article>{}<div id=disqus_thread><p>First!</p></div></article>",
+    "a dialogue box": "<article>{}<div aria-modal=true>Sign in</div></article>",
+}
+
+
+@pytest.mark.parametrize("case", SURROUNDINGS)
+def test_an_article_without_a_main_heading_is_told_from_its_surroundings(case):
+    assert main_text(SURROUNDINGS[case].format(STORY), None) == "Title\n\nA story that is longer than all else."
+
+
+@pytest.mark.parametrize("name", ["comments", "comment-list", "comment"])
+def test_comments_alone_are_no_article(name):
+    assert main_text(f"<div class={name}><h2>Readers</h2><article class=comment>{STORY}</article></div>", None) == ""
+
+
+def test_a_comment_in_inline_code_is_text():
+    html = "<p><code>x = 1 <span class=comment># one</span></code> <span class=comment>First!</span></p>"
+    assert main_text(html, None) == "x = 1 # one"
