@@ -1,23 +1,29 @@
 """Learn a market's topic from its texts, to tag the markets that a backfill left without tags.
 
 The model is naive Bayes, kept as a table of counts by word and tag, so that neither vocabulary nor tags are limited.
-Scoring every tag would let a common word meet thousands of them. Instead each word proposes its likeliest few, and
-a market's best proposals are then scored exactly, with all of its words.
+Every market is scored against every tag, in tiles of a band of markets by a band of tags. A common word's counts
+therefore travel once per tile, not once per market, and only each market's best tag leaves a tile.
 """
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fillhouse.models.learning import held_out_split
 from fillhouse.operators.joins import skew_join
-from fillhouse.operators.rows import keep_first, top_per_key
+from fillhouse.operators.rows import keep_first
 from fillhouse.sources.scratch import materialize
 
 SMOOTHING = 0.05
-TAGS_PER_WORD = 8
-TAGS_PER_MARKET = 8
+# These only divide the work; the predictions do not depend on them.
+MARKETS_PER_TILE = 2_048
+TAGS_PER_TILE = 256
 
 _WORD = r"\p{L}+"
+# A tag's own two weights are filed under names that no word can have.
+_PRIOR, _UNSEEN = "#prior", "#unseen"
 
 
 def market_tag_model(markets: DataFrame) -> DataFrame:
@@ -44,27 +50,70 @@ def market_tag_model(markets: DataFrame) -> DataFrame:
     tags = train.groupBy("tag").agg(F.count("*").alias("markets"), F.sum(F.size("words")).alias("mentions"))
     commonest = tags.orderBy(F.desc("markets"), "tag").limit(1).select("tag").scalar()
 
-    mentions = examples.select("condition_id", F.explode("words").alias("word"))
-    best = keep_first(_score(mentions, counts, tags), ["condition_id"], [F.desc("score"), "tag"])
+    best = keep_first(_best_per_tile(examples, counts, tags), ["condition_id"], [F.desc("score"), "tag"])
     return examples.join(best, "condition_id", "left").select(
         "condition_id", "label", "split", F.coalesce("tag", commonest).alias("predicted_tag")
     )
 
 
-def _score(mentions: DataFrame, counts: DataFrame, tags: DataFrame) -> DataFrame:
-    """The log probability, as `score`, of each market's known words together with each tag proposed for it."""
-    vocabulary = materialize(counts.groupBy("word").agg(F.sum("count").alias("uses")))
-    likeliest = top_per_key(counts, ["word"], [F.desc("count"), "tag"], TAGS_PER_WORD).join(vocabulary, "word")
-    support = F.round(F.sum(F.col("count") / F.col("uses")), 9).alias("support")
-    proposed = skew_join(mentions, likeliest, "word").groupBy("condition_id", "tag").agg(support)
-    shortlist = top_per_key(proposed, ["condition_id"], [F.desc("support"), "tag"], TAGS_PER_MARKET)
+def _weights(counts: DataFrame, tags: DataFrame) -> DataFrame:
+    """The model as a `weight` by `word` and `tag`.
 
-    known = skew_join(mentions, vocabulary, "word", "left_semi")
-    evidence = (
-        skew_join(known.join(shortlist, "condition_id"), counts, ["word", "tag"], "left")
-        .groupBy("condition_id", "tag")
-        .agg(F.sum(F.ln(F.zeroifnull("count") + SMOOTHING)).alias("evidence"), F.count("*").alias("known"))
+    A tag's log probability is its `_PRIOR`, plus its `_UNSEEN` for each known word of the market, plus the weights
+    of those words that it was seen with.
+    """
+    vocabulary = counts.select("word").distinct().count()
+    unseen = F.ln(SMOOTHING / (F.col("mentions") + SMOOTHING * max(vocabulary, 1)))
+    return (
+        counts.select("word", "tag", F.log1p(F.col("count") / SMOOTHING).alias("weight"))
+        .union(tags.select(F.lit(_PRIOR), "tag", F.ln("markets")))
+        .union(tags.select(F.lit(_UNSEEN), "tag", unseen))
+    )
+
+
+def _best_per_tile(examples: DataFrame, counts: DataFrame, tags: DataFrame) -> DataFrame:
+    """Each market's likeliest `tag` in each band of tags, with its log probability as `score`.
+
+    The scoring function is nested so that it travels with the task.
+    """
+
+    def best(markets: pa.Table, model: pa.Table) -> pa.Table:
+        entries = pc.list_flatten(model["weights"]).combine_chunks()
+        names = entries.field("tag").unique().sort()
+        if not len(names):
+            return pa.table({"condition_id": markets["condition_id"][:0], "tag": names, "score": np.zeros(0)})
+        columns, weights = pc.index_in(entries.field("tag"), names).to_numpy(), entries.field("weight").to_numpy()
+        ends = np.cumsum(pc.list_value_length(model["weights"]).fill_null(0).to_numpy())
+        spans = dict(zip(model["word"].to_pylist(), map(slice, [0, *ends], ends)))
+
+        words = markets["words"].combine_chunks()
+        mentions = pa.table({"word": words.flatten(), "row": words.value_parent_indices()})
+        users = mentions.group_by("word", use_threads=False).aggregate([("row", "list")]).sort_by("word")
+        scores, known = np.zeros((len(markets), len(names))), np.zeros((len(markets), 1))
+        for word, listed in zip(users["word"].to_pylist(), users["row_list"]):
+            if span := spans.get(word):
+                rows = listed.values.to_numpy()
+                scores[np.ix_(rows, columns[span])] += weights[span]
+                known[rows] += 1
+        for span, times in ((spans[_PRIOR], 1), (spans[_UNSEEN], known)):
+            scores[:, columns[span]] += times * weights[span]
+        scores = scores.round(9)
+        winners = {"tag": names.take(scores.argmax(axis=1)), "score": scores.max(axis=1)}
+        return pa.table({"condition_id": markets["condition_id"], **winners})
+
+    market_bands, tag_bands = 1 + examples.count() // MARKETS_PER_TILE, 1 + tags.count() // TAGS_PER_TILE
+    each_tag_band = F.explode(F.sequence(F.lit(0), F.lit(tag_bands - 1)))
+    model = materialize(
+        _weights(counts, tags)
+        .groupBy("word", F.pmod(F.hash("tag"), F.lit(tag_bands)).alias("of_tags"))
+        .agg(F.collect_list(F.struct("tag", "weight")).alias("weights"))
     )
-    normaliser = F.col("known") * F.ln(F.col("mentions") + SMOOTHING * vocabulary.count())
-    score = F.round(F.ln("markets") + F.col("evidence") - normaliser, 9)
-    return skew_join(evidence, tags, "tag").select("condition_id", "tag", score.alias("score"))
+    band = F.pmod(F.hash("condition_id"), F.lit(market_bands))
+    asked = F.explode(F.concat("words", F.array(F.lit(_PRIOR), F.lit(_UNSEEN))))
+    wanted = examples.select(band.alias("of_markets"), asked.alias("word")).distinct()
+    known = skew_join(wanted, model.select("word").distinct(), "word", "left_semi")
+    # A word that only other bands of tags have seen is still known, and comes without weights.
+    needed = skew_join(known.withColumn("of_tags", each_tag_band), model, ["word", "of_tags"], "left")
+    markets = examples.select("condition_id", "words", band.alias("market_band"), each_tag_band.alias("tag_band"))
+    tiles = markets.groupBy("market_band", "tag_band").cogroup(needed.groupBy("of_markets", "of_tags"))
+    return tiles.applyInArrow(best, "condition_id string, tag string, score double")

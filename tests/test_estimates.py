@@ -2,7 +2,9 @@
 
 import math
 import random
+from collections import Counter
 from datetime import timedelta
+from functools import partial
 
 import numpy as np
 import pytest
@@ -12,7 +14,7 @@ from fillhouse.analytics.traders import ACTIVITY_WINDOWS
 from fillhouse.models import queries as models
 from fillhouse.models.churn import trader_churn_model
 from fillhouse.models.segments import trader_segments
-from fillhouse.models.topics import market_tag_model
+from fillhouse.models.topics import SMOOTHING, market_tag_model
 from fillhouse.models.winners import winner_model
 from fillhouse.sources.tables import FILLS, MARKETS, TOKENS
 from fillhouse.specification import specification_sql
@@ -197,6 +199,38 @@ def test_the_tag_model_keeps_its_accuracy_with_3_000_tags(spark):
     assert held_out.where("predicted_tag = label").count() == 12_000
 
 
+def test_the_tag_model_reaches_3_000_tags_that_share_all_their_words(spark):
+    markets = spark.range(6_000).selectExpr(
+        "concat(id % 3000, '-', id div 3000 * 9) as condition_id",
+        "translate(concat('place', id % 50, ' topic', id % 3000 div 50), '0123456789', 'abcdefghij') as question",
+        "string(null) as description",
+        "array(string(id % 3000)) as tags",
+    )
+    assert market_tag_model(markets).where("split = 'test' and predicted_tag = label").count() == 3_000
+
+
+def test_the_tag_model_equals_full_naive_bayes_on_skewed_tags(spark):
+    rng, pool = random.Random(3), [first + second for first in "abcdefgh" for second in "abcdefgh"]
+    train = [(f"t{int(600 * rng.random() ** 3)}", rng.sample(pool, rng.randrange(6))) for _ in range(2_500)]
+    train.append(("lone", ["rare"]))
+    asked = [rng.sample([*pool, "rare", "new"], rng.randrange(8)) for _ in range(300)]
+    sizes, mentions = Counter(tag for tag, _ in train), Counter(tag for tag, words in train for _ in words)
+    counts = Counter((word, tag) for tag, words in train for word in words)
+    known = {word for word, _ in counts}
+
+    def score(words: list[str], tag: str) -> float:
+        shares = [(counts[w, tag] + SMOOTHING) / (mentions[tag] + SMOOTHING * len(known)) for w in words if w in known]
+        return round(math.log(sizes[tag]) + sum(map(math.log, shares)), 9)
+
+    rows = [(f"{n:04}-9", " ".join(words), None, [tag]) for n, (tag, words) in enumerate(train)]
+    rows += [(f"{n:04}-0", " ".join(words), None, []) for n, words in enumerate(asked)]
+    schema = "condition_id string, question string, description string, tags array<string>"
+    found = market_tag_model(spark.createDataFrame(rows, schema)).where("split = 'unlabelled'")
+
+    expected = [max(sorted(sizes), key=partial(score, words)) for words in asked]
+    assert [tag for _, tag in values(found, "condition_id", "predicted_tag")] == expected
+
+
 def test_win_probabilities_ignore_late_fills_listed_prices_and_test_labels(spark):
     def predict(hidden: bool) -> list[float]:
         fills, tokens = [], []
