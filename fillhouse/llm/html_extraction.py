@@ -10,21 +10,64 @@ from pyspark.sql import functions as F
 from fillhouse.llm.batches import Columns, map_blocks, whole_text
 from fillhouse.llm.main_text import main_text
 from fillhouse.llm.words import strings
-from fillhouse.llm.wrappers import Term, dump, generalise, load, page_expression
-from fillhouse.sources.scratch import materialize
+from fillhouse.llm.wrappers import ARTICLES_PER_FIXED_TEXT, Term, dump, generalise, load, matched_slots, page_expression
+from fillhouse.operators.joins import skew_join
+from fillhouse.sources.scratch import materialize, release
 
 MAX_BROADCAST_BYTES = 32 << 20
 
 _SALTS = 256
-_BYTES_PER_HOST = 128
+_BYTES_PER_HOST = _BYTES_PER_PAGE = 128
+_BYTES_PER_SLOT = 56
 _PAGES_PER_SALT = 2_000
 # 16 bytes each. A host that is not among so many of the largest holds at most that small a share of all pages.
 _SALTED_HOSTS = 100_000
 
+_SIGHTING = "key long, slot long, content long, article long, holds_article boolean"
+
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
     """A table of the `wrapper` of each `host` that has several pages, and their number `n_pages`.
 
+    What may grow with a host stands in further rows, which have no `host`: one for each fixed `content` of a `slot`.
+    """
+    aligned = _aligned_wrappers(pages)
+    sightings = _sightings(pages, aligned)
+    wrappers = materialize(aligned.unionByName(_slot_rows(sightings), allowMissingColumns=True))
+    release(aligned, sightings)
+    return wrappers
+
+
+def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:
+    """Per row: `page_id`, `url` and the `text` of the article in the whole `html`.
+
+    Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and comments are left out.
+    Character references are decoded, white space in a block becomes one space, and blocks are joined by a blank
+    line. `wrappers` from an earlier crawl may be given; otherwise they are inferred from `pages`.
+
+    Null or empty HTML, or a page without an article, gives an empty text. A page whose URL is null or has no host
+    is read without a wrapper. Of equally likely articles, the first is taken. Repeated rows each give a row, and
+    copies of a page never make its article look like a template. Other columns are ignored.
+    """
+
+    def extract(blocks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        loaded = lru_cache(maxsize=64)(load)
+        for block in blocks:
+            given = zip(strings(block["html"]), strings(block["wrapper"]), block["facts"].to_pylist())
+            texts = [_read(html, stored and loaded(stored), facts or []) for html, stored, facts in given]
+            yield {"page_id": block["page_id"], "url": block["url"], "text": texts}
+
+    aligned = _aligned_wrappers(pages) if wrappers is None else wrappers.where("host is not null")
+    sightings = _sightings(pages, aligned)
+    facts = _page_facts(sightings, _slot_rows(sightings) if wrappers is None else wrappers.where("host is null"))
+    release(sightings)
+    joined = _with_wrappers(_with_facts(_hosted(pages), facts), aligned)
+    return map_blocks(joined, extract, "page_id long, url string, text string")
+
+
+def _aligned_wrappers(pages: DataFrame) -> DataFrame:
+    """The `wrapper` and `n_pages` of each `host` that has several pages.
+
     Every page counts, and none is shuffled: each block of pages gives one wrapper per host, and these are aligned
     with each other in two steps, the first salted, so that a host of any size is spread over many tasks.
     """
@@ -33,7 +76,7 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
         for block in blocks:
             by_host = {}
             for host, html in zip(strings(block["host"]), strings(block["html"])):
-                _absorb(by_host, host, page_expression(html))
+                _absorb(by_host, host, page_expression(html, hashed=False))
             yield _rows(by_host)
 
     def from_wrappers(blocks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -56,28 +99,57 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
     return materialize(partial.where("n_pages > 1"))
 
 
-def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:
-    """Per row: `page_id`, `url` and the `text` of the article in the whole `html`.
-
-    Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and comments are left out.
-    Character references are decoded, white space in a block becomes one space, and blocks are joined by a blank
-    line. `wrappers` from an earlier crawl may be given; otherwise they are inferred from `pages`.
+def _sightings(pages: DataFrame, aligned: DataFrame) -> DataFrame:
+    """Per `page` that has a wrapper, its `slots`: their `key` in the page, their `slot` in the host, and hashes."""
 
-    Null or empty HTML, or a page without an article, gives an empty text. A page whose URL is null or has no host
-    is read without a wrapper. Of equally likely articles, the first is taken. Repeated rows each give a row, and
-    copies of a page never make its article look like a template. Other columns are ignored.
-    """
+    def describe(own: Term, known: Term | None) -> tuple:
+        return own.key, (known or own).key, *own.contents, *own.articles, own.holds_article
 
-    def extract(blocks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    def sight(blocks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         loaded = lru_cache(maxsize=64)(load)
         for block in blocks:
             given = zip(strings(block["html"]), strings(block["wrapper"]))
-            texts = [main_text(html, stored and loaded(stored)) for html, stored in given]
-            yield {"page_id": block["page_id"], "url": block["url"], "text": texts}
+            matched = (matched_slots(page_expression(html), loaded(stored)) for html, stored in given)
+            slots = [[describe(own, known) for own, known in pairs if known] for pairs in matched]
+            yield {"host": block["host"], "page": block["page"], "slots": slots}
 
-    hosted = pages.select("page_id", "url", _host().alias("host"), whole_text("html").alias("html"))
-    joined = _with_wrappers(hosted, infer_wrappers(pages) if wrappers is None else wrappers)
-    return map_blocks(joined, extract, "page_id long, url string, text string")
+    joined = _with_wrappers(_hosted(pages), aligned).where("wrapper is not null")
+    schema = f"host string, page long, slots array<struct<{_SIGHTING}>>"
+    return materialize(map_blocks(joined.select("host", "page", "html", "wrapper"), sight, schema))
+
+
+def _each_slot(sightings: DataFrame) -> DataFrame:
+    return sightings.select("host", "page", F.inline("slots")).withColumn("slot", F.xxhash64("host", "slot"))
+
+
+def _slot_rows(sightings: DataFrame) -> DataFrame:
+    """Each `content` of each `slot` that is fixed, by exact counts of its distinct texts and articles on all pages.
+
+    A text that is the article wherever it stands is not fixed, whatever other pages have in its slot.
+    """
+    slots = _each_slot(sightings)
+    contents = slots.groupBy("slot", "content").agg(F.bool_and("holds_article").alias("is_article"))
+    articles = slots.groupBy("slot").agg(F.count_distinct("article").alias("articles"))
+    counts = contents.groupBy("slot").count().join(articles, "slot")
+    fixed = counts.where(F.col("articles") >= ARTICLES_PER_FIXED_TEXT * F.col("count"))
+    return skew_join(contents.where("not is_article"), fixed, "slot", "left_semi").drop("is_article")
+
+
+def _page_facts(sightings: DataFrame, slot_rows: DataFrame) -> DataFrame:
+    """Per `page`, the `facts` that the rows hold about its own slots. Pages without any are left out."""
+    found = skew_join(_each_slot(sightings), slot_rows, ["slot", "content"], "left_semi")
+    return materialize(found.groupBy("host", "page").agg(F.collect_set(F.struct("key")).alias("facts")))
+
+
+def _read(html: str, wrapper: Term | None, facts: list[dict]) -> str:
+    return main_text(html, wrapper, {fact["key"] for fact in facts})
+
+
+def _with_facts(hosted: DataFrame, facts: DataFrame) -> DataFrame:
+    row_bytes = F.size("facts") * _BYTES_PER_SLOT + F.octet_length("host") + _BYTES_PER_PAGE
+    size = facts.agg(F.zeroifnull(F.sum(row_bytes))).first()[0]
+    strategy = "broadcast" if size <= MAX_BROADCAST_BYTES else "merge"
+    return skew_join(hosted, facts.hint(strategy), ["host", "page"], "left")
 
 
 def _with_wrappers(hosted: DataFrame, wrappers: DataFrame) -> DataFrame:
@@ -105,6 +177,12 @@ def _with_wrappers(hosted: DataFrame, wrappers: DataFrame) -> DataFrame:
     return hosted.drop("host_hash", "salts").join(known, ["host", "salt"], "left")
 
 
+def _hosted(pages: DataFrame) -> DataFrame:
+    """The pages with their `host`, and a hash as `page`, since ids may be null or shared."""
+    hosted = pages.select("page_id", "url", _host().alias("host"), whole_text("html").alias("html"))
+    return hosted.withColumn("page", F.xxhash64("page_id", "url", "html"))
+
+
 def _host() -> Column:
     return F.lower(F.regexp_extract(whole_text("url"), r"^\s*(?:[\w+.-]+:)?//(?:[^/?#@]*@)?([^/?#:\s]*)", 1))
 

@@ -4,6 +4,7 @@ The article is where the host puts text that varies from page to page and is not
 text are the template. Where the wrapper does not reach, or there is none, a page speaks for itself.
 """
 
+from collections.abc import Container
 from dataclasses import dataclass
 
 from fillhouse.llm.html_tokens import HEADINGS, Text
@@ -51,9 +52,12 @@ class _Region:
         return [text for slot in self.find(SLOT) for text in slot.term.texts]
 
 
-def main_text(html: str, wrapper: Term | None) -> str:
-    """The blocks of the page's article in their order, joined by blank lines."""
-    page = _weigh(page_expression(html), wrapper, "page", False)
+def main_text(html: str, wrapper: Term | None, fixed: Container[int] = ()) -> str:
+    """The blocks of the page's article in their order, joined by blank lines.
+
+    `fixed` holds the keys of the page's slots that counts outside the wrapper have shown to be fixed.
+    """
+    page = _weigh(page_expression(html), wrapper, "page", False, fixed)
     regions = _narrow(page)
     texts = [text for region in regions for text in region.texts()]
     if texts and not any(region.headlines for region in regions):
@@ -67,20 +71,20 @@ def main_text(html: str, wrapper: Term | None) -> str:
     return "\n\n".join(kept.values())
 
 
-def _weigh(term: Term, known: Term | None, within: str, in_article: bool) -> _Region | None:
+def _weigh(term: Term, known: Term | None, within: str, in_article: bool, fixed: Container[int]) -> _Region | None:
     """Match a term of the page with the wrapper's. Noise, menus and fixed texts give None."""
     if term.noise:
         return None
     seen = known or term
     if term.label == SLOT:
-        is_fixed = seen.is_fixed and term.contents[0] in seen.contents and not (in_article and within == "h1")
-        if is_fixed:
+        is_fixed = term.key in fixed or (seen.is_fixed and term.contents <= seen.contents)
+        if is_fixed and not (in_article and within == "h1"):
             return _Region(term, 0, [], is_caption=True) if within in _CAPTIONS else None
         is_menu = within not in _RUNNING_TEXT and seen.link_chars > _MENU_SHARE * (seen.link_chars + seen.prose_chars)
         return None if is_menu else _Region(term, seen.prose_chars / seen.pages, [])
     within, in_article = within if term.tag == GROUP else term.tag, in_article or term.tag == "article"
     pairs = align(known.parts if known else [], term.parts)
-    parts = [region for theirs, own in pairs if own and (region := _weigh(own, theirs, within, in_article))]
+    parts = [region for theirs, own in pairs if own and (region := _weigh(own, theirs, within, in_article, fixed))]
     return _Region(term, sum(part.weight for part in parts), parts)
 
 

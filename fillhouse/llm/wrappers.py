@@ -10,6 +10,8 @@ import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from difflib import SequenceMatcher
+from hashlib import blake2b
+from itertools import count
 
 from fillhouse.llm.html_tokens import Element, Text, parse_page
 
@@ -17,19 +19,18 @@ SLOT, GROUP = "#text", "#group"
 
 # Beyond this size a wrapper forgets its rarest optional parts. Pages that have them are still read in full.
 MAX_TERMS = 2000
+ARTICLES_PER_FIXED_TEXT = 3
 
 _LONGEST_GROUP = 4
-_WITNESSES = 12
-_ARTICLES_PER_FIXED_TEXT = 3
 
 
 @dataclass
 class Term:
     """One part of an expression, with what has been seen there on `pages` pages.
 
-    A slot counts its characters outside and inside links. It also keeps the least few hashes of its `contents`
-    and of the `articles` that they stood beside, which is enough to tell a fixed text from a varying one. Only
-    the expression of a single page has the `texts` themselves.
+    A slot counts its characters outside and inside links. It may also keep the hashes of all its `contents`
+    and of the `articles` that they stood beside, which tell a fixed text from a varying one. Only the expression
+    of a single page has the `texts` themselves. A `key` tells a term from the others of its page or stored wrapper.
     """
 
     label: str
@@ -39,10 +40,12 @@ class Term:
     pages: int = 1
     prose_chars: int = 0
     link_chars: int = 0
-    contents: list[int] = field(default_factory=list)
-    articles: list[int] = field(default_factory=list)
+    contents: set[int] | frozenset[int] = frozenset()
+    articles: set[int] | frozenset[int] = frozenset()
     parts: list["Term"] = field(default_factory=list)
     texts: list[Text] = field(default_factory=list)
+    key: int = 0
+    holds_article: bool = False
 
     @property
     def tag(self) -> str:
@@ -51,7 +54,7 @@ class Term:
     @property
     def is_fixed(self) -> bool:
         """Whether the slot shows the same text, or the same few, beside many different articles."""
-        return len(self.articles) >= _ARTICLES_PER_FIXED_TEXT * len(self.contents)
+        return len(self.articles) >= ARTICLES_PER_FIXED_TEXT * len(self.contents) > 0
 
     def terms(self) -> list["Term"]:
         """This term and all below it."""
@@ -70,14 +73,20 @@ class Term:
         return f"({inner}){mark}" if mark else inner
 
 
-def page_expression(html: str) -> Term:
-    """The expression of one page, with its repetitions folded and its texts in their slots."""
+def page_expression(html: str, hashed: bool = True) -> Term:
+    """The expression of one page, with its repetitions folded and its texts in their slots.
+
+    A wrapper of `hashed` pages knows its fixed slots by itself, but grows with every distinct text.
+    """
     root, texts = parse_page(html)
     page = _fold(root)
-    article = _checksum(max((text.content for text in texts), key=len, default=""))
-    for slot in page.terms():
-        if slot.texts:
-            slot.contents, slot.articles = [_checksum("\n".join(text.content for text in slot.texts))], [article]
+    if hashed:
+        longest = max(texts, key=lambda text: len(text.content), default=None)
+        article = _digest(longest.content if longest else "")
+        for number, slot in enumerate(page.terms()):
+            if slot.texts:
+                slot.contents, slot.articles = {_digest("\n".join(text.content for text in slot.texts))}, {article}
+                slot.key, slot.holds_article = -number, longest in slot.texts
     return page
 
 
@@ -104,9 +113,19 @@ def align(left: list[Term], right: list[Term]) -> Iterator[tuple[Term | None, Te
             yield from ((None, term) for term in right[other_first:other_end])
 
 
+def matched_slots(term: Term, known: Term | None) -> Iterator[tuple[Term, Term | None]]:
+    """A page's slots outside its noise, each with the wrapper's slot that it aligns with, if any."""
+    if term.label == SLOT:
+        yield term, known
+    elif not term.noise:
+        for theirs, own in align(known.parts if known else [], term.parts):
+            if own:
+                yield from matched_slots(own, theirs)
+
+
 def dump(wrapper: Term) -> bytes:
     def plain(t: Term) -> list:
-        seen = [t.pages, t.prose_chars, t.link_chars, t.contents, t.articles]
+        seen = [t.pages, t.prose_chars, t.link_chars, sorted(t.contents), sorted(t.articles)]
         return [t.label, t.noise, t.optional, t.repeated, *seen, [plain(part) for part in t.parts]]
 
     return zlib.compress(json.dumps(plain(wrapper)).encode())
@@ -114,8 +133,11 @@ def dump(wrapper: Term) -> bytes:
 
 def load(stored: bytes) -> Term:
     def term(plain: list) -> Term:
-        return Term(*plain[:-1], parts=[term(part) for part in plain[-1]])
+        *seen, contents, articles, parts = plain
+        hashes = [set(contents), set(articles)] if contents else []
+        return Term(*seen, *hashes, key=next(numbers), parts=[term(part) for part in parts])
 
+    numbers = count()
     return term(json.loads(zlib.decompress(stored)))
 
 
@@ -170,8 +192,8 @@ def _merge(term: Term, other: Term, same_page: bool) -> None:
         if same_page:
             term.texts += other.texts
         else:
-            term.contents = sorted({*term.contents, *other.contents})[:_WITNESSES]
-            term.articles = sorted({*term.articles, *other.articles})[:_WITNESSES]
+            term.contents |= other.contents
+            term.articles |= other.articles
         return
     parts = []
     for own, theirs in align(term.parts, other.parts):
@@ -193,3 +215,7 @@ def _keys(parts: list[Term]) -> list[tuple[str, bool]]:
 
 def _checksum(text: str) -> int:
     return zlib.crc32(text.encode())
+
+
+def _digest(text: str) -> int:
+    return int.from_bytes(blake2b(text.encode(), digest_size=8).digest(), signed=True)

@@ -155,6 +155,32 @@ def test_a_large_host_and_pages_without_one_are_spread_over_many_join_keys(spark
     assert max(crowds) < 30
 
 
+def test_rotating_and_nearly_constant_notices_are_fixed_on_large_hosts(spark):
+    hosts = {
+        "five": ("meaningless classes", lambda n: n % 5),
+        "forty": ("flat", lambda n: n % 40),
+        "four-odd": ("flat", lambda n: min(n, 4)),
+    }
+    rows = [
+        (n, f"//{host}.example/", page(layout, n).replace(prose(6000, 40) + "<", prose(variant(n), 40, "de") + "<"))
+        for host, (layout, variant) in hosts.items()
+        for n in range(150)
+    ]
+    found = extract_main_text(pages_table(spark, rows))
+    assert values(found) == in_order((n, url, "\n\n".join(article(n))) for n, url, _ in rows)
+
+
+def test_an_article_or_a_new_text_in_a_fixed_slot_stays(spark):
+    notice, story, url = prose(6000, 40), prose(1, 300, "de"), "http://host.example/"
+    rows = [(n, url, page("flat", n).replace(notice, notice if n else story)) for n in range(30)]
+    later = [rows[0], (30, url, page("flat", 30)), (31, url, page("flat", 31).replace(notice, "new"))]
+    known = infer_wrappers(pages_table(spark, rows))
+    found = dict(values(extract_main_text(pages_table(spark, later), known), "page_id", "text"))
+
+    assert story in found[0]
+    assert [found[30], found[31]] == ["\n\n".join(article(30)), "\n\n".join([*article(31), "new"])]
+
+
 def test_no_pages(spark):
     assert extract_main_text(pages_table(spark, [])).collect() == []
 
