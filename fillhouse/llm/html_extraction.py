@@ -1,6 +1,7 @@
 """The main text of web pages, through wrappers that are inferred from all pages of each host."""
 
 from collections.abc import Iterator
+from dataclasses import replace
 from functools import lru_cache
 
 import pyarrow as pa
@@ -10,7 +11,16 @@ from pyspark.sql import functions as F
 from fillhouse.llm.batches import Columns, map_blocks, whole_text
 from fillhouse.llm.main_text import main_text
 from fillhouse.llm.words import strings
-from fillhouse.llm.wrappers import ARTICLES_PER_FIXED_TEXT, Term, dump, generalise, load, matched_slots, page_expression
+from fillhouse.llm.wrappers import (
+    ARTICLES_PER_FIXED_TEXT,
+    SLOT,
+    Term,
+    dump,
+    generalise,
+    load,
+    matched_slots,
+    page_expression,
+)
 from fillhouse.operators.joins import skew_join
 from fillhouse.sources.scratch import materialize, release
 
@@ -23,13 +33,15 @@ _PAGES_PER_SALT = 2_000
 # 16 bytes each. A host that is not among so many of the largest holds at most that small a share of all pages.
 _SALTED_HOSTS = 100_000
 
-_SIGHTING = "key long, slot long, content long, article long, holds_article boolean"
+_SIGHTING = "key long, slot long, content long, article long, holds_article boolean, prose_chars long, link_chars long"
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
     """A table of the `wrapper` of each `host` that has several pages, and their number `n_pages`.
 
-    What may grow with a host stands in further rows, which have no `host`: one for each fixed `content` of a `slot`.
+    What may grow with a host stands in further rows, which have no `host`: one for each fixed `content` of a `slot`,
+    and one with the `totals` of each `slot` that is not in the wrapper. For a host whose layouts are too many for one
+    wrapper, that is every slot.
     """
     aligned = _aligned_wrappers(pages)
     sightings = _sightings(pages, aligned)
@@ -59,8 +71,9 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
 
     aligned = _aligned_wrappers(pages) if wrappers is None else wrappers.where("host is not null")
     sightings = _sightings(pages, aligned)
-    facts = _page_facts(sightings, _slot_rows(sightings) if wrappers is None else wrappers.where("host is null"))
-    release(sightings)
+    slot_rows = materialize(_slot_rows(sightings)) if wrappers is None else wrappers.where("host is null")
+    facts = _page_facts(sightings, slot_rows)
+    release(sightings, slot_rows)
     joined = _with_wrappers(_with_facts(_hosted(pages), facts), aligned)
     return map_blocks(joined, extract, "page_id long, url string, text string")
 
@@ -100,17 +113,21 @@ def _aligned_wrappers(pages: DataFrame) -> DataFrame:
 
 
 def _sightings(pages: DataFrame, aligned: DataFrame) -> DataFrame:
-    """Per `page` that has a wrapper, its `slots`: their `key` in the page, their `slot` in the host, and hashes."""
+    """Per `page` that has a wrapper, its `slots`: their `key` in the page, their `slot` in the host, and hashes.
+
+    A slot that is not in the wrapper goes by its path, and also brings the characters that the wrapper would count.
+    """
 
     def describe(own: Term, known: Term | None) -> tuple:
-        return own.key, (known or own).key, *own.contents, *own.articles, own.holds_article
+        chars = (None, None) if known else (own.prose_chars, own.link_chars)
+        return own.key, (known or own).key, *own.contents, *own.articles, own.holds_article, *chars
 
     def sight(blocks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         loaded = lru_cache(maxsize=64)(load)
         for block in blocks:
             given = zip(strings(block["html"]), strings(block["wrapper"]))
             matched = (matched_slots(page_expression(html), loaded(stored)) for html, stored in given)
-            slots = [[describe(own, known) for own, known in pairs if known] for pairs in matched]
+            slots = [[describe(own, known) for own, known in pairs] for pairs in matched]
             yield {"host": block["host"], "page": block["page"], "slots": slots}
 
     joined = _with_wrappers(_hosted(pages), aligned).where("wrapper is not null")
@@ -126,23 +143,32 @@ def _slot_rows(sightings: DataFrame) -> DataFrame:
     """Each `content` of each `slot` that is fixed, by exact counts of its distinct texts and articles on all pages.
 
     A text that is the article wherever it stands is not fixed, whatever other pages have in its slot.
+    Further rows give the `totals` of the slots that are in no wrapper.
     """
     slots = _each_slot(sightings)
     contents = slots.groupBy("slot", "content").agg(F.bool_and("holds_article").alias("is_article"))
     articles = slots.groupBy("slot").agg(F.count_distinct("article").alias("articles"))
     counts = contents.groupBy("slot").count().join(articles, "slot")
     fixed = counts.where(F.col("articles") >= ARTICLES_PER_FIXED_TEXT * F.col("count"))
-    return skew_join(contents.where("not is_article"), fixed, "slot", "left_semi").drop("is_article")
+    texts = skew_join(contents.where("not is_article"), fixed, "slot", "left_semi").drop("is_article")
+    sums = F.struct(F.count("*").alias("pages"), *(F.sum(name).alias(name) for name in ("prose_chars", "link_chars")))
+    totals = slots.where("prose_chars is not null").groupBy("slot").agg(sums.alias("totals"))
+    return texts.unionByName(totals, allowMissingColumns=True)
 
 
 def _page_facts(sightings: DataFrame, slot_rows: DataFrame) -> DataFrame:
-    """Per `page`, the `facts` that the rows hold about its own slots. Pages without any are left out."""
-    found = skew_join(_each_slot(sightings), slot_rows, ["slot", "content"], "left_semi")
-    return materialize(found.groupBy("host", "page").agg(F.collect_set(F.struct("key")).alias("facts")))
+    """Per `page` that has any, `facts` about its own slots: their `totals`, or without these that they are fixed."""
+    slots, totals = _each_slot(sightings), slot_rows.where("totals is not null").select("slot", "totals")
+    fixed = skew_join(slots, slot_rows, ["slot", "content"], "left_semi")
+    outside = skew_join(slots.where("prose_chars is not null"), totals, "slot")
+    found = fixed.unionByName(outside, allowMissingColumns=True)
+    return materialize(found.groupBy("host", "page").agg(F.collect_set(F.struct("key", "totals")).alias("facts")))
 
 
 def _read(html: str, wrapper: Term | None, facts: list[dict]) -> str:
-    return main_text(html, wrapper, {fact["key"] for fact in facts})
+    fixed = {fact["key"] for fact in facts if not fact["totals"]}
+    overflow = {fact["key"]: Term(SLOT, **fact["totals"]) for fact in facts if fact["totals"]}
+    return main_text(html, replace(wrapper, overflow=overflow) if overflow else wrapper, fixed)
 
 
 def _with_facts(hosted: DataFrame, facts: DataFrame) -> DataFrame:
@@ -190,6 +216,9 @@ def _host() -> Column:
 def _absorb(by_host: dict[str, Term], host: str, expression: Term) -> None:
     if host in by_host:
         generalise(by_host[host], expression)
+        # These slots are counted on every page by `_slot_rows`, and so need not travel with the wrapper.
+        if overflow := by_host[host].overflow:
+            overflow.clear()
     else:
         by_host[host] = expression
 

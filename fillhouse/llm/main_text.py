@@ -4,7 +4,7 @@ The article is where the host puts text that varies from page to page and is not
 text are the template. Where the wrapper does not reach, or there is none, a page speaks for itself.
 """
 
-from collections.abc import Container
+from collections.abc import Container, Mapping
 from dataclasses import dataclass
 
 from fillhouse.llm.html_tokens import HEADINGS, Text
@@ -57,7 +57,7 @@ def main_text(html: str, wrapper: Term | None, fixed: Container[int] = ()) -> st
 
     `fixed` holds the keys of the page's slots that counts outside the wrapper have shown to be fixed.
     """
-    page = _weigh(page_expression(html), wrapper, "page", False, fixed)
+    page = _weigh(page_expression(html), wrapper, "page", False, fixed, (wrapper and wrapper.overflow) or {})
     regions = _narrow(page)
     texts = [text for region in regions for text in region.texts()]
     if texts and not any(region.headlines for region in regions):
@@ -71,11 +71,13 @@ def main_text(html: str, wrapper: Term | None, fixed: Container[int] = ()) -> st
     return "\n\n".join(kept.values())
 
 
-def _weigh(term: Term, known: Term | None, within: str, in_article: bool, fixed: Container[int]) -> _Region | None:
+def _weigh(
+    term: Term, known: Term | None, within: str, in_article: bool, fixed: Container[int], overflow: Mapping[int, Term]
+) -> _Region | None:
     """Match a term of the page with the wrapper's. Noise, menus and fixed texts give None."""
     if term.noise:
         return None
-    seen = known or term
+    seen = known or overflow.get(term.key, term)
     if term.label == SLOT:
         is_fixed = term.key in fixed or (seen.is_fixed and term.contents <= seen.contents)
         if is_fixed and not (in_article and within == "h1"):
@@ -84,7 +86,8 @@ def _weigh(term: Term, known: Term | None, within: str, in_article: bool, fixed:
         return None if is_menu else _Region(term, seen.prose_chars / seen.pages, [])
     within, in_article = within if term.tag == GROUP else term.tag, in_article or term.tag == "article"
     pairs = align(known.parts if known else [], term.parts)
-    parts = [region for theirs, own in pairs if own and (region := _weigh(own, theirs, within, in_article, fixed))]
+    weighed = (_weigh(own, theirs, within, in_article, fixed, overflow) for theirs, own in pairs if own)
+    parts = [region for region in weighed if region]
     return _Region(term, sum(part.weight for part in parts), parts)
 
 

@@ -7,6 +7,7 @@ only one has becomes optional, a square of equal neighbours becomes a repetition
 
 import json
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from difflib import SequenceMatcher
@@ -17,7 +18,7 @@ from fillhouse.llm.html_tokens import Element, Text, parse_page
 
 SLOT, GROUP = "#text", "#group"
 
-# Beyond this size a wrapper forgets its rarest optional parts. Pages that have them are still read in full.
+# Beyond this size a wrapper files all its slots by their paths, so that they can be stored apart from each other.
 MAX_TERMS = 2000
 ARTICLES_PER_FIXED_TEXT = 3
 
@@ -30,7 +31,8 @@ class Term:
 
     A slot counts its characters outside and inside links. It may also keep the hashes of all its `contents`
     and of the `articles` that they stood beside, which tell a fixed text from a varying one. Only the expression
-    of a single page has the `texts` themselves. A `key` tells a term from the others of its page or stored wrapper.
+    of a single page has the `texts` themselves. A slot's `key` is a hash of its path in a page, and its number in a
+    stored wrapper. A wrapper that has outgrown `MAX_TERMS` has no parts, but an `overflow` of slots by path.
     """
 
     label: str
@@ -46,6 +48,7 @@ class Term:
     texts: list[Text] = field(default_factory=list)
     key: int = 0
     holds_article: bool = False
+    overflow: dict[int, "Term"] | None = None
 
     @property
     def tag(self) -> str:
@@ -83,20 +86,25 @@ def page_expression(html: str, hashed: bool = True) -> Term:
     if hashed:
         longest = max(texts, key=lambda text: len(text.content), default=None)
         article = _digest(longest.content if longest else "")
-        for number, slot in enumerate(page.terms()):
-            if slot.texts:
-                slot.contents, slot.articles = {_digest("\n".join(text.content for text in slot.texts))}, {article}
-                slot.key, slot.holds_article = -number, longest in slot.texts
+        for path, slot in _slots_by_path(page):
+            slot.contents, slot.articles = {_digest("\n".join(text.content for text in slot.texts))}, {article}
+            slot.key, slot.holds_article = path, longest in slot.texts
     return page
 
 
 def generalise(wrapper: Term, other: Term) -> None:
     """Change `wrapper` so that it also matches all that `other` does. `other` is used up."""
-    _merge(wrapper, other, same_page=False)
-    if len(terms := wrapper.terms()) > MAX_TERMS:
-        spared = {id(term) for term in sorted(terms, key=lambda term: -term.pages)[: MAX_TERMS // 2]}
-        for term in terms:
-            term.parts = [part for part in term.parts if id(part) in spared]
+    if wrapper.overflow is None and other.overflow is None:
+        _merge(wrapper, other, same_page=False)
+        if len(wrapper.terms()) > MAX_TERMS:
+            _spill(wrapper)
+        return
+    _spill(wrapper)
+    _spill(other)
+    wrapper.pages += other.pages
+    for path, slot in other.overflow.items():
+        if (known := wrapper.overflow.setdefault(path, slot)) is not slot:
+            _merge(known, slot, same_page=False)
 
 
 def align(left: list[Term], right: list[Term]) -> Iterator[tuple[Term | None, Term | None]]:
@@ -128,7 +136,8 @@ def dump(wrapper: Term) -> bytes:
         seen = [t.pages, t.prose_chars, t.link_chars, sorted(t.contents), sorted(t.articles)]
         return [t.label, t.noise, t.optional, t.repeated, *seen, [plain(part) for part in t.parts]]
 
-    return zlib.compress(json.dumps(plain(wrapper)).encode())
+    overflow = None if wrapper.overflow is None else [[path, plain(slot)] for path, slot in wrapper.overflow.items()]
+    return zlib.compress(json.dumps([plain(wrapper), overflow]).encode())
 
 
 def load(stored: bytes) -> Term:
@@ -138,7 +147,33 @@ def load(stored: bytes) -> Term:
         return Term(*seen, *hashes, key=next(numbers), parts=[term(part) for part in parts])
 
     numbers = count()
-    return term(json.loads(zlib.decompress(stored)))
+    tree, overflow = json.loads(zlib.decompress(stored))
+    wrapper = term(tree)
+    wrapper.overflow = None if overflow is None else {path: term(slot) for path, slot in overflow}
+    return wrapper
+
+
+def _spill(wrapper: Term) -> None:
+    if wrapper.overflow is None:
+        wrapper.overflow, wrapper.parts = dict(_slots_by_path(wrapper)), []
+
+
+def _slots_by_path(term: Term, path: str = "") -> Iterator[tuple[int, Term]]:
+    """The slots outside noise, by a hash of the labels above them. Like siblings differ by what they follow."""
+    parts = [part for part in _ungrouped(term) if not part.noise]
+    labels, taken = Counter(part.label for part in parts) if len(parts) > 1 else {}, {}
+    for before, part in zip([term, *parts], parts):
+        step = f"{part.label}\t{before.label}" if labels.get(part.label, 1) > 1 else part.label
+        taken[step] = taken.get(step, 0) + 1
+        below = f"{path}\n{step}\t{taken[step]}"
+        if part.label == SLOT:
+            yield _digest(below), part
+        else:
+            yield from _slots_by_path(part, below)
+
+
+def _ungrouped(term: Term) -> list[Term]:
+    return [each for part in term.parts for each in (_ungrouped(part) if part.label.startswith(GROUP) else [part])]
 
 
 def _fold(token: Element | Text) -> Term:

@@ -181,6 +181,36 @@ def test_an_article_or_a_new_text_in_a_fixed_slot_stays(spark):
     assert [found[30], found[31]] == ["\n\n".join(article(30)), "\n\n".join([*article(31), "new"])]
 
 
+def page_of_many_layouts(number: int) -> str:
+    """One of 300 layouts. On the first page of each, a reader's remark far outweighs the article."""
+    title, *paragraphs = article(number)
+    name = str(number % 300).translate(str.maketrans("0123456789", "bcfghjklmn"))
+    return (
+        f"<div class=x{name}><div class=t><h2>{title}</h2><p>{'<p>'.join(paragraphs)}<div class=u>{prose(6000, 40)}"
+        f"</div></div><div class=v><p>{prose(number, 500 if number < 300 else 5, 'de')}</div></div>"
+    )
+
+
+@pytest.mark.parametrize("partitions, broadcast_bytes", [(1, html_extraction.MAX_BROADCAST_BYTES), (12, 0)])
+def test_no_layout_is_lost_when_a_host_outgrows_one_wrapper(spark, monkeypatch, partitions, broadcast_bytes):
+    monkeypatch.setattr(html_extraction, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    rows = [(n, "http://many.example/", page_of_many_layouts(n)) for n in range(1800)]
+    assert sum(len(page_expression(html).terms()) - 1 for *_, html in rows[:300]) > wrappers.MAX_TERMS
+    pages = pages_table(spark, rows).repartition(partitions)
+    known = infer_wrappers(pages)
+
+    [stored] = values(known.where("host is not null"), "wrapper")
+    assert len(load(stored).terms()) <= wrappers.MAX_TERMS
+    for found in (extract_main_text(pages), extract_main_text(pages, known)):
+        assert values(found, "page_id", "text") == [(n, "\n\n".join(article(n))) for n in range(1800)]
+
+
+def test_a_wrapper_keeps_the_counts_of_the_slots_that_overflow():
+    wrapper = learn(map(page_of_many_layouts, range(1800)))
+    for number in range(300):
+        assert main_text(page_of_many_layouts(number), wrapper) == "\n\n".join(article(number))
+
+
 def test_no_pages(spark):
     assert extract_main_text(pages_table(spark, [])).collect() == []
 
