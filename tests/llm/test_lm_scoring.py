@@ -91,3 +91,10 @@ def test_word_order_is_learned_and_held_out_texts_teach_nothing(spark):
 def test_no_documents_to_learn_from(spark, rows, expected):
     scores = lm_scoring.score_documents(documents(spark, rows), F.lit(True))
     assert values(scores, "n_tokens", "n_known", "train_tokens", "base_score") == expected
+
+
+def test_the_512_commonest_words_get_a_unit_each(spark):
+    text = " ".join(f"w{number}ing" for number in range(512))
+    corpus = lm_scoring.encode_corpus(documents(spark, [(1, text)]), F.lit(False))
+    [units] = values(corpus.documents, "units")
+    assert len(set(np.frombuffer(units, "<u2")) - {END}) == 512
