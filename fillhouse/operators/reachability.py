@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fillhouse.operators.history import SLICE, History
+from fillhouse.operators.history import SLICE, History, Span
 from fillhouse.operators.joins import skew_join
 from fillhouse.sources.scratch import advance, materialize
 
@@ -24,8 +24,9 @@ def traced_moves(moves: DataFrame, origin: str | None, slices: int | None = None
 
     One pass in order of time settles a graph, however long its chains. A graph of over `SLICE_ROWS` moves is
     cut into slices of time that are passed over in parallel. What each finds is then handed to the others.
-    Moves that can no longer matter drop out, and neighbouring slices merge, so the number of rounds is at most
-    the logarithm of the number of slices.
+    Moves that can no longer matter drop out, and neighbouring slices merge while their moves fit `SLICE_ROWS`.
+    Rounds go on until nothing changes: about the logarithm of the number of slices if they can merge, and up to
+    one for each slice of a chain that keeps them full.
     """
     from_origin = F.col("sender").eqNullSafe(F.lit(origin))
     history = History(moves, ["graph"], ["time", "sender", "receiver"], slices or 1 + moves.count() // SLICE_ROWS)
@@ -34,18 +35,28 @@ def traced_moves(moves: DataFrame, origin: str | None, slices: int | None = None
     undecided = history.split_rows
     while undecided is not None:
         sooner = _with_arrival(undecided, arrivals, "receiver").where("arrived is null or time < arrived")
-        informed = _with_arrival(sooner.drop("arrived"), arrivals, "sender").withColumns(
-            {"traced": F.expr("(arrived < time) is true"), SLICE: F.expr(f"{SLICE} div {_NEIGHBOURS_MERGED}")}
-        )
+        informed = _with_arrival(sooner.drop("arrived"), arrivals, "sender")
+        informed = informed.withColumn("traced", F.expr("(arrived < time) is true"))
         undecided = advance(undecided, informed.drop("arrived"))
         if undecided.where("traced").isEmpty():
             break
+        undecided = advance(undecided, _merge_slices(undecided, history))
         arrivals = advance(arrivals, _earliest(arrivals.union(_pass_over(undecided))))
 
     passed_on = _with_arrival(moves.where(~from_origin), arrivals, "sender").where("arrived < time")
     return moves.where(from_origin).unionByName(passed_on.drop("arrived"))
 
 
+def _merge_slices(moves: DataFrame, history: History) -> DataFrame:
+    """Make one slice of each few neighbours that hold at most `SLICE_ROWS` moves together."""
+    place = F.row_number().over(history.across_slices(Span.SO_FAR)) - 1
+    sizes = moves.groupBy("graph", SLICE).count().withColumn("block", F.floor(place / _NEIGHBOURS_MERGED))
+    block = Span.ALL.window(["graph", "block"], [])
+    merged = F.when(F.sum("count").over(block) <= SLICE_ROWS, F.min(SLICE).over(block)).otherwise(F.col(SLICE))
+    joined = history.join_slices(moves, sizes.select("graph", SLICE, merged.alias("merged")))
+    return joined.withColumn(SLICE, F.col("merged")).drop("merged")
+
+
 def _with_arrival(moves: DataFrame, arrivals: DataFrame, end: str) -> DataFrame:
     return skew_join(moves, arrivals.withColumnRenamed("node", end), ["graph", end], "left")
 

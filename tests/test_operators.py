@@ -155,6 +155,24 @@ def test_passes_over_one_long_chain_grow_with_the_logarithm_of_the_slices(spark,
     assert len(passes) <= most_passes
 
 
+def test_slices_that_a_chain_keeps_full_are_not_merged(spark, monkeypatch, configure):
+    monkeypatch.setattr(reachability, "SLICE_ROWS", 1_000)
+    steps = spark.range(5_000).selectExpr("'g' graph", "string(id) sender", "string(id + 1) receiver", "id time")
+    largest, pass_over = [], reachability._pass_over
+
+    def measuring(moves):
+        largest.append(max(values(moves.groupBy(H.SLICE).count(), "count")))
+        return pass_over(moves)
+
+    monkeypatch.setattr(reachability, "_pass_over", measuring)
+    # Spark would otherwise give such small slices to one task, which settles the chain in the first pass.
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+
+    assert traced_moves(materialize(steps), "0").count() == 5_000
+    # The first slices are cut from a sample, and so may be somewhat larger.
+    assert max(largest[1:]) <= max(largest[0], 1_000)
+
+
 def test_sets_from_a_small_pool_propose_few_pairs(spark, monkeypatch):
     rng, joined = random.Random(7), []
     rows = [(number, element) for number in range(2_000) for element in rng.sample(range(300), 12)]
