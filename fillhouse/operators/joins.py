@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fillhouse.session import shuffle_partitions
@@ -20,6 +20,9 @@ _BITS_PER_KEY = 5
 
 TILE_ROWS = 2_048
 
+# About 100 MB of trades while a task sorts them.
+RANGE_ROWS = 150_000
+
 
 def skew_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join in which adaptive execution is always free to split a hot key.
@@ -34,6 +37,34 @@ def skew_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: s
     return left.join(right, ["_key_hash", *on], how).drop("_key_hash")
 
 
+def clustered_join(rows: DataFrame, details: DataFrame, on: str, cluster: Column) -> DataFrame:
+    """A left join whose result is partitioned by ranges of the number `cluster`, for a single shuffle of `rows`.
+
+    Instead of the rows travelling to their key's details and then to their cluster, the details are sent to each
+    cluster that has their key, and are handed down to its rows there. A key that crowds a cluster is dealt into parts.
+    """
+    rows, group = rows.withColumn("_cluster", F.coalesce(cluster, F.lit(0))), ["_cluster", on]
+    counts = materialize(rows.groupBy(group).count())
+    total = counts.agg(F.sum("count")).first()[0] or 0
+    groups = counts.select(*group, F.ceil(F.col("count") / RANGE_ROWS).alias("_parts"))
+    dealt = rows.join(F.broadcast(groups.where("_parts > 1")), group, "left").withColumn(
+        "_part", F.when(F.isnull("_parts"), 0).otherwise(F.pmod(F.xxhash64(*rows.columns), "_parts"))
+    )
+    per_key = details.groupBy(on).agg(F.collect_list(F.struct(*details.drop(on).columns)).alias("_details"))
+    sent = groups.join(per_key.hint("merge"), on).withColumn("_part", F.explode(F.expr("sequence(0, _parts - 1)")))
+
+    ranges = max(total // RANGE_ROWS, min(total // TILE_ROWS, rows.sparkSession.sparkContext.defaultParallelism), 1)
+    so_far = Window.partitionBy(*group, "_part").orderBy(F.isnull("_details")).rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        dealt.unionByName(sent, allowMissingColumns=True)
+        .drop("_parts")
+        .repartitionByRange(ranges, *group, "_part")
+        .withColumn("_found", F.first("_details").over(so_far))
+        .where("_details is null")
+        .select(*rows.drop("_cluster").columns, F.inline_outer("_found"))
+    )
+
+
 def narrow_to(rows: DataFrame, keys: DataFrame, key_rows: int) -> DataFrame:
     """All `rows` whose key is among `keys`, and hardly any others, without shuffling `rows`.
 

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from fillhouse.functions.clock import utc_now
+from fillhouse.functions.ids import packed, unpacked
 from fillhouse.functions.search import rank_in
 from fillhouse.ingest.blocks import REORG_BUFFER, head_block, with_block_time
 from fillhouse.ingest.logs import REMOVED, log_keys, screen_logs, valid_logs
@@ -193,14 +194,14 @@ def prepare_stretches(
         ranges = _cut_by_count(screened.where("reason is null"), blocks, flush_every)
         outcomes = _outcomes_by_range(screened, ranges)
 
-    numbered = valid_logs(logs, feeds.exchanges).withColumn("stretch", _range_number(ranges))
+    numbered = packed(valid_logs(logs, feeds.exchanges)).withColumn("stretch", _range_number(ranges))
     candidates, count = keep_first(numbered, FILLS.key, ["stretch", "arrival_seq"]), sum(map(Counter.total, outcomes))
-    unseen = without_stored(candidates, store.read(FILLS), log_keys(logs), count)
+    unseen = without_stored(candidates, packed(store.read(FILLS)), packed(log_keys(logs)), count)
     fills = with_block_time(unseen, blocks.select(feeds.blocks))
     if len(ranges) > 1:
         fills = materialize(fills.hint("rebalance", "stretch"), folder_by="stretch")
     for number, (own, counts) in enumerate(zip(ranges, outcomes)):
-        yield Stretch(own, fills.where(F.col("stretch") == number), counts.pop(None, 0), counts)
+        yield Stretch(own, unpacked(fills.where(F.col("stretch") == number)), counts.pop(None, 0), counts)
     release(fills)
 
 

@@ -6,11 +6,12 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fillhouse.operators.joins import skew_join
+from fillhouse.functions.ids import packed, unpacked
+from fillhouse.operators.joins import clustered_join, narrow_to, sift, skew_join
 from fillhouse.sources.scratch import materialize, release
 from fillhouse.sources.store import Store, Transaction
 from fillhouse.sources.tables import FILL_KEY, FILLS, MARKETS, TOKENS, TRADES, TRADES_FOLDER_SECONDS, Table
-from fillhouse.trades import as_trades, live_trades, token_context, trades
+from fillhouse.trades import as_bare_trades, live_trades, token_context
 
 log = logging.getLogger(__name__)
 
@@ -28,7 +29,7 @@ class TradesReport:
 def build_trades(store: Store, *, drop_unmatched: bool = False) -> TradesReport:
     """Write the trades table in place of any earlier one, with or without fills of unknown tokens."""
     with store.transaction() as transaction:
-        transaction.replace(TRADES, _wanted(live_trades(store), drop_unmatched))
+        transaction.replace(TRADES, _wanted(live_trades(store, clustered=True), drop_unmatched), is_clustered=True)
         transaction.properties[_DROPS_UNMATCHED] = drop_unmatched
         _remember_sources(transaction)
     return _report(store)
@@ -56,12 +57,15 @@ def refresh_trades(store: Store) -> DataFrame:
 
     dropped, written = store.paths_since(FILLS, _BUILT_FROM[FILLS])
     untouched = sorted(set(store.paths(FILLS)) - set(written))
-    changes = materialize(_changed_fills(store, dropped, written).unionByName(_relabelled_fills(store, untouched)))
+    contexts = materialize(_contexts(store))
+    candidates = _changed_fills(store, dropped, written).unionByName(_relabelled_fills(store, untouched, contexts))
+    changes = materialize(_changed_trades(candidates, contexts, store.get_property(_DROPS_UNMATCHED)))
+    release(contexts)
     with store.transaction() as transaction:
         outdated = changes.where("change != 'inserted'")
         if not outdated.isEmpty():
             transaction.delete(TRADES, outdated)
-        transaction.append(TRADES, changes.where("change != 'deleted'"))
+        transaction.append(TRADES, changes.where("change != 'deleted'"), is_clustered=True)
         _remember_sources(transaction)
     return changes
 
@@ -82,39 +86,72 @@ def find_trades(
     return TRADES.read(store.spark, paths).where(wanted)
 
 
+def _contexts(store: Store) -> DataFrame:
+    """Per token, what its trades show of it `now` and showed `before`; null for a token unknown at the time."""
+
+    def side(name: str, tokens: Table, markets: Table) -> DataFrame:
+        context = token_context(packed(store.read(tokens)), packed(store.read(markets)))
+        return context.select("token_id", F.struct(*context.drop("token_id", "has_market").columns).alias(name))
+
+    before = side("before", _BUILT_FROM[TOKENS], _BUILT_FROM[MARKETS])
+    return unpacked(side("now", TOKENS, MARKETS).join(before, "token_id", "full"))
+
+
 def _changed_fills(store: Store, dropped: list[str], written: list[str]) -> DataFrame:
-    """How the trades in fill files written since the build differ from those in files dropped since."""
+    """The bare trades in fill files written or dropped since the build; `change` is null for one in both.
+
+    Only the new fills that may have an earlier version are shuffled to be compared with it.
+    """
+
+    def side(paths: list[str], tokens: Table) -> DataFrame:
+        fills = FILLS.read(store.spark, paths)
+        if store.get_property(_DROPS_UNMATCHED):
+            return skew_join(fills, store.read(tokens), "token_id", "left_semi")
+        return fills
 
-    def side(name: str, paths: list[str], tokens: Table, markets: Table) -> DataFrame:
-        rows = trades(FILLS.read(store.spark, paths), store.read(tokens), store.read(markets))
-        wanted = _wanted(rows, store.get_property(_DROPS_UNMATCHED))
-        return wanted.select(*FILL_KEY, F.struct(*TRADES.columns).alias(name))
+    def keyed(name: str, fills: DataFrame) -> DataFrame:
+        return _bare_trades(fills).select(*FILL_KEY, F.struct("*").alias(name))
 
+    earlier_keys = FILLS.read(store.spark, dropped).select(*FILL_KEY)
+    doubtful, unseen = sift(side(written, TOKENS), earlier_keys, earlier_keys.count())
     old, new = F.col("old"), F.col("new")
-    change = F.when(old.isNull(), "inserted").when(new.isNull(), "deleted").otherwise("updated")
+    change = F.when(old.isNull(), "inserted").when(new.isNull(), "deleted").when(~old.eqNullSafe(new), "updated")
     return (
-        side("old", dropped, _BUILT_FROM[TOKENS], _BUILT_FROM[MARKETS])
-        .join(side("new", written, TOKENS, MARKETS), list(FILL_KEY), "full")
-        .where(~old.eqNullSafe(new))
+        keyed("old", side(dropped, _BUILT_FROM[TOKENS]))
+        .join(keyed("new", doubtful), list(FILL_KEY), "full")
         .select(F.coalesce(new, old).alias("trade"), change.alias("change"))
         .select("trade.*", "change")
+        .unionByName(_bare_trades(unseen).withColumn("change", F.lit("inserted")))
+    )
+
+
+def _relabelled_fills(store: Store, untouched: list[str], contexts: DataFrame) -> DataFrame:
+    """The bare trades in untouched fill files whose token's context may have changed, found without a shuffle."""
+    changed_tokens = contexts.where("now is distinct from before").select("token_id")
+    count = changed_tokens.count()
+    fills = narrow_to(FILLS.read(store.spark, untouched if count else []), changed_tokens, count)
+    return _bare_trades(fills).withColumn("change", F.lit(None).cast("string"))
+
+
+def _changed_trades(candidates: DataFrame, contexts: DataFrame, drop_unmatched: bool) -> DataFrame:
+    """Give bare trades their context, and keep, clustered by day, those that have changed or whose context has."""
+    now, before, relabelling = F.col("now"), F.col("before"), F.lit("updated")
+    if drop_unmatched:
+        relabelling = F.when(before.isNull(), "inserted").when(now.isNull(), "deleted").otherwise(relabelling)
+    changed = (
+        clustered_join(candidates, packed(contexts), "token_id", F.expr(TRADES.cluster_by))
+        .withColumn("change", F.coalesce("change", F.when(~now.eqNullSafe(before), relabelling)))
+        .where("change is not null")
+        .withColumn("shown", F.when(F.col("change") == "deleted", before).otherwise(now))
+        .select("*", "shown.*", F.isnull("shown").alias("unmatched_market"))
     )
+    return unpacked(changed.select(*TRADES.columns, "change"))
 
 
-def _relabelled_fills(store: Store, untouched: list[str]) -> DataFrame:
-    """The trades in untouched fill files whose token's context has changed. Tokens are compared, not fills."""
-    now = token_context(store.read(TOKENS), store.read(MARKETS))
-    then = token_context(store.read(_BUILT_FROM[TOKENS]), store.read(_BUILT_FROM[MARKETS]))
-    shown, shown_before = F.struct(*now.drop("token_id", "has_market").columns), F.col("shown_before")
-    compared = now.join(then.select("token_id", shown.alias("shown_before")), "token_id", "full")
-    changed_tokens = materialize(compared.where(~shown.eqNullSafe(shown_before)))
-
-    change = F.lit("updated")
-    if store.get_property(_DROPS_UNMATCHED):
-        change = F.when(shown_before.isNull(), "inserted").when(F.col("unmatched_market"), "deleted").otherwise(change)
-    fills = FILLS.read(store.spark, [] if changed_tokens.isEmpty() else untouched)
-    relabelled = skew_join(fills, changed_tokens, "token_id")
-    return as_trades(relabelled).select(*TRADES.columns, change.alias("change"))
+def _bare_trades(fills: DataFrame) -> DataFrame:
+    """What a trade shows of its fill, with packed ids."""
+    rows = as_bare_trades(packed(fills))
+    return rows.select([name for name in rows.columns if name in TRADES.fields])
 
 
 def _report(store: Store) -> TradesReport:

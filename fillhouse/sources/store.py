@@ -18,13 +18,13 @@ from typing import Any, Self
 from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from fillhouse.operators.joins import MAX_BROADCAST_KEYS, narrow_to
 from fillhouse.sources.files import Files, base_name, parent
 from fillhouse.sources.scratch import scratch_folder
-from fillhouse.sources.tables import STORE_TABLES, Table
+from fillhouse.sources.tables import FOLDER_COLUMN, STORE_TABLES, Table
 
 # Compaction aims for files of this size, and leaves those alone that have half of it.
 COMPACT_FILE_BYTES = 128 * 2**20
@@ -32,6 +32,13 @@ COMPACT_FILE_BYTES = 128 * 2**20
 # Spark writes a file with only a schema when there are no rows; it is well below this size.
 _EMPTY_FOLDER_BYTES = 8_192
 
+# Where a row is stored: its file, its run of 64 rows there, and its own bit among those.
+_PLACE = (
+    "_metadata.file_path as _file",
+    "_metadata.row_index div 64 as _run",
+    "shiftleft(1L, int(_metadata.row_index % 64)) as _bit",
+)
+
 
 class ConcurrentCommit(RuntimeError):
     """Another job changed the same table first. Nothing was committed; run the job again."""
@@ -167,15 +174,15 @@ class Transaction:
         """`table` as it was when the transaction began, with its own writes; empty if it does not exist."""
         return table.read(self._spark, self._paths(table))
 
-    def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add `rows`, and return them as written."""
-        written = self._write(table, rows)
+    def append(self, table: Table, rows: DataFrame, is_clustered: bool = False) -> DataFrame:
+        """Add `rows`, and return them as written. Rows that are already clustered as the table is are not shuffled."""
+        written = self._write(table, rows, is_clustered)
         self._swap(table, [], written)
         return table.read(self._spark, written)
 
-    def replace(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Make `rows` the whole table, and return them as written."""
-        self._tables[table.name] = self._write(table, rows)
+    def replace(self, table: Table, rows: DataFrame, is_clustered: bool = False) -> DataFrame:
+        """Make `rows` the whole table, and return them as written. See `append` for `is_clustered`."""
+        self._tables[table.name] = self._write(table, rows, is_clustered)
         return self.read(table)
 
     def upsert(
@@ -194,26 +201,25 @@ class Transaction:
     def delete(self, table: Table, keys: DataFrame, within: Column | None = None) -> int:
         """Drop the rows with these keys and count them. Only files that hold one are written anew.
 
+        The rows to drop are marked by their place in those files, so the others are neither shuffled nor sorted.
         `within` is a condition that all those rows are known to meet, by which the search skips files.
         """
         if not self._paths(table):
             return 0
         key, searched = list(table.key), self.read(table).where(F.lit(True) if within is None else within)
-        located = searched.select(*key, F.col("_metadata.file_path").alias("file"))
+        located = searched.select(*key, *map(F.expr, _PLACE))
         if len(located.inputFiles()) > 1:
             located = narrow_to(located, keys.select(key), keys.count())
-        hits = located.join(keys, key, "left_semi").persist()
+        hits = located.join(keys, key, "left_semi")
+        marks = hits.groupBy("_file", "_run").agg(F.bit_or("_bit").alias("_marks")).persist()
         try:
-            per_file = {unquote(file): count for file, count in hits.groupBy("file").count().collect()}
-            if per_file:
-                # A broadcast leaves the other rows where they are, still clustered.
-                few = sum(per_file.values()) <= MAX_BROADCAST_KEYS
-                touched = table.read(self._spark, sorted(per_file))
-                others = touched.join(F.broadcast(hits) if few else hits, key, "left_anti")
-                self._swap(table, list(per_file), self._write(table, others, is_clustered=few))
+            totals = F.count("*").alias("runs"), F.sum(F.bit_count("_marks")).alias("rows")
+            per_file = marks.groupBy(F.col("_file").alias("file")).agg(*totals).collect()
+            for files in _batches(per_file):
+                self._drop_marked(table, list(map(unquote, files)), marks.where(F.col("_file").isin(files)))
         finally:
-            hits.unpersist()
-        return sum(per_file.values())
+            marks.unpersist()
+        return sum(each.rows for each in per_file)
 
     def compact(self, table: Table) -> None:
         """Merge the table's small files into as few as their size allows, if that makes them fewer."""
@@ -247,9 +253,16 @@ class Transaction:
         listed, dropped = self._files.expand(self._paths(table), around=old), set(old)
         self._tables[table.name] = [path for path in listed if path not in dropped] + new
 
-    def _write(self, table: Table, rows: DataFrame, is_clustered: bool = False) -> list[str]:
+    def _drop_marked(self, table: Table, files: list[str], marks: DataFrame) -> None:
+        """Replace files of one period by a copy of their unmarked rows, in the order that they have."""
+        placed = table.read(self._spark, files).selectExpr("*", *_PLACE)
+        others = placed.join(F.broadcast(marks), ["_file", "_run"], "left").where("coalesce(_marks & _bit, 0) = 0")
+        written = self._write(Table(table.name, table.fields), others, sub_folder=_period_folder(files[0]))
+        self._swap(table, files, written)
+
+    def _write(self, table: Table, rows: DataFrame, is_clustered: bool = False, sub_folder: str = "") -> list[str]:
         """Write a new folder, and return the paths to list for it: none if there were no rows."""
-        folder = f"{self._base.root}/data/{table.name}/{self._base.version:010d}-{uuid4().hex[:12]}"
+        folder = f"{self._base.root}/data/{table.name}/{self._base.version:010d}-{uuid4().hex[:12]}{sub_folder}"
         table.write(rows, folder, is_clustered)
         if table.folder_by:
             return self._files.children(folder)
@@ -257,6 +270,28 @@ class Transaction:
         return [] if is_tiny and table.read(self._spark, [folder]).isEmpty() else [folder]
 
 
+def _period_folder(file: str) -> str:
+    """The sub-folder that holds a table's file, with a leading slash; empty if the table has none."""
+    name = base_name(parent(file))
+    return f"/{name}" if name.startswith(f"{FOLDER_COLUMN}=") else ""
+
+
+def _batches(per_file: list[Row]) -> Iterator[list[str]]:
+    """Groups of files of one period, whose marked runs are together few enough to broadcast."""
+    periods = defaultdict(list)
+    for each in sorted(per_file):
+        periods[_period_folder(each.file)].append(each)
+    for marked in periods.values():
+        files, runs = [], 0
+        for each in marked:
+            if files and runs + each.runs > MAX_BROADCAST_KEYS:
+                yield files
+                files, runs = [], 0
+            files.append(each.file)
+            runs += each.runs
+        yield files
+
+
 def read_tables(spark: SparkSession, folder: str, *tables: Table) -> list[DataFrame]:
     """Several tables of the store in `folder`, all as of the same commit."""
     store = Store(spark, folder)

@@ -6,6 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fillhouse.functions.ids import packed, unpacked
+
 FOLDER_COLUMN = "period"
 
 # Hashes and addresses hardly shrink under Snappy, and ZSTD's higher levels gain nothing on them.
@@ -54,7 +56,7 @@ class Table:
         if self.cluster_by:
             rows = rows.withColumn("cluster", F.expr(self.cluster_by))
             # Unlike repartitioning, rebalancing cuts an oversized cluster into several tasks.
-            rows = rows if is_clustered else rows.hint("rebalance", "cluster")
+            rows = rows if is_clustered else unpacked(packed(rows).hint("rebalance", "cluster"))
             rows = rows.sortWithinPartitions(*folders, "cluster", *self.sort_by).drop("cluster")
         rows.write.partitionBy(folders).options(**PARQUET_OPTIONS).parquet(folder)
 

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from fillhouse.functions.amounts import ratio, whole_units
 from fillhouse.functions.clock import utc_time
-from fillhouse.operators.joins import skew_join
+from fillhouse.functions.ids import packed, unpacked
+from fillhouse.operators.joins import clustered_join, skew_join
 from fillhouse.sources.store import Store
 from fillhouse.sources.tables import FILLS, MARKETS, TOKENS, TRADES
 
@@ -99,6 +100,11 @@ def trades(fills: DataFrame, tokens: DataFrame, markets: DataFrame) -> DataFrame
 
 def as_trades(fills_with_context: DataFrame) -> DataFrame:
     """Derive a trade's own columns, keeping all others."""
+    return as_bare_trades(fills_with_context).withColumn("unmatched_market", F.col("has_market").isNull())
+
+
+def as_bare_trades(fills: DataFrame) -> DataFrame:
+    """Derive the columns of a trade that follow from its fill alone, keeping all others."""
     derived = {
         "block_time": utc_time(),
         "maker_side": maker_side_label(),
@@ -106,11 +112,17 @@ def as_trades(fills_with_context: DataFrame) -> DataFrame:
         "shares": whole_units("share_units"),
         "usd_size": whole_units("usd_units"),
         "fee": whole_units("fee"),
-        "unmatched_market": F.col("has_market").isNull(),
     }
-    return with_terms(fills_with_context).withColumns(derived)
+    return with_terms(fills).withColumns(derived)
 
 
-def live_trades(store: Store) -> DataFrame:
-    """The trades of the store's current tables."""
-    return trades(store.read(FILLS), store.read(TOKENS), store.read(MARKETS))
+def live_trades(store: Store, *, clustered: bool = False) -> DataFrame:
+    """All trades of the store's current tables; if `clustered`, partitioned as the trades table's files are.
+
+    To pick some by id, use `trades`, whose scans can skip by it.
+    """
+    fills, tokens, markets = (packed(store.read(table)) for table in (FILLS, TOKENS, MARKETS))
+    if not clustered:
+        return unpacked(trades(fills, tokens, markets))
+    context, day = token_context(tokens, markets), F.expr(TRADES.cluster_by)
+    return unpacked(as_trades(clustered_join(fills.drop("exchange"), context, "token_id", day)).select(TRADES.columns))
