@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fillhouse.functions.ids import packed, unpacked
 from fillhouse.ingest.blocks import with_block_time
 from fillhouse.ingest.logs import REMOVED, decode_screened, first_deliveries, screen_logs, valid_logs
-from fillhouse.operators.joins import narrow_to
+from fillhouse.operators.joins import narrow_to, sift
 from fillhouse.operators.rows import keep_last, spanned_by
 from fillhouse.session import run_together
 from fillhouse.sources.feeds import Feeds
@@ -53,7 +54,7 @@ def rollback_reorgs(store: Store, feeds: Feeds) -> None:
     A removal notice deletes the stored fill; a valid log inserts the fill or replaces it whole.
     """
     screened = screen_logs(feeds.logs.where(feeds.exchanges.is_listed()), feeds.exchanges)
-    deciding = materialize(last_changes(decode_screened(screened)))
+    deciding = materialize(unpacked(last_changes(packed(decode_screened(screened)))))
     with store.transaction() as transaction:
         apply_changes(transaction, deciding, feeds.blocks)
     release(deciding)
@@ -67,20 +68,25 @@ def last_changes(decoded: DataFrame) -> DataFrame:
 def apply_changes(transaction: Transaction, deciding: DataFrame, blocks: DataFrame) -> None:
     """Make the stored fills agree with a materialised table of `last_changes`.
 
-    Only fills that differ are written, so changes that the store already has leave nothing to commit.
+    Only fills that differ are written, so changes that the store already has leave nothing to commit. Only the
+    changes that may concern a stored fill are shuffled to be compared with it.
     """
     fill, key = F.struct(*FILLS.columns), list(FILL_KEY)
-    stored = narrow_to(transaction.read(FILLS), deciding.select(key), deciding.count())
+    headers = blocks.where(spanned_by(deciding, "block_number"))
+    stored = materialize(narrow_to(transaction.read(FILLS), deciding.select(key), deciding.count()))
+    doubtful, unseen = map(packed, sift(deciding, stored.select(key), stored.count()))
     differing = materialize(
-        with_block_time(deciding, blocks.where(spanned_by(deciding, "block_number")))
+        with_block_time(doubtful, headers)
         .select(*key, F.when(F.col("reason").isNull(), fill).alias("new"))
-        .join(stored.select(*key, fill.alias("old")), key, "left")
+        .join(packed(stored).select(*key, fill.alias("old")), key, "left")
         .where("old is distinct from new")
+        .drop(*key)
     )
-    outdated = differing.where("old is not null").select("old.*")
+    outdated = unpacked(differing.where("old is not null").select("old.*"))
     transaction.delete(FILLS, outdated, within=spanned_by(outdated, "block_number"))
-    transaction.append(FILLS, differing.where("new is not null").select("new.*"))
-    release(differing)
+    added = with_block_time(unseen.where("reason is null"), headers).select(FILLS.columns)
+    transaction.append(FILLS, unpacked(differing.where("new is not null").select("new.*").unionByName(added)))
+    release(stored, differing)
 
 
 def repair_block_times(store: Store, blocks: DataFrame) -> DataFrame:

@@ -130,3 +130,20 @@ def test_rows_are_dropped_by_their_place_in_batches_of_files(spark, tmp_path, mo
 
     assert values(store.read(FILLS), "block_number") == [n for n in numbers if n not in dropped]
     assert len(store.paths(FILLS)) > 1
+
+
+@pytest.mark.usefixtures("too_large_to_broadcast")
+def test_fills_that_are_certainly_new_are_not_shuffled_to_be_compared(spark, tmp_path, traffic):
+    logs = [raw_log(1, removed=True), raw_log(2, block_number=5), *map(raw_log, range(10, ROWS + 10))]
+    folder = write_folder(tmp_path, order_fills=map(fill, (1, 2, 3)), raw_logs=logs, tokens=[token("1001", "a")])
+    store = Store(spark, folder)
+    trade_table.build_trades(store)
+    with traffic() as correcting:
+        corrections.rollback_reorgs(store, Feeds(spark, folder))
+    with traffic() as refreshing:
+        changes = trade_table.refresh_trades(store)
+
+    # By key, by block and into files; then only into files.
+    assert ROWS < correcting["shuffled_rows"] < 3.1 * ROWS and ROWS < refreshing["shuffled_rows"] < 1.1 * ROWS
+    assert Counter(values(changes, "change")) == {"inserted": ROWS, "updated": 1, "deleted": 1}
+    assert values(store.read(TRADES)) == rebuilt(store)
