@@ -9,7 +9,7 @@ from fillhouse.operators.history import History, running_count
 from fillhouse.sources.scratch import materialize
 from fillhouse.sources.store import Store
 from fillhouse.sources.tables import CHECKPOINTS, FILLS, MARKETS, TOKENS
-from fillhouse.trades import unmatched_token_ids, with_context, with_terms
+from fillhouse.trades import known_token_ids, unmatched_token_ids, with_context, with_terms
 
 # The look-up service takes this many token ids in one request.
 LOOKUP_BATCH = 20
@@ -29,7 +29,7 @@ def store_stats(store: Store) -> DataFrame:
             F.max("block_timestamp").alias("last_second"),
         )
     )
-    of_fills = per_token.join(tokens.select("token_id", F.lit(True).alias("known")), "token_id", "left").agg(
+    of_fills = per_token.join(known_token_ids(tokens).withColumn("known", F.lit(True)), "token_id", "left").agg(
         F.coalesce(F.sum("fills"), F.lit(0)).alias("fills"),
         F.expr("coalesce(sum(fills) filter (where known is null), 0)").alias("unmatched_fills"),
         F.min("first_block").alias("first_block"),

@@ -4,7 +4,7 @@ import logging
 from dataclasses import dataclass, replace
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from fillhouse.session import run_together
@@ -93,7 +93,11 @@ def restore_store(spark: SparkSession, export: str, root: str) -> Store:
     checked = run_together(spark, *(partial(_checked_dataset, spark, export, table) for table in _STORED))
     contents = {**dict(zip(_STORED, checked)), CHECKPOINTS: CHECKPOINTS.read(spark, [])}
     with store.transaction() as transaction:
-        run_together(spark, *(partial(transaction.replace, table, rows) for table, rows in contents.items()))
+
+        def load(table: Table, rows: DataFrame) -> None:
+            transaction.replace(table, rows, is_clustered=_is_clustered(table, rows))
+
+        run_together(spark, *(partial(load, table, rows) for table, rows in contents.items()))
     return store
 
 
@@ -103,10 +107,24 @@ def _checked_dataset(spark: SparkSession, export: str, table: Table) -> DataFram
     rows = spark.read.option("mergeSchema", "true").parquet(_path(export, table))
     if wrong := set(rows.dtypes) ^ set(table.fields.items()):
         raise ValueError(f"{table.name} in {export} has wrong columns: {', '.join(sorted(dict(wrong)))}.")
-    if repeated := rows.groupBy(*table.key).count().where(F.col("count") > 1).first():
+    # Keys whose hashes all differ cannot repeat, so the keys themselves are shuffled only in case of doubt.
+    hashes = rows.select(F.xxhash64(*table.key).alias("hash"))
+    if _first_repeated(hashes) and (repeated := _first_repeated(rows.select(*table.key))):
         raise ValueError(f"{table.name} in {export} has a repeated key: {repeated[:-1]}.")
     return rows
 
 
+def _is_clustered(table: Table, rows: DataFrame) -> bool:
+    """Whether the tasks that read `rows` already get the table's clusters in few pieces, as from a store's export."""
+    if not table.cluster_by:
+        return False
+    pieces = rows.select(F.expr(table.cluster_by).alias("cluster"), F.spark_partition_id().alias("task")).distinct()
+    return pieces.agg(F.count("*") <= 2 * (F.count_distinct("cluster") + F.count_distinct("task"))).first()[0]
+
+
+def _first_repeated(rows: DataFrame) -> Row | None:
+    return rows.groupBy(rows.columns).count().where(F.col("count") > 1).first()
+
+
 def _path(folder: str, table: Table) -> str:
     return f"{folder}/{table.name}.parquet"

@@ -7,8 +7,7 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from itertools import pairwise
 
-import numpy as np
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from fillhouse.functions.clock import utc_now
@@ -244,18 +243,21 @@ def _range_number(ranges: list[BlockRange]) -> Column:
 def _cut_by_count(logs: DataFrame, blocks: BlockRange, least: int) -> list[BlockRange]:
     """Ranges that each end with the block that brings their logs to `least`; the last may have fewer.
 
-    Each cut depends on the one before, so counts per block are walked in order, one band of blocks at a time.
+    Each cut depends on the one before, so they are looked up in turn among running totals within bands of blocks.
+    Only one row per band and one per cut is collected.
     """
-    tallies = F.sort_array(F.collect_list(F.struct("block_number", "count"))).alias("tallies")
-    band = F.expr(f"block_number div {_BLOCKS_PER_BAND}").alias("band")
-    bands = logs.groupBy("block_number").count().groupBy(band).agg(tallies).orderBy("band")
+    running = F.sum("count").over(Window.partitionBy("band").orderBy("block_number"))
+    tallies = logs.groupBy("block_number").count().withColumn("band", F.expr(f"block_number div {_BLOCKS_PER_BAND}"))
+    totals = materialize(tallies.select("band", "block_number", running.alias("total")))
     cuts, needed = {blocks.start, blocks.end}, least
-    for numbers, counts in bands.select("tallies.block_number", "tallies.count").toLocalIterator():
-        totals = np.cumsum(counts)
-        while (place := np.searchsorted(totals, needed)) < len(totals):
-            cuts.add(numbers[place] + 1)
-            needed = totals[place] + least
-        needed -= totals[-1]
+    for band, in_band in sorted(totals.groupBy("band").agg(F.max("total")).collect()):
+        while needed <= in_band:
+            enough = totals.where((F.col("band") == band) & (F.col("total") >= needed))
+            last = enough.orderBy("total").first()
+            cuts.add(last.block_number + 1)
+            needed = last.total + least
+        needed -= in_band
+    release(totals)
     return [BlockRange(*ends) for ends in pairwise(sorted(cuts))]
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fillhouse.analytics.health import store_stats
+from fillhouse.functions.ids import packed, unpacked
 from fillhouse.ingest.logs import valid_logs
 from fillhouse.plans import (
     adhoc,
@@ -133,8 +134,8 @@ def restore_store(spark: SparkSession, folder: str) -> DataFrame:
     store = Store(spark, store.root)
     parts = {True: restored, False: [path for path in store.paths(FILLS) if path not in restored]}
     fills = (FILLS.read(spark, paths).withColumn("restored", F.lit(flag)) for flag, paths in parts.items())
-    described = with_context(reduce(DataFrame.union, fills), store.read(TOKENS), store.read(MARKETS))
-    return as_trades(described).select(*TRADES.columns, "restored")
+    described = with_context(*map(packed, (reduce(DataFrame.union, fills), store.read(TOKENS), store.read(MARKETS))))
+    return unpacked(as_trades(described).select(*TRADES.columns, "restored"))
 
 
 def export_store(spark: SparkSession, folder: str) -> DataFrame:

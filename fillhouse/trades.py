@@ -81,9 +81,17 @@ def with_context(rows: DataFrame, tokens: DataFrame, markets: DataFrame) -> Data
     return skew_join(rows, token_context(tokens, markets), "token_id", "left")
 
 
+def known_token_ids(tokens: DataFrame) -> DataFrame:
+    """The ids of `tokens`, to be joined to rows that are already grouped by token.
+
+    Spark takes these long ids for a fraction of their size, and would collect and broadcast hundreds of thousands.
+    """
+    return tokens.select("token_id").hint("merge")
+
+
 def unmatched_token_ids(fills: DataFrame, tokens: DataFrame) -> DataFrame:
     """The traded token ids that `tokens` lacks, once each."""
-    return fills.select("token_id").distinct().join(tokens, "token_id", "left_anti")
+    return fills.select("token_id").distinct().join(known_token_ids(tokens), "token_id", "left_anti")
 
 
 def payouts(tokens: DataFrame) -> DataFrame:

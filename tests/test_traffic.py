@@ -147,3 +147,54 @@ def test_fills_that_are_certainly_new_are_not_shuffled_to_be_compared(spark, tmp
     assert ROWS < correcting["shuffled_rows"] < 3.1 * ROWS and ROWS < refreshing["shuffled_rows"] < 1.1 * ROWS
     assert Counter(values(changes, "change")) == {"inserted": ROWS, "updated": 1, "deleted": 1}
     assert values(store.read(TRADES)) == rebuilt(store)
+
+
+def test_cutting_stretches_does_not_collect_a_count_per_block(spark, traffic):
+    logs = spark.range(600_000, numPartitions=2).selectExpr("id div 2 as block_number")
+    with traffic() as moved:
+        ranges = indexing._cut_by_count(logs, indexing.BlockRange(0, 300_007), 200_001)
+
+    assert [each.end for each in ranges] == [100_001, 200_002, 300_007]
+    assert 0 < moved["collected_bytes"] < 300_000
+
+
+def test_statistics_and_the_search_for_unknown_tokens_do_not_collect_the_tokens(spark, tmp_path, traffic):
+    fills = [random_fill(number) for number in range(3 * ROWS)]
+    tokens = [token(each["token_id"], "a") for each in fills[1:]]
+    store = Store(spark, write_folder(tmp_path, order_fills=fills, tokens=tokens))
+    with traffic() as moved:
+        assert store_stats(store).first().unmatched_fills == 1
+        assert values(unmatched_token_ids(store.read(FILLS), store.read(TOKENS))) == [fills[0]["token_id"]]
+
+    assert 0 < moved["collected_bytes"] < 30 * len(fills)
+
+
+@pytest.mark.usefixtures("too_large_to_broadcast")
+def test_a_restore_shuffles_neither_keys_nor_ids_as_text(spark, tmp_path, traffic):
+    folder = write_folder(tmp_path, order_fills=map(random_fill, range(ROWS)), tokens=[token("1", "a")])
+    with traffic() as moved:
+        restored = jobs.restore_store(spark, folder).drop("restored").localCheckpoint()
+
+    assert 0 < moved["shuffled_bytes"] < 660 * ROWS
+    assert values(restored) == rebuilt(Store(spark, folder))
+
+
+@pytest.mark.parametrize("in_block_order", [True, False])
+def test_restored_fills_are_shuffled_only_if_they_come_scattered(spark, tmp_path, traffic, configure, in_block_order):
+    configure({"spark.sql.files.minPartitionNum": "8"})
+    folder, numbers = write_folder(tmp_path / "export"), range(ROWS)
+    for file in range(4):
+        own = (n for n in numbers if (4 * n // ROWS if in_block_order else n % 4) == file)
+        land(folder, FILLS, [fill(n, block_number=500 * n) for n in own])
+    with traffic() as moved:
+        store = export.restore_store(spark, folder, str(tmp_path / "store"))
+
+    # The hashes of the keys are shuffled in either case.
+    assert moved["shuffled_rows"] // ROWS == (1 if in_block_order else 2)
+    assert values(store.read(FILLS)) == values(Store(spark, folder).read(FILLS))
+
+
+def test_keys_that_only_share_their_hash_are_restored(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(F, "xxhash64", lambda *_: F.lit(0))
+    folder = write_folder(tmp_path / "export", order_fills=[fill(1), fill(2)])
+    assert values(export.restore_store(spark, folder, str(tmp_path / "store")).read(FILLS), "block_number") == [1, 2]
