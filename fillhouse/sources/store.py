@@ -21,7 +21,8 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from fillhouse.operators.joins import MAX_BROADCAST_KEYS, narrow_to
+from fillhouse.functions.ids import packed
+from fillhouse.operators.joins import MAX_BROADCAST_KEYS, sift
 from fillhouse.sources.files import Files, base_name, parent
 from fillhouse.sources.scratch import scratch_folder
 from fillhouse.sources.tables import FOLDER_COLUMN, STORE_TABLES, Table
@@ -208,9 +209,12 @@ class Transaction:
             return 0
         key, searched = list(table.key), self.read(table).where(F.lit(True) if within is None else within)
         located = searched.select(*key, *map(F.expr, _PLACE))
+        # Equal keys hash alike only if they have the same type.
+        keys = keys.select([F.col(name).try_cast(table.fields[name]).alias(name) for name in key])
         if len(located.inputFiles()) > 1:
-            located = narrow_to(located, keys.select(key), keys.count())
-        hits = located.join(keys, key, "left_semi")
+            located, _ = sift(located, keys, keys.count())
+        # Spark takes long ids for a fraction of their size, and would otherwise collect them for a broadcast.
+        hits = packed(located).join(packed(keys).hint("merge"), key, "left_semi")
         marks = hits.groupBy("_file", "_run").agg(F.bit_or("_bit").alias("_marks")).persist()
         try:
             totals = F.count("*").alias("runs"), F.sum(F.bit_count("_marks")).alias("rows")

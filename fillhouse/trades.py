@@ -132,5 +132,5 @@ def live_trades(store: Store, *, clustered: bool = False) -> DataFrame:
     fills, tokens, markets = (packed(store.read(table)) for table in (FILLS, TOKENS, MARKETS))
     if not clustered:
         return unpacked(trades(fills, tokens, markets))
-    context, day = token_context(tokens, markets), F.expr(TRADES.cluster_by)
+    context, day = token_context(tokens, markets.hint("merge")), F.expr(TRADES.cluster_by)
     return unpacked(as_trades(clustered_join(fills.drop("exchange"), context, "token_id", day)).select(TRADES.columns))

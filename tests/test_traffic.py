@@ -169,6 +169,41 @@ def test_statistics_and_the_search_for_unknown_tokens_do_not_collect_the_tokens(
     assert 0 < moved["collected_bytes"] < 30 * len(fills)
 
 
+def test_an_upsert_does_not_collect_its_keys(spark, tmp_path, traffic):
+    ids = sorted(random_fill(number)["token_id"] for number in range(10 * ROWS))
+    for half in (ids[::2], ids[1::2]):
+        land(tmp_path / "store", TOKENS, [token(each, "a") for each in half])
+    listed = Store(spark, write_folder(tmp_path / "listed", tokens=[token(each, "b") for each in ids[1:]]))
+    store = Store(spark, str(tmp_path / "store"))
+    with traffic() as moved, store.transaction() as transaction:
+        assert transaction.upsert(TOKENS, listed.read(TOKENS)).replaced == len(ids) - 1
+
+    assert 0 < moved["collected_bytes"] < 30 * len(ids)
+    assert dict(values(store.read(TOKENS), "token_id", "condition_id")) == dict.fromkeys(ids, "b") | {ids[0]: "a"}
+
+
+def test_keys_of_a_wider_type_find_their_rows(spark, tmp_path):
+    for numbers in ((1, 2), (3, 4)):
+        land(tmp_path, FILLS, map(fill, numbers))
+    keys = frame(spark, FILLS, map(fill, (2, 3))).withColumn("log_index", F.col("log_index").cast("bigint"))
+    store = Store(spark, str(tmp_path))
+    with store.transaction() as transaction:
+        assert transaction.delete(FILLS, keys) == 2
+
+    assert values(store.read(FILLS), "block_number") == [1, 4]
+
+
+def test_building_trades_does_not_collect_the_markets(spark, tmp_path, traffic):
+    ids = [f"0x{digits(number)}" for number in range(5 * ROWS)]
+    tables = dict(order_fills=[fill(1, token="1")], tokens=[token("1", ids[0])], markets=map(market, ids))
+    store = Store(spark, write_folder(tmp_path, **tables))
+    with traffic() as moved:
+        trade_table.build_trades(store)
+
+    assert 0 < moved["collected_bytes"] < 30 * len(ids)
+    assert values(store.read(TRADES)) == rebuilt(store)
+
+
 @pytest.mark.usefixtures("too_large_to_broadcast")
 def test_a_restore_shuffles_neither_keys_nor_ids_as_text(spark, tmp_path, traffic):
     folder = write_folder(tmp_path, order_fills=map(random_fill, range(ROWS)), tokens=[token("1", "a")])
