@@ -13,6 +13,7 @@ _PREFIXES = {
     **dict.fromkeys(("transaction_hash", "order_hash", "maker", "taker", "condition_id"), "0x"),
     "token_id": "",
 }
+ID_COLUMNS = frozenset(_PREFIXES)
 
 # A leading 1 keeps the id's own leading zeros apart from the one that pads an odd number of digits.
 _PACK = r"""if({name} rlike r'\A{prefix}[0-9a-f]*\z',

@@ -23,6 +23,11 @@ TILE_ROWS = 2_048
 # About 100 MB of trades while a task sorts them.
 RANGE_ROWS = 150_000
 
+# From so many rows on, sending a key's details to every executor costs less than shuffling its rows.
+BUSY_KEY_ROWS = 32
+# About 50 MB of token contexts.
+MAX_BUSY_KEYS = 200_000
+
 
 def skew_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join in which adaptive execution is always free to split a hot key.
@@ -37,6 +42,24 @@ def skew_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: s
     return left.join(right, ["_key_hash", *on], how).drop("_key_hash")
 
 
+def split_join(rows: DataFrame, details: DataFrame, on: str) -> DataFrame:
+    """A left join that shuffles only the rows of rare keys. `rows` should be cheap to scan, as a table is.
+
+    The details of the busiest keys, which are bounded in number, are broadcast, so their rows stay where they are read.
+    Each task gives out such a key's rows together, so that the repeated details take hardly any room in Parquet.
+    """
+    # Equal keys hash alike only if they have the same type.
+    details, key_hash = details.withColumn(on, F.col(on).try_cast(rows.schema[on].dataType)), F.xxhash64(on)
+    counts = rows.groupBy(key_hash.alias("_busy")).count().where(F.col("count") >= BUSY_KEY_ROWS)
+    busy = F.broadcast(materialize(counts.orderBy(F.desc("count")).limit(MAX_BUSY_KEYS).select("_busy")))
+    (busy_rows, rare_rows), (busy_details, rare_details) = (
+        [side.join(busy, key_hash == F.col("_busy"), how) for how in ("left_semi", "left_anti")]
+        for side in (rows, details)
+    )
+    in_place = busy_rows.join(F.broadcast(busy_details), on, "left").sortWithinPartitions(key_hash)
+    return in_place.unionByName(skew_join(rare_rows, rare_details, on, "left"))
+
+
 def clustered_join(rows: DataFrame, details: DataFrame, on: str, cluster: Column) -> DataFrame:
     """A left join whose result is partitioned by ranges of the number `cluster`, for a single shuffle of `rows`.
 

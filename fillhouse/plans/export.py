@@ -4,7 +4,7 @@ import logging
 from dataclasses import dataclass, replace
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fillhouse.session import run_together
@@ -21,6 +21,9 @@ _TRADES = replace(TRADES, name="trades")
 # Marks a folder as an export, and keeps the datasets that later exports replaced. Parquet readers skip it.
 _EARLIER = "_earlier"
 
+# How many of a clustered table's rows may lie in pieces that hold at most a third of their cluster and of their task.
+_STRAY_SHARE = 0.25
+
 
 @dataclass(frozen=True)
 class Dataset:
@@ -115,11 +118,17 @@ def _checked_dataset(spark: SparkSession, export: str, table: Table) -> DataFram
 
 
 def _is_clustered(table: Table, rows: DataFrame) -> bool:
-    """Whether the tasks that read `rows` already get the table's clusters in few pieces, as from a store's export."""
+    """Whether the tasks that read `rows` already get the table's clusters in few pieces, as from a store's export.
+
+    Pieces count by their rows. Rows that were written late make many tiny ones, and are no reason to shuffle all.
+    """
     if not table.cluster_by:
         return False
-    pieces = rows.select(F.expr(table.cluster_by).alias("cluster"), F.spark_partition_id().alias("task")).distinct()
-    return pieces.agg(F.count("*") <= 2 * (F.count_distinct("cluster") + F.count_distinct("task"))).first()[0]
+    placed = rows.select(F.expr(table.cluster_by).alias("cluster"), F.spark_partition_id().alias("task"))
+    whole = F.least(*(F.sum("count").over(Window.partitionBy(name)) for name in placed.columns))
+    pieces, size = placed.groupBy(placed.columns).count().withColumn("whole", whole), F.col("count")
+    strays, total = pieces.agg(F.sum(F.when(3 * size <= F.col("whole"), size)), F.sum(size)).first()
+    return not strays or strays <= _STRAY_SHARE * total
 
 
 def _first_repeated(rows: DataFrame) -> Row | None:

@@ -134,7 +134,8 @@ def restore_store(spark: SparkSession, folder: str) -> DataFrame:
     store = Store(spark, store.root)
     parts = {True: restored, False: [path for path in store.paths(FILLS) if path not in restored]}
     fills = (FILLS.read(spark, paths).withColumn("restored", F.lit(flag)) for flag, paths in parts.items())
-    described = with_context(*map(packed, (reduce(DataFrame.union, fills), store.read(TOKENS), store.read(MARKETS))))
+    tables = reduce(DataFrame.union, fills), store.read(TOKENS), store.read(MARKETS)
+    described = with_context(*map(packed, tables), in_bulk=True)
     return unpacked(as_trades(described).select(*TRADES.columns, "restored"))
 
 

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fillhouse.functions.ids import packed, unpacked
+from fillhouse.functions.ids import ID_COLUMNS, packed, unpacked
 
 FOLDER_COLUMN = "period"
 
@@ -56,8 +56,10 @@ class Table:
         if self.cluster_by:
             rows = rows.withColumn("cluster", F.expr(self.cluster_by))
             # Unlike repartitioning, rebalancing cuts an oversized cluster into several tasks.
-            rows = rows if is_clustered else unpacked(packed(rows).hint("rebalance", "cluster"))
-            rows = rows.sortWithinPartitions(*folders, "cluster", *self.sort_by).drop("cluster")
+            rows = rows if is_clustered else packed(rows).hint("rebalance", "cluster")
+            # Packed rows need less memory to be sorted, but only their texts give the order of ids.
+            rows = packed(rows) if ID_COLUMNS.isdisjoint(self.sort_by) else unpacked(rows)
+            rows = unpacked(rows.sortWithinPartitions(*folders, "cluster", *self.sort_by)).drop("cluster")
         rows.write.partitionBy(folders).options(**PARQUET_OPTIONS).parquet(folder)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fillhouse.functions.amounts import ratio, whole_units
 from fillhouse.functions.clock import utc_time
 from fillhouse.functions.ids import packed, unpacked
-from fillhouse.operators.joins import clustered_join, skew_join
+from fillhouse.operators.joins import clustered_join, skew_join, split_join
 from fillhouse.sources.store import Store
 from fillhouse.sources.tables import FILLS, MARKETS, TOKENS, TRADES
 
@@ -76,9 +76,13 @@ def token_context(tokens: DataFrame, markets: DataFrame) -> DataFrame:
     return joined.withColumn("has_market", F.col("found").isNotNull()).drop("found")
 
 
-def with_context(rows: DataFrame, tokens: DataFrame, markets: DataFrame) -> DataFrame:
-    """Add the token's context to rows with a `token_id`, keeping those whose token is unknown."""
-    return skew_join(rows, token_context(tokens, markets), "token_id", "left")
+def with_context(rows: DataFrame, tokens: DataFrame, markets: DataFrame, *, in_bulk: bool = False) -> DataFrame:
+    """Add the token's context to rows with a `token_id`, keeping those whose token is unknown.
+
+    `in_bulk` is for a whole table of fills: they are counted by token first, and those of busy tokens are not shuffled.
+    """
+    context = token_context(tokens, markets)
+    return split_join(rows, context, "token_id") if in_bulk else skew_join(rows, context, "token_id", "left")
 
 
 def known_token_ids(tokens: DataFrame) -> DataFrame:
@@ -101,9 +105,9 @@ def payouts(tokens: DataFrame) -> DataFrame:
     return skew_join(tokens, settled, "condition_id", "left").select("token_id", "condition_id", payout)
 
 
-def trades(fills: DataFrame, tokens: DataFrame, markets: DataFrame) -> DataFrame:
-    """Every fill with its market context, both sides, size and price. `fills` may be a stream."""
-    return as_trades(with_context(fills, tokens, markets)).select(TRADES.columns)
+def trades(fills: DataFrame, tokens: DataFrame, markets: DataFrame, *, in_bulk: bool = False) -> DataFrame:
+    """Every fill with its market context, both sides, size and price. Unless `in_bulk`, `fills` may be a stream."""
+    return as_trades(with_context(fills, tokens, markets, in_bulk=in_bulk)).select(TRADES.columns)
 
 
 def as_trades(fills_with_context: DataFrame) -> DataFrame:
@@ -131,6 +135,6 @@ def live_trades(store: Store, *, clustered: bool = False) -> DataFrame:
     """
     fills, tokens, markets = (packed(store.read(table)) for table in (FILLS, TOKENS, MARKETS))
     if not clustered:
-        return unpacked(trades(fills, tokens, markets))
+        return unpacked(trades(fills, tokens, markets, in_bulk=True))
     context, day = token_context(tokens, markets.hint("merge")), F.expr(TRADES.cluster_by)
     return unpacked(as_trades(clustered_join(fills.drop("exchange"), context, "token_id", day)).select(TRADES.columns))

@@ -229,6 +229,63 @@ def test_restored_fills_are_shuffled_only_if_they_come_scattered(spark, tmp_path
     assert values(store.read(FILLS)) == values(Store(spark, folder).read(FILLS))
 
 
+def test_a_few_late_fills_do_not_make_a_restore_shuffle_all(spark, tmp_path, traffic, configure):
+    configure({"spark.sql.files.minPartitionNum": "8"})
+    folder = write_folder(tmp_path / "export")
+    for file in range(4):
+        own = (n for n in range(ROWS) if (4 * n // ROWS if n % 25 else n % 4) == file)
+        land(folder, FILLS, [fill(n, block_number=500 * n) for n in sorted(own, reverse=True)])
+    with traffic() as moved:
+        store = export.restore_store(spark, folder, str(tmp_path / "store"))
+
+    assert moved["shuffled_rows"] // ROWS == 1
+    assert values(store.read(FILLS)) == values(Store(spark, folder).read(FILLS))
+    for file in store.read(FILLS).inputFiles():
+        blocks = [row.block_number for row in FILLS.read(spark, [file]).collect()]
+        assert blocks == sorted(blocks)
+
+
+def test_fills_are_sorted_into_their_files_with_packed_ids(spark, tmp_path, monkeypatch):
+    sort, kinds = type(spark.range(0)).sortWithinPartitions, []
+
+    def watched(rows, *order):
+        kinds.append(dict(rows.dtypes)["order_hash"])
+        return sort(rows, *order)
+
+    monkeypatch.setattr(type(spark.range(0)), "sortWithinPartitions", watched)
+    fills, folder = frame(spark, FILLS, map(random_fill, (2, 3, 1))).coalesce(1), str(tmp_path / "fills")
+    FILLS.write(fills, folder, is_clustered=True)
+
+    assert kinds == ["binary"]
+    assert FILLS.read(spark, [folder]).collect() == fills.orderBy("block_number").collect()
+
+
+@pytest.mark.usefixtures("too_large_to_broadcast")
+def test_a_restore_does_not_shuffle_the_fills_of_busy_tokens(spark, tmp_path, traffic):
+    fills = [random_fill(n) | ({"token_id": str(n % 7)} if n % 10 else {}) for n in range(ROWS)]
+    tokens = [token("1", "a"), token("2", "b"), token(fills[0]["token_id"], "a")]
+    folder = write_folder(tmp_path, order_fills=fills, tokens=tokens, markets=[market("a")])
+    with traffic() as moved:
+        restored = jobs.restore_store(spark, folder).drop("restored").localCheckpoint()
+
+    # The hashes of all keys; then, for the export's trades and for the store's, each rare token's count and its fill.
+    needed = ROWS + 2 * 2 * ROWS // 10
+    assert needed <= moved["shuffled_rows"] < needed + 100
+    assert values(restored) == rebuilt(Store(spark, folder))
+
+
+@pytest.mark.usefixtures("too_large_to_broadcast")
+@pytest.mark.parametrize("most_keys", [0, 3, 100])
+def test_a_split_join_equals_a_left_join_however_many_keys_are_broadcast(spark, monkeypatch, most_keys):
+    monkeypatch.setattr(joins, "MAX_BUSY_KEYS", most_keys)
+    rows = spark.range(1_000).selectExpr("id", "if(id < 900, nullif(id % 9, 8), id % 50) as k")
+    details = spark.range(60).selectExpr("int(nullif(id % 40, 5)) as k", "nullif(id, 3) as detail")
+    joined, expected = joins.split_join(rows, details, "k"), rows.join(details, "k", "left")
+
+    assert joined.dtypes == expected.dtypes
+    assert Counter(joined.collect()) == Counter(expected.collect())
+
+
 def test_keys_that_only_share_their_hash_are_restored(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(F, "xxhash64", lambda *_: F.lit(0))
     folder = write_folder(tmp_path / "export", order_fills=[fill(1), fill(2)])
